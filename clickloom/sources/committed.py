@@ -1,0 +1,214 @@
+"""Output tables that change atomically and ignore a delivery they have already taken.
+
+Spark's overwrite mode shows readers half a table, and its append mode doubles the rows of a replayed batch. Here
+Spark writes into a new folder each time, and a small manifest, put in place last, names the folders that count::
+
+    table/_commits/000000000007.json
+    table/write=<id>/[<partition column>=<value>/...]/part-*.parquet
+
+Nothing is overwritten, so a job can die at any point and simply be run again.
+"""
+
+import json
+from collections import defaultdict, deque
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clickloom.sources.folders import Folder
+
+Partition = tuple[str | None, ...]
+PartitionFilter = Callable[..., bool]
+
+SMALL_FILE_BYTES = 32 << 20
+KEPT_COMMITS = 20
+
+_COMMITS = "_commits"
+_COMMIT_ATTEMPTS = 10
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Delivery(NamedTuple):
+    """One portion of input: its source, and its rising number within that source, such as a batch id."""
+
+    source: str
+    number: int = 0
+
+
+class CommitConflict(RuntimeError):
+    """Another job changed the same folders first. Nothing was committed, and the work can be repeated."""
+
+
+@dataclass
+class Manifest:
+    version: int = 0
+    folders: dict[str, int] = field(default_factory=dict)
+    """The live folders, each with the number of times that its rows have been merged."""
+    deliveries: dict[str, int] = field(default_factory=dict)
+    """The last delivery taken from each source."""
+
+
+class CommittedTable:
+    """A table of Parquet or JSON files that readers see whole, before or after each change.
+
+    A partition filter is a function of a folder's partition values, as text or ``None``, in ``partition_by`` order.
+    Files are sorted by ``sort_by``, which lets filters on those columns skip most of each file.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema)
+        self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
+        self.file_format = file_format
+        self._root = Folder(spark, path)
+        self._retired: deque[list[str]] = deque()
+
+    def read(self, partitions: PartitionFilter | None = None) -> DataFrame:
+        """The rows as of now. Folders that fail the filter are neither listed nor opened."""
+        return self._scan(self._live_folders(partitions))
+
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._manifest().version
+
+    def has_taken(self, delivery: Delivery | None) -> bool:
+        return _has_taken(self._manifest(), delivery)
+
+    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
+        """Add rows, unless their delivery was taken before."""
+        if not self.has_taken(delivery):
+            self._commit(self._write(rows), delivery=delivery)
+
+    def replace(
+        self, rows: DataFrame, delivery: Delivery | None = None, partitions: PartitionFilter | None = None
+    ) -> None:
+        """Put rows in the place of the whole table, or of some partitions, unless their delivery was taken before."""
+        if not self.has_taken(delivery):
+            outdated = self._live_folders(partitions)
+            self._commit(self._write(rows), outdated, delivery)
+
+    def compact(self, min_files: int = 2, small_bytes: int = SMALL_FILE_BYTES) -> int:
+        """Merge the small files of partitions that have at least ``min_files``; returns how many partitions did.
+
+        Folders of large files are never rewritten, and appends may go on meanwhile.
+        """
+        crowded = []
+        for folders in self._folders_by_partition().values():
+            sizes = {folder: self._root.file_sizes(folder) for folder in folders}
+            small = [folder for folder in folders if sum(sizes[folder]) < small_bytes * len(sizes[folder])]
+            if sum(len(sizes[folder]) for folder in small) >= min_files:
+                crowded.append(small)
+        if crowded:
+            outdated = [folder for small in crowded for folder in small]
+            self._commit(self._write(self._scan(outdated), rebalance=True), outdated)
+        return len(crowded)
+
+    def partitions(self) -> list[Partition]:
+        return list(self._folders_by_partition())
+
+    def file_counts(self) -> dict[Partition, int]:
+        """The number of data files in each partition."""
+        grouped = self._folders_by_partition().items()
+        return {partition: sum(len(self._root.file_sizes(name)) for name in folders) for partition, folders in grouped}
+
+    def unused_writes(self) -> list[str]:
+        """Paths that hold no live rows, left by failed attempts and earlier runs. Delete them while no job runs."""
+        live = {_write_of(folder) for folder in self._manifest().folders}
+        writes = (name for name in self._root.children() if name.startswith("write="))
+        return [self._root / name for name in writes if name not in live]
+
+    def _manifest(self) -> Manifest:
+        names = self._root.children(_COMMITS)
+        return Manifest(**json.loads(self._root.read_text(f"{_COMMITS}/{names[-1]}"))) if names else Manifest()
+
+    def _live_folders(self, partitions: PartitionFilter | None) -> list[str]:
+        return [name for name in self._manifest().folders if partitions is None or partitions(*_partition_of(name))]
+
+    def _folders_by_partition(self) -> dict[Partition, list[str]]:
+        grouped = defaultdict(list)
+        for folder in self._manifest().folders:
+            grouped[_partition_of(folder)].append(folder)
+        return grouped
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
+        reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self._root.path)
+        return reader.load([self._root / folder for folder in folders]).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, rebalance: bool = False) -> list[str]:
+        """Write rows where no reader looks yet, and return the folders that hold them."""
+        rows = rows.select(*(F.col(c.name).cast(c.dataType) for c in self.schema))
+        if rebalance or self.partition_by:
+            # Gathers each small partition into one file and splits a large one over as many tasks as it needs.
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        folders = [self._root.new_name("write=w")]
+        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._root / folders[0])
+        for _ in self.partition_by:
+            folders = [f"{folder}/{child}" for folder in folders for child in self._root.children(folder)]
+        return folders
+
+    def _commit(
+        self, added: Sequence[str], outdated: Sequence[str] = (), delivery: Delivery | None = None, merges: int = 0
+    ) -> None:
+        for _ in range(_COMMIT_ATTEMPTS):
+            manifest = self._manifest()
+            if _has_taken(manifest, delivery):
+                return
+            if any(manifest.folders.pop(folder, None) is None for folder in outdated):
+                break
+            previous = _manifest_name(manifest.version)
+            manifest.version += 1
+            manifest.folders.update(dict.fromkeys(added, merges))
+            manifest.deliveries.update([delivery] if delivery else [])
+            if self._root.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest))):
+                self._retire([previous, *(set(map(_write_of, outdated)) - set(map(_write_of, manifest.folders)))])
+                return
+        raise CommitConflict(f"another job changed {self._root.path} first")
+
+    def _retire(self, names: list[str]) -> None:
+        """Remove what this object wrote and has since replaced, late enough for running readers to finish."""
+        self._retired.append(names)
+        if len(self._retired) > KEPT_COMMITS:
+            for name in self._retired.popleft():
+                self._root.remove_own(name)
+
+
+def publish(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``rows``, and read them back from it."""
+    table = CommittedTable(rows.sparkSession, path, rows.schema.simpleString(), sort_by=sort_by)
+    table.replace(rows)
+    return table.read()
+
+
+def _has_taken(manifest: Manifest, delivery: Delivery | None) -> bool:
+    return delivery is not None and delivery.number <= manifest.deliveries.get(delivery.source, -1)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{_COMMITS}/{version:012d}.json"
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _partition_of(folder: str) -> Partition:
+    values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
+    return tuple(None if value == _NULL_PARTITION else value for value in values)

@@ -1,0 +1,72 @@
+"""Folder operations through Hadoop's file system API, so that they work wherever Spark can read."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a shared file system. Entries are named relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def children(self, name: str = ".") -> list[str]:
+        """The sorted names inside an entry, without hidden ones; none if the entry does not exist."""
+        entry = self._entry(name)
+        if not self._fs.exists(entry):
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(entry))
+        return sorted(child for child in names if not child.startswith(("_", ".")))
+
+    def file_sizes(self, name: str) -> list[int]:
+        """The sizes in bytes of the data files that Spark wrote into an entry."""
+        statuses = self._fs.listStatus(self._entry(name))
+        return [status.getLen() for status in statuses if status.getPath().getName().startswith("part-")]
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole or not at all. Returns false, changing nothing, if the name is taken."""
+        draft, target = self.new_name("_draft-"), self._entry(name)
+        stream = self._fs.create(self._entry(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(self._entry(draft), target):
+            self.remove_own(draft)
+            return False
+        self._made.remove(draft)
+        self._made.add(name)
+        return True
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nobody else uses, for an entry that the caller is about to write."""
+        name = f"{prefix}{uuid4().hex[:16]}"
+        self._made.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove an entry if it was made through this object. Anything else is left alone."""
+        if name in self._made:
+            self._fs.delete(self._entry(name), True)
+            self._made.remove(name)
+
+    def remove_all_own(self) -> None:
+        for name in sorted(self._made):
+            self.remove_own(name)
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self / name)

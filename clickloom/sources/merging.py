@@ -1,0 +1,73 @@
+"""Tables that are updated by key without being rewritten.
+
+A batch appends only what it changed, and reading merges the rows of each key with an ordinary aggregation. So the
+cost of a batch follows the size of the batch, not the size of the table.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from clickloom.sources.committed import CommittedTable, Delivery, PartitionFilter
+
+FOLDERS_PER_MERGE = 8
+
+
+class MergingTable(CommittedTable):
+    """Appended portions that read as one. ``merge`` must be associative, and each portion already merged."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        sort_by: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, sort_by=sort_by)
+        self._merge = merge
+
+    def read(self, partitions: PartitionFilter | None = None) -> DataFrame:
+        folders = self._live_folders(partitions)
+        rows = self._scan(folders)
+        return self._merge(rows) if len(folders) > 1 else rows
+
+    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
+        super().append(rows, delivery)
+        self._merge_peers()
+
+    def _merge_peers(self) -> None:
+        """Merge the newest folders once enough are equally old, as digits carry in a counter.
+
+        Both the number of folders and the number of times that a row is rewritten stay logarithmic.
+        """
+        while True:
+            folders = self._manifest().folders
+            newest = list(folders)[-FOLDERS_PER_MERGE:]
+            if len(newest) < FOLDERS_PER_MERGE or folders[newest[0]] > folders[newest[-1]]:
+                return
+            self._commit(self._write(self._merge(self._scan(newest))), newest, merges=folders[newest[-1]] + 1)
+
+
+class KeyedTable:
+    """A table with one row per key, in which a later write of a key replaces the earlier one."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._revisions = MergingTable(spark, path, f"{schema}, revision bigint, withdrawn boolean", self._latest)
+
+    def read(self) -> DataFrame:
+        return self._revisions.read().where(~F.col("withdrawn")).drop("revision", "withdrawn")
+
+    def upsert(self, rows: DataFrame, delivery: Delivery | None = None, withdraw: Column | None = None) -> None:
+        """Insert or update rows, one per key. Those that meet ``withdraw`` delete their key instead."""
+        stamp = {
+            "revision": F.lit(self._revisions.version() + 1),
+            "withdrawn": F.lit(False) if withdraw is None else withdraw,
+        }
+        self._revisions.append(rows.withColumns(stamp), delivery)
+
+    def _latest(self, revisions: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("revision"))
+        return revisions.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")

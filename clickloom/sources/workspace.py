@@ -1,0 +1,51 @@
+"""Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickloom.sources.folders import Folder
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
+    return context.getCheckpointDir()
+
+
+def job_folder(spark: SparkSession, work_dir: str | None) -> str:
+    """Where a job keeps its outputs and progress: ``work_dir`` to carry on there, or else a new folder."""
+    return work_dir or f"{shared_root(spark)}/clickloom/jobs/{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read them from there.
+
+    Used where several branches would each repeat a large scan, and to cut lineage in loops. Unlike a cache, the
+    table outlives lost executors. It also gives Spark the true size, so a later join broadcasts the table only if
+    it is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
+    """
+    spark = rows.sparkSession
+    scratch = _scratch(spark)
+    path = scratch / scratch.new_name("rows-")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch tables that this session made. Call it once their results are no longer needed."""
+    _scratch(spark).remove_all_own()
+
+
+@cache
+def _scratch(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_root(spark)}/clickloom/scratch")
