@@ -27,7 +27,9 @@ def user_segments(
     users = events.groupBy("user_id").agg(total.alias("total_events"), mix.alias("mix")).sortWithinPartitions("user_id")
     users = materialize(users).withColumn("features", array_to_vector(F.col("mix")))
 
-    if users.isEmpty():
+    # Spark's k-means fails if it is asked for more clusters than there are distinct points.
+    segments = users.select("mix").distinct().limit(segments).count()
+    if segments < 2:
         labelled = users.withColumn("segment", F.lit(0))
     else:
         models = (KMeans(k=segments, seed=seed, predictionCol="segment").fit(users) for seed in range(starts))

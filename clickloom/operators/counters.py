@@ -78,6 +78,13 @@ def count_events(events: DataFrame, families: Collection[str] = tuple(FAMILIES))
     return as_counters(dimension_counts(events, groupings), families)
 
 
+def family_counts(counters: DataFrame, family: str, count: str = "n") -> DataFrame:
+    """One family under the event's own column names, such as ``(user_id, page_url, n)`` for ``user_pages``."""
+    named = zip(("entity", "name"), FAMILIES[family], strict=True)
+    keys = [F.col(part).alias(dimension) for part, dimension in named if dimension]
+    return counters.where(of_family(family)).select(*keys, F.col("n").alias(count))
+
+
 def of_family(*families: str) -> Column:
     return F.col("family").isin(*families)
 

@@ -41,18 +41,13 @@ _CHARTED_FACETS = {"event_type": "events", "device": "devices"}
 BREAKDOWN_FAMILIES = [family for family, (_, name) in FAMILIES.items() if name in _CHARTED_FACETS]
 
 
-def drilldown_reports(
-    counters: DataFrame, drilldown: Drilldown, value: str | None = None, page_limit: int = PAGE_LIMIT
-) -> DataFrame:
-    """One nested report per entity, or for ``value`` alone; an unknown value gives no row.
+def drilldown_reports(counters: DataFrame, drilldown: Drilldown, page_limit: int = PAGE_LIMIT) -> DataFrame:
+    """One nested report for each entity that has counters.
 
     Types and devices are maps, and pages a list of the most-hit ones. Pages are cut before they are gathered, so a
     report stays small however many pages its entity has. The total covers them all.
     """
     rows = counters.where(of_family(*drilldown.families))
-    if value is not None:
-        rows = rows.where(F.col("entity") == value)
-
     facets = {facet: breakdown_map(of_family(drilldown.family(facet))) for facet in drilldown.facets}
     if "pages" in facets:
         is_page = of_family(drilldown.family("pages"))

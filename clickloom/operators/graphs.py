@@ -1,145 +1,124 @@
-"""Graph analysis by repeated joins: the importance and depth of pages, and groups of linked users.
+"""The graph of visitors' moves between pages: how important each page is, and how deep it lies.
 
-Every loop writes its state to a scratch table, which keeps plans short and lets a lost executor repeat one step
-rather than all. Loops run until they are done; none has a limit on its length. Edges out of hubs are salted.
+Both questions are answered by passing values along the edges until they settle. There is no limit on the steps.
 """
 
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import sum_if
 from clickloom.operators.parsing import having
-from clickloom.operators.skew import hot_keys, salted_join
+from clickloom.operators.skew import hot_keys, salted_join, with_every_salt, with_one_salt
 from clickloom.operators.visits import page_moves, visit_events
+from clickloom.session import with_settings
 from clickloom.sources.workspace import materialize
 
 DAMPING = 0.85
 SCORE_TOLERANCE = 1e-7
-STEPS_PER_CHECK = 10
+SCORE_STEPS_PER_CHECK = 12
+DEPTH_STEPS_PER_CHECK = 6
 FRONT_PAGE = "/"
 
 
-class _Edges:
-    """Stored edges from ``node`` to ``target``, and the join that hands each of them a row of its ``node``."""
-
-    def __init__(self, edges: DataFrame):
-        self.rows = materialize(edges)
-        hubs = hot_keys(self.rows, ["node"])
-        self._hubs = None if hubs.isEmpty() else materialize(hubs)
-
-    def join(self, nodes: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-        """Without hubs the join is plain, and so reuses the partitioning of an aggregation by node before it."""
-        rows = self.rows if rows is None else rows
-        if self._hubs is None:
-            return rows.join(nodes, "node")
-        return salted_join(rows, nodes, ["node"], ["target"], hot=self._hubs)
-
-
 def page_importance(events: DataFrame, damping: float = DAMPING, tolerance: float = SCORE_TOLERANCE) -> DataFrame:
-    """PageRank over the visitors' moves, weighted by their number. The scores sum to 1.
+    """PageRank over the moves, weighted by their number. The scores sum to 1.
 
     A page without a way out hands its score to all pages. The scores' errors add up to about ``tolerance`` at most.
     """
-    moves = materialize(page_moves(events).groupBy(F.col("from_page").alias("node"), F.col("to_page").alias("target")).count())
-    ends = moves.select("node", "count").unionByName(moves.select(F.col("target").alias("node"), F.lit(0).alias("count")))
-    pages = ends.groupBy("node").agg(F.sum("count").alias("departures"))
-    shares = salted_join(moves, pages, ["node"], ["target"]).withColumn("share", F.col("count") / F.col("departures"))
-    # A loop without weight keeps a page that nothing leads to in the sums, and carries its own facts along.
-    loops = pages.withColumns({"target": F.col("node"), "share": F.lit(0.0)})
-    edges = _Edges(shares.drop("count").unionByName(loops).withColumn("dead_end", F.col("departures") == 0))
-
-    is_loop = F.col("node") == F.col("target")
-    scores = edges.rows.where(is_loop).select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("before"), "dead_end")
-    shrink = damping**STEPS_PER_CHECK
-    while True:
-        count, total, stranded, change = scores.agg(
-            F.count("*"), F.sum("score"), F.zeroifnull(sum_if(F.col("dead_end"), "score")), F.sum(F.abs(F.col("score") - F.col("before")))
-        ).first()
-        if not count or change * shrink / (1 - shrink) <= tolerance:
-            return scores.select(F.col("node").alias("page_url"), (F.col("score") / F.lit(total)).alias("score"))
-        base = (1 - damping + damping * stranded / total) / count
-        scores = scores.select("node", (F.col("score") / total).alias("score"), (F.col("score") / total).alias("before"))
-        for _ in range(STEPS_PER_CHECK):
-            scores = (
-                edges.join(scores.drop("dead_end"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    (base + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-                    sum_if(is_loop, "before").alias("before"),
-                    F.bool_or("dead_end").alias("dead_end"),
-                )
-            )
-        scores = materialize(scores)
+    edges = materialize(_weighted_edges(events))
+    is_loop = F.col("page_url") == F.col("target")
+    received = [
+        (F.max("base") + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
+        sum_if(is_loop, "score").alias("before"),
+        F.max("base").alias("base"),
+        F.bool_or(F.col("departures") == 0).alias("dead_end"),
+    ]
+    progress = [
+        F.count("*"),
+        F.sum("score"),
+        F.zeroifnull(sum_if(F.col("dead_end"), "score")),
+        F.sum(F.abs(F.col("score") - F.col("before"))),
+    ]
+
+    start = {"score": F.lit(1.0), "before": F.lit(0.0), "dead_end": F.col("departures") == 0}
+    scores = edges.where(is_loop).withColumns(start)
+    with _passing_along(edges) as send:
+        while True:
+            pages, total, stranded, change = scores.agg(*progress).first()
+            scores = scores.select("page_url", (F.col("score") / F.lit(total)).alias("score"))
+            if not pages or change * damping / (1 - damping) <= tolerance:
+                return scores
+            # The even share is refreshed only here. That is enough, as any fixed one leads to the same proportions.
+            scores = scores.withColumn("base", F.lit((1 - damping + damping * stranded / total) / pages))
+            for _ in range(SCORE_STEPS_PER_CHECK):
+                scores = send(scores).groupBy(F.col("target").alias("page_url")).agg(*received)
+            scores = materialize(scores)
 
 
 def page_click_depth(events: DataFrame, front_page: str = FRONT_PAGE) -> DataFrame:
     """The fewest observed moves from the front page to each page; null for a page that cannot be reached.
 
-    A breadth-first search: each step follows the edges of the pages found last, and stores only new pages.
-    """
-    moves = page_moves(events).select(F.col("from_page").alias("node"), F.col("to_page").alias("target"))
-    edges = _Edges(moves.distinct())
-    levels = [events.sparkSession.range(1).select(F.lit(front_page).alias("node"), F.lit(0).alias("depth"))]
-    while not levels[-1].isEmpty():
-        reached = edges.join(levels[-1]).select(F.col("target").alias("node")).distinct()
-        new = reached.join(reduce(DataFrame.union, levels), "node", "left_anti")
-        levels.append(materialize(new.withColumn("depth", F.lit(len(levels)))))
-    pages = having(visit_events(events), "page_url").select("page_url").distinct()
-    return pages.join(reduce(DataFrame.union, levels).withColumnRenamed("node", "page_url"), "page_url", "left")
-
-
-def linked_user_groups(events: DataFrame) -> DataFrame:
-    """Group the users that shared sessions tie together; a group is named after its least user.
-
-    Each user of a session is linked to its least user only, so a crowded session gives a star, not all pairs.
+    A breadth-first search: in each step only the pages found last pass their depth on.
     """
-    members = materialize(events.select("user_id", F.nullif("session_id", F.lit("")).alias("session_id")).distinct())
-    in_sessions = having(members, "session_id")
-    shared = in_sessions.groupBy("session_id").agg(F.min("user_id").alias("target"), F.count("*").alias("users"))
-    links = salted_join(in_sessions, shared.where(F.col("users") > 1), ["session_id"], ["user_id"])
-
-    linked = materialize(connected_components(links.select(F.col("user_id").alias("node"), "target")))
-    groups = linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = salted_join(linked, groups, ["component"], ["node"]).withColumnRenamed("node", "user_id")
-    return (
-        members.select("user_id")
-        .distinct()
-        .join(grouped, "user_id", "left")
-        .select(
-            "user_id",
-            F.coalesce("group_id", "user_id").alias("group_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
+    visited = having(visit_events(events), "page_url").select("page_url", F.col("page_url").alias("target"))
+    edges = materialize(visited.union(page_moves(events).select("from_page", "to_page")).distinct())
+    is_loop = F.col("page_url") == F.col("target")
+    received = [F.min(F.col("depth") + (~is_loop).cast("int")).alias("depth"), F.bool_and(~is_loop).alias("is_new")]
+
+    pages = edges.where(is_loop).select("page_url")
+    reached = pages.where(F.col("page_url") == front_page).withColumns({"depth": F.lit(0), "is_new": F.lit(True)})
+    with _passing_along(edges) as send:
+        while not reached.where("is_new").isEmpty():
+            for _ in range(DEPTH_STEPS_PER_CHECK):
+                offers = send(reached).where(is_loop | F.col("is_new"))
+                reached = offers.groupBy(F.col("target").alias("page_url")).agg(*received)
+            reached = materialize(reached)
+    return pages.join(reached.drop("is_new"), "page_url", "left")
+
+
+def _weighted_edges(events: DataFrame) -> DataFrame:
+    """Each move with its ``share`` of its page's ``departures``, and a loop without weight on every page."""
+    edge = (F.col("from_page").alias("page_url"), F.col("to_page").alias("target"))
+    moves = materialize(page_moves(events).groupBy(*edge).count())
+    ends = moves.select("page_url", "count").union(moves.select("target", F.lit(0)))
+    pages = ends.groupBy("page_url").agg(F.sum("count").alias("departures"))
+    shares = salted_join(moves, pages, ["page_url"], ["target"]).select(
+        "page_url", "target", "departures", (F.col("count") / F.col("departures")).alias("share")
     )
+    return shares.unionByName(pages.withColumns({"target": F.col("page_url"), "share": F.lit(0.0)}))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of undirected ``(node, target)`` links with a ``component``. Links to oneself are ignored.
+@contextmanager
+def _passing_along(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield the join that hands each stored edge the row of its ``page_url``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the node with the least
-    hash among itself and its neighbours, and the renamed links form the next, smaller graph. It shrinks by a
-    constant factor each time, so even a long chain takes only a logarithmic number of steps.
+    Every page must have a loop, by which it keeps its own row. The edges are partitioned once, hubs by salt, and stay
+    cached, so a step shuffles only pre-aggregated values. Callers write their state down every few steps, which keeps
+    plans short and bounds what a lost executor has to repeat.
     """
-    reverse = [F.col("target").alias("node"), F.col("node").alias("target")]
-    is_link = F.col("node") != F.col("target")
-    edges = _Edges(links.select(F.inline(F.array(F.struct("node", "target"), F.struct(*reverse)))).where(is_link).distinct())
-    renamings = []
-    while not edges.rows.isEmpty():
-        seed = F.lit(len(renamings))
-        own, other = (F.struct(F.xxhash64(seed, end).alias("hash"), F.col(end).alias("name")) for end in ("node", "target"))
-        names = materialize(edges.rows.groupBy("node").agg(F.min(F.least(own, other))["name"].alias("name")))
-        renamings.append(names)
-        # The edges run both ways, so renaming one end and swapping the ends, twice over, renames both.
-        renamed = edges.rows
-        for _ in range(2):
-            renamed = edges.join(names, renamed).select(F.col("target").alias("node"), F.col("name").alias("target")).distinct()
-        edges = _Edges(renamed.where(is_link))
-
-    # A name that the next graph lacks stands for a finished component. Names recur, so the step is part of the label.
-    labels = edges.rows.select("node", F.col("node").alias("component"))
-    for step, names in reversed(list(enumerate(renamings))):
-        labelled = salted_join(names, labels.withColumnRenamed("node", "name"), ["name"], ["node"], "left")
-        labels = labelled.select("node", F.coalesce("component", F.concat(F.lit(f"{step}:"), "name")).alias("component"))
-    return labels
+    partitions = max(edges.rdd.getNumPartitions(), 1)
+    hubs = materialize(hot_keys(edges, ["page_url"]))
+    salted = not hubs.isEmpty()
+    keys = ["page_url", "salt"] if salted else ["page_url"]
+    placed = (with_one_salt(edges, hubs, ["page_url"], ["target"]) if salted else edges).repartition(partitions, *keys)
+
+    def send(pages: DataFrame) -> DataFrame:
+        pages = with_every_salt(pages, hubs, ["page_url"]) if salted else pages
+        return placed.join(pages.hint("shuffle_hash"), keys)
+
+    # All steps have the same shape and size. Planning each anew, and compiling its code again, would gain nothing.
+    fixed_plan = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.constraintPropagation.enabled": False,
+        "spark.sql.codegen.useIdInClassName": False,
+    }
+    with with_settings(edges.sparkSession, fixed_plan):
+        placed.persist()
+        try:
+            yield send
+        finally:
+            placed.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import day_of, event_time, minute_of, window_label
 from clickloom.functions.topics import DEFAULT_PREFIX, is_subscribed
 from clickloom.functions.validation import event_faults, event_members, is_valid_event, whole_value_fault
-from clickloom.schemas import EVENT_COLUMNS, OPTIONAL_TEXT_MEMBERS
+from clickloom.schemas import EVENT_COLUMNS, TEXT_MEMBERS
 
 RECORD_KEY = ("topic", "partition_no", "record_offset")
 
@@ -36,28 +36,19 @@ def with_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Add ``is_valid`` to each record, and either its event columns or its ``faults``. No payload raises."""
-    text, members, valid = F.col("payload").cast("string"), F.col("members"), F.col("is_valid")
-    timestamp_text = F.when(valid, members["timestamp"].cast("string"))
+    """Add ``is_valid`` to each record, and its event columns, which are null unless it is. No payload raises.
 
+    The parsed ``document`` and its ``members`` stay in the result; Spark drops them where they are not used.
+    """
+    text, members, valid = F.col("payload").cast("string"), F.col("members"), F.col("is_valid")
     rows = computed_once(with_json(records, text, "document"), members=event_members("document"))
     rows = computed_once(rows, is_valid=is_valid_event(members))
-    rows = computed_once(rows, ts=event_time(timestamp_text))
-    faults = F.when(F.col("document").isNull(), whole_value_fault("malformed")).otherwise(event_faults(members))
+
+    event = {name: F.when(valid, members[name].cast("string")) for name in TEXT_MEMBERS}
+    event["timestamp_text"] = event.pop("timestamp")
     # Taken from the text, as a VARIANT would respell numbers and reorder members.
-    metadata = F.when(valid & ~F.is_variant_null(members["metadata"]), F.get_json_object(text, "$.metadata"))
-    return rows.select(
-        *records.columns,
-        "is_valid",
-        F.when(~valid, faults).alias("faults"),
-        *(
-            F.when(valid, members[name].cast("string")).alias(name)
-            for name in ("user_id", "event_type", *OPTIONAL_TEXT_MEMBERS)
-        ),
-        timestamp_text.alias("timestamp_text"),
-        metadata.alias("metadata"),
-        "ts",
-    )
+    event["metadata"] = F.when(valid & ~F.is_variant_null(members["metadata"]), F.get_json_object(text, "$.metadata"))
+    return computed_once(rows, ts=event_time(event["timestamp_text"])).withColumns(event)
 
 
 def subscribed_records(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -67,14 +58,15 @@ def subscribed_records(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> Data
 
 def consumed_events(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The valid events on the topics under ``prefix``, each with its place in the log."""
-    return subscribed_records(records, prefix).where("is_valid").drop("payload", "is_valid", "faults")
+    return subscribed_records(records, prefix).where("is_valid").drop("payload", "document", "members", "is_valid")
 
 
 def triaged_records(records: DataFrame, event_columns: Sequence[str], prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Subscribed records, kept narrow: the wanted columns of a valid one, the payload and faults of an invalid one."""
-    invalid_payload = F.when(~F.col("is_valid"), F.col("payload")).alias("payload")
-    decoded = subscribed_records(records, prefix)
-    return decoded.select(*RECORD_KEY, "appended_at", "is_valid", invalid_payload, "faults", *event_columns)
+    invalid = ~F.col("is_valid")
+    faults = F.when(F.col("document").isNull(), whole_value_fault("malformed")).otherwise(event_faults(F.col("members")))
+    evidence = (F.when(invalid, F.col("payload")).alias("payload"), F.when(invalid, faults).alias("faults"))
+    return subscribed_records(records, prefix).select(*RECORD_KEY, "appended_at", "is_valid", *evidence, *event_columns)
 
 
 def parsed_records(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:

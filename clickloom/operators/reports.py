@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import sum_if
 from clickloom.functions.rates import percentage, rounded_ratio
-from clickloom.operators.counters import choose, of_family
+from clickloom.operators.counters import choose, family_counts, of_family
 from clickloom.operators.ordering import numbered, top
 
 # The family that lists the totals of each dimension that can be drilled into.
@@ -15,12 +15,12 @@ TOTALS_FAMILIES = ("event_type_counts", "events_per_user", "top_pages")
 
 def event_counts(counters: DataFrame) -> DataFrame:
     """Events per type."""
-    return _listing(counters, "event_type_counts", "event_type", "n")
+    return family_counts(counters, "event_type_counts")
 
 
 def device_breakdown(counters: DataFrame) -> DataFrame:
     """Events per device, and their percentage of the events that have a device."""
-    devices = _listing(counters, "device_counts", "device", "n")
+    devices = family_counts(counters, "device_counts")
     return devices.withColumn("with_device", devices.agg(F.sum("n")).scalar()).select(
         "device", "n", percentage("n", "with_device").alias("pct")
     )
@@ -28,7 +28,7 @@ def device_breakdown(counters: DataFrame) -> DataFrame:
 
 def top_pages(counters: DataFrame, limit: int | None = 10) -> DataFrame:
     """The pages with the most hits, a hit being an event of any type."""
-    return rank_pages(_listing(counters, "top_pages", "page_url", "hits"), limit)
+    return rank_pages(family_counts(counters, "top_pages", "hits"), limit)
 
 
 def rank_pages(hits: DataFrame, limit: int | None, *keys: str) -> DataFrame:
@@ -39,7 +39,7 @@ def rank_pages(hits: DataFrame, limit: int | None, *keys: str) -> DataFrame:
 
 def top_users(counters: DataFrame, limit: int | None = 20) -> DataFrame:
     """The users with the most events; ties go by ascending id, as text."""
-    users = _listing(counters, "events_per_user", "user_id", "total")
+    users = family_counts(counters, "events_per_user", "total")
     return top(users, [F.desc("total"), "user_id"], limit).select("rank_no", "user_id", "total")
 
 
@@ -67,7 +67,3 @@ def filter_options(counters: DataFrame) -> DataFrame:
 def listed_dimension() -> Column:
     """The dimension whose totals a counter's family lists; null for other families."""
     return choose(F.col("family"), {family: F.lit(dimension) for dimension, family in LISTINGS.items()})
-
-
-def _listing(counters: DataFrame, family: str, name: str, count: str) -> DataFrame:
-    return counters.where(of_family(family)).select(F.col("name").alias(name), F.col("n").alias(count))

@@ -10,14 +10,14 @@ MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The heaviest keys as ``(key_hash, salts)``, with as many salts as each needs.
 
     The result has at most ``MAX_HOT_KEYS`` rows of two numbers, so it is safe to broadcast. A key beyond that limit
     holds under a ten-thousandth of the rows, and is joined in the ordinary way.
     """
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > rows_per_salt)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
     return sizes.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).select("key_hash", salts.alias("salts"))
 
 
@@ -34,15 +34,10 @@ def with_every_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    hot: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join to a table with one row per key, with the hot keys of ``rows`` spread over many tasks."""
-    hot = hot_keys(rows, keys) if hot is None else hot
+    hot = hot_keys(rows, keys)
     salted = with_one_salt(rows, hot, keys, spread_by)
     return salted.join(with_every_salt(lookup, hot, keys), [*keys, "salt"], how).drop("salt")
 

@@ -10,7 +10,7 @@ from clickloom.operators import audience
 from clickloom.operators.parsing import consumed_events
 from clickloom.sources.archive import Archive
 from clickloom.sources.committed import CommittedTable, Delivery
-from clickloom.sources.tables import archived_events, in_deliveries, read_table
+from clickloom.sources.tables import archived_events, in_deliveries, read_for_parsing
 from clickloom.sources.workspace import job_folder
 
 LOG_DELIVERIES = 3
@@ -32,7 +32,7 @@ def scan_archive(
 def compact_archive(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Append the log's events to the archive in several deliveries, merge the small files, and describe the result."""
     archive = _loaded_archive(spark, data_dir, work_dir)
-    for number, records in enumerate(in_deliveries(read_table(spark, data_dir, "topic_records"), LOG_DELIVERIES)):
+    for number, records in enumerate(in_deliveries(read_for_parsing(spark, data_dir, "topic_records"), LOG_DELIVERIES)):
         archive.append(consumed_events(records), Delivery("topic_records", number))
     return archive.compact()
 

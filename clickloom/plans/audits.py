@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.topics import DEFAULT_PREFIX
 from clickloom.operators import audits
-from clickloom.sources.tables import archived_events, read_table
+from clickloom.sources.tables import archived_events, read_for_parsing, read_table
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,7 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_health(spark: SparkSession, data_dir: str, *, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Report each topic's invalid, misrouted, untimed and pending records, and its worst lag."""
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_for_parsing(spark, data_dir, "topic_records")
     return audits.topic_health(records, read_table(spark, data_dir, "micro_batches"), prefix)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.operators import audience, graphs, sessions, visits
+from clickloom.operators import audience, graphs, identity, sessions, visits
 from clickloom.sources.tables import archived_events
 
 
@@ -48,4 +48,4 @@ def page_click_depth(spark: SparkSession, data_dir: str, *, front_page: str = gr
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the user ids that shared sessions tie together."""
-    return graphs.linked_user_groups(archived_events(spark, data_dir))
+    return identity.linked_user_groups(archived_events(spark, data_dir))

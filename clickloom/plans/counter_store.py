@@ -12,7 +12,7 @@ from clickloom.operators.layout import MINUTE_FAMILIES, decode_counters, entry_c
 from clickloom.operators.parsing import triaged_records
 from clickloom.sources.committed import Delivery
 from clickloom.sources.stores import CounterTable, overview_table, quarantine_table
-from clickloom.sources.tables import archived_events, read_table
+from clickloom.sources.tables import archived_events, read_for_parsing, read_table
 from clickloom.sources.workspace import job_folder, materialize
 
 # The moment at which the ``stored_counters`` table was exported.
@@ -58,7 +58,7 @@ def merge_counter_store(
 
     delivery = Delivery("topic_records", delivery_no)
     if not store.has_taken(delivery):
-        records = materialize(triaged_records(read_table(spark, data_dir, "topic_records"), DIMENSIONS))
+        records = materialize(triaged_records(read_for_parsing(spark, data_dir, "topic_records"), DIMENSIONS))
         quarantine_table(spark, f"{folder}/quarantine").append(records.where(~F.col("is_valid")), delivery)
         store.add_events(records.where("is_valid"), delivery)
     return entry_changes(exported, store.read())

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.operators import estimates
 from clickloom.operators.parsing import consumed_events
 from clickloom.sources.committed import publish
-from clickloom.sources.tables import archived_events, read_table
+from clickloom.sources.tables import archived_events, read_for_parsing
 from clickloom.sources.workspace import job_folder
 
 
@@ -32,7 +32,7 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, *, share: float = 0
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how late events reach the log in each hour, as a guide to lateness and retention settings."""
-    return estimates.arrival_delay_quantiles(consumed_events(read_table(spark, data_dir, "topic_records")))
+    return estimates.arrival_delay_quantiles(consumed_events(read_for_parsing(spark, data_dir, "topic_records")))
 
 
 def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.topics import DEFAULT_PREFIX
 from clickloom.operators import ingestion, parsing
-from clickloom.sources.tables import read_table, stream_table
+from clickloom.sources.tables import read_for_parsing, stream_table
 from clickloom.sources.topics import TopicFolders
 from clickloom.sources.workspace import job_folder
 from clickloom.streaming.publisher import start_publisher
@@ -36,12 +36,12 @@ def stream_publish_events(
 
 def validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report why requests miss the event schema, by endpoint, member and kind of fault."""
-    return ingestion.validation_failures(read_table(spark, data_dir, "ingest_requests"))
+    return ingestion.validation_failures(read_for_parsing(spark, data_dir, "ingest_requests"))
 
 
 def parse_topic_records(spark: SparkSession, data_dir: str, *, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Decode every record of the subscribed topics, with its event time, day and minute."""
-    return parsing.parsed_records(read_table(spark, data_dir, "topic_records"), prefix)
+    return parsing.parsed_records(read_for_parsing(spark, data_dir, "topic_records"), prefix)
 
 
 def _publish(

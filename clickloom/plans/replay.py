@@ -8,7 +8,7 @@ from clickloom.operators import retention, snapshots
 from clickloom.operators.parsing import consumed_events
 from clickloom.operators.retention import MINUTE_LIFETIME
 from clickloom.sources.stores import snapshot_table
-from clickloom.sources.tables import read_table
+from clickloom.sources.tables import read_for_parsing, read_table
 from clickloom.sources.workspace import job_folder
 
 SUMMARY_ENDPOINT = "/analytics/summary"
@@ -55,5 +55,5 @@ def snapshot_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _written(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = consumed_events(read_table(spark, data_dir, "topic_records"))
+    events = consumed_events(read_for_parsing(spark, data_dir, "topic_records"))
     return retention.on_clock(events, read_table(spark, data_dir, "micro_batches"))

@@ -22,10 +22,10 @@ VIEWS = (
 )
 
 
-def statements() -> dict[str, str]:
-    """One self-contained statement for each job that has one, by the job's name."""
+def queries() -> dict[str, str]:
+    """The query of each job that has one, by the job's name."""
     paths = sorted(path.name for path in files(__name__).iterdir() if path.name.endswith(".sql"))
-    return {path.removesuffix(".sql"): with_views(_read(path)) for path in paths}
+    return {path.removesuffix(".sql"): _read(path) for path in paths}
 
 
 def with_views(query: str) -> str:

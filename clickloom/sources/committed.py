@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickloom.session import with_defaults
 from clickloom.sources.folders import Folder
 
 Partition = tuple[str | None, ...]
@@ -148,7 +149,10 @@ class CommittedTable:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
         reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self._root.path)
-        return reader.load([self._root / folder for folder in folders]).select(*self.schema.names)
+        # Left to itself, Spark starts a task for every folder that it has to list.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
+        with with_defaults(self.spark, listing):
+            return reader.load([self._root / folder for folder in folders]).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, rebalance: bool = False) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that hold them."""

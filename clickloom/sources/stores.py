@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators import live_minutes
-from clickloom.operators.counters import count_events
+from clickloom.operators.counters import FAMILIES, count_events
 from clickloom.operators.layout import ALL_FAMILIES, add_entries, decode_counters, encode_counters, unexpired
 from clickloom.operators.overview import OVERVIEW
 from clickloom.operators.retention import MINUTE_LIFETIME
@@ -30,11 +30,11 @@ class CounterTable(MergingTable):
         super().__init__(spark, path, COUNTER_ENTRIES, add_entries, sort_by=["counter_key"])
 
     def add_events(self, events: DataFrame, delivery: Delivery) -> None:
-        self.append(_all_time_entries(events), delivery)
+        self.append(_never_expiring(count_events(events)), delivery)
 
     def rebuild(self, events: DataFrame) -> None:
         """Replace every entry with the all-time counts of ``events``."""
-        self.replace(_all_time_entries(events))
+        self.replace(_never_expiring(count_events(events)))
 
 
 class LiveStore:
@@ -46,6 +46,10 @@ class LiveStore:
         merge = partial(live_minutes.merge_counts, lifetime=lifetime)
         self.minutes = MergingTable(spark, f"{path}/minutes", live_minutes.MINUTE_COUNTS, merge)
 
+    def start_from(self, exported: DataFrame) -> None:
+        """Take over the all-time counts of an exported store. Only the first call has an effect."""
+        self.all_time.append(_never_expiring(decode_counters(exported, FAMILIES)), Delivery("exported_store"))
+
     def add_events(self, events: DataFrame, written_at: datetime, delivery: Delivery) -> None:
         self.all_time.add_events(events, delivery)
         self.minutes.append(live_minutes.count_minutes(events, written_at), delivery)
@@ -75,5 +79,5 @@ def quarantine_table(spark: SparkSession, path: str) -> CommittedTable:
     return CommittedTable(spark, path, QUARANTINED_RECORDS)
 
 
-def _all_time_entries(events: DataFrame) -> DataFrame:
-    return encode_counters(count_events(events), F.lit(None).alias("expires_at"))
+def _never_expiring(counters: DataFrame) -> DataFrame:
+    return encode_counters(counters, F.lit(None).alias("expires_at"))

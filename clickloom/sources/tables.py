@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON texts, which take far longer to parse than to move, laid out to keep every core busy."""
+    rows = read_table(spark, data_dir, name)
+    return _over_all_cores(rows, rows)
+
+
 def archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's events: its rows that have a user and a type. Retries are not removed."""
     rows = read_table(spark, data_dir, "archived_events")
@@ -49,4 +55,10 @@ def stream_files(spark: SparkSession, path: str, schema: str, whole_backlog: boo
     reader = spark.readStream.schema(schema)
     if not whole_backlog:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return reader.parquet(path)
+    return _over_all_cores(reader.parquet(path), spark.read.schema(schema).parquet(path))
+
+
+def _over_all_cores(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Shuffle ``rows`` only if ``files`` has too few splits to occupy half of the cores, so never a large input."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if files.rdd.getNumPartitions() * 2 < cores else rows

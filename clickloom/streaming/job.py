@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickloom.session import with_defaults
 from clickloom.sources.committed import Delivery
 
 
@@ -18,21 +19,15 @@ def start_query(
     partition a core. The query takes its own copy of the settings, so the session keeps none of these.
     """
     defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    with with_defaults(spark, defaults):
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 class StreamingJob(ABC):

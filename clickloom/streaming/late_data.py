@@ -117,6 +117,8 @@ class WindowExpiry(StreamingJob):
 
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         """A held minute acts as one earlier write, so the batch renews or restarts it by the usual rule."""
+        if self.table.has_taken(delivery):
+            return
         held = self.table.read().select(
             "window_start",
             plus_seconds("expires_at", -self.lifetime).alias("processed_at"),
