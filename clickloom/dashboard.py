@@ -1,6 +1,7 @@
 """Every read that a dashboard asks for, answered from a counter store and a snapshot table."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ class Dashboard:
 
     def summary(self) -> DataFrame:
         """The whole overview as one nested row."""
-        return overview.overview(self._counters(*overview.OVERVIEW_FAMILIES))
+        return overview.overview(partial(decode_counters, self.entries))
 
     def event_counts(self) -> DataFrame:
         """All-time events by type."""

@@ -12,6 +12,8 @@ from clickloom.sources.workspace import materialize
 
 SEGMENTS = 5
 STARTS = 3
+# A fit is done once no centre moves by more than this, a fifth of a percentage point.
+SETTLED_SHIFT = 0.002
 
 
 def user_segments(
@@ -23,17 +25,8 @@ def user_segments(
     """
     total = F.count("*")
     mix = F.array(*(F.count_if(F.col("event_type") == event_type) / total for event_type in types))
-    # Sorted, so that the seeded start draws the same users whatever order the shuffle delivered them in.
-    users = events.groupBy("user_id").agg(total.alias("total_events"), mix.alias("mix")).sortWithinPartitions("user_id")
-    users = materialize(users).withColumn("features", array_to_vector(F.col("mix")))
-
-    # Spark's k-means fails if it is asked for more clusters than there are distinct points.
-    segments = users.select("mix").distinct().limit(segments).count()
-    if segments < 2:
-        labelled = users.withColumn("segment", F.lit(0))
-    else:
-        models = (KMeans(k=segments, seed=seed, predictionCol="segment").fit(users) for seed in range(starts))
-        labelled = min(models, key=lambda model: model.summary.trainingCost).transform(users)
+    users = materialize(events.groupBy("user_id").agg(total.alias("total_events"), mix.alias("mix")))
+    labelled = _labelled(users, segments, starts)
 
     places = range(len(types))
     centres = labelled.groupBy("segment").agg(F.array(*(F.avg(F.col("mix")[place]) for place in places)).alias("centre"))
@@ -42,3 +35,17 @@ def user_segments(
     return labelled.join(F.broadcast(centres), "segment").select(
         "user_id", "total_events", "segment", distance.alias("distance")
     )
+
+
+def _labelled(users: DataFrame, segments: int, starts: int) -> DataFrame:
+    """Add ``segment``. Most users share their mix with many others, so the fit runs over weighted distinct mixes."""
+    # Sorted, so that a seeded start draws the same mixes whatever order the shuffle delivered them in.
+    mixes = materialize(users.groupBy("mix").count().sortWithinPartitions("mix"))
+    # Spark's k-means fails if it is asked for more clusters than there are points.
+    segments = min(segments, mixes.count())
+    if segments < 2:
+        return users.withColumn("segment", F.lit(0))
+    features = array_to_vector(F.col("mix"))
+    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=SETTLED_SHIFT)
+    models = (learner.setSeed(seed).fit(mixes.withColumn("features", features)) for seed in range(starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(users.withColumn("features", features))

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import sum_if
 from clickloom.functions.rates import rounded_ratio
-from clickloom.functions.times import MICROS_PER_SECOND, day_of
+from clickloom.functions.times import DAY, MICROS_PER_SECOND, day_of, minute_of, period_no
 from clickloom.functions.topics import DEFAULT_PREFIX, is_subscribed, topic_name
 from clickloom.functions.validation import json_type
 from clickloom.operators.counters import of_family
 from clickloom.operators.drilldowns import DRILLDOWNS
-from clickloom.operators.ordering import neighbours
+from clickloom.operators.ordering import neighbours, running
 from clickloom.operators.parsing import decode_records, having, with_json
 from clickloom.operators.reports import LISTINGS, listed_dimension
 from clickloom.schemas import EVENT_COLUMNS
+from clickloom.sources.workspace import materialize
 
 AUDITED_FAMILIES = (*LISTINGS.values(), *(drilldown.family("events") for drilldown in DRILLDOWNS))
 OFFSET_BLOCK_BITS = 16
@@ -67,6 +68,17 @@ def topic_health(records: DataFrame, batches: DataFrame, prefix: str = DEFAULT_P
     )
 
 
+def consumer_backlog(records: DataFrame, batches: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The subscribed records that each minute added to the log and took from it, and those waiting at its end."""
+    arrivals = materialize(
+        records.where(is_subscribed("topic", prefix)).groupBy(minute_of("appended_at").alias("minute"), "batch_id").count()
+    )
+    appended = arrivals.select("minute", F.col("count").alias("appended"), F.lit(0).alias("processed"))
+    processed = arrivals.join(batches, "batch_id").select(minute_of("processed_at"), F.lit(0), "count")
+    flow = appended.union(processed).groupBy("minute").agg(*(F.sum(name).alias(name) for name in ("appended", "processed")))
+    return running(flow, period_no("minute", DAY), ["minute"], {"waiting": F.col("appended") - F.col("processed")})
+
+
 def counter_mismatches(counters: DataFrame) -> DataFrame:
     """The users, pages and devices whose listed total is not the sum of their drill-down. One aggregation, no join."""
     is_listing = F.col("entity").isNull()

@@ -4,13 +4,11 @@ A row counts one type of one minute, or, with a null type, the whole minute. The
 a write renews the whole minute but only its own type.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import total_and_errors, user_sketch
-from clickloom.functions.times import instant, plus_seconds, window_label
+from clickloom.functions.times import plus_seconds, window_label
 from clickloom.operators.layout import encode_counters
 from clickloom.operators.parsing import in_minutes
 from clickloom.operators.retention import MINUTE_AND_TYPE, with_life_no
@@ -21,17 +19,17 @@ MINUTE_COUNTS = (
 )
 
 
-def count_minutes(events: DataFrame, written_at: datetime) -> DataFrame:
-    """One batch's portion. Whole minutes carry a sketch of their users."""
+def count_minutes(written: DataFrame) -> DataFrame:
+    """One portion for each ``processed_at``. Whole minutes carry a sketch of their users."""
     counted_as = F.explode(F.array("event_type", F.lit(None))).alias("counted_as")
     whole = F.col("counted_as").isNull()
     return (
-        in_minutes(events)
-        .select("window_start", "event_type", "user_id", counted_as)
-        .groupBy("window_start", "counted_as")
+        in_minutes(written)
+        .select("window_start", "processed_at", "event_type", "user_id", counted_as)
+        .groupBy("window_start", "counted_as", "processed_at")
         .agg(*total_and_errors(), F.when(whole, user_sketch(F.when(whole, F.col("user_id")))).alias("users"))
-        .withColumnRenamed("counted_as", "event_type")
-        .withColumns({"first_write": instant(written_at), "last_write": instant(written_at)})
+        .withColumnsRenamed({"counted_as": "event_type", "processed_at": "first_write"})
+        .withColumn("last_write", F.col("first_write"))
     )
 
 

@@ -48,10 +48,13 @@ def running(
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 along a total order, within each of ``keys``, however many there are.
 
-    The blocks are the ranges of a range partitioning. They come from a sample, so they are written down once.
+    The blocks are the partitions of a distributed sort. Their bounds come from a sample, so they are written down.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    return running(ranged, F.col("_range"), order, {name: F.lit(1)}, keys=keys).drop("_range")
+    position = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*keys, *order).withColumns(position))
+    through_range = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = materialize(placed.groupBy(*keys, "_range").agg((through_range - F.max("_id")).alias("_shift")))
+    return placed.join(shifts, [*keys, "_range"]).select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
 def top(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None, keys: Sequence[str] = ()) -> DataFrame:

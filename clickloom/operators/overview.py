@@ -1,5 +1,6 @@
 """The dashboard's overview and its three timelines, from counters that include the minute families."""
 
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,11 @@ from clickloom.operators import reports
 from clickloom.operators.counters import of_family
 from clickloom.operators.layout import MINUTE_FAMILIES
 from clickloom.operators.ordering import running
-from clickloom.operators.parsing import having
 from clickloom.sources.workspace import materialize
 
-OVERVIEW_FAMILIES = ("device_counts", *reports.TOTALS_FAMILIES, *MINUTE_FAMILIES)
+# Gives the counters of some families. Each part of a report asks for its own, so that it reads no others.
+CounterReader = Callable[[Collection[str]], DataFrame]
+
 TOP_LIST_LENGTH = 5
 
 OVERVIEW = """
@@ -61,18 +63,18 @@ def timelines(counters: DataFrame) -> DataFrame:
     return ordered.select("window_label", "seq_no", "throughput", "type_count", "unique_users", "total", "errors", "rate")
 
 
-def overview(counters: DataFrame, top_list_length: int = TOP_LIST_LENGTH) -> DataFrame:
+def overview(counters: CounterReader, top_list_length: int = TOP_LIST_LENGTH) -> DataFrame:
     """The overview as one nested row; without counters, a row of zeros and empty collections.
 
     Users and pages are first reduced to totals and top lists. What the last step gathers is only the document's own
     content: those, the type and device breakdowns, and the live minutes.
     """
     parts = {
-        "totals": reports.all_time_totals(counters),
-        "counter": counters.where(of_family("event_type_counts", "device_counts")).select("family", "name", "n"),
-        "page": reports.top_pages(counters, top_list_length),
-        "person": reports.top_users(counters, top_list_length),
-        "minute": minute_figures(counters),
+        "totals": reports.all_time_totals(counters(reports.TOTALS_FAMILIES)),
+        "counter": counters(["event_type_counts", "device_counts"]).select("family", "name", "n"),
+        "page": reports.top_pages(counters(["top_pages"]), top_list_length),
+        "person": reports.top_users(counters(["events_per_user"]), top_list_length),
+        "minute": minute_figures(counters(MINUTE_FAMILIES)),
     }
     stacked = reduce(
         lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
@@ -113,17 +115,17 @@ def overview(counters: DataFrame, top_list_length: int = TOP_LIST_LENGTH) -> Dat
     )
 
 
-def headline(counters: DataFrame) -> DataFrame:
+def headline(counters: CounterReader) -> DataFrame:
     """The figures at the head of the dashboard: all-time totals, errors held, and the latest minute's error rate."""
-    minutes = having(minute_figures(counters), "total")
-    errors = minutes.agg(
+    errors = minute_figures(counters(["error_rate"])).agg(
         F.struct(
             F.zeroifnull(F.sum("errors")).alias("total_errors"),
             event_time(F.max("window_label")).alias("latest_minute"),
             F.zeroifnull(F.max_by("rate", "window_label")).alias("latest_error_rate"),
         )
     )
-    return reports.all_time_totals(counters).withColumn("held", errors.scalar()).select("*", "held.*").drop("held")
+    totals = reports.all_time_totals(counters(reports.TOTALS_FAMILIES))
+    return totals.withColumn("held", errors.scalar()).select("*", "held.*").drop("held")
 
 
 def overview_figures(document: DataFrame) -> DataFrame:

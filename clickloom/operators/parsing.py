@@ -62,11 +62,12 @@ def consumed_events(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
 
 
 def triaged_records(records: DataFrame, event_columns: Sequence[str], prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Subscribed records, kept narrow: the wanted columns of a valid one, the payload and faults of an invalid one."""
-    invalid = ~F.col("is_valid")
-    faults = F.when(F.col("document").isNull(), whole_value_fault("malformed")).otherwise(event_faults(F.col("members")))
-    evidence = (F.when(invalid, F.col("payload")).alias("payload"), F.when(invalid, faults).alias("faults"))
-    return subscribed_records(records, prefix).select(*RECORD_KEY, "appended_at", "is_valid", *evidence, *event_columns)
+    """Subscribed records, kept narrow: a valid one's wanted columns, or an invalid one's place, payload and faults."""
+    is_json = F.col("document").isNotNull()
+    faults = F.when(is_json, event_faults(F.col("members"))).otherwise(whole_value_fault("malformed"))
+    evidence = F.when(~F.col("is_valid"), F.struct(*RECORD_KEY, "appended_at", "payload", faults.alias("faults")))
+    decoded = subscribed_records(records, prefix).withColumn("evidence", evidence)
+    return decoded.select("is_valid", *event_columns, "evidence.*")
 
 
 def parsed_records(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:

@@ -96,6 +96,12 @@ def retained_throughput(written: DataFrame, lifetime: int = MINUTE_LIFETIME) ->
     return states.select("as_of", *MINUTE_AND_TYPE, F.col("total").alias("n"), "expires_at")
 
 
+def retained_unique_users(written: DataFrame, lifetime: int = MINUTE_LIFETIME) -> DataFrame:
+    """The unique-user timeline as it stood at each whole hour. A restarted minute has forgotten its earlier users."""
+    states = _at_whole_hours(_states_with_users(written, lifetime))
+    return states.select("as_of", "window_start", F.col("users").alias("unique_users"), "expires_at")
+
+
 def latest_window_metrics(calls: DataFrame, written: DataFrame, lifetime: int = MINUTE_LIFETIME) -> DataFrame:
     """The errors held in live minutes, and the latest minute's figures, as each call would have seen them."""
     spans = live_spans(_states_with_users(written, lifetime), lifetime, ["total", "errors", "users"])

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import total_and_errors
-from clickloom.functions.times import period_no, plus_seconds
+from clickloom.functions.times import DAY, minute_of, period_no, plus_seconds
+from clickloom.operators.ordering import running
 from clickloom.operators.parsing import having
+from clickloom.sources.workspace import materialize
 
 SESSION_GAP = 1_800
 
@@ -41,6 +43,18 @@ def merge_sessions(sessions: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return merged.drop("session_no")
 
 
+def users_online(sessions: DataFrame) -> DataFrame:
+    """For each minute in which a session starts or ends: how many do, and how many users are in one during it."""
+    ends = sessions.unpivot([], ["session_start", "session_end"], "end", "at")
+    starts = F.col("end") == "session_start"
+    minutes = ends.groupBy(minute_of("at").alias("window_start")).agg(
+        F.count_if(starts).alias("started"), F.count_if(~starts).alias("ended")
+    )
+    balance = {"online": F.col("started") - F.col("ended")}
+    after = running(materialize(minutes), period_no("window_start", DAY), ["window_start"], balance)
+    return after.withColumn("online", F.col("online") + F.col("ended"))
+
+
 def _chained(spans: DataFrame, gap: int) -> DataFrame:
     """Add ``session_no``. A span opens a session unless an earlier one reaches to within the gap of it."""
     in_time = Window.partitionBy("user_id").orderBy("session_start")

@@ -56,6 +56,31 @@ def referrer_attribution(events: DataFrame) -> DataFrame:
     return credited.withColumn("purchase_rate", rounded_ratio("purchase_visits", "visits", 4))
 
 
+def entry_and_exit_pages(events: DataFrame) -> DataFrame:
+    """How many visits begin and end on each page, and how many of those that begin there see no other page."""
+    view = F.struct("ts", "page_url")
+    visits = (
+        having(visit_events(events), "page_url")
+        .groupBy(*VISIT)
+        .agg(
+            F.min(view)["page_url"].alias("entry"),
+            F.max(view)["page_url"].alias("exit"),
+            (F.min("page_url") == F.max("page_url")).alias("bounced"),
+        )
+    )
+    enters = F.col("end") == "entry"
+    return (
+        visits.unpivot("bounced", ["entry", "exit"], "end", "page_url")
+        .groupBy("page_url")
+        .agg(
+            F.count_if(enters).alias("entries"),
+            F.count_if(~enters).alias("exits"),
+            F.count_if(enters & F.col("bounced")).alias("bounces"),
+        )
+        .withColumn("bounce_rate", rounded_ratio("bounces", "entries", 4))
+    )
+
+
 def funnel(events: DataFrame, steps: dict[str, str] = PURCHASE_STEPS, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """How many of each day's visits reach each step, every step strictly after the one before.
 

@@ -53,7 +53,7 @@ def backfill_daily_metrics(
     """
     path = f"{job_folder(spark, work_dir)}/daily_metrics"
     table = CommittedTable(spark, path, audience.DAILY_METRICS, partition_by=["event_date"])
-    kept = {day for (day,) in table.partitions() if only_missing or not str(first_day) <= day <= str(last_day)}
+    kept = {day for (day,) in table.file_counts() if only_missing or not str(first_day) <= day <= str(last_day)}
     wanted = (F.col("event_date") >= F.lit(str(first_day))) & ~F.col("event_date").isin(sorted(kept))
     days = audience.daily_metrics(archived_events(spark, data_dir), wanted, last_day)
     table.replace(days, partitions=lambda day: day not in kept)

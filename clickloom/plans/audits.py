@@ -18,6 +18,12 @@ def topic_health(spark: SparkSession, data_dir: str, *, prefix: str = DEFAULT_PR
     return audits.topic_health(records, read_table(spark, data_dir, "micro_batches"), prefix)
 
 
+def consumer_backlog(spark: SparkSession, data_dir: str, *, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Follow the records that wait in the log minute by minute, which shows stalls and how fast the job caught up."""
+    records = read_table(spark, data_dir, "topic_records")
+    return audits.consumer_backlog(records, read_table(spark, data_dir, "micro_batches"), prefix)
+
+
 def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by how much retried events inflate the counts of each type and day."""
     return audits.duplicate_events(archived_events(spark, data_dir))

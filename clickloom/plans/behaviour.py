@@ -21,6 +21,16 @@ def user_sessions(spark: SparkSession, data_dir: str, *, gap: int = sessions.SES
     return sessions.user_sessions(archived_events(spark, data_dir), gap)
 
 
+def users_online(spark: SparkSession, data_dir: str, *, gap: int = sessions.SESSION_GAP) -> DataFrame:
+    """Follow the number of users who are in a session, including those who send no event in that minute."""
+    return sessions.users_online(sessions.session_totals(archived_events(spark, data_dir), gap))
+
+
+def entry_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the visits that begin, end and bounce on each page."""
+    return visits.entry_and_exit_pages(archived_events(spark, data_dir))
+
+
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's visits that go from a page view to a click, a form submission and a purchase."""
     return visits.funnel(archived_events(spark, data_dir))

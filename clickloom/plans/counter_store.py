@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def dashboard_summary(
 ) -> DataFrame:
     """Write the dashboard's overview as one JSON document, and return its totals, breakdowns and top lists."""
     document = overview_table(spark, f"{job_folder(spark, work_dir)}/overview")
-    document.replace(overview.overview(_stored(spark, data_dir, overview.OVERVIEW_FAMILIES, as_of)))
+    document.replace(overview.overview(partial(_stored, spark, data_dir, as_of=as_of)))
     return overview.overview_figures(document.read())
 
 

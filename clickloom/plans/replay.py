@@ -1,15 +1,18 @@
 """What the store held over time, worked out from the log and the recorded clock of its batches."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import event_time
+from clickloom.functions.times import event_time, instant
 from clickloom.operators import retention, snapshots
+from clickloom.operators.counters import DIMENSIONS
 from clickloom.operators.parsing import consumed_events
 from clickloom.operators.retention import MINUTE_LIFETIME
-from clickloom.sources.stores import snapshot_table
+from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import read_for_parsing, read_table
-from clickloom.sources.workspace import job_folder
+from clickloom.sources.workspace import job_folder, materialize
 
 SUMMARY_ENDPOINT = "/analytics/summary"
 
@@ -34,6 +37,29 @@ def retained_throughput(spark: SparkSession, data_dir: str, *, lifetime: int = M
     return retention.retained_throughput(_written(spark, data_dir), lifetime)
 
 
+def retained_unique_users(spark: SparkSession, data_dir: str, *, lifetime: int = MINUTE_LIFETIME) -> DataFrame:
+    """Show each live minute's exact distinct users as they stood at each whole hour."""
+    return retention.retained_unique_users(_written(spark, data_dir), lifetime)
+
+
+def restore_live_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    as_of: datetime | None = None,
+    lifetime: int = MINUTE_LIFETIME,
+) -> DataFrame:
+    """Rebuild the main job's whole store, minute keys and their expiry included, as of a moment or of the last batch."""
+    if as_of is None:
+        last = read_table(spark, data_dir, "micro_batches").agg(F.max(F.unix_micros("processed_at"))).first()[0]
+        as_of = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last or 0)
+    written = _written(spark, data_dir).where(F.col("processed_at") <= instant(as_of))
+    store = LiveStore(spark, f"{job_folder(spark, work_dir)}/counters", lifetime)
+    store.rebuild(materialize(written.select(*DIMENSIONS, "ts", "processed_at")))
+    return store.entries(as_of)
+
+
 def latest_window_metrics(spark: SparkSession, data_dir: str, *, lifetime: int = MINUTE_LIFETIME) -> DataFrame:
     """Give the errors held and the latest minute's figures that each logged summary call would have seen."""
     calls = read_table(spark, data_dir, "dashboard_calls").where(F.col("endpoint") == SUMMARY_ENDPOINT)

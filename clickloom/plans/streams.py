@@ -1,5 +1,7 @@
 """The streaming jobs, run until they have caught up with the log. Each returns its table as read back."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def requests_to_dashboard(spark: SparkSession, data_dir: str, *, work_dir: str |
     topics = TopicFolders(spark, f"{folder}/topics")
     start_publisher(stream_table(spark, data_dir, "ingest_requests"), topics, f"{folder}/publisher").awaitTermination()
     job = AnalyticsJob(spark, f"{folder}/analytics", AnalyticsSettings(minute_lifetime=None)).catch_up(topics.subscribe())
-    return overview.headline(job.store.counters(job.clock(), overview.OVERVIEW_FAMILIES))
+    return overview.headline(partial(job.store.counters, job.clock()))
 
 
 def stream_archive_events(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,13 @@ Nothing is overwritten, so a job can die at any point and simply be run again.
 """
 
 import json
+import math
 from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from contextlib import suppress
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,8 @@ Partition = tuple[str | None, ...]
 PartitionFilter = Callable[..., bool]
 
 SMALL_FILE_BYTES = 32 << 20
+TARGET_FILE_BYTES = 128 << 20
+SMALL_FILES_PER_TIDY = 64
 KEPT_COMMITS = 20
 
 _COMMITS = "_commits"
@@ -45,13 +50,41 @@ class CommitConflict(RuntimeError):
     """Another job changed the same folders first. Nothing was committed, and the work can be repeated."""
 
 
+class Contents(NamedTuple):
+    """A folder's number of files, their bytes, and how many times its rows have been merged."""
+
+    files: int
+    size: int
+    merges: int = 0
+
+
 @dataclass
 class Manifest:
+    """The live folders, oldest first, and the last delivery taken from each source."""
+
     version: int = 0
-    folders: dict[str, int] = field(default_factory=dict)
-    """The live folders, each with the number of times that its rows have been merged."""
+    folders: dict[str, Contents] = field(default_factory=dict)
     deliveries: dict[str, int] = field(default_factory=dict)
-    """The last delivery taken from each source."""
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        stored = json.loads(text)
+        folders = {name: Contents(*contents) for name, contents in stored["folders"].items()}
+        return cls(stored["version"], folders, stored["deliveries"])
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self))
+
+    def has_taken(self, delivery: Delivery | None) -> bool:
+        return delivery is not None and delivery.number <= self.deliveries.get(delivery.source, -1)
+
+    def advance(self, added: dict[str, Contents], outdated: Sequence[str], delivery: Delivery | None) -> None:
+        self.version += 1
+        for name in outdated:
+            del self.folders[name]
+        self.folders.update(added)
+        if delivery:
+            self.deliveries[delivery.source] = delivery.number
 
 
 class CommittedTable:
@@ -87,12 +120,12 @@ class CommittedTable:
         return self._manifest().version
 
     def has_taken(self, delivery: Delivery | None) -> bool:
-        return _has_taken(self._manifest(), delivery)
+        return self._manifest().has_taken(delivery)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add rows, unless their delivery was taken before."""
         if not self.has_taken(delivery):
-            self._commit(self._write(rows), delivery=delivery)
+            self._commit(self._write(self._balanced(rows)), delivery=delivery)
 
     def replace(
         self, rows: DataFrame, delivery: Delivery | None = None, partitions: PartitionFilter | None = None
@@ -100,7 +133,7 @@ class CommittedTable:
         """Put rows in the place of the whole table, or of some partitions, unless their delivery was taken before."""
         if not self.has_taken(delivery):
             outdated = self._live_folders(partitions)
-            self._commit(self._write(rows), outdated, delivery)
+            self._commit(self._write(self._balanced(rows)), outdated, delivery)
 
     def compact(self, min_files: int = 2, small_bytes: int = SMALL_FILE_BYTES) -> int:
         """Merge the small files of partitions that have at least ``min_files``; returns how many partitions did.
@@ -109,22 +142,22 @@ class CommittedTable:
         """
         crowded = []
         for folders in self._folders_by_partition().values():
-            sizes = {folder: self._root.file_sizes(folder) for folder in folders}
-            small = [folder for folder in folders if sum(sizes[folder]) < small_bytes * len(sizes[folder])]
-            if sum(len(sizes[folder]) for folder in small) >= min_files:
+            small = {name: held for name, held in folders.items() if held.size < small_bytes * held.files}
+            if sum(held.files for held in small.values()) >= min_files:
                 crowded.append(small)
         if crowded:
-            outdated = [folder for small in crowded for folder in small]
-            self._commit(self._write(self._scan(outdated), rebalance=True), outdated)
+            self._commit(self._write(self._packed(crowded)), [name for small in crowded for name in small])
         return len(crowded)
 
-    def partitions(self) -> list[Partition]:
-        return list(self._folders_by_partition())
+    def tidy(self) -> None:
+        """Keep a stream's small files from piling up. Costs only a look at the manifest until there are many."""
+        with suppress(CommitConflict):
+            self.compact(SMALL_FILES_PER_TIDY)
 
     def file_counts(self) -> dict[Partition, int]:
         """The number of data files in each partition."""
         grouped = self._folders_by_partition().items()
-        return {partition: sum(len(self._root.file_sizes(name)) for name in folders) for partition, folders in grouped}
+        return {partition: sum(held.files for held in folders.values()) for partition, folders in grouped}
 
     def unused_writes(self) -> list[str]:
         """Paths that hold no live rows, left by failed attempts and earlier runs. Delete them while no job runs."""
@@ -134,15 +167,15 @@ class CommittedTable:
 
     def _manifest(self) -> Manifest:
         names = self._root.children(_COMMITS)
-        return Manifest(**json.loads(self._root.read_text(f"{_COMMITS}/{names[-1]}"))) if names else Manifest()
+        return Manifest.from_json(self._root.read_text(f"{_COMMITS}/{names[-1]}")) if names else Manifest()
 
     def _live_folders(self, partitions: PartitionFilter | None) -> list[str]:
         return [name for name in self._manifest().folders if partitions is None or partitions(*_partition_of(name))]
 
-    def _folders_by_partition(self) -> dict[Partition, list[str]]:
-        grouped = defaultdict(list)
-        for folder in self._manifest().folders:
-            grouped[_partition_of(folder)].append(folder)
+    def _folders_by_partition(self) -> dict[Partition, dict[str, Contents]]:
+        grouped = defaultdict(dict)
+        for name, contents in self._manifest().folders.items():
+            grouped[_partition_of(name)][name] = contents
         return grouped
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -154,34 +187,45 @@ class CommittedTable:
         with with_defaults(self.spark, listing):
             return reader.load([self._root / folder for folder in folders]).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, rebalance: bool = False) -> list[str]:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gather each small partition in one task, and split a large one over as many as it needs."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _packed(self, partitions: Sequence[dict[str, Contents]]) -> DataFrame:
+        """The rows of these folders, with each partition's files dealt into as few bins as its size calls for."""
+        by_bins = defaultdict(list)
+        sizes = [sum(held.size for held in folders.values()) for folders in partitions]
+        for folders, size in zip(partitions, sizes, strict=True):
+            by_bins[math.ceil(size / TARGET_FILE_BYTES)].extend(folders)
+        file = F.xxhash64(F.input_file_name())
+        binned = (self._scan(folders).withColumn("_bin", F.pmod(file, bins)) for bins, folders in by_bins.items())
+        tasks = max(self.spark.sparkContext.defaultParallelism, sum(sizes) // TARGET_FILE_BYTES)
+        return reduce(DataFrame.union, binned).repartition(tasks, *self.partition_by, "_bin")
+
+    def _write(self, rows: DataFrame, merges: int = 0) -> dict[str, Contents]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
-        rows = rows.select(*(F.col(c.name).cast(c.dataType) for c in self.schema))
-        if rebalance or self.partition_by:
-            # Gathers each small partition into one file and splits a large one over as many tasks as it needs.
-            rows = rows.hint("rebalance", *self.partition_by)
+        rows = rows.select(*(F.col(c.name).cast(c.dataType.simpleString()) for c in self.schema))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         folders = [self._root.new_name("write=w")]
         rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._root / folders[0])
         for _ in self.partition_by:
             folders = [f"{folder}/{child}" for folder in folders for child in self._root.children(folder)]
-        return folders
+        listed = {folder: self._root.file_sizes(folder) for folder in folders}
+        return {folder: Contents(len(sizes), sum(sizes), merges) for folder, sizes in listed.items()}
 
     def _commit(
-        self, added: Sequence[str], outdated: Sequence[str] = (), delivery: Delivery | None = None, merges: int = 0
+        self, added: dict[str, Contents], outdated: Sequence[str] = (), delivery: Delivery | None = None
     ) -> None:
         for _ in range(_COMMIT_ATTEMPTS):
             manifest = self._manifest()
-            if _has_taken(manifest, delivery):
+            if manifest.has_taken(delivery):
                 return
-            if any(manifest.folders.pop(folder, None) is None for folder in outdated):
+            if not manifest.folders.keys() >= set(outdated):
                 break
             previous = _manifest_name(manifest.version)
-            manifest.version += 1
-            manifest.folders.update(dict.fromkeys(added, merges))
-            manifest.deliveries.update([delivery] if delivery else [])
-            if self._root.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest))):
+            manifest.advance(added, outdated, delivery)
+            if self._root.create_text(_manifest_name(manifest.version), manifest.to_json()):
                 self._retire([previous, *(set(map(_write_of, outdated)) - set(map(_write_of, manifest.folders)))])
                 return
         raise CommitConflict(f"another job changed {self._root.path} first")
@@ -201,10 +245,6 @@ def publish(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFram
     return table.read()
 
 
-def _has_taken(manifest: Manifest, delivery: Delivery | None) -> bool:
-    return delivery is not None and delivery.number <= manifest.deliveries.get(delivery.source, -1)
-
-
 def _manifest_name(version: int) -> str:
     return f"{_COMMITS}/{version:012d}.json"
 

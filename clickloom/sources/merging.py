@@ -45,9 +45,9 @@ class MergingTable(CommittedTable):
         while True:
             folders = self._manifest().folders
             newest = list(folders)[-FOLDERS_PER_MERGE:]
-            if len(newest) < FOLDERS_PER_MERGE or folders[newest[0]] > folders[newest[-1]]:
+            if len(newest) < FOLDERS_PER_MERGE or folders[newest[0]].merges > folders[newest[-1]].merges:
                 return
-            self._commit(self._write(self._merge(self._scan(newest))), newest, merges=folders[newest[-1]] + 1)
+            self._commit(self._write(self._merge(self._scan(newest)), folders[newest[-1]].merges + 1), newest)
 
 
 class KeyedTable:

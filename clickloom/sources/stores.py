@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.times import instant
 from clickloom.operators import live_minutes
 from clickloom.operators.counters import FAMILIES, count_events
 from clickloom.operators.layout import ALL_FAMILIES, add_entries, decode_counters, encode_counters, unexpired
@@ -16,6 +17,7 @@ from clickloom.operators.snapshots import SNAPSHOT_KEY
 from clickloom.schemas import COUNTER_ENTRIES, SNAPSHOTS
 from clickloom.sources.committed import CommittedTable, Delivery
 from clickloom.sources.merging import KeyedTable, MergingTable
+from clickloom.sources.workspace import materialize
 
 QUARANTINED_RECORDS = (
     "topic string, partition_no bigint, record_offset bigint, appended_at timestamp, payload binary, "
@@ -52,16 +54,28 @@ class LiveStore:
 
     def add_events(self, events: DataFrame, written_at: datetime, delivery: Delivery) -> None:
         self.all_time.add_events(events, delivery)
-        self.minutes.append(live_minutes.count_minutes(events, written_at), delivery)
+        written = events.withColumn("processed_at", instant(written_at))
+        self.minutes.append(live_minutes.count_minutes(written), delivery)
+
+    def rebuild(self, written: DataFrame) -> None:
+        """Replace both kinds of counter with what these events, each written at its ``processed_at``, leave behind."""
+        self.all_time.rebuild(written)
+        portions = materialize(live_minutes.count_minutes(written))
+        self.minutes.replace(live_minutes.merge_counts(portions, self.lifetime))
 
     def entries(self, as_of: datetime) -> DataFrame:
         """Everything that is alive at ``as_of``, in the key-value layout."""
-        minutes = live_minutes.as_entries(self.minutes.read(), self.lifetime)
-        return self.all_time.read().unionByName(unexpired(minutes, as_of))
+        return self.all_time.read().unionByName(self._minute_entries(as_of))
 
     def counters(self, as_of: datetime, families: Collection[str] = ALL_FAMILIES) -> DataFrame:
         """What the reports take: the counters of some families that are alive at ``as_of``."""
-        return decode_counters(self.entries(as_of), families)
+        if FAMILIES.keys() >= set(families):
+            return decode_counters(self.all_time.read(), families)
+        only_minutes = FAMILIES.keys().isdisjoint(families)
+        return decode_counters(self._minute_entries(as_of) if only_minutes else self.entries(as_of), families)
+
+    def _minute_entries(self, as_of: datetime) -> DataFrame:
+        return unexpired(live_minutes.as_entries(self.minutes.read(), self.lifetime), as_of)
 
 
 def snapshot_table(spark: SparkSession, path: str) -> KeyedTable:

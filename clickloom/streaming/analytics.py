@@ -1,9 +1,11 @@
 """The main job: consume the event topics, keep the counters current, and feed the optional sinks."""
 
 import logging
-from collections.abc import Callable
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import instant
 from clickloom.functions.topics import DEFAULT_PREFIX
 from clickloom.operators.counters import DIMENSIONS
-from clickloom.operators.overview import OVERVIEW_FAMILIES, overview
+from clickloom.operators.overview import overview
 from clickloom.operators.parsing import triaged_records
 from clickloom.operators.retention import MINUTE_LIFETIME
 from clickloom.operators.snapshots import SNAPSHOT_FAMILIES, snapshot_of
@@ -54,8 +56,33 @@ class CountedBatch(NamedTuple):
 Sink = Callable[[CountedBatch], None]
 
 
-class AnalyticsJob(StreamingJob):
-    """Turns topic records into a :class:`LiveStore`, and quarantines those that hold no valid event.
+class ConsumerJob(StreamingJob):
+    """A job over topic records. Those that hold no valid event go to ``quarantine``, the others to ``consume``."""
+
+    def __init__(self, spark: SparkSession, work_dir: str, topic_prefix: str, event_columns: Sequence[str]):
+        super().__init__(spark, work_dir)
+        self.topic_prefix = topic_prefix
+        self.event_columns = event_columns
+        self.quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return triaged_records(stream, self.event_columns, self.topic_prefix)
+
+    def write(self, rows: DataFrame, delivery: Delivery) -> None:
+        all_valid, any_valid = rows.agg(F.bool_and("is_valid"), F.bool_or("is_valid")).first()
+        if not all_valid:
+            self.quarantine.append(rows.where(~F.col("is_valid")).hint("rebalance"), delivery)
+            self.quarantine.tidy()
+        if any_valid:
+            self.consume(rows.where("is_valid"), delivery)
+
+    @abstractmethod
+    def consume(self, events: DataFrame, delivery: Delivery) -> None:
+        """Store a batch's events, of which there is at least one."""
+
+
+class AnalyticsJob(ConsumerJob):
+    """Turns topic records into a :class:`LiveStore`.
 
     A failure to store the counts stops the job. A failure of one of the ``sinks`` is logged and recorded in
     ``failures``; counting goes on, and the sink is tried again with the next batch.
@@ -68,23 +95,16 @@ class AnalyticsJob(StreamingJob):
         settings: AnalyticsSettings | None = None,
         clock: Callable[[], datetime] = wall_clock,
     ):
-        super().__init__(spark, work_dir)
         self.settings = settings or AnalyticsSettings()
+        needed = EVENT_COLUMNS if self.settings.archive_path else (*DIMENSIONS, "ts")
+        super().__init__(spark, work_dir, self.settings.topic_prefix, needed)
         self.clock = clock
         self.store = LiveStore(spark, f"{work_dir}/counters", self.settings.minute_lifetime)
-        self.quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
         self.failures = CommittedTable(spark, f"{work_dir}/sink_failures", SINK_FAILURES)
         self.sinks = _optional_sinks(spark, self.settings)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        needed = EVENT_COLUMNS if self.settings.archive_path else (*DIMENSIONS, "ts")
-        return triaged_records(stream, needed, self.settings.topic_prefix)
-
-    def write(self, rows: DataFrame, delivery: Delivery) -> None:
-        self.quarantine.append(rows.where(~F.col("is_valid")), delivery)
-        batch = CountedBatch(rows.where("is_valid"), self.store, self.clock(), delivery)
-        if batch.events.isEmpty():
-            return
+    def consume(self, events: DataFrame, delivery: Delivery) -> None:
+        batch = CountedBatch(events, self.store, self.clock(), delivery)
         self.store.add_events(batch.events, batch.written_at, delivery)
         for name, sink in self.sinks.items():
             try:
@@ -101,30 +121,31 @@ class AnalyticsJob(StreamingJob):
             F.lit(f"{type(error).__name__}: {error}").alias("error"),
         )
         self.failures.append(failure)
+        self.failures.tidy()
 
 
-class ArchiveJob(StreamingJob):
+class ArchiveJob(ConsumerJob):
     """Archives every consumed event. Unlike the optional sink it has its own progress, so it never skips a batch."""
 
     def __init__(
         self, spark: SparkSession, work_dir: str, archive_path: str | None = None, topic_prefix: str = DEFAULT_PREFIX
     ):
-        super().__init__(spark, work_dir)
-        self.topic_prefix = topic_prefix
+        super().__init__(spark, work_dir, topic_prefix, EVENT_COLUMNS)
         self.archive = Archive(spark, archive_path or f"{work_dir}/archive")
-        self.quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return triaged_records(stream, EVENT_COLUMNS, self.topic_prefix)
-
-    def write(self, rows: DataFrame, delivery: Delivery) -> None:
-        self.quarantine.append(rows.where(~F.col("is_valid")), delivery)
-        self.archive.append(rows.where("is_valid"), delivery)
+    def consume(self, events: DataFrame, delivery: Delivery) -> None:
+        self.archive.append(events, delivery)
+        self.archive.table.tidy()
 
 
 def archive_sink(spark: SparkSession, path: str) -> Sink:
     archive = Archive(spark, path)
-    return lambda batch: archive.append(batch.events, batch.delivery)
+
+    def write(batch: CountedBatch) -> None:
+        archive.append(batch.events, batch.delivery)
+        archive.table.tidy()
+
+    return write
 
 
 def snapshot_sink(spark: SparkSession, path: str) -> Sink:
@@ -141,7 +162,7 @@ def overview_sink(spark: SparkSession, path: str) -> Sink:
     table = overview_table(spark, path)
 
     def write(batch: CountedBatch) -> None:
-        table.replace(overview(batch.store.counters(batch.written_at, OVERVIEW_FAMILIES)), batch.delivery)
+        table.replace(overview(partial(batch.store.counters, batch.written_at)), batch.delivery)
 
     return write
 

@@ -18,8 +18,6 @@ from clickloom.sources.committed import CommittedTable, Delivery
 from clickloom.sources.merging import KeyedTable, MergingTable
 from clickloom.streaming.job import StreamingJob
 
-SIGNAL_FILES_PER_DAY = 32
-
 
 class BoundedLateness(StreamingJob):
     """Counts per minute, with the events that reached the log more than ``bound`` seconds late set aside."""
@@ -45,6 +43,7 @@ class BoundedLateness(StreamingJob):
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         self.late_events.append(rows.where(F.col("too_late") > 0).select("event.*"), delivery)
         self.table.append(self._add_up(rows), delivery)
+        self.late_events.tidy()
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ class ErrorsAfterSubmit(StreamingJob):
         known = self._signals.read(lambda day: day in days)
         slots = submissions.affected_slots(rows, self.within)
         self.table.upsert(submissions.errors_after_submit(known, self.within, slots), delivery)
-        self._signals.compact(min_files=SIGNAL_FILES_PER_DAY)
+        self._signals.tidy()
 
 
 class WindowExpiry(StreamingJob):

@@ -123,3 +123,4 @@ class DistinctEvents(StreamingJob):
 
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         self.table.append(rows, delivery)
+        self.table.tidy()

@@ -50,7 +50,7 @@ def test_invalid_records_keep_their_payload_and_all_their_faults(spark):
     triaged = parsing.triaged_records(log_frame(spark, [EVENT, spoiled, "{", "3"]), ["user_id"])
     found = [
         (row["payload"], [tuple(fault.values()) for fault in row["faults"] or []])
-        for row in dicts(triaged.orderBy("record_offset"))
+        for row in dicts(triaged.orderBy(F.asc_nulls_first("record_offset")))
     ]
     assert found == [
         (None, []),

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from clickloom.dashboard import Dashboard
-from clickloom.plans.replay import metric_snapshots
+from clickloom.plans.replay import metric_snapshots, restore_live_store
 from clickloom.schemas import COUNTER_ENTRIES
 from clickloom.sources import merging
 from clickloom.sources.archive import Archive
@@ -14,7 +14,7 @@ from clickloom.sources.key_value import export_entries
 from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import stream_table
 from clickloom.streaming.analytics import AnalyticsJob, AnalyticsSettings
-from tests.support import add_file, at, dicts, event_json, frame, log_rows, tuples
+from tests.support import add_file, at, bag, dicts, event_json, frame, log_rows, tuples
 
 # When each batch is processed, and its events as user, type, time, page and device.
 BATCHES = {
@@ -175,6 +175,12 @@ def test_a_backfill_gives_the_snapshots_that_the_job_took_however_often_it_runs(
     assert dicts(backfilled.orderBy("sk")) == dicts(taken.orderBy("sk"))
 
 
+def test_the_store_can_be_restored_from_the_log_as_of_any_moment(spark, folder, job):
+    assert bag(restore_live_store(spark, str(folder))) == bag(job.store.entries(END))
+    earlier = Dashboard(restore_live_store(spark, str(folder), as_of=at("13:01:30")), at("13:01:30"))
+    assert tuples(earlier.error_rate().select("window_label", "total")) == [(minute("12:00"), 4), (minute("12:29"), 3)]
+
+
 def test_each_record_is_archived_or_quarantined(spark, job):
     assert Archive(spark, job.settings.archive_path).read().count() == 12
     assert tuples(job.quarantine.read().select("record_offset")) == [(20,)]

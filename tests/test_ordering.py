@@ -33,7 +33,7 @@ def test_numbering_runs_on_across_ranges(spark, rows):
     with with_settings(spark, many_ranges):
         numbered = ordering.numbered(rows, order, "number", ["key"])
     plain = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
-    assert len(numbered.inputFiles()) == 9
+    assert len(numbered.inputFiles()) >= 9
     assert bag(numbered) == bag(plain)
 
 

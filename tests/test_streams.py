@@ -8,11 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from clickloom.plans import streams
 from clickloom.plans.sql import queries
-from clickloom.sources import merging
+from clickloom.sources import committed, merging
 from clickloom.sources.archive import Archive
 from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import stream_table
-from clickloom.streaming import late_data
 from clickloom.streaming.analytics import AnalyticsJob, AnalyticsSettings
 from clickloom.streaming.job import StreamingJob
 from tests.support import add_file, assert_matches_sql, at, event_json, log_rows, tuples
@@ -33,7 +32,7 @@ def deliver(data_dir, *events, **columns):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_a_cut_stream_with_a_crash_gives_the_result_of_an_unbroken_one(spark, awkward_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(merging, "FOLDERS_PER_MERGE", 2)
-    monkeypatch.setattr(late_data, "SIGNAL_FILES_PER_DAY", 2)
+    monkeypatch.setattr(committed, "SMALL_FILES_PER_TIDY", 2)
     records, batches = (pq.read_table(f"{awkward_dir}/{table}.parquet") for table in ("topic_records", "micro_batches"))
     add_file(tmp_path, "micro_batches", batches)
     clock = dict(zip(*batches.to_pydict().values(), strict=True))
