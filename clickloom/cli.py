@@ -116,7 +116,8 @@ def _parser() -> ArgumentParser:
 
     runs = add("run", _run).add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
-        _describe(runs.add_parser(name, help=_summary(job)), job).add_argument("data_dir", help="folder of input tables")
+        run = _describe(runs.add_parser(name, help=_summary(job)), job)
+        run.add_argument("data_dir", help="folder of input tables")
     return parser
 
 
@@ -125,7 +126,7 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     log.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     log.add_argument("--topics", metavar="FOLDER", help="topics as folders, instead of Kafka")
     parser.add_argument("--prefix", default=DEFAULT_PREFIX, help="topic prefix (default: %(default)s)")
-    parser.add_argument("--interval", help="run for ever, a batch every '30 seconds' say; otherwise stop once caught up")
+    parser.add_argument("--interval", help="time between batches, like '30 seconds' (default: stop once caught up)")
 
 
 def _add_store_options(parser: ArgumentParser) -> None:
@@ -149,7 +150,8 @@ def _describe(parser: ArgumentParser, function: Callable[..., DataFrame]) -> Arg
             reading = {"type": _CONVERTERS.get(kind, kind)}
         required = setting.default is setting.empty
         hint = None if required else f"default: {setting.default}"
-        parser.add_argument("--" + setting.name.replace("_", "-"), default=SUPPRESS, required=required, help=hint, **reading)
+        option = "--" + setting.name.replace("_", "-")
+        parser.add_argument(option, default=SUPPRESS, required=required, help=hint, **reading)
     return parser
 
 
@@ -175,7 +177,8 @@ def _topics(spark: SparkSession, options: Namespace) -> Topics:
 
 
 def _store(spark: SparkSession, options: Namespace) -> LiveStore:
-    return AnalyticsJob(spark, options.work_dir, AnalyticsSettings(minute_lifetime=options.minute_lifetime or None)).store
+    settings = AnalyticsSettings(minute_lifetime=options.minute_lifetime or None)
+    return AnalyticsJob(spark, options.work_dir, settings).store
 
 
 def _emit(result: DataFrame, options: Namespace) -> None:

@@ -15,6 +15,11 @@ def total_and_errors(total: str = "total", errors: str = "errors") -> list[Colum
     return [F.count("*").alias(total), F.count_if(is_error()).alias(errors)]
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def sum_if(condition: Column, value: ColumnOrName) -> Column:
     """The sum over the rows that meet the condition; null if none does."""
     return F.sum(F.when(condition, column(value)))

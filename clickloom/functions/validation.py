@@ -3,65 +3,63 @@
 Values are held as VARIANT, because ``from_json`` would quietly turn the number 7 into the string ``"7"``.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickloom.functions import ColumnOrName
 from clickloom.schemas import EVENT_MEMBERS, REQUIRED_MEMBERS
 
-WHOLE_VALUE = "$"
+# Read as this type, a JSON object gives its eight event members, absent ones null. Any other value gives null.
+EVENT_VALUES = "struct<{}>".format(", ".join(f"`{name}`: variant" for name in EVENT_MEMBERS))
 
-_MEMBERS = "struct<{}>".format(", ".join(f"`{name}`: variant" for name in EVENT_MEMBERS))
+WHOLE_VALUE = "$"
 
 # JSON's names for Spark's types. Every type that is not listed is a number.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
 def json_type(value: ColumnOrName) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``, for a value that is present."""
+    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``, for a VARIANT that is present."""
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
     return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def json_string(value: Column) -> Column:
-    """The content of a JSON string; null for any other kind of value."""
+    """The content of a VARIANT that is a string; null for any other."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def event_members(value: ColumnOrName) -> Column:
-    """The eight event members of a JSON object, absent ones null; null for anything but an object."""
-    return F.try_variant_get(value, "$", _MEMBERS)
+def is_valid_event(event: str) -> Column:
+    """Whether the named column of ``EVENT_VALUES`` meets the schema. Never null."""
+    return F.expr(" AND ".join(f"{_problem_of(event, name)} IS NULL" for name in EVENT_MEMBERS))
 
 
-def is_valid_event(members: Column) -> Column:
-    """Whether the result of :func:`event_members` meets the event schema. Never null."""
-    return reduce(and_, (_problem(members, name).isNull() for name in EVENT_MEMBERS))
+def event_faults(event: str) -> Column:
+    """Every way in which the named column of ``EVENT_VALUES`` misses the schema, as ``(member, problem)``."""
+    return F.expr(_faults_of(event))
 
 
-def event_faults(members: Column) -> Column:
-    """Every way in which the result of :func:`event_members` misses the schema, as ``(member, problem)``."""
-    checked = F.array(*(_fault(name, _problem(members, name)) for name in EVENT_MEMBERS))
-    return F.when(members.isNull(), whole_value_fault("not_object")).otherwise(
-        F.filter(checked, lambda fault: fault["problem"].isNotNull())
-    )
+def element_faults(events: str) -> Column:
+    """The :func:`event_faults` of all the elements of the named array."""
+    return F.expr(f"flatten(transform({events}, element -> {_faults_of('element')}))")
 
 
 def whole_value_fault(problem: str) -> Column:
     """A list of one fault that concerns no single member."""
-    return F.array(_fault(WHOLE_VALUE, F.lit(problem)))
+    return F.array(F.struct(F.lit(WHOLE_VALUE).alias("member"), F.lit(problem).alias("problem")))
 
 
-def _fault(member: str, problem: Column) -> Column:
-    return F.struct(F.lit(member).alias("member"), problem.alias("problem"))
+def _faults_of(event: str) -> str:
+    checked = ", ".join(f"struct('{name}' AS member, {_problem_of(event, name)} AS problem)" for name in EVENT_MEMBERS)
+    return f"""
+        CASE WHEN {event} IS NULL THEN array(struct('{WHOLE_VALUE}' AS member, 'not_object' AS problem))
+        ELSE filter(array({checked}), fault -> fault.problem IS NOT NULL) END
+    """
 
 
-def _problem(members: Column, name: str) -> Column:
-    """``missing``, ``wrong_type`` or null."""
-    value = members[name]
-    expected = F.schema_of_variant(value).startswith("OBJECT" if name == "metadata" else "STRING")
+def _problem_of(event: str, name: str) -> str:
+    value = f"{event}.`{name}`"
+    mistyped = f"NOT startswith(schema_of_variant({value}), '{'OBJECT' if name == 'metadata' else 'STRING'}')"
     if name in REQUIRED_MEMBERS:
-        return F.when(value.isNull(), "missing").when(~expected, "wrong_type")
-    return F.when(~F.is_variant_null(value) & ~expected, "wrong_type")
+        return f"CASE WHEN {value} IS NULL THEN 'missing' WHEN {mistyped} THEN 'wrong_type' END"
+    return f"CASE WHEN NOT is_variant_null({value}) AND {mistyped} THEN 'wrong_type' END"

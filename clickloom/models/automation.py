@@ -11,7 +11,7 @@ from clickloom.functions.times import minute_of
 from clickloom.sources.workspace import materialize
 
 MIN_EVENTS = 20
-AUTOMATION_SCORE = 3.5
+AUTOMATION_SCORE = 5.0
 
 # For a normal distribution, this quantile lies one standard deviation above the median.
 _ONE_DEVIATION = 0.8413

@@ -8,7 +8,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import sum_if
 from clickloom.functions.times import instant
 from clickloom.operators.visits import VISIT, visit_events, with_referrer
 from clickloom.sources.workspace import materialize
@@ -31,7 +30,8 @@ def purchase_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
     examples = materialize(
         visits.where(is_past).groupBy(*FEATURES, F.col("purchased_by_cutoff").cast("double").alias("label")).count()
     )
-    seen, bought = examples.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(sum_if(F.col("label") == 1, "count"))).first()
+    outcomes = dict(examples.groupBy("label").sum("count").collect())
+    seen, bought = sum(outcomes.values()), outcomes.get(1.0, 0)
 
     later = visits.where(~is_past)
     if 0 < bought < seen:
@@ -41,7 +41,7 @@ def purchase_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
         scored = predictions.withColumn("score", vector_to_array(F.col("probability"))[1])
     else:
         scored = later.withColumn("score", F.lit((bought + 1) / (seen + 2)))
-    return scored.select(*VISIT, "started_at", "purchased", F.round("score", 6).alias("score"))
+    return scored.select("user_id", "session_id", "started_at", "purchased", F.round("score", 6).alias("score"))
 
 
 def _visits(events: DataFrame, cutoff: Column) -> DataFrame:
@@ -51,11 +51,12 @@ def _visits(events: DataFrame, cutoff: Column) -> DataFrame:
         last_purchase = F.max(F.when((F.col("event_type") == "purchase") & known, F.col("ts")))
         return F.coalesce(last_purchase > F.min("ts"), F.lit(False))
 
+    opening = F.struct(F.col("ts").alias("started_at"), "event_type", "page_url", "device", "metadata")
     visits = (
         visit_events(events)
         .groupBy(*VISIT)
         .agg(
-            F.min(F.struct(F.col("ts").alias("started_at"), "event_type", "page_url", "device", "metadata")).alias("first"),
+            F.min(opening).alias("first"),
             purchased(F.lit(True)).alias("purchased"),
             purchased(F.col("ts") < cutoff).alias("purchased_by_cutoff"),
         )

@@ -49,7 +49,8 @@ def page_recommendations(events: DataFrame, cutoff: datetime, count: int = RECOM
         .agg(F.max("score").alias("score"), F.max("hits").alias("hits"))
         .where(F.col("hits").isNull())
     )
-    return top(candidates, [F.desc("score"), "page_url"], count, ["user_id"]).select("user_id", "rank_no", "page_url", "score")
+    best = top(candidates, [F.desc("score"), "page_url"], count, ["user_id"])
+    return best.select("user_id", "rank_no", "page_url", "score")
 
 
 def _grouped_users(visited: DataFrame, pages: DataFrame, population: int) -> DataFrame:
@@ -81,4 +82,5 @@ def _scores(visited: DataFrame, users: DataFrame, pages: DataFrame, population:
 def _places(rows: DataFrame, last: Column) -> DataFrame:
     """Repeat each row for every ``place`` from 1 to ``last``, in two steps so that a crawler's row stays small."""
     stretches = rows.withColumn("place", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
-    return stretches.withColumn("place", F.explode(F.sequence("place", F.least(F.col("place") + _PLACES_PER_ROW - 1, last))))
+    stretch_end = F.least(F.col("place") + _PLACES_PER_ROW - 1, last)
+    return stretches.withColumn("place", F.explode(F.sequence("place", stretch_end)))

@@ -1,4 +1,4 @@
-"""The rhythm of traffic over the day and the week: what to expect next, and which minutes departed from it."""
+"""The rhythm of traffic over the day and the week, and the forecast that follows from it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,23 +10,16 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import ColumnOrName
 from clickloom.functions.aggregates import sum_if
-from clickloom.functions.rates import error_rate
-from clickloom.functions.times import DAY, HOUR, MINUTE, day_of, hour_of, hour_of_day, instant, period_no
-from clickloom.operators.minutes import window_error_rate
+from clickloom.functions.times import DAY, HOUR, day_of, hour_of, hour_of_day, instant, period_no
 from clickloom.operators.parsing import having
 from clickloom.schemas import USUAL_EVENT_TYPES
 from clickloom.sources.workspace import materialize
 
 HOURS = range(24)
 FORECAST_HOURS = 72
-ANOMALY_SCORE = 4.0
 
 # A day with less than this share of a typical day's events holds only strays, such as those of wrong clocks.
 REGULAR_DAY_SHARE = 0.25
-# An hour's error rate leans on the overall rate as if that had been seen in this many further events.
-PRIOR_EVENTS = 1_000
-# The standard deviation of a normal distribution, in median absolute deviations.
-NORMAL_SPREAD = 1.4826
 
 
 @dataclass(frozen=True)
@@ -38,10 +31,10 @@ class Rhythm:
     hour_shares: Sequence[float]
 
     @classmethod
-    def fit(cls, counts: DataFrame, time: str) -> Self:
-        """Learn from the ``total`` of periods of an hour or less. Levels are medians, so a rush does not lift them."""
+    def fit(cls, regular: DataFrame, time: str) -> Self:
+        """Learn from :func:`regular_days`. The levels are medians, so one day's rush does not lift them."""
         by_hour = [F.zeroifnull(sum_if(hour_of_day(time) == hour, "total")) for hour in HOURS]
-        days = _regular_days(counts, time).groupBy("day_no", "day_total").agg(F.array(*by_hour).alias("hours"))
+        days = regular.groupBy("day_no", "day_total").agg(F.array(*by_hour).alias("hours"))
         weekend = _is_weekend(F.timestamp_seconds(F.col("day_no") * DAY))
 
         def level(kind: Column) -> Column:
@@ -74,7 +67,7 @@ def throughput_forecast(
         .agg(F.count("*").alias("total"))
     )
     history = hourly.where(F.col("hour_start") < instant(cutoff))
-    rhythm = Rhythm.fit(history, "hour_start")
+    rhythm = Rhythm.fit(regular_days(history, "hour_start"), "hour_start")
     type_shares = history.groupBy("event_type").agg(F.sum("total").alias("seen"))
     share = F.zeroifnull(F.col("seen") / history.agg(F.sum("total")).scalar())
 
@@ -94,52 +87,8 @@ def throughput_forecast(
     )
 
 
-def traffic_anomalies(events: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
-    """Score every minute against the throughput and the error rate that are normal at its time of day.
-
-    Scores are in robust standard deviations of the minutes themselves, because visitors come in clumps and vary more
-    than chance would. ``anomaly`` is ``error_burst``, ``rush``, ``lull`` or null. The silent minutes of regular days
-    are scored too, so that an outage shows.
-    """
-    occupied = materialize(window_error_rate(events).select("window_start", "total", "errors"))
-    regular = _regular_days(occupied, "window_start")
-    expected = Rhythm.fit(occupied, "window_start").expected("window_start", MINUTE)
-    minutes = _with_silent_minutes(occupied, regular).withColumn("hour", hour_of_day("window_start"))
-    residuals = materialize(
-        minutes.join(_normal_error_rates(regular), "hour", "left")
-        .withColumns({"expected_total": expected, "expected_rate": F.zeroifnull("expected_rate")})
-        .withColumns(
-            {
-                "throughput_score": _residual(F.col("total"), F.col("expected_total")),
-                "error_score": _residual(F.col("errors"), F.col("expected_rate") * F.col("total")),
-            }
-        )
-    )
-
-    def standardised(name: str) -> Column:
-        spread = residuals.where("regular").agg(F.percentile_approx(F.abs(name), 0.5)).scalar() * NORMAL_SPREAD
-        return F.round(F.col(name) / F.greatest(spread, F.lit(1.0)), 2)
-
-    anomaly = (
-        F.when(F.col("error_score") >= threshold, "error_burst")
-        .when(F.col("throughput_score") >= threshold, "rush")
-        .when((F.col("throughput_score") <= -threshold) & F.col("regular"), "lull")
-    )
-    return residuals.withColumns({name: standardised(name) for name in ("throughput_score", "error_score")}).select(
-        "window_start",
-        "total",
-        F.round("expected_total", 2).alias("expected_total"),
-        "throughput_score",
-        "errors",
-        error_rate().alias("rate"),
-        F.round("expected_rate", 4).alias("expected_rate"),
-        "error_score",
-        anomaly.alias("anomaly"),
-    )
-
-
-def _regular_days(counts: DataFrame, time: str) -> DataFrame:
-    """The counts of the days with ordinary traffic, with their ``day_no`` and ``day_total``."""
+def regular_days(counts: DataFrame, time: str) -> DataFrame:
+    """Of periods of an hour or less with their ``total``, those on days of ordinary traffic, with the day's total."""
     dated = counts.withColumn("day_no", period_no(time, DAY))
     totals = dated.groupBy("day_no").agg(F.sum("total").alias("day_total"))
     typical = totals.agg(F.percentile("day_total", 0.5, F.col("day_total"))).scalar()
@@ -147,34 +96,5 @@ def _regular_days(counts: DataFrame, time: str) -> DataFrame:
     return with_totals.where(F.col("day_total") >= typical * REGULAR_DAY_SHARE)
 
 
-def _with_silent_minutes(occupied: DataFrame, regular: DataFrame) -> DataFrame:
-    """The occupied minutes, and every minute of a regular day from the first event to the last."""
-    day_start = F.col("day_no") * DAY
-    clock = regular.select("day_no").distinct().select(F.explode(F.sequence(day_start, day_start + DAY - 1, F.lit(MINUTE))))
-    first, last = (regular.agg(end("window_start")).scalar() for end in (F.min, F.max))
-    every_minute = clock.select(F.timestamp_seconds("col").alias("window_start"), F.lit(True).alias("regular"))
-    return (
-        occupied.unionByName(every_minute.where(F.col("window_start").between(first, last)), allowMissingColumns=True)
-        .groupBy("window_start")
-        .agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in ("total", "errors")), (F.count("regular") > 0).alias("regular"))
-    )
-
-
-def _normal_error_rates(regular: DataFrame) -> DataFrame:
-    """The ``expected_rate`` of each hour of day: its median over the days, so that a burst does not become normal."""
-    hours = regular.groupBy("day_no", hour_of_day("window_start").alias("hour")).agg(
-        F.sum("total").alias("total"), (F.sum("errors") / F.sum("total")).alias("rate")
-    )
-    overall = regular.agg(F.sum("errors") / F.sum("total")).scalar()
-    medians = hours.groupBy("hour").agg(F.median("rate").alias("rate"), F.sum("total").alias("seen"))
-    blended = (F.col("rate") * F.col("seen") + overall * PRIOR_EVENTS) / (F.col("seen") + PRIOR_EVENTS)
-    return medians.select("hour", blended.alias("expected_rate"))
-
-
-def _residual(count: Column, expected: Column) -> Column:
-    """Anscombe's residual, which has about unit variance for a Poisson count of any size."""
-    return 2 * (F.sqrt(count + 3 / 8) - F.sqrt(expected + 3 / 8))
-
-
 def _is_weekend(time: ColumnOrName) -> Column:
     return F.weekday(day_of(time)) >= 5

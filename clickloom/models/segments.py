@@ -11,7 +11,7 @@ from clickloom.schemas import USUAL_EVENT_TYPES
 from clickloom.sources.workspace import materialize
 
 SEGMENTS = 5
-STARTS = 3
+STARTS = 2
 # A fit is done once no centre moves by more than this, a fifth of a percentage point.
 SETTLED_SHIFT = 0.002
 
@@ -29,7 +29,8 @@ def user_segments(
     labelled = _labelled(users, segments, starts)
 
     places = range(len(types))
-    centres = labelled.groupBy("segment").agg(F.array(*(F.avg(F.col("mix")[place]) for place in places)).alias("centre"))
+    centre = F.array(*(F.avg(F.col("mix")[place]) for place in places))
+    centres = labelled.groupBy("segment").agg(centre.alias("centre"))
     distance = sum((F.col("mix")[place] - F.col("centre")[place]) ** 2 for place in places)
     # There is one centre for each of the few segments.
     return labelled.join(F.broadcast(centres), "segment").select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import sum_if
+from clickloom.functions.aggregates import sum_if, sums
 from clickloom.functions.rates import rounded_ratio
 from clickloom.functions.times import DAY, MICROS_PER_SECOND, day_of, minute_of, period_no
 from clickloom.functions.topics import DEFAULT_PREFIX, is_subscribed, topic_name
@@ -61,7 +61,7 @@ def topic_health(records: DataFrame, batches: DataFrame, prefix: str = DEFAULT_P
         per_batch.join(batches, "batch_id", "left")
         .groupBy("topic", is_subscribed("topic", prefix).alias("subscribed"))
         .agg(
-            *(F.sum(name).alias(name) for name in tallies),
+            *sums(*tallies),
             F.zeroifnull(sum_if(F.col("processed_at").isNull(), "records")).alias("pending"),
             (F.max(lag) / MICROS_PER_SECOND).alias("max_lag_seconds"),
         )
@@ -70,12 +70,11 @@ def topic_health(records: DataFrame, batches: DataFrame, prefix: str = DEFAULT_P
 
 def consumer_backlog(records: DataFrame, batches: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The subscribed records that each minute added to the log and took from it, and those waiting at its end."""
-    arrivals = materialize(
-        records.where(is_subscribed("topic", prefix)).groupBy(minute_of("appended_at").alias("minute"), "batch_id").count()
-    )
+    subscribed = records.where(is_subscribed("topic", prefix))
+    arrivals = materialize(subscribed.groupBy(minute_of("appended_at").alias("minute"), "batch_id").count())
     appended = arrivals.select("minute", F.col("count").alias("appended"), F.lit(0).alias("processed"))
     processed = arrivals.join(batches, "batch_id").select(minute_of("processed_at"), F.lit(0), "count")
-    flow = appended.union(processed).groupBy("minute").agg(*(F.sum(name).alias(name) for name in ("appended", "processed")))
+    flow = appended.union(processed).groupBy("minute").agg(*sums("appended", "processed"))
     return running(flow, period_no("minute", DAY), ["minute"], {"waiting": F.col("appended") - F.col("processed")})
 
 
@@ -99,8 +98,8 @@ def reconcile_outputs(counters: DataFrame, archived: DataFrame) -> DataFrame:
         archived.select("event_type", F.lit("archive").alias("family"), F.lit(1).alias("n"))
     )
     outputs = {"counted": "event_type_counts", "windowed": "event_counts", "archived": "archive"}
-    sums = (F.zeroifnull(sum_if(of_family(family), "n")).alias(name) for name, family in outputs.items())
-    return tallies.groupBy("event_type").agg(*sums)
+    totals = (F.zeroifnull(sum_if(of_family(family), "n")).alias(name) for name, family in outputs.items())
+    return tallies.groupBy("event_type").agg(*totals)
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:
@@ -116,10 +115,9 @@ def duplicate_events(events: DataFrame) -> DataFrame:
 
 def metadata_members(events: DataFrame) -> DataFrame:
     """The top-level members that the metadata of each event type carries, with their JSON types."""
-    parsed = with_json(having(events, "metadata"), F.col("metadata"), "document")
-    members = F.explode(F.try_variant_get("document", "$", "map<string, variant>")).alias("member", "value")
+    parsed = with_json(having(events, "metadata"), F.col("metadata"), members=("$", "map<string, variant>"))
     return (
-        parsed.select("event_type", members)
+        parsed.select("event_type", F.explode("members").alias("member", "value"))
         .groupBy("event_type", "member", json_type("value").alias("json_type"))
         .agg(F.count("*").alias("n"))
     )

@@ -35,6 +35,7 @@ PAGE = Drilldown("page", "page_url", "total_hits", ("events", "devices"))
 USER = Drilldown("user", "user_id", "total_events", ("events", "devices", "pages"))
 DEVICE = Drilldown("device", "device", "total_events", ("events", "pages"))
 DRILLDOWNS = (PAGE, USER, DEVICE)
+DRILLDOWN_FAMILIES = [family for drilldown in DRILLDOWNS for family in drilldown.families]
 
 _SCOPES = {None: "all", **{drilldown.key: drilldown.dimension for drilldown in DRILLDOWNS}}
 _CHARTED_FACETS = {"event_type": "events", "device": "devices"}
@@ -110,8 +111,8 @@ def answer_lookups(calls: DataFrame, counters: DataFrame, page_limit: int = PAGE
     facet = F.substring_index("family", "_", -1)
     is_page = facet == "pages"
     outlines = (
-        counters.where(of_family(*(family for drilldown in DRILLDOWNS for family in drilldown.families)))
-        .groupBy(F.substring_index("family", "_", 1).alias("dimension"), "entity")
+        counters.where(of_family(*DRILLDOWN_FAMILIES))
+        .groupBy("entity", F.substring_index("family", "_", 1).alias("dimension"))
         .agg(
             F.zeroifnull(sum_if(facet == "events", "n")).alias("total"),
             F.count_if(facet == "events").alias("type_count"),

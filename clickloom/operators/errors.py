@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import total_and_errors
+from clickloom.functions.aggregates import sums, total_and_errors
 from clickloom.functions.rates import error_rate, error_severity, in_danger, is_error
 from clickloom.functions.times import DAY, MINUTE, period_no
 from clickloom.operators.minutes import window_error_rate
@@ -29,8 +29,7 @@ def error_incidents(events: DataFrame) -> DataFrame:
     sizes = minutes.groupBy("incident").agg(
         F.min("window_start").alias("first_minute"),
         F.max("window_start").alias("last_minute"),
-        F.sum("total").alias("total"),
-        F.sum("errors").alias("errors"),
+        *sums("total", "errors"),
         F.max("rate").alias("peak_rate"),
     )
     worst_first = F.when(F.col("page_url").isNotNull(), F.struct(-F.col("n"), "page_url"))

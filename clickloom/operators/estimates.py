@@ -11,7 +11,6 @@ from clickloom.functions.times import DAY, HOUR, day_of, hour_of, period_start
 from clickloom.operators.ordering import trailing
 from clickloom.operators.parsing import having, in_minutes
 
-MINUTE_SKETCHES = "window_start timestamp, users binary"
 PERCENTILES = (50, 90, 95, 99)
 
 # A KLL sketch of this size ranks within about 0.02% and, unlike percentile_approx, holds 64-bit values exactly.
@@ -48,10 +47,18 @@ def rolling_unique_users(sketches: DataFrame, seconds: int = HOUR) -> DataFrame:
 
 
 def dimension_reach(events: DataFrame) -> DataFrame:
-    """The exact events and the estimated distinct users of every page, device and event type."""
-    values = _dimension_values(events, {"page": "page_url", "device": "device", "type": "event_type"}, "user_id")
-    unique_users = F.hll_sketch_estimate(user_sketch()).alias("unique_users")
-    return values.groupBy("dimension", "name").agg(F.count("*").alias("n"), unique_users)
+    """The exact events and the estimated distinct users of every page, device and event type.
+
+    A task that meets more than 128 groups sorts its rows to build their sketches. Pages are therefore aggregated
+    apart, which spares the few devices and types that sort.
+    """
+
+    def reach(dimensions: dict[str, str]) -> DataFrame:
+        groups = _dimension_values(events, dimensions, "user_id").groupBy("name", "dimension")
+        return groups.agg(F.count("*").alias("n"), F.hll_sketch_estimate(user_sketch()).alias("unique_users"))
+
+    reached = reach({"page": "page_url"}).union(reach({"device": "device", "type": "event_type"}))
+    return reached.select("dimension", "name", "n", "unique_users")
 
 
 def heavy_hitters(events: DataFrame, share: float = 0.005, tracked: int = TRACKED_ITEMS) -> DataFrame:
@@ -89,7 +96,8 @@ def arrival_delay_quantiles(consumed: DataFrame, percentiles: Sequence[int] = PE
 def user_activity_quantiles(events: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """The spread of events per active user on each day."""
     days = having(events, "ts").groupBy(day_of("ts").alias("event_date"), "user_id")
-    return _quantiles(days.agg(F.count("*").alias("events_per_user")), "event_date", "events_per_user", "users", percentiles)
+    activity = days.agg(F.count("*").alias("events_per_user"))
+    return _quantiles(activity, "event_date", "events_per_user", "users", percentiles)
 
 
 def _quantiles(rows: DataFrame, key: str, value: str, count: str, percentiles: Sequence[int]) -> DataFrame:

@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself and its neighbours, and the renamed links form the next, smaller graph. Hubs come foremost, so a star falls
     together at once; among peers a fresh hash decides, so a chain halves with every step.
     """
-    both_ways = F.array(F.struct("node", "target"), F.struct(F.col("target").alias("node"), F.col("node").alias("target")))
+    backwards = F.struct(F.col("target").alias("node"), F.col("node").alias("target"))
+    both_ways = F.array(F.struct("node", "target"), backwards)
     is_link = F.col("node") != F.col("target")
     edges = materialize(links.where(is_link).select(F.inline(both_ways)).distinct())
 
@@ -55,7 +56,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = edges.select("node", F.col("node").alias("component"))
     for step, (names, has_hubs) in reversed(list(enumerate(renamings))):
         labelled = _join(names, labels.withColumnRenamed("node", "name"), "name", "node", has_hubs, "left")
-        labels = labelled.select("node", F.coalesce("component", F.concat(F.lit(f"{step}:"), "name")).alias("component"))
+        component = F.coalesce("component", F.concat(F.lit(f"{step}:"), "name"))
+        labels = labelled.select("node", component.alias("component"))
     return labels
 
 

@@ -11,9 +11,9 @@ from clickloom.functions.topics import (
     receipt_topic,
     topic_name,
 )
-from clickloom.functions.validation import event_faults, event_members, whole_value_fault
+from clickloom.functions.validation import EVENT_VALUES, element_faults, event_faults, is_valid_event, whole_value_fault
 from clickloom.operators.parsing import computed_once, with_json
-from clickloom.schemas import EVENT_MEMBERS, TEXT_MEMBERS
+from clickloom.schemas import EVENT_MEMBERS, FAULTS, TEXT_MEMBERS
 
 SINGLE_ENDPOINT = "/event"
 BATCH_ENDPOINT = "/events/batch"
@@ -21,21 +21,23 @@ ENDPOINTS = (SINGLE_ENDPOINT, BATCH_ENDPOINT)
 
 EVENT_JSON = "struct<{}>".format(", ".join(f"`{name}`: string" for name in EVENT_MEMBERS))
 RECEIPT_JSON = "struct<status: string, topic: string, event_count: bigint>"
-REFUSAL_JSON = "struct<endpoint: string, reason: string, faults: array<struct<member: string, problem: string>>, body: string>"
+REFUSAL_JSON = f"struct<endpoint: string, reason: string, faults: {FAULTS}, body: string>"
 
 
 def with_faults(requests: DataFrame) -> DataFrame:
     """Add ``faults``: every way in which a request's body, or any element of it, misses the event schema."""
-    document = F.col("document")
-    elements = F.try_variant_get(document, "$", "array<variant>")
-    candidates = F.when(F.col("endpoint") == BATCH_ENDPOINT, elements).otherwise(F.array(document))
-    rows = computed_once(with_json(requests, F.col("body"), "document"), candidates=candidates)
+    is_batch = F.col("endpoint") == BATCH_ENDPOINT
+    rows = with_json(requests, F.col("body"), members=("$", EVENT_VALUES), elements=("$", f"array<{EVENT_VALUES}>"))
+    # Spark compiles this test but interprets the listing of faults, so the common case is settled first.
+    rows = computed_once(rows, is_good_event=~is_batch & is_valid_event("members"))
     faults = (
-        F.when(document.isNull(), whole_value_fault("malformed"))
-        .when(F.col("candidates").isNull(), whole_value_fault("not_array"))
-        .otherwise(F.flatten(F.transform(F.transform("candidates", event_members), event_faults)))
+        F.when(F.col("is_good_event"), F.array())
+        .when(~F.col("is_json"), whole_value_fault("malformed"))
+        .when(~is_batch, event_faults("members"))
+        .when(F.col("elements").isNull(), whole_value_fault("not_array"))
+        .otherwise(element_faults("elements"))
     )
-    return computed_once(rows, faults=faults).drop("document", "candidates")
+    return computed_once(rows, faults=faults).select(*requests.columns, "faults")
 
 
 def judge_requests(requests: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -117,4 +119,4 @@ def validation_failures(requests: DataFrame) -> DataFrame:
 
 def _notices(records: DataFrame, topic: str, schema: str) -> DataFrame:
     on_topic = records.where(F.col("topic") == topic)
-    return on_topic.select("request_id", F.from_json("payload", schema).alias("notice")).select("request_id", "notice.*")
+    return on_topic.withColumn("notice", F.from_json("payload", schema)).select("request_id", "notice.*")

@@ -7,7 +7,7 @@ a write renews the whole minute but only its own type.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import total_and_errors, user_sketch
+from clickloom.functions.aggregates import sums, total_and_errors, user_sketch
 from clickloom.functions.times import plus_seconds, window_label
 from clickloom.operators.layout import encode_counters
 from clickloom.operators.parsing import in_minutes
@@ -41,8 +41,7 @@ def merge_counts(portions: DataFrame, lifetime: int | None) -> DataFrame:
         now = portions.agg(F.max("last_write")).scalar()
         portions = lives.withColumn("expires_at", expires_at).where(F.col("expires_at") > now)
     return portions.groupBy(*MINUTE_AND_TYPE).agg(
-        F.sum("total").alias("total"),
-        F.sum("errors").alias("errors"),
+        *sums("total", "errors"),
         F.when(F.col("event_type").isNull(), F.hll_union_agg("users")).alias("users"),
         F.min("first_write").alias("first_write"),
         F.max("last_write").alias("last_write"),

@@ -81,6 +81,4 @@ def hourly_top_pages(events: DataFrame, limit: int = 10) -> DataFrame:
         .groupBy("hour_start", "rank_no")
         .agg(sum_if(at_or_ahead, F.lit(1)).alias("previous_rank"))
     )
-    return leaders.join(previous_ranks, ["hour_start", "rank_no"], "left").select(
-        "hour_start", "rank_no", "page_url", "hits", F.zeroifnull("previous_hits").alias("previous_hits"), "previous_rank"
-    )
+    return leaders.join(previous_ranks, ["hour_start", "rank_no"], "left").fillna({"previous_hits": 0})

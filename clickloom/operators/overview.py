@@ -60,7 +60,7 @@ def timelines(counters: DataFrame) -> DataFrame:
     """The throughput, unique-user and error timelines side by side, numbered oldest first."""
     minutes = materialize(minute_figures(counters).drop("by_type"))
     ordered = running(minutes, F.substring_index("window_label", "T", 1), ["window_label"], {"seq_no": F.lit(1)})
-    return ordered.select("window_label", "seq_no", "throughput", "type_count", "unique_users", "total", "errors", "rate")
+    return ordered.select("window_label", "seq_no", *minutes.columns[1:])
 
 
 def overview(counters: CounterReader, top_list_length: int = TOP_LIST_LENGTH) -> DataFrame:

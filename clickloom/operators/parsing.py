@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import day_of, event_time, minute_of, window_label
 from clickloom.functions.topics import DEFAULT_PREFIX, is_subscribed
-from clickloom.functions.validation import event_faults, event_members, is_valid_event, whole_value_fault
+from clickloom.functions.validation import EVENT_VALUES, event_faults, is_valid_event, whole_value_fault
 from clickloom.schemas import EVENT_COLUMNS, TEXT_MEMBERS
 
 RECORD_KEY = ("topic", "partition_no", "record_offset")
@@ -22,27 +22,32 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def with_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add ``text`` parsed as a VARIANT; null unless it is exactly one JSON value in UTF-8.
+def with_json(rows: DataFrame, text: Column, **parts: tuple[str, str]) -> DataFrame:
+    """Add ``is_json``, whether ``text`` is exactly one JSON value in UTF-8, and parts of that value with their types.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is put in an array before its
+    A part is given as a path and a type of VARIANTs, and is null where the value has no such thing there.
+
+    Spark's parsers stop after the first value and ignore what follows. So the text is put in an array before its
     own checksum, which comes out second only if nothing stood between.
     """
     checksum = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = computed_once(rows, _wrapped=F.when(F.is_valid_utf8(text), F.try_parse_json(wrapped)))
-    is_whole = F.try_variant_get("_wrapped", "$[1]", "bigint") == checksum
-    return parsed.withColumn(name, F.when(is_whole, F.try_variant_get("_wrapped", "$[0]", "variant"))).drop("_wrapped")
+    rows = computed_once(rows, _wrapped=F.when(F.is_valid_utf8(text), F.try_parse_json(wrapped)))
+    is_json = F.coalesce(F.try_variant_get("_wrapped", "$[1]", "bigint") == checksum, F.lit(False))
+    found = {
+        name: F.when(F.col("is_json"), F.try_variant_get("_wrapped", path.replace("$", "$[0]", 1), kind))
+        for name, (path, kind) in parts.items()
+    }
+    return computed_once(computed_once(rows, is_json=is_json), **found).drop("_wrapped")
 
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``is_valid`` to each record, and its event columns, which are null unless it is. No payload raises.
 
-    The parsed ``document`` and its ``members`` stay in the result; Spark drops them where they are not used.
+    ``is_json`` and ``members`` stay in the result, to tell what is wrong with an invalid payload.
     """
     text, members, valid = F.col("payload").cast("string"), F.col("members"), F.col("is_valid")
-    rows = computed_once(with_json(records, text, "document"), members=event_members("document"))
-    rows = computed_once(rows, is_valid=is_valid_event(members))
+    rows = computed_once(with_json(records, text, members=("$", EVENT_VALUES)), is_valid=is_valid_event("members"))
 
     event = {name: F.when(valid, members[name].cast("string")) for name in TEXT_MEMBERS}
     event["timestamp_text"] = event.pop("timestamp")
@@ -58,13 +63,12 @@ def subscribed_records(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> Data
 
 def consumed_events(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The valid events on the topics under ``prefix``, each with its place in the log."""
-    return subscribed_records(records, prefix).where("is_valid").drop("payload", "document", "members", "is_valid")
+    return subscribed_records(records, prefix).where("is_valid").drop("payload", "is_json", "members", "is_valid")
 
 
 def triaged_records(records: DataFrame, event_columns: Sequence[str], prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Subscribed records, kept narrow: a valid one's wanted columns, or an invalid one's place, payload and faults."""
-    is_json = F.col("document").isNotNull()
-    faults = F.when(is_json, event_faults(F.col("members"))).otherwise(whole_value_fault("malformed"))
+    faults = F.when(F.col("is_json"), event_faults("members")).otherwise(whole_value_fault("malformed"))
     evidence = F.when(~F.col("is_valid"), F.struct(*RECORD_KEY, "appended_at", "payload", faults.alias("faults")))
     decoded = subscribed_records(records, prefix).withColumn("evidence", evidence)
     return decoded.select("is_valid", *event_columns, "evidence.*")

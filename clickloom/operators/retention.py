@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import total_and_errors
+from clickloom.functions.aggregates import sums, total_and_errors
 from clickloom.functions.rates import error_rate
 from clickloom.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, period_no, plus_seconds
 from clickloom.operators.parsing import in_minutes
@@ -124,8 +124,8 @@ def live_spans(states: DataFrame, lifetime: int, figures: Sequence[str]) -> Data
     """
 
     def change(at: str, sign: int, state: Column) -> Column:
-        errors = F.col("errors") * sign
-        return F.struct(F.col(at).alias("at"), F.lit(sign).alias("minutes"), errors.alias("errors"), state.alias("state"))
+        moved = (F.lit(sign).alias("minutes"), (F.col("errors") * sign).alias("errors"))
+        return F.struct(F.col(at).alias("at"), *moved, state.alias("state"))
 
     home = period_no("processed_at", lifetime)
     enters = change("processed_at", 1, F.struct("window_start", "processed_at", *figures))
@@ -133,7 +133,7 @@ def live_spans(states: DataFrame, lifetime: int, figures: Sequence[str]) -> Data
         states.withColumn("block", F.explode(F.array(home, home + 1)))
         .select("block", F.inline(F.array(enters, change("until", -1, F.lit(None)))))
         .groupBy("block", "at")
-        .agg(F.sum("minutes").alias("minutes"), F.sum("errors").alias("errors"), F.max("state").alias("state"))
+        .agg(*sums("minutes", "errors"), F.max("state").alias("state"))
     )
 
     in_time = Window.partitionBy("block").orderBy(F.unix_micros("at"))
@@ -164,7 +164,7 @@ def _states_with_users(written: DataFrame, lifetime: int) -> DataFrame:
     """Minute states with the exact number of ``users`` since the restart. A user counts at their first write."""
     write = ["window_start", "processed_at"]
     by_user = materialize(counter_writes(written, ["window_start", "user_id"]))
-    writes = by_user.groupBy(*write).agg(F.sum("added").alias("added"), F.sum("added_errors").alias("added_errors"))
+    writes = by_user.groupBy(*write).agg(*sums("added", "added_errors"))
     states = materialize(counter_states(writes, WHOLE_MINUTE, lifetime))
     newcomers = (
         by_user.join(states.select(*write, "life_no"), write)

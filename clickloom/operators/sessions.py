@@ -7,7 +7,7 @@ end, and a plain aggregation reduces each slot to one *span*. Only spans, at mos
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import total_and_errors
+from clickloom.functions.aggregates import sums, total_and_errors
 from clickloom.functions.times import DAY, minute_of, period_no, plus_seconds
 from clickloom.operators.ordering import running
 from clickloom.operators.parsing import having
@@ -23,11 +23,13 @@ def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     slotted = having(events, "ts").withColumn("slot", period_no("ts", gap))
     numbers = _chained(slotted.groupBy("user_id", "slot").agg(*_extent("ts", "ts")), gap)
     purchases = F.count_if(F.col("event_type") == "purchase").alias("purchases")
-    by_page = slotted.groupBy("user_id", "slot", "page_url").agg(*_extent("ts", "ts"), F.count("*").alias("n"), purchases)
+    by_page = slotted.groupBy("user_id", "slot", "page_url").agg(
+        *_extent("ts", "ts"), F.count("*").alias("n"), purchases
+    )
     return (
         by_page.join(numbers.select("user_id", "slot", "session_no"), ["user_id", "slot"])
         .groupBy("user_id", "session_no")
-        .agg(*_extent(), *_sums("n", "purchases"), F.count_distinct("page_url").alias("pages"))
+        .agg(*_extent(), *sums("n", "purchases"), F.count_distinct("page_url").alias("pages"))
     )
 
 
@@ -39,7 +41,7 @@ def session_totals(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 def merge_sessions(sessions: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Join the sessions that overlap or lie within the gap, as those found in different batches may."""
-    merged = _chained(sessions, gap).groupBy("user_id", "session_no").agg(*_extent(), *_sums("n", "errors"))
+    merged = _chained(sessions, gap).groupBy("user_id", "session_no").agg(*_extent(), *sums("n", "errors"))
     return merged.drop("session_no")
 
 
@@ -65,7 +67,3 @@ def _chained(spans: DataFrame, gap: int) -> DataFrame:
 
 def _extent(start: str = "session_start", end: str = "session_end") -> list[Column]:
     return [F.min(start).alias("session_start"), F.max(end).alias("session_end")]
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]

@@ -85,7 +85,8 @@ def backfill_snapshots(written: DataFrame, lifetime: int = MINUTE_LIFETIME) -> D
         sum_if(F.col("event_type").isNotNull(), "added").alias("new_events"),
         F.count("user_id").alias("new_users"),
     )
-    spans = live_spans(counter_states(having(added, "window_start"), WHOLE_MINUTE, lifetime), lifetime, ["total", "errors"])
+    states = counter_states(having(added, "window_start"), WHOLE_MINUTE, lifetime)
+    spans = live_spans(states, lifetime, ["total", "errors"])
     totals = _in_order(seconds, total_events="new_events", total_unique_users="new_users")
     metrics = materialize(
         join_spans(totals, "last_write", spans).withColumns(

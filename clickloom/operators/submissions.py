@@ -9,17 +9,12 @@ from clickloom.functions.times import MICROS_PER_SECOND, MINUTE, period_no
 from clickloom.operators.parsing import RECORD_KEY
 from clickloom.operators.skew import salted_join
 from clickloom.operators.visits import VISIT, visit_events
+from clickloom.schemas import RECORD_PLACE
 
 SUBMISSION = "form_submit"
 
-SIGNALS = (
-    "topic string, partition_no bigint, record_offset bigint, user_id string, session_id string, "
-    "event_type string, page_url string, ts timestamp"
-)
-MATCHES = (
-    "topic string, partition_no bigint, record_offset bigint, page_url string, submitted_at timestamp, "
-    "errors bigint, first_error_at timestamp"
-)
+SIGNALS = f"{RECORD_PLACE}, user_id string, session_id string, event_type string, page_url string, ts timestamp"
+MATCHES = f"{RECORD_PLACE}, page_url string, submitted_at timestamp, errors bigint, first_error_at timestamp"
 
 
 def signals(consumed: DataFrame) -> DataFrame:
@@ -49,18 +44,16 @@ def errors_after_submit(known: DataFrame, within: int = MINUTE, slots: DataFrame
     from_here, up_to_here = slot.orderBy(F.desc("offset")), slot.orderBy("offset")
     own = (F.col("slot") == period_no("ts", within)) & (F.col("n") > 0)
     lent = F.col("slot") != period_no("ts", within)
-    followed = placed.withColumn("offset", offset).select(
-        *VISIT,
-        "ts",
-        lent.alias("lent"),
-        (F.zeroifnull(sum_if(own, "n").over(from_here)) + F.zeroifnull(sum_if(lent, "n").over(up_to_here))).alias("errors"),
-        F.least(
-            F.min(F.when(own, F.col("ts"))).over(from_here), F.min(F.when(lent, F.col("ts"))).over(up_to_here)
-        ).alias("first_error_at"),
+    errors = F.zeroifnull(sum_if(own, "n").over(from_here)) + F.zeroifnull(sum_if(lent, "n").over(up_to_here))
+    ts = F.col("ts")
+    first_error_at = F.least(F.min(F.when(own, ts)).over(from_here), F.min(F.when(lent, ts)).over(up_to_here))
+    followed = (
+        placed.withColumn("offset", offset)
+        .withColumns({"errors": errors, "first_error_at": first_error_at})
+        .where(~lent & (F.col("errors") > 0))
     )
 
-    submissions = known.where(F.col("event_type") == SUBMISSION)
-    matches = salted_join(submissions, followed.where(~F.col("lent") & (F.col("errors") > 0)), [*VISIT, "ts"], RECORD_KEY)
+    matches = salted_join(known.where(F.col("event_type") == SUBMISSION), followed, [*VISIT, "ts"], RECORD_KEY)
     return matches.select(*RECORD_KEY, "page_url", F.col("ts").alias("submitted_at"), "errors", "first_error_at")
 
 

@@ -17,7 +17,8 @@ from clickloom.operators.parsing import computed_once, having, with_json
 from clickloom.operators.skew import salted_join
 from clickloom.sources.workspace import materialize
 
-VISIT = ("user_id", "session_id")
+# The session comes first, as Spark sorts fastest by a key whose first bytes already differ.
+VISIT = ("session_id", "user_id")
 SLICE_SECONDS = 600
 
 # The steps of the purchase funnel in order: the event type of each, and the column that counts it.
@@ -30,9 +31,8 @@ def visit_events(events: DataFrame) -> DataFrame:
 
 def with_referrer(events: DataFrame) -> DataFrame:
     """Add ``referrer``: the metadata's top-level member of that name if it is a string, and otherwise null."""
-    parsed = with_json(events, F.col("metadata"), "document")
-    referrer = json_string(F.try_variant_get("document", "$.referrer", "variant"))
-    return computed_once(parsed, referrer=referrer).drop("document")
+    parsed = with_json(events, F.col("metadata"), member=("$.referrer", "variant"))
+    return computed_once(parsed, referrer=json_string(F.col("member"))).drop("is_json", "member")
 
 
 def referrer_attribution(events: DataFrame) -> DataFrame:
@@ -92,7 +92,8 @@ def funnel(events: DataFrame, steps: dict[str, str] = PURCHASE_STEPS, slice_seco
     rows = visit_events(events).select(*VISIT, period_no("ts", slice_seconds).alias("slice"), "ts", step).distinct()
 
     in_slice = Window.partitionBy(*VISIT, "slice")
-    rows, reached = _with_step_times(rows.withColumn("opening", F.min("ts").over(in_slice)), in_slice, types, len(types))
+    rows = rows.withColumn("opening", F.min("ts").over(in_slice))
+    rows, reached = _with_step_times(rows, in_slice, types, len(types))
     telling = rows.where(F.col("ts").isin(*map(F.col, ["opening", *reached]))).select(*VISIT, "ts", "step")
 
     rows, reached = _with_step_times(telling, Window.partitionBy(*VISIT), types, 1)
@@ -105,7 +106,9 @@ def page_moves(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFra
     """One row of ``(user_id, from_page, to_page)`` for every change of page within a visit. Ties go by URL."""
     views = having(visit_events(events), "page_url").select(*VISIT, "ts", "page_url").distinct()
     pairs = neighbours(views, VISIT, period_no("ts", slice_seconds), ["ts", "page_url"])
-    moves = pairs.select("user_id", F.col("before.page_url").alias("from_page"), F.col("after.page_url").alias("to_page"))
+    moves = pairs.select(
+        "user_id", F.col("before.page_url").alias("from_page"), F.col("after.page_url").alias("to_page")
+    )
     return moves.where(F.col("from_page") != F.col("to_page"))
 
 

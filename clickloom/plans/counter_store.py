@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators import audits, drilldowns, overview
-from clickloom.operators.counters import DIMENSIONS, FAMILIES
+from clickloom.operators.counters import DIMENSIONS
 from clickloom.operators.layout import MINUTE_FAMILIES, decode_counters, entry_changes, unexpired
 from clickloom.operators.parsing import triaged_records
 from clickloom.sources.committed import Delivery
@@ -37,7 +37,7 @@ def dashboard_timelines(spark: SparkSession, data_dir: str, *, as_of: datetime =
 def drilldown_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged drill-down call from the store, including those that find nothing."""
     calls = read_table(spark, data_dir, "dashboard_calls")
-    return drilldowns.answer_lookups(calls, _stored(spark, data_dir, FAMILIES))
+    return drilldowns.answer_lookups(calls, _stored(spark, data_dir, drilldowns.DRILLDOWN_FAMILIES))
 
 
 def counter_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.models import automation, propensity, recommendations, rhythm, segments
+from clickloom.models import anomalies, automation, propensity, recommendations, rhythm, segments
 from clickloom.sources.tables import archived_events
 
 # Models learn from the events before this moment, and are judged on those after it.
@@ -39,7 +39,7 @@ def automated_user_detection(
 
 
 def traffic_anomaly_detection(
-    spark: SparkSession, data_dir: str, *, threshold: float = rhythm.ANOMALY_SCORE
+    spark: SparkSession, data_dir: str, *, threshold: float = anomalies.ANOMALY_SCORE
 ) -> DataFrame:
     """Flag the minutes whose throughput or error rate departs from what is normal at that time of day."""
-    return rhythm.traffic_anomalies(archived_events(spark, data_dir), threshold)
+    return anomalies.traffic_anomalies(archived_events(spark, data_dir), threshold)

@@ -50,7 +50,7 @@ def restore_live_store(
     as_of: datetime | None = None,
     lifetime: int = MINUTE_LIFETIME,
 ) -> DataFrame:
-    """Rebuild the main job's whole store, minute keys and their expiry included, as of a moment or of the last batch."""
+    """Rebuild the main job's whole store, with its minute keys, as of a moment or else of the last batch."""
     if as_of is None:
         last = read_table(spark, data_dir, "micro_batches").agg(F.max(F.unix_micros("processed_at"))).first()[0]
         as_of = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last or 0)

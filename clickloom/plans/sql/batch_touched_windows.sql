@@ -6,6 +6,9 @@ WITH changes AS (
 )
 SELECT
     c.batch_id, c.window_start, c.added, c.added_errors, c.batch_users,
-    sum(p.added)::BIGINT AS total, sum(p.added_errors)::BIGINT AS errors, (errors * 20000 + total) // (2 * total) / 10000 AS rate
-FROM changes c JOIN changes p ON p.window_start = c.window_start AND (p.processed_at, p.batch_id) <= (c.processed_at, c.batch_id)
+    sum(p.added)::BIGINT AS total,
+    sum(p.added_errors)::BIGINT AS errors,
+    (errors * 20000 + total) // (2 * total) / 10000 AS rate
+FROM changes c JOIN changes p
+    ON p.window_start = c.window_start AND (p.processed_at, p.batch_id) <= (c.processed_at, c.batch_id)
 GROUP BY c.batch_id, c.window_start, c.added, c.added_errors, c.batch_users

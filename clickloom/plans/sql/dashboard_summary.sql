@@ -14,7 +14,8 @@ WITH entries AS (
     UNION ALL SELECT 'max_events_per_user', max(amount) FROM entries WHERE counter_key = 'events_per_user'
     UNION ALL SELECT 'total_errors', sum(amount) FROM entries WHERE minute_family = 'error_rate' AND name = 'errors'
     UNION ALL SELECT 'latest_error_rate', (errors * 20000 + total) // (2 * total) / 10000 FROM latest
-    UNION ALL SELECT 'latest_unique_users', arg_max(amount, counter_key) FROM entries WHERE minute_family = 'unique_users'
+    UNION ALL SELECT 'latest_unique_users',
+    arg_max(amount, counter_key) FROM entries WHERE minute_family = 'unique_users'
 )
 SELECT 'totals' AS section, name, NULL::INT AS rank_no, coalesce(figure, 0)::DOUBLE AS figure FROM totals
 UNION ALL SELECT 'event_breakdown', name, NULL, amount FROM entries WHERE counter_key = 'event_type_counts'

@@ -9,6 +9,12 @@ WITH minutes AS (
     FROM live_entries WHERE minute_family IS NOT NULL GROUP BY window_label
 )
 SELECT
-    window_label, row_number() OVER (ORDER BY window_label) AS seq_no, throughput, type_count, unique_users, total, errors,
+    window_label,
+    row_number() OVER (ORDER BY window_label) AS seq_no,
+    throughput,
+    type_count,
+    unique_users,
+    total,
+    errors,
     CASE WHEN total = 0 THEN 0 ELSE (errors * 20000 + total) // (2 * total) / 10000 END AS rate
 FROM minutes

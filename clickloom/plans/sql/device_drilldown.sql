@@ -5,6 +5,12 @@ WITH counts AS (
     WHERE name IS NOT NULL
     GROUP BY ALL
 )
-SELECT device, facet, name, n, row_number() OVER (PARTITION BY device, facet ORDER BY n DESC, name)::INT AS rank_no, total_events
+SELECT
+    device,
+    facet,
+    name,
+    n,
+    row_number() OVER (PARTITION BY device, facet ORDER BY n DESC, name)::INT AS rank_no,
+    total_events
 FROM counts
 QUALIFY facet <> 'pages' OR rank_no <= 20

@@ -1,5 +1,9 @@
 WITH lookups AS (
-    SELECT call_id, split_part(endpoint, '/', 4) AS dimension, lookup_value, unnest(['events', 'devices', 'pages']) AS facet
+    SELECT
+        call_id,
+        split_part(endpoint, '/', 4) AS dimension,
+        lookup_value,
+        unnest(['events', 'devices', 'pages']) AS facet
     FROM dashboard_calls
     WHERE endpoint IN ('/analytics/filter/page', '/analytics/filter/user', '/analytics/filter/device')
 ), entries AS (

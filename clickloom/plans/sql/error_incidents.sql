@@ -1,7 +1,11 @@
 WITH timed AS (
     SELECT *, date_trunc('minute', ts) AS window_start FROM counted_events WHERE ts IS NOT NULL
 ), dangerous AS (
-    SELECT window_start, count(*) AS total, count(*) FILTER (event_type = 'error') AS errors, (errors * 20000 + total) // (2 * total) / 10000 AS rate
+    SELECT
+        window_start,
+        count(*) AS total,
+        count(*) FILTER (event_type = 'error') AS errors,
+        (errors * 20000 + total) // (2 * total) / 10000 AS rate
     FROM timed GROUP BY window_start HAVING rate > 0.05
 ), openings AS (
     SELECT window_start AS first_minute FROM dangerous

@@ -5,6 +5,12 @@ WITH ranked AS (
         FROM counted_events WHERE ts IS NOT NULL AND page_url IS NOT NULL GROUP BY ALL
     )
 )
-SELECT r.hour_start, r.place::INT AS rank_no, r.page_url, r.hits, coalesce(p.hits, 0) AS previous_hits, p.place AS previous_rank
+SELECT
+    r.hour_start,
+    r.place::INT AS rank_no,
+    r.page_url,
+    r.hits,
+    coalesce(p.hits, 0) AS previous_hits,
+    p.place AS previous_rank
 FROM ranked r LEFT JOIN ranked p ON p.page_url = r.page_url AND p.hour_start = r.hour_start - INTERVAL 1 HOUR
 WHERE r.place <= 10

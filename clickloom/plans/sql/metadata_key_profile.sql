@@ -7,8 +7,11 @@ WITH objects AS (
 SELECT
     event_type,
     member,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END
-        AS json_type,
+    CASE
+        WHEN kind = 'VARCHAR' THEN 'string'
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind)
+    END AS json_type,
     count(*) AS n
 FROM members
 GROUP BY ALL

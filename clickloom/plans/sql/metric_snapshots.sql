@@ -1,5 +1,6 @@
 WITH seconds AS (
-    SELECT date_trunc('second', processed_at) AS snapshot_ts, max(processed_at) AS last_write FROM written_events GROUP BY ALL
+    SELECT date_trunc('second', processed_at) AS snapshot_ts, max(processed_at) AS last_write
+    FROM written_events GROUP BY ALL
 ), totals AS (
     SELECT snapshot_ts, count(*) AS total_events, count(DISTINCT user_id) AS total_unique_users
     FROM seconds JOIN written_events ON processed_at <= last_write GROUP BY ALL

@@ -13,6 +13,7 @@ WITH referred AS (
 )
 SELECT
     referrer, count(*) AS visits, count(DISTINCT user_id) AS users, count(*) FILTER (signed_up) AS signup_visits,
-    count(*) FILTER (purchased) AS purchase_visits, (purchase_visits * 20000 + visits) // (2 * visits) / 10000 AS purchase_rate
+    count(*) FILTER (purchased) AS purchase_visits,
+    (purchase_visits * 20000 + visits) // (2 * visits) / 10000 AS purchase_rate
 FROM credited
 GROUP BY referrer

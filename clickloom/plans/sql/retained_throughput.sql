@@ -1,7 +1,8 @@
 WITH hours AS (
     SELECT DISTINCT date_trunc('hour', processed_at) + to_hours(unnest([0, 1])) AS as_of FROM written_events
 ), writes AS (
-    SELECT window_start, event_type, processed_at, count(*) AS added FROM written_events WHERE ts IS NOT NULL GROUP BY ALL
+    SELECT window_start, event_type, processed_at, count(*) AS added
+    FROM written_events WHERE ts IS NOT NULL GROUP BY ALL
 ), starts AS (
     SELECT window_start, event_type, processed_at FROM writes w WHERE NOT EXISTS (
         SELECT 1 FROM writes p

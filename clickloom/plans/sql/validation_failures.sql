@@ -5,7 +5,8 @@ WITH faults AS (
     END AS problem
     FROM ingest_requests WHERE endpoint IN ('/event', '/events/batch')
     UNION ALL
-    SELECT request_id, endpoint, '$', 'not_object' FROM request_elements WHERE json_type(element) IS DISTINCT FROM 'OBJECT'
+    SELECT request_id, endpoint, '$', 'not_object'
+    FROM request_elements WHERE json_type(element) IS DISTINCT FROM 'OBJECT'
     UNION ALL
     SELECT request_id, endpoint, member, CASE
         WHEN json_type(element, '$.' || member) IS NULL THEN if(required, 'missing', NULL)

@@ -2,8 +2,9 @@ SELECT
     r.request_id,
     r.endpoint,
     CASE
-        WHEN NOT coalesce(bool_and(e.is_valid), r.endpoint = '/events/batch' AND regexp_full_match(r.body, '\s*\[\s*\]\s*'), false)
-            THEN 'invalid'
+        WHEN NOT coalesce(
+            bool_and(e.is_valid), r.endpoint = '/events/batch' AND regexp_full_match(r.body, '\s*\[\s*\]\s*'), false
+        ) THEN 'invalid'
         WHEN NOT bool_and(regexp_full_match(e.topic, '[A-Za-z0-9._-]{1,249}')) THEN 'bad_topic'
         ELSE 'sent'
     END AS status,

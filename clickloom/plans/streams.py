@@ -51,7 +51,8 @@ def requests_to_dashboard(spark: SparkSession, data_dir: str, *, work_dir: str |
     folder = job_folder(spark, work_dir)
     topics = TopicFolders(spark, f"{folder}/topics")
     start_publisher(stream_table(spark, data_dir, "ingest_requests"), topics, f"{folder}/publisher").awaitTermination()
-    job = AnalyticsJob(spark, f"{folder}/analytics", AnalyticsSettings(minute_lifetime=None)).catch_up(topics.subscribe())
+    job = AnalyticsJob(spark, f"{folder}/analytics", AnalyticsSettings(minute_lifetime=None))
+    job.catch_up(topics.subscribe())
     return overview.headline(partial(job.store.counters, job.clock()))
 
 
@@ -125,7 +126,8 @@ def stream_window_expiry(
 
     The files of a backlog need not follow that clock, so they are taken together and put in order within the batch.
     """
-    job = late_data.WindowExpiry(spark, job_folder(spark, work_dir), read_table(spark, data_dir, "micro_batches"), lifetime)
+    batches = read_table(spark, data_dir, "micro_batches")
+    job = late_data.WindowExpiry(spark, job_folder(spark, work_dir), batches, lifetime)
     records = stream_table(spark, data_dir, "topic_records", whole_backlog=True)
     return job.catch_up(consumed_events(records)).live_minutes()
 

@@ -11,13 +11,14 @@ USUAL_EVENT_TYPES = ("click", "page_view", "scroll", "form_submit", "error", "lo
 
 EVENT_COLUMNS = ("user_id", "event_type", "timestamp_text", *OPTIONAL_TEXT_MEMBERS, "metadata", "ts")
 
+RECORD_PLACE = "topic string, partition_no bigint, record_offset bigint"
+FAULTS = "array<struct<member: string, problem: string>>"
+
 EVENTS = (
     "user_id string, event_type string, timestamp_text string, session_id string, page_url string, "
     "device string, ip_address string, metadata string, ts timestamp"
 )
-TOPIC_RECORDS = (
-    "topic string, partition_no bigint, record_offset bigint, appended_at timestamp, batch_id bigint, payload binary"
-)
+TOPIC_RECORDS = f"{RECORD_PLACE}, appended_at timestamp, batch_id bigint, payload binary"
 MICRO_BATCHES = "batch_id bigint, processed_at timestamp"
 INGEST_REQUESTS = "request_id bigint, received_at timestamp, endpoint string, body string"
 COUNTER_ENTRIES = "counter_key string, counter_field string, amount bigint, expires_at timestamp"

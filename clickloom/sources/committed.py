@@ -183,8 +183,8 @@ class CommittedTable:
             return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
         reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self._root.path)
         # Left to itself, Spark starts a task for every folder that it has to list.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
-        with with_defaults(self.spark, listing):
+        cores = self.spark.sparkContext.defaultParallelism
+        with with_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
             return reader.load([self._root / folder for folder in folders]).select(*self.schema.names)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

@@ -14,15 +14,12 @@ from clickloom.operators.layout import ALL_FAMILIES, add_entries, decode_counter
 from clickloom.operators.overview import OVERVIEW
 from clickloom.operators.retention import MINUTE_LIFETIME
 from clickloom.operators.snapshots import SNAPSHOT_KEY
-from clickloom.schemas import COUNTER_ENTRIES, SNAPSHOTS
+from clickloom.schemas import COUNTER_ENTRIES, FAULTS, RECORD_PLACE, SNAPSHOTS
 from clickloom.sources.committed import CommittedTable, Delivery
 from clickloom.sources.merging import KeyedTable, MergingTable
 from clickloom.sources.workspace import materialize
 
-QUARANTINED_RECORDS = (
-    "topic string, partition_no bigint, record_offset bigint, appended_at timestamp, payload binary, "
-    "faults array<struct<member: string, problem: string>>"
-)
+QUARANTINED_RECORDS = f"{RECORD_PLACE}, appended_at timestamp, payload binary, faults {FAULTS}"
 
 
 class CounterTable(MergingTable):

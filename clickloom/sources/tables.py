@@ -41,7 +41,7 @@ def in_deliveries(records: DataFrame, count: int) -> list[DataFrame]:
     arrival = F.unix_micros("appended_at")
     first, last = records.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
     cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * part // count)) for part in range(count + 1)]
-    return [records.where((F.col("appended_at") >= start) & (F.col("appended_at") < end)) for start, end in pairwise(cuts)]
+    return [records.where((records.appended_at >= low) & (records.appended_at < high)) for low, high in pairwise(cuts)]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:

@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.aggregates import sums
 from clickloom.functions.rates import is_error
 from clickloom.functions.times import HOUR, MINUTE, day_of, plus_seconds
 from clickloom.operators import retention, sessions, submissions
 from clickloom.operators.parsing import RECORD_KEY, in_minutes
-from clickloom.schemas import EVENT_COLUMNS, EVENTS
+from clickloom.schemas import EVENT_COLUMNS, EVENTS, RECORD_PLACE
 from clickloom.sources.committed import CommittedTable, Delivery
 from clickloom.sources.merging import KeyedTable, MergingTable
 from clickloom.streaming.job import StreamingJob
@@ -27,8 +28,8 @@ class BoundedLateness(StreamingJob):
         self.bound = bound
         counts = "window_start timestamp, counted bigint, errors bigint, too_late bigint"
         self.table = MergingTable(spark, f"{work_dir}/table", counts, self._add_up)
-        place = "topic string, partition_no bigint, record_offset bigint, appended_at timestamp"
-        self.late_events = CommittedTable(spark, f"{work_dir}/late_events", f"{place}, {EVENTS}")
+        late = f"{RECORD_PLACE}, appended_at timestamp, {EVENTS}"
+        self.late_events = CommittedTable(spark, f"{work_dir}/late_events", late)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         late = F.lit(False) if self.bound is None else F.col("appended_at") > plus_seconds("ts", self.bound)
@@ -47,7 +48,7 @@ class BoundedLateness(StreamingJob):
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in ("counted", "errors", "too_late")))
+        return rows.groupBy("window_start").agg(*sums("counted", "errors", "too_late"))
 
 
 class UserSessions(StreamingJob):
@@ -89,7 +90,7 @@ class ErrorsAfterSubmit(StreamingJob):
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         self._signals.append(rows.withColumn("event_date", day_of("ts")), delivery)
         reach = F.sequence(day_of(plus_seconds("ts", -2 * self.within)), day_of(plus_seconds("ts", 2 * self.within)))
-        days = set(rows.select(F.explode(reach).alias("day")).agg(F.collect_set(F.col("day").cast("string"))).first()[0])
+        days = {day for (day,) in rows.select(F.explode(reach.cast("array<string>"))).distinct().collect()}
         known = self._signals.read(lambda day: day in days)
         slots = submissions.affected_slots(rows, self.within)
         self.table.upsert(submissions.errors_after_submit(known, self.within, slots), delivery)

@@ -27,7 +27,14 @@ METADATA = [
     {"referrer": 'quote " brace }', "digits": "12", "big": 1e30},
 ]
 BROKEN_JSON = [None, "", " ", "null", "7", '"text"', "[3]", "{", "a=1", '{"referrer": "x"} trailing', "{}{}"]
-SPOILERS = [{"user_id": 7}, {"event_type": None}, {"device": []}, {"metadata": "{}"}, {"metadata": [1]}, {"page_url": True}]
+SPOILERS = [
+    {"user_id": 7},
+    {"event_type": None},
+    {"device": []},
+    {"metadata": "{}"},
+    {"metadata": [1]},
+    {"page_url": True},
+]
 
 LOG_START = at("2026-09-21T19:00:00")
 TICK = timedelta(microseconds=1)
@@ -79,7 +86,7 @@ def _archived_events(rng):
     for number in range(24):
         for session in (number, number + 1):
             rows.append({"user_id": f"link-{number * 7 % 24}", "event_type": "click", "session_id": f"c{session}"})
-    rows.append({"user_id": "alone", "event_type": "click", "session_id": "own", "page_url": "/island", "ts": LOG_START})
+    rows.append({"user_id": "alone", "event_type": "click", "session_id": "own", "page_url": "/lone", "ts": LOG_START})
     return rows + rng.sample(rows, 60) + [rows[0]] * 40 + [{}]
 
 
@@ -118,7 +125,8 @@ def _spoiled(rng):
 def _topic_records(rng, batch_count):
     rows = []
     for position in range(600):
-        payload = json.dumps(_event(rng) if rng.random() < 0.9 else _spoiled(rng), ensure_ascii=position % 2 == 0).encode()
+        content = _event(rng) if rng.random() < 0.9 else _spoiled(rng)
+        payload = json.dumps(content, ensure_ascii=position % 2 == 0).encode()
         if rng.random() < 0.08:
             cut_character = payload.replace(b'"user_id": "', b'"user_id": "\xc3')
             payload = rng.choice([None, b"", payload[:-1], payload + b" x", payload + payload, cut_character])
@@ -154,9 +162,11 @@ def _counters(rng):
         keys.append((f"{dimension}_{facet}:{rng.choice(values[dimension]) or ''}", rng.choice(values[facet])))
     keys += [("user_pages:guest", page) for page in PAGES]
     for _ in range(120):
-        label = (LOG_START + timedelta(hours=rng.randrange(24))).strftime("%Y-%m-%dT%H:%M:" + rng.choice(["00"] * 8 + ["30"]))
-        family = rng.choice([f"event_counts:{rng.choice(TYPES)}", "event_counts", "error_rate", "error_rate", "unique_users"])
-        keys.append((f"{family}:{label}", rng.choice(["total", "errors", "rate"] if family == "error_rate" else ["", "", "x"])))
+        minute = LOG_START + timedelta(hours=rng.randrange(24))
+        label = minute.strftime("%Y-%m-%dT%H:%M:") + rng.choice(["00"] * 8 + ["30"])
+        family = rng.choice([f"event_counts:{rng.choice(TYPES)}", "event_counts", *["error_rate"] * 2, "unique_users"])
+        fields = ["total", "errors", "rate"] if family == "error_rate" else ["", "", "x"]
+        keys.append((f"{family}:{label}", rng.choice(fields)))
     keys += [("top_pages_old", "/"), ("top_pages:x", "/"), ("user_events", "click"), ("error_rate:soon", "total")]
     expiries = [None, None, LOG_START, LOG_START + TICK, LOG_START + timedelta(hours=1)]
     entries = dict.fromkeys(key for key in keys if key[1] is not None)
@@ -164,20 +174,21 @@ def _counters(rng):
 
 
 def _snapshots(rng):
-    keys = dict.fromkeys(
-        (rng.choice(["snapshot"] * 9 + ["pinned"]), _time_text(rng, _near(rng, at("2026-09-19"), rng.choice([20, 7200]), 30)))
-        for _ in range(160)
-    )
+    def taken():
+        return _time_text(rng, _near(rng, at("2026-09-19"), rng.choice([20, 7200]), 30))
+
+    keys = dict.fromkeys((rng.choice(["snapshot"] * 9 + ["pinned"]), taken()) for _ in range(160))
     # Lifetimes bear no relation to age here, so live and expired snapshots alternate.
     ttls = [None, *(int(LOG_START.timestamp()) + hours * 3600 for hours in (1, 2, 3, 8, 9))]
-    return [(pk, sk, rng.randrange(99), 3, None, 0.25, [{"name": "click", "n": 1}], [], rng.choice(ttls)) for pk, sk in keys]
+    return [(*key, rng.randrange(99), 3, None, 0.25, [{"name": "click", "n": 1}], [], rng.choice(ttls)) for key in keys]
 
 
 def _calls(rng):
     def bound():
         return rng.choice([None, *(_time_text(rng, _near(rng, at("2026-09-19"), step, 32)) for step in (20, 7200))])
 
-    endpoints = ["summary", "summary", "history", "history", "filter/page", "filter/user", "filter/device", "filter/type"]
+    filters = [f"filter/{dimension}" for dimension in ("page", "user", "device", "type")]
+    endpoints = ["summary", "summary", "history", "history", *filters]
     return [
         (
             call_id,

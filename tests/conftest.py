@@ -15,7 +15,8 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[2]",
+        "spark.master": "local[4]",
+        "spark.default.parallelism": 2,
         "spark.driver.memory": "4g",
         # The tests are many short jobs, which the quick compiler alone serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": False,
+        "spark.sql.ui.explainMode": "simple",
         # An odd zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }

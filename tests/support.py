@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -79,7 +80,7 @@ def log_frame(spark, payloads):
 
 def dicts(result):
     """A result's rows, with maps as dicts and timestamps in UTC."""
-    return result.toArrow().to_pylist(maps_as_pydicts="strict")
+    return _collected(result).to_pylist(maps_as_pydicts="strict")
 
 
 def tuples(result):
@@ -88,7 +89,8 @@ def tuples(result):
 
 def bag(result):
     """A result as a multiset, for comparison in any order."""
-    return _bag(result.columns, tuples(result))
+    table = _collected(result)
+    return _bag(table.column_names, tuples(table))
 
 
 def query(data_dir, statement):
@@ -107,9 +109,24 @@ def sql_rows(data_dir, statement):
 
 
 def assert_matches_sql(result, data_dir, statement):
-    expected = query(data_dir, statement)
-    assert result.columns == [column[0] for column in expected.description]
-    assert bag(result) == _bag(result.columns, expected.fetchall())
+    table, expected = _collected(result), query(data_dir, statement)
+    assert table.column_names == [column[0] for column in expected.description]
+    assert bag(table) == _bag(table.column_names, expected.fetchall())
+
+
+def run_side_by_side(request, spark, run):
+    """For a fixture: the future result of ``run(session, name)`` for the ``name`` of each selected test that uses it.
+
+    A job on small input spends its time planning, on one core, so several are run at once in sessions of their own.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = [test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda name: run(spark.newSession(), name).toArrow(), name) for name in names}
+
+
+def _collected(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
 def _bag(columns, rows):

@@ -9,13 +9,15 @@ from clickloom.plans.counter_store import merge_counter_store, rebuild_counter_s
 from clickloom.plans.sql import queries
 from clickloom.sources.archive import Archive
 from clickloom.sources.stores import quarantine_table
-from tests.support import add_file, assert_matches_sql, at, bag, dicts, events_frame, sql_rows, tuples
+from tests.support import add_file, assert_matches_sql, at, bag, events_frame, sql_rows, tuples
 
-ODD_TYPES = ["click", "Click", "", " ", "a/b", "..", "a:b=c%20", "*", "défilement", "007", "x" * 400, "__HIVE_DEFAULT_PARTITION__"]
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+ODD_TYPES = ["click", "Click", "", " ", "a/b", "..", "a:b=c%20", "*", "défilement", "007", "x" * 400, NULL_FOLDER]
 
 
 def test_every_type_survives_even_where_folder_names_ignore_case(spark, tmp_path):
-    events = events_frame(spark, [{"event_type": name, "ts": ts} for name in ODD_TYPES for ts in (None, at("23:59:59"))])
+    rows = [{"event_type": name, "ts": ts} for name in ODD_TYPES for ts in (None, at("23:59:59"))]
+    events = events_frame(spark, rows)
     archive = Archive(spark, tmp_path)
     archive.append(events)
 
@@ -80,7 +82,8 @@ def test_a_backfill_replaces_its_range_and_completes_missing_days(spark, tmp_pat
 
     def backfill(**settings):
         days = backfill_daily_metrics(spark, str(tmp_path), work_dir=str(tmp_path / "work"), **settings)
-        return {row["event_date"].day: (row["total"], row["events_to_date"], row["users_to_date"]) for row in dicts(days)}
+        figures = tuples(days.select("event_date", "total", "events_to_date", "users_to_date"))
+        return {event_date.day: tuple(rest) for event_date, *rest in figures}
 
     deliver("a", 11, 12, 13, 14)
     assert backfill(first_day=date(2026, 4, 12), last_day=date(2026, 4, 13)) == {12: (1, 2, 1), 13: (1, 3, 1)}

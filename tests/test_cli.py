@@ -20,7 +20,8 @@ def run(spark, monkeypatch, capsys):
 
 
 def test_publish_count_and_report(run, tmp_path):
-    add_file(tmp_path, "ingest_requests", [(n, at("12:00:00"), "/event", event_json(page_url="/a:b")) for n in range(2)])
+    posted = [(number, at("12:00:00"), "/event", event_json(page_url="/a:b")) for number in range(2)]
+    add_file(tmp_path, "ingest_requests", posted)
     topics, store = ("--topics", tmp_path / "topics"), ("--work-dir", tmp_path / "counting")
     run("publish", tmp_path / "ingest_requests.parquet", *topics, "--work-dir", tmp_path / "publishing")
     run("count", *topics, *store)

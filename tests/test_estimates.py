@@ -68,7 +68,8 @@ def test_a_quantile_is_a_value_near_its_rank(spark, data_dir, name):
     assert sorted(row[:2] for row in found) == [(key, percentile) for key in values for percentile in (50, 90, 95, 99)]
     for key, percentile, n, quantile in found:
         assert n == len(values[key])
-        assert quantile in [v for rank, v in enumerate(values[key], 1) if abs(rank - n * percentile / 100) <= n / 1000 + 1]
+        ranks = [rank for rank, value in enumerate(values[key], 1) if value == quantile]
+        assert any(abs(rank - n * percentile / 100) <= n / 1000 + 1 for rank in ranks)
 
 
 def test_quantiles_stay_close_once_the_sketch_has_to_drop_values(spark):
@@ -87,7 +88,8 @@ def test_a_delay_of_millennia_keeps_its_last_microsecond(spark):
 
 def test_heavy_hitters_stand_out_among_far_more_values_than_are_tracked(spark):
     n, slot = 400_000, F.col("id") % 1000
-    user = F.when(slot < 333, "guest").when(slot < 338, "").when(slot < 341, "light").otherwise(F.col("id").cast("string"))
+    one_off = F.col("id").cast("string")
+    user = F.when(slot < 333, "guest").when(slot < 338, "").when(slot < 341, "light").otherwise(one_off)
     events = spark.range(n, numPartitions=5).select(user.alias("user_id"), F.when(slot < 10, "/").alias("page_url"))
     found = {(dimension, name): rest for dimension, name, *rest in tuples(estimates.heavy_hitters(events))}
     assert found == {

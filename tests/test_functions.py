@@ -60,7 +60,8 @@ def test_event_time_reads_the_strict_forms_and_nothing_else(spark):
 
 def test_periods_and_labels_hold_before_the_epoch(spark):
     rows = frame(spark, [(at("1969-12-31T23:59:07.5"),)], "ts timestamp")
-    functions = (times.minute_of, times.hour_of, times.day_of, times.short_label, times.window_label, times.snapshot_label)
+    labels = (times.short_label, times.window_label, times.snapshot_label)
+    functions = (times.minute_of, times.hour_of, times.day_of, *labels)
     assert tuples(rows.select(*(function("ts").alias(function.__name__) for function in functions))) == [
         (
             at("1969-12-31T23:59:00"),

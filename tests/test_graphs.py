@@ -39,7 +39,8 @@ def test_importance_solves_its_equations(spark, sample_dir):
 
 
 def test_importance_with_a_hub_dead_ends_and_a_page_that_nothing_leads_to(spark, salt_early):
-    moves = [("/", f"/{leaf}") for leaf in range(12)] + [("/1", "/"), ("/2", "/"), ("/2", "/"), ("/2", ""), ("/ad", "/")]
+    moves = [("/", f"/{leaf}") for leaf in range(12)]
+    moves += [("/1", "/"), ("/2", "/"), ("/2", "/"), ("/2", ""), ("/ad", "/")]
     scores = graphs.page_importance(visits_making(spark, moves), tolerance=1e-4)
     assert dict(tuples(scores)) == pytest.approx(solved_scores(moves), abs=1e-4)
 
@@ -48,7 +49,8 @@ def test_depth_follows_a_long_chain_forwards_only(spark, salt_early):
     chain = ["/", *(f"/step-{number}" for number in range(1, 15))]
     leaves = [f"/leaf-{number}" for number in range(9)]
     moves = [*pairwise(chain), (chain[-1], "/"), *(("/", leaf) for leaf in leaves), ("/ad", "/"), ("/alone", "/alone")]
-    expected = {page: depth for depth, page in enumerate(chain)} | dict.fromkeys(leaves, 1) | {"/ad": None, "/alone": None}
+    expected = {page: depth for depth, page in enumerate(chain)} | dict.fromkeys(leaves, 1)
+    expected |= {"/ad": None, "/alone": None}
     assert dict(tuples(graphs.page_click_depth(visits_making(spark, moves)))) == expected
 
 

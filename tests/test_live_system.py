@@ -93,7 +93,8 @@ def test_the_published_overview_is_one_nested_document(folder, job, dashboard):
             "percentages": {"mobile": 50.0, "desktop": 30.0, "TV": 10.0, "tablet": 10.0},
         },
         "top_pages": [
-            {"page_url": page, "hits": hits} for page, hits in [("/products", 3), ("/home", 3), ("/cart", 3), ("/about", 1)]
+            {"page_url": page, "hits": hits}
+            for page, hits in [("/products", 3), ("/home", 3), ("/cart", 3), ("/about", 1)]
         ],
         "top_users": [{"user_id": f"user-{user}", "total": n} for user, n in [(1, 4), (2, 3), (10, 2), (3, 2), (4, 1)]],
         "user_stats": {"avg_events_per_user": 2.4, "max_events_per_user": 4},
@@ -104,7 +105,8 @@ def test_the_published_overview_is_one_nested_document(folder, job, dashboard):
             {"window": minute("13:09"), "by_type": {"signup": 1}, "total": 1},
         ],
         "unique_users_timeline": [
-            {"window": minute(time), "unique_users": n} for time, n in [("12:00", 2), ("12:01", 1), ("12:29", 2), ("13:09", 1)]
+            {"window": minute(time), "unique_users": n}
+            for time, n in [("12:00", 2), ("12:01", 1), ("12:29", 2), ("13:09", 1)]
         ],
         "error_timeline": [
             {"window": minute("12:00"), "total": 4, "errors": 2, "rate": 0.5},
@@ -124,7 +126,10 @@ def test_an_empty_store_gives_an_overview_of_zeros(spark):
 
 def test_minutes_expire_an_hour_after_their_last_write(dashboard):
     later = dashboard(at("13:45:00"))
-    assert tuples(later.error_rate()) == [(minute("12:01"), 1, 1, 1.0, "danger"), (minute("13:09"), 1, 0, 0.0, "success")]
+    assert tuples(later.error_rate()) == [
+        (minute("12:01"), 1, 1, 1.0, "danger"),
+        (minute("13:09"), 1, 0, 0.0, "success"),
+    ]
     assert tuples(later.unique_users()) == [(minute("12:01"), 1), (minute("13:09"), 1)]
     assert tuples(later.throughput()) == [(minute("12:01"), 1, {"error": 1}), (minute("13:09"), 1, {"signup": 1})]
     assert tuples(dashboard(at("14:10:00")).error_rate()) == []
@@ -143,7 +148,14 @@ def test_lists_and_menus_are_in_display_order(dashboard):
 
 
 def test_drilldowns_of_one_value(dashboard):
-    assert tuples(dashboard().page(value="/home")) == [("/home", 3, {"click": 2, "error": 1}, {"desktop": 1, "mobile": 1})]
+    assert dicts(dashboard().page(value="/home")) == [
+        {
+            "page_url": "/home",
+            "total_hits": 3,
+            "events": {"click": 2, "error": 1},
+            "devices": {"desktop": 1, "mobile": 1},
+        }
+    ]
     assert dicts(dashboard().user(value="user-1")) == [
         {
             "user_id": "user-1",
@@ -171,7 +183,8 @@ def test_the_history_has_a_snapshot_for_each_batch_with_events(dashboard):
 def test_a_backfill_gives_the_snapshots_that_the_job_took_however_often_it_runs(spark, folder, job):
     for _ in range(2):
         metric_snapshots(spark, str(folder), work_dir=f"{folder}/backfill")
-    taken, backfilled = (snapshot_table(spark, f"{folder}/{path}").read() for path in ("snapshots", "backfill/snapshots"))
+    taken = snapshot_table(spark, job.settings.snapshot_path).read()
+    backfilled = snapshot_table(spark, f"{folder}/backfill/snapshots").read()
     assert dicts(backfilled.orderBy("sk")) == dicts(taken.orderBy("sk"))
 
 

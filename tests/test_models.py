@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import instant
-from clickloom.models import automation, propensity, rhythm, segments
+from clickloom.models import anomalies, automation, propensity, rhythm, segments
 from clickloom.plans import learning
 from clickloom.plans.learning import CUTOFF
 from clickloom.schemas import USUAL_EVENT_TYPES
@@ -59,7 +59,9 @@ def test_recommendations_beat_the_most_popular_pages(spark, large_dir):
     users = Counter(page for pages in before.values() for page in pages)
     popular = sorted(users, key=lambda page: (-users[page], page))
     baseline = sum(
-        page in after[user] for user, seen in before.items() for page in islice((p for p in popular if p not in seen), 10)
+        page in after[user]
+        for user, seen in before.items()
+        for page in islice((page for page in popular if page not in seen), 10)
     )
     hits = sum(page in after[user] for user, _, page, _ in tuples(learning.page_recommendations(spark, large_dir)))
     assert hits > 1.15 * baseline
@@ -104,7 +106,9 @@ def test_equal_mixes_share_a_segment_where_there_are_fewer_mixes_than_segments(s
 def test_the_forecast_beats_the_mean_and_ignores_what_came_after(spark, large_dir):
     events = archived_events(spark, large_dir)
     forecast = rhythm.throughput_forecast(events, CUTOFF)
-    means = "SELECT event_type, count(*) / 264 FROM counted_events WHERE ts >= '2026-09-07' AND ts < '2026-09-18' GROUP BY 1"
+    means = """
+        SELECT event_type, count(*) / 264 FROM counted_events WHERE ts >= '2026-09-07' AND ts < '2026-09-18' GROUP BY 1
+    """
     hours = pd.DataFrame(dicts(forecast))
     flat = hours.event_type.map(dict(sql_rows(large_dir, means)))
     assert len(hours) == 576
@@ -138,9 +142,20 @@ def test_a_planted_rush_outage_and_error_burst_are_the_only_anomalies(spark):
         )
     )
     strays = events_frame(spark, [{"ts": at("1970-01-01")}, {"ts": None}]).select(events.columns)
-    flagged = rhythm.traffic_anomalies(events.union(strays)).dropna(subset="anomaly").select("window_start", "anomaly")
+    flagged = anomalies.traffic_anomalies(events.union(strays)).select("window_start", "anomaly").dropna()
     planted = {2000: "rush", 2600: "lull", 3000: "error_burst"}
-    assert dict(tuples(flagged)) == {at("00:00:00") + timedelta(minutes=number): kind for number, kind in planted.items()}
+    assert dict(tuples(flagged)) == {at("00:00:00") + timedelta(minutes=n): kind for n, kind in planted.items()}
+
+
+def test_a_lasting_rise_in_errors_is_found_though_no_minute_alone_would_show_it(spark):
+    minute, in_minute = F.floor(F.col("id") / 20), F.col("id") % 20
+    is_error = in_minute < F.when(minute.between(2000, 2059), 4).otherwise(minute % 2)
+    events = spark.range(3 * 1440 * 20).select(
+        F.when(is_error, "error").otherwise("click").alias("event_type"), F.timestamp_seconds(minute * 60).alias("ts")
+    )
+    bursts = anomalies.traffic_anomalies(events).where("anomaly = 'error_burst'")
+    found = {int(row["window_start"].timestamp()) // 60 for row in dicts(bursts)}
+    assert set(range(2010, 2060)) <= found <= set(range(2000, 2060))
 
 
 def test_a_planted_crawler_is_found_and_the_shared_guest_id_is_not(spark, large_dir):

@@ -13,8 +13,7 @@ from clickloom.sources.archive import Archive
 from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import stream_table
 from clickloom.streaming.analytics import AnalyticsJob, AnalyticsSettings
-from clickloom.streaming.job import StreamingJob
-from tests.support import add_file, assert_matches_sql, at, event_json, log_rows, tuples
+from tests.support import add_file, assert_matches_sql, at, event_json, log_rows, run_side_by_side, tuples
 
 EXPECTED = {name: query for name, query in queries().items() if name.startswith("stream_") and hasattr(streams, name)}
 EXPECTED["stream_window_unique_users"] = """
@@ -29,29 +28,35 @@ def deliver(data_dir, *events, **columns):
     add_file(data_dir, "topic_records", log_rows(payloads, 100 * earlier, **columns))
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_a_cut_stream_with_a_crash_gives_the_result_of_an_unbroken_one(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(merging, "FOLDERS_PER_MERGE", 2)
-    monkeypatch.setattr(committed, "SMALL_FILES_PER_TIDY", 2)
+@pytest.fixture(scope="module")
+def after_a_crash(request, spark, awkward_dir, tmp_path_factory):
+    """Each job's result over three deliveries, having lost the record that the second was done."""
     records, batches = (pq.read_table(f"{awkward_dir}/{table}.parquet") for table in ("topic_records", "micro_batches"))
-    add_file(tmp_path, "micro_batches", batches)
     clock = dict(zip(*batches.to_pydict().values(), strict=True))
     in_order = sorted(records.to_pylist(), key=lambda record: clock.get(record["batch_id"], at("00:00:00")))
-    process = StreamingJob._process
+    root = tmp_path_factory.mktemp("crashes")
+
+    def run(session, name):
+        def catch_up(portion):
+            add_file(root / name, "topic_records", portion)
+            return getattr(streams, name)(session, f"{root}/{name}", work_dir=f"{root}/{name}/work")
 
-    def crash_after_output(job, batch, batch_id):
-        process(job, batch, batch_id)
-        raise RuntimeError("power cut")
+        add_file(root / name, "micro_batches", batches)
+        catch_up(in_order[:200])
+        catch_up(in_order[200:560])
+        for mark_of_completion in ("1", ".1.crc"):
+            (root / name / "work/progress/commits" / mark_of_completion).unlink()
+        return catch_up(in_order[560:])
 
-    def run(portion):
-        add_file(tmp_path, "topic_records", portion)
-        return getattr(streams, name)(spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(merging, "FOLDERS_PER_MERGE", 2)
+        patch.setattr(committed, "SMALL_FILES_PER_TIDY", 2)
+        return run_side_by_side(request, spark, run)
 
-    run(in_order[:200])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(StreamingJob, "_process", crash_after_output)
-        run(in_order[200:560])
-    assert_matches_sql(run(in_order[560:]), awkward_dir, EXPECTED[name])
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_a_cut_stream_with_a_crash_gives_the_result_of_an_unbroken_one(after_a_crash, awkward_dir, name):
+    assert_matches_sql(after_a_crash[name].result(), awkward_dir, EXPECTED[name])
 
 
 def test_an_alert_is_withdrawn_at_exactly_five_percent(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Committed tables and working storage: atomic changes, replays, merging and what may be removed."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,13 +106,14 @@ def test_keys_are_inserted_updated_and_withdrawn(spark, tmp_path, counts, monkey
     assert contents(table) == [("a", 2), ("c", 7)]
 
 
-def test_scratch_tables_lie_in_the_shared_folder_until_released(spark):
-    stored = workspace.materialize(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert stored.count() == 3
-    assert all(shared in path for path in stored.inputFiles())
+def test_a_session_releases_its_own_scratch_tables_and_no_others(spark):
+    other_session = spark.newSession()
+    own, others = (workspace.materialize(session.range(3)) for session in (spark, other_session))
+    own_files = [Path(urlparse(file).path) for file in own.inputFiles()]
+    assert all(file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in own_files)
     workspace.release_scratch(spark)
-    assert Folder(spark, shared).children("clickloom/scratch") == []
+    assert not any(file.exists() for file in own_files)
+    assert others.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
