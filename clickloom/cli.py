@@ -23,7 +23,7 @@ from clickloom.sources.key_value import export_entries, redis_connector
 from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import stream_files
 from clickloom.sources.topics import KafkaTopics, TopicFolders, Topics
-from clickloom.sources.workspace import release_scratch
+from clickloom.storage.workspace import release_scratch
 from clickloom.streaming.analytics import AnalyticsJob, AnalyticsSettings, wall_clock
 from clickloom.streaming.publisher import start_publisher
 
@@ -56,7 +56,12 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 def _count(spark: SparkSession, options: Namespace) -> None:
     """Consume the event topics and keep the counters, and any optional sinks, current."""
     settings = AnalyticsSettings(
-        options.prefix, options.minute_lifetime or None, options.archive, options.snapshots, options.overview
+        topic_prefix=options.prefix,
+        minute_lifetime=options.minute_lifetime or None,
+        archive_path=options.archive,
+        snapshot_path=options.snapshots,
+        overview_path=options.overview,
+        redis_url=options.redis,
     )
     job = AnalyticsJob(spark, options.work_dir, settings)
     if options.start_from:
@@ -102,6 +107,7 @@ def _parser() -> ArgumentParser:
     count.add_argument("--archive", help="append the events to this archive")
     count.add_argument("--snapshots", help="write a snapshot to this table after every batch")
     count.add_argument("--overview", help="publish the overview here, as JSON, after every batch")
+    count.add_argument("--redis", metavar="URL", help="copy the counters that each batch changed to Redis")
     count.add_argument("--start-from", help="exported counters whose all-time counts to carry on from")
 
     reports = add("report", _report).add_subparsers(required=True, metavar="REPORT")

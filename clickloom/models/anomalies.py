@@ -9,7 +9,7 @@ from clickloom.functions.times import DAY, MINUTE, hour_of_day
 from clickloom.models.rhythm import Rhythm, regular_days
 from clickloom.operators.minutes import window_error_rate
 from clickloom.operators.ordering import trailing
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 ANOMALY_SCORE = 4.0
 STRETCH_SECONDS = 15 * MINUTE

@@ -1,14 +1,14 @@
 """Users who behave like crawlers or scripts.
 
 There are no labels, so the model learns what people do: the median and spread of a few traits over the users with
-enough events to judge. A user is automated if they lie far out, on average, in the direction that a script would.
+enough events to tell. A user is automated if they lie far out, on average, in the direction that a script would.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import minute_of
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 MIN_EVENTS = 20
 AUTOMATION_SCORE = 5.0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import instant
 from clickloom.operators.visits import VISIT, visit_events, with_referrer
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 FEATURES = ("section", "referrer", "device", "event_type")
 HASHED_FEATURES = 1 << 14

@@ -15,7 +15,7 @@ from clickloom.functions.times import instant
 from clickloom.operators.ordering import numbered, top
 from clickloom.operators.parsing import having
 from clickloom.operators.skew import salted_join
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 RECOMMENDATIONS = 10
 # A page needs about this many users before it counts fully as a signature.

@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import ColumnOrName
-from clickloom.functions.aggregates import sum_if
 from clickloom.functions.times import DAY, HOUR, day_of, hour_of, hour_of_day, instant, period_no
 from clickloom.operators.parsing import having
 from clickloom.schemas import USUAL_EVENT_TYPES
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
-HOURS = range(24)
+HOURS = list(range(24))
 FORECAST_HOURS = 72
 
 # A day with less than this share of a typical day's events holds only strays, such as those of wrong clocks.
@@ -32,16 +31,17 @@ class Rhythm:
 
     @classmethod
     def fit(cls, regular: DataFrame, time: str) -> Self:
-        """Learn from :func:`regular_days`. The levels are medians, so one day's rush does not lift them."""
-        by_hour = [F.zeroifnull(sum_if(hour_of_day(time) == hour, "total")) for hour in HOURS]
-        days = regular.groupBy("day_no", "day_total").agg(F.array(*by_hour).alias("hours"))
+        """Learn from :func:`regular_days`. Medians and trimmed means keep one day's rush from becoming the norm."""
+        by_hour = regular.withColumn("hour", hour_of_day(time)).groupBy("day_no", "day_total").pivot("hour", HOURS)
+        days = by_hour.sum("total").fillna(0).withColumn("hours", F.array(*map(str, HOURS)))
         weekend = _is_weekend(F.timestamp_seconds(F.col("day_no") * DAY))
 
         def level(kind: Column) -> Column:
             return F.coalesce(F.median(F.when(kind, F.col("day_total"))), F.median("day_total"), F.lit(0.0))
 
-        shares = (F.zeroifnull(F.avg(F.col("hours")[hour] / F.col("day_total"))) for hour in HOURS)
-        return cls(*days.agg(level(~weekend), level(weekend), F.array(*shares)).first())
+        hours = days.select("day_total", F.posexplode("hours").alias("hour", "n"))
+        shares = dict(hours.groupBy("hour").agg(_trimmed_mean(F.col("n") / F.col("day_total"))).collect())
+        return cls(*days.agg(level(~weekend), level(weekend)).first(), [shares.get(hour, 0.0) for hour in HOURS])
 
     def expected(self, time: ColumnOrName, seconds: int) -> Column:
         """The events to expect in the ``seconds`` from ``time``. Shares run straight from mid-hour to mid-hour."""
@@ -96,5 +96,11 @@ def regular_days(counts: DataFrame, time: str) -> DataFrame:
     return with_totals.where(F.col("day_total") >= typical * REGULAR_DAY_SHARE)
 
 
+def _trimmed_mean(value: Column) -> Column:
+    """The mean without the least and the greatest value, where there are more than two."""
+    inner = F.sum(value) - F.min(value) - F.max(value)
+    return F.when(F.count(value) > 2, F.greatest(inner, F.lit(0.0)) / (F.count(value) - 2)).otherwise(F.avg(value))
+
+
 def _is_weekend(time: ColumnOrName) -> Column:
     return F.weekday(day_of(time)) >= 5

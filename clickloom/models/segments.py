@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.schemas import USUAL_EVENT_TYPES
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 SEGMENTS = 5
 STARTS = 2

@@ -10,7 +10,7 @@ from clickloom.functions.rates import error_rate, rounded_ratio
 from clickloom.functions.times import DAY, day_of
 from clickloom.operators.ordering import running
 from clickloom.operators.parsing import having, in_minutes
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 WEEK_DAYS = 7
 

@@ -14,7 +14,7 @@ from clickloom.operators.ordering import neighbours, running
 from clickloom.operators.parsing import decode_records, having, with_json
 from clickloom.operators.reports import LISTINGS, listed_dimension
 from clickloom.schemas import EVENT_COLUMNS
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 AUDITED_FAMILIES = (*LISTINGS.values(), *(drilldown.family("events") for drilldown in DRILLDOWNS))
 OFFSET_BLOCK_BITS = 16

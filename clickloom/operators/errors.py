@@ -9,7 +9,7 @@ from clickloom.functions.times import DAY, MINUTE, period_no
 from clickloom.operators.minutes import window_error_rate
 from clickloom.operators.ordering import running
 from clickloom.operators.parsing import having, in_minutes
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 
 def error_hotspots(events: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from clickloom.operators.parsing import having
 from clickloom.operators.skew import hot_keys, salted_join, with_every_salt, with_one_salt
 from clickloom.operators.visits import page_moves, visit_events
 from clickloom.session import with_settings
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 DAMPING = 0.85
 SCORE_TOLERANCE = 1e-7

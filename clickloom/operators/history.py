@@ -10,7 +10,7 @@ from clickloom.operators.ordering import running, top
 from clickloom.operators.parsing import computed_once, having
 from clickloom.operators.retention import join_spans
 from clickloom.operators.snapshots import HISTORY_KEY, METRICS, unexpired_snapshots
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 HISTORY_ENDPOINT = "/analytics/history"
 DEFAULT_START = datetime(2000, 1, 1, tzinfo=UTC)

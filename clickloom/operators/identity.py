@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import skew
 from clickloom.operators.parsing import having
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 
 def linked_user_groups(events: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from clickloom.functions.times import DAY, HOUR, MINUTE, hour_of, period_no, plu
 from clickloom.operators.ordering import running, trailing
 from clickloom.operators.parsing import having, in_minutes
 from clickloom.operators.reports import rank_pages
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 
 def window_event_counts(events: DataFrame) -> DataFrame:

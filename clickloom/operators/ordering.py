@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import ColumnOrName, column
 from clickloom.functions.times import MICROS_PER_SECOND, period_no
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 
 def running(

@@ -13,7 +13,7 @@ from clickloom.operators import reports
 from clickloom.operators.counters import of_family
 from clickloom.operators.layout import MINUTE_FAMILIES
 from clickloom.operators.ordering import running
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 # Gives the counters of some families. Each part of a report asks for its own, so that it reads no others.
 CounterReader = Callable[[Collection[str]], DataFrame]

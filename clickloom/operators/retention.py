@@ -14,7 +14,7 @@ from clickloom.functions.aggregates import sums, total_and_errors
 from clickloom.functions.rates import error_rate
 from clickloom.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, period_no, plus_seconds
 from clickloom.operators.parsing import in_minutes
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 MINUTE_LIFETIME = 3_600
 

@@ -11,7 +11,7 @@ from clickloom.functions.aggregates import sums, total_and_errors
 from clickloom.functions.times import DAY, minute_of, period_no, plus_seconds
 from clickloom.operators.ordering import running
 from clickloom.operators.parsing import having
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 SESSION_GAP = 1_800
 

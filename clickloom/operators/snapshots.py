@@ -13,7 +13,7 @@ from clickloom.operators.counters import of_family
 from clickloom.operators.ordering import running
 from clickloom.operators.parsing import having
 from clickloom.operators.retention import MINUTE_LIFETIME, WHOLE_MINUTE, counter_states, join_spans, live_spans
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 HISTORY_KEY = "snapshot"
 SNAPSHOT_KEY = ("pk", "sk")

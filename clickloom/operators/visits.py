@@ -15,7 +15,7 @@ from clickloom.functions.validation import json_string
 from clickloom.operators.ordering import neighbours
 from clickloom.operators.parsing import computed_once, having, with_json
 from clickloom.operators.skew import salted_join
-from clickloom.sources.workspace import materialize
+from clickloom.storage.workspace import materialize
 
 # The session comes first, as Spark sorts fastest by a key whose first bytes already differ.
 VISIT = ("session_id", "user_id")

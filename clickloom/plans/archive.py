@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from clickloom.operators import audience
 from clickloom.operators.parsing import consumed_events
 from clickloom.sources.archive import Archive
-from clickloom.sources.committed import CommittedTable, Delivery
 from clickloom.sources.tables import archived_events, in_deliveries, read_for_parsing
-from clickloom.sources.workspace import job_folder
+from clickloom.storage.committed import CommittedTable, Delivery
+from clickloom.storage.workspace import job_folder
 
 LOG_DELIVERIES = 3
 

@@ -31,4 +31,4 @@ def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metadata_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the members of each event type's free-form metadata, with their JSON types."""
-    return audits.metadata_members(archived_events(spark, data_dir))
+    return audits.metadata_members(archived_events(spark, data_dir, for_parsing=True))

@@ -38,7 +38,7 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referrer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit visits, signups and purchases to the referrer that began each visit."""
-    return visits.referrer_attribution(archived_events(spark, data_dir))
+    return visits.referrer_attribution(archived_events(spark, data_dir, for_parsing=True))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

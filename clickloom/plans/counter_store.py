@@ -11,10 +11,10 @@ from clickloom.operators import audits, drilldowns, overview
 from clickloom.operators.counters import DIMENSIONS
 from clickloom.operators.layout import MINUTE_FAMILIES, decode_counters, entry_changes, unexpired
 from clickloom.operators.parsing import triaged_records
-from clickloom.sources.committed import Delivery
 from clickloom.sources.stores import CounterTable, overview_table, quarantine_table
 from clickloom.sources.tables import archived_events, read_for_parsing, read_table
-from clickloom.sources.workspace import job_folder, materialize
+from clickloom.storage.committed import Delivery
+from clickloom.storage.workspace import job_folder, materialize
 
 # The moment at which the ``stored_counters`` table was exported.
 EXPORTED_AT = datetime(2026, 9, 21, 19, tzinfo=UTC)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import estimates
 from clickloom.operators.parsing import consumed_events
-from clickloom.sources.committed import publish
 from clickloom.sources.tables import archived_events, read_for_parsing
-from clickloom.sources.workspace import job_folder
+from clickloom.storage.committed import publish
+from clickloom.storage.workspace import job_folder
 
 
 def merge_user_sketches(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import instant
 from clickloom.operators import history
 from clickloom.operators.snapshots import unexpired_snapshots
-from clickloom.sources.committed import publish
 from clickloom.sources.tables import read_table
-from clickloom.sources.workspace import job_folder
+from clickloom.storage.committed import publish
+from clickloom.storage.workspace import job_folder
 
 # The end of the recorded log.
 PURGED_AT = datetime(2026, 9, 22, 3, tzinfo=UTC)

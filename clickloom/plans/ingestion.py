@@ -7,7 +7,7 @@ from clickloom.functions.topics import DEFAULT_PREFIX
 from clickloom.operators import ingestion, parsing
 from clickloom.sources.tables import read_for_parsing, stream_table
 from clickloom.sources.topics import TopicFolders
-from clickloom.sources.workspace import job_folder
+from clickloom.storage.workspace import job_folder
 from clickloom.streaming.publisher import start_publisher
 
 

@@ -12,7 +12,7 @@ from clickloom.operators.parsing import consumed_events
 from clickloom.operators.retention import MINUTE_LIFETIME
 from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import read_for_parsing, read_table
-from clickloom.sources.workspace import job_folder, materialize
+from clickloom.storage.workspace import job_folder, materialize
 
 SUMMARY_ENDPOINT = "/analytics/summary"
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import counters, drilldowns, reports
-from clickloom.sources.committed import publish
 from clickloom.sources.tables import archived_events
-from clickloom.sources.workspace import job_folder
+from clickloom.storage.committed import publish
+from clickloom.storage.workspace import job_folder
 
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

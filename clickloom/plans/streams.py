@@ -16,7 +16,7 @@ from clickloom.operators.sessions import SESSION_GAP
 from clickloom.sources.stores import overview_table
 from clickloom.sources.tables import read_table, stream_table
 from clickloom.sources.topics import TopicFolders
-from clickloom.sources.workspace import job_folder
+from clickloom.storage.workspace import job_folder
 from clickloom.streaming import late_data, live_tables
 from clickloom.streaming.analytics import AnalyticsJob, AnalyticsSettings, ArchiveJob
 from clickloom.streaming.publisher import start_publisher

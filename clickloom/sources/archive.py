@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import day_of
 from clickloom.schemas import EVENT_COLUMNS, EVENTS
-from clickloom.sources.committed import CommittedTable, Delivery
+from clickloom.storage.committed import CommittedTable, Delivery
 
 # A type is free text, and a folder name is not: it cannot be empty or long, and may ignore case. Plain types name
 # their own folder, the others get a digest, and the exact type is kept in the files.

@@ -12,12 +12,13 @@ from clickloom.operators import live_minutes
 from clickloom.operators.counters import FAMILIES, count_events
 from clickloom.operators.layout import ALL_FAMILIES, add_entries, decode_counters, encode_counters, unexpired
 from clickloom.operators.overview import OVERVIEW
+from clickloom.operators.parsing import in_minutes
 from clickloom.operators.retention import MINUTE_LIFETIME
 from clickloom.operators.snapshots import SNAPSHOT_KEY
 from clickloom.schemas import COUNTER_ENTRIES, FAULTS, RECORD_PLACE, SNAPSHOTS
-from clickloom.sources.committed import CommittedTable, Delivery
-from clickloom.sources.merging import KeyedTable, MergingTable
-from clickloom.sources.workspace import materialize
+from clickloom.storage.committed import CommittedTable, Delivery
+from clickloom.storage.merging import KeyedTable, MergingTable
+from clickloom.storage.workspace import materialize
 
 QUARANTINED_RECORDS = f"{RECORD_PLACE}, appended_at timestamp, payload binary, faults {FAULTS}"
 
@@ -64,6 +65,13 @@ class LiveStore:
         """Everything that is alive at ``as_of``, in the key-value layout."""
         return self.all_time.read().unionByName(self._minute_entries(as_of))
 
+    def entries_of(self, events: DataFrame, as_of: datetime) -> DataFrame:
+        """The entries that some stored events count in, with their whole amounts."""
+        counted = encode_counters(count_events(events))
+        all_time = self.all_time.read_keys(counted.select("counter_key", "counter_field"))
+        minutes = self.minutes.read_keys(in_minutes(events).select("window_start").distinct())
+        return all_time.unionByName(unexpired(live_minutes.as_entries(minutes, self.lifetime), as_of))
+
     def counters(self, as_of: datetime, families: Collection[str] = ALL_FAMILIES) -> DataFrame:
         """What the reports take: the counters of some families that are alive at ``as_of``."""
         if FAMILIES.keys() >= set(families):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
+from clickloom.storage.folders import Folder
 
 SCHEMAS = {
     "archived_events": schemas.EVENTS,
@@ -30,9 +31,9 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return _over_all_cores(rows, rows)
 
 
-def archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_events(spark: SparkSession, data_dir: str, for_parsing: bool = False) -> DataFrame:
     """The archive's events: its rows that have a user and a type. Retries are not removed."""
-    rows = read_table(spark, data_dir, "archived_events")
+    rows = (read_for_parsing if for_parsing else read_table)(spark, data_dir, "archived_events")
     return rows.where(F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
 
 
@@ -46,8 +47,7 @@ def in_deliveries(records: DataFrame, count: int) -> list[DataFrame]:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
     """A table as a stream of its files, including those that are added later."""
-    # A file stream refuses a path that is a single file, but takes a pattern that matches one.
-    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name], whole_backlog)
+    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], whole_backlog)
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, whole_backlog: bool = False) -> DataFrame:
@@ -55,7 +55,10 @@ def stream_files(spark: SparkSession, path: str, schema: str, whole_backlog: boo
     reader = spark.readStream.schema(schema)
     if not whole_backlog:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return _over_all_cores(reader.parquet(path), spark.read.schema(schema).parquet(path))
+    # A file stream refuses a path that is a single file, but takes a pattern that matches one.
+    parent, slash, name = path.rpartition("/")
+    watched = f"{parent}{slash}{{{name}}}" if Folder(spark, path).is_file() else path
+    return _over_all_cores(reader.parquet(watched), spark.read.schema(schema).parquet(path))
 
 
 def _over_all_cores(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.session import with_defaults
-from clickloom.sources.folders import Folder
+from clickloom.storage.folders import Folder
 
 Partition = tuple[str | None, ...]
 PartitionFilter = Callable[..., bool]

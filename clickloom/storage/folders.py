@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def is_file(self) -> bool:
+        """Whether a single file stands in the folder's place."""
+        return self._fs.isFile(self._hadoop_path(self.path))
+
     def children(self, name: str = ".") -> list[str]:
         """The sorted names inside an entry, without hidden ones; none if the entry does not exist."""
         entry = self._entry(name)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.sources.committed import CommittedTable, Delivery, PartitionFilter
+from clickloom.storage.committed import CommittedTable, Delivery, PartitionFilter
 
 FOLDERS_PER_MERGE = 8
 
@@ -33,6 +33,10 @@ class MergingTable(CommittedTable):
         rows = self._scan(folders)
         return self._merge(rows) if len(folders) > 1 else rows
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys`` in its columns. The others are dropped before they would be merged."""
+        return self._merge(super().read().join(keys, keys.columns, "left_semi"))
+
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         super().append(rows, delivery)
         self._merge_peers()
@@ -68,6 +72,10 @@ class KeyedTable:
         }
         self._revisions.append(rows.withColumns(stamp), delivery)
 
+    def retain(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the table with only the rows that a filter keeps."""
+        self._revisions.replace(keep(self._revisions.read().where(~F.col("withdrawn"))))
+
     def _latest(self, revisions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("revision"))
         return revisions.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")

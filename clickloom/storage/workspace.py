@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.folders import Folder
+from clickloom.storage.folders import Folder
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -17,16 +17,18 @@ from clickloom.operators.counters import DIMENSIONS
 from clickloom.operators.overview import overview
 from clickloom.operators.parsing import triaged_records
 from clickloom.operators.retention import MINUTE_LIFETIME
-from clickloom.operators.snapshots import SNAPSHOT_FAMILIES, snapshot_of
+from clickloom.operators.snapshots import SNAPSHOT_FAMILIES, snapshot_of, unexpired_snapshots
 from clickloom.schemas import EVENT_COLUMNS
 from clickloom.sources.archive import Archive
-from clickloom.sources.committed import CommittedTable, Delivery
+from clickloom.sources.key_value import export_entries, redis_connector
 from clickloom.sources.stores import LiveStore, overview_table, quarantine_table, snapshot_table
+from clickloom.storage.committed import CommittedTable, Delivery
 from clickloom.streaming.job import StreamingJob
 
 log = logging.getLogger(__name__)
 
 SINK_FAILURES = "batch_id bigint, sink string, failed_at timestamp, error string"
+BATCHES_PER_PURGE = 1_000
 
 
 def wall_clock() -> datetime:
@@ -35,13 +37,14 @@ def wall_clock() -> datetime:
 
 @dataclass(frozen=True)
 class AnalyticsSettings:
-    """Each optional sink is off unless its path is set. A ``minute_lifetime`` of ``None`` turns expiry off."""
+    """Each optional sink is off unless its destination is set. A ``minute_lifetime`` of ``None`` turns expiry off."""
 
     topic_prefix: str = DEFAULT_PREFIX
     minute_lifetime: int | None = MINUTE_LIFETIME
     archive_path: str | None = None
     snapshot_path: str | None = None
     overview_path: str | None = None
+    redis_url: str | None = None
 
 
 class CountedBatch(NamedTuple):
@@ -139,6 +142,7 @@ class ArchiveJob(ConsumerJob):
 
 
 def archive_sink(spark: SparkSession, path: str) -> Sink:
+    """Appends a batch's events to the archive."""
     archive = Archive(spark, path)
 
     def write(batch: CountedBatch) -> None:
@@ -149,16 +153,20 @@ def archive_sink(spark: SparkSession, path: str) -> Sink:
 
 
 def snapshot_sink(spark: SparkSession, path: str) -> Sink:
+    """Takes a snapshot after each batch, and now and then purges those that have expired."""
     table = snapshot_table(spark, path)
 
     def write(batch: CountedBatch) -> None:
         counters = batch.store.counters(batch.written_at, SNAPSHOT_FAMILIES)
         table.upsert(snapshot_of(counters, batch.written_at), batch.delivery)
+        if (batch.delivery.number + 1) % BATCHES_PER_PURGE == 0:
+            table.retain(partial(unexpired_snapshots, as_of=batch.written_at))
 
     return write
 
 
 def overview_sink(spark: SparkSession, path: str) -> Sink:
+    """Replaces the published overview after each batch."""
     table = overview_table(spark, path)
 
     def write(batch: CountedBatch) -> None:
@@ -167,10 +175,16 @@ def overview_sink(spark: SparkSession, path: str) -> Sink:
     return write
 
 
+def redis_sink(_: SparkSession, url: str) -> Sink:
+    """Copies the new totals of the entries that a batch changed."""
+    return lambda batch: export_entries(batch.store.entries_of(batch.events, batch.written_at), redis_connector(url))
+
+
 def _optional_sinks(spark: SparkSession, settings: AnalyticsSettings) -> dict[str, Sink]:
     available = {
         "archive": (archive_sink, settings.archive_path),
         "snapshot": (snapshot_sink, settings.snapshot_path),
         "overview": (overview_sink, settings.overview_path),
+        "redis": (redis_sink, settings.redis_url),
     }
-    return {name: make(spark, path) for name, (make, path) in available.items() if path}
+    return {name: make(spark, destination) for name, (make, destination) in available.items() if destination}

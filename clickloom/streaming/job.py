@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.session import with_defaults
-from clickloom.sources.committed import Delivery
+from clickloom.storage.committed import Delivery
 
 
 def start_query(

@@ -15,8 +15,8 @@ from clickloom.functions.times import HOUR, MINUTE, day_of, plus_seconds
 from clickloom.operators import retention, sessions, submissions
 from clickloom.operators.parsing import RECORD_KEY, in_minutes
 from clickloom.schemas import EVENT_COLUMNS, EVENTS, RECORD_PLACE
-from clickloom.sources.committed import CommittedTable, Delivery
-from clickloom.sources.merging import KeyedTable, MergingTable
+from clickloom.storage.committed import CommittedTable, Delivery
+from clickloom.storage.merging import KeyedTable, MergingTable
 from clickloom.streaming.job import StreamingJob
 
 

@@ -12,8 +12,8 @@ from clickloom.functions.rates import in_danger
 from clickloom.operators import minutes
 from clickloom.operators.parsing import having
 from clickloom.operators.reports import rank_pages
-from clickloom.sources.committed import CommittedTable, Delivery
-from clickloom.sources.merging import KeyedTable
+from clickloom.storage.committed import CommittedTable, Delivery
+from clickloom.storage.merging import KeyedTable
 from clickloom.streaming.job import StreamingJob
 
 

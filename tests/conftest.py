@@ -7,7 +7,7 @@ import pytest
 
 from clickloom.operators import skew
 from clickloom.session import build_session
-from clickloom.sources.folders import Folder
+from clickloom.storage.folders import Folder
 from tests.awkward_tables import write_awkward_tables
 
 

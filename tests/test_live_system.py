@@ -8,11 +8,10 @@ import pytest
 from clickloom.dashboard import Dashboard
 from clickloom.plans.replay import metric_snapshots, restore_live_store
 from clickloom.schemas import COUNTER_ENTRIES
-from clickloom.sources import merging
 from clickloom.sources.archive import Archive
-from clickloom.sources.key_value import export_entries
 from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import stream_table
+from clickloom.storage import merging
 from clickloom.streaming.analytics import AnalyticsJob, AnalyticsSettings
 from tests.support import add_file, at, bag, dicts, event_json, frame, log_rows, tuples
 
@@ -204,38 +203,3 @@ def test_a_new_store_takes_over_all_time_counts_once(spark, job, tmp_path):
     for _ in range(2):
         successor.start_from(job.store.entries(END))
     assert sorted(tuples(successor.entries(END))) == sorted(tuples(job.store.all_time.read()))
-
-
-def test_the_export_sets_every_key_with_its_expiry(job, tmp_path):
-    journal = tmp_path / "commands"
-
-    class RecordingClient:
-        """Stands in for a Redis connection and its pipeline."""
-
-        def __enter__(self):
-            return self
-
-        def __exit__(self, *_):
-            return False
-
-        def pipeline(self, transaction):
-            self.queued = []
-            return self
-
-        def execute_command(self, *command):
-            self.queued.append(json.dumps(command) + "\n")
-
-        def execute(self):
-            with journal.open("ab", buffering=0) as file:
-                file.write("".join(self.queued).encode())
-
-    export_entries(job.store.entries(END), RecordingClient)
-    sent = {tuple(json.loads(line)) for line in journal.read_text().splitlines()}
-    assert sent >= {
-        ("ZADD", "top_pages", "3", "/home"),
-        ("HSET", "user_pages:user-1", "/home", "2"),
-        ("SET", f"event_counts:purchase:{minute('12:29')}", "2"),
-        ("HSET", f"error_rate:{minute('12:29')}", "rate", "0.3333"),
-        ("PEXPIREAT", f"error_rate:{minute('12:29')}", at("13:30:00").timestamp() * 1000),
-    }
-    assert not any(command[:2] == ("PEXPIREAT", "top_pages") for command in sent)

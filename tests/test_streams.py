@@ -1,5 +1,6 @@
 """Streaming jobs under what a running system meets: any cut of the input, restarts, crashes and failing sinks."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from clickloom.plans import streams
 from clickloom.plans.sql import queries
-from clickloom.sources import committed, merging
 from clickloom.sources.archive import Archive
 from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import stream_table
+from clickloom.storage import committed, merging
+from clickloom.streaming import analytics
 from clickloom.streaming.analytics import AnalyticsJob, AnalyticsSettings
 from tests.support import add_file, assert_matches_sql, at, event_json, log_rows, run_side_by_side, tuples
 
@@ -147,3 +149,65 @@ def test_the_live_dashboard_shows_the_whole_log(spark, awkward_dir):
         ) ON COLUMNS(*) INTO NAME name VALUE figure
     """
     assert_matches_sql(totals, awkward_dir, expected)
+
+
+def test_expired_snapshots_are_purged_and_the_later_of_one_second_wins(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(analytics, "BATCHES_PER_PURGE", 2)
+    instants = iter([at("2026-04-06T12:00:00"), at("12:00:00.1"), at("12:00:00.9")])
+    settings = AnalyticsSettings(snapshot_path=str(tmp_path / "snapshots"))
+    job = AnalyticsJob(spark, str(tmp_path / "work"), settings, clock=lambda: next(instants))
+    for _ in range(3):
+        deliver(tmp_path, ("click", "12:00:00"))
+        job.catch_up(stream_table(spark, tmp_path, "topic_records"))
+    kept = snapshot_table(spark, settings.snapshot_path).read().select("sk", "total_events")
+    assert tuples(kept) == [("2026-04-13T12:00:00+00:00", 3)]
+
+
+def test_redis_is_sent_the_new_totals_of_what_a_batch_changed(spark, tmp_path, monkeypatch):
+    journal = tmp_path / "commands"
+
+    class RecordingClient:
+        """Stands in for a Redis connection and its pipeline."""
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *_):
+            return False
+
+        def pipeline(self, transaction):
+            self.queued = []
+            return self
+
+        def execute_command(self, *command):
+            self.queued.append(json.dumps(command) + "\n")
+
+        def execute(self):
+            with journal.open("ab", buffering=0) as file:
+                file.write("".join(self.queued).encode())
+
+    monkeypatch.setattr(analytics, "redis_connector", lambda url: RecordingClient)
+    settings = AnalyticsSettings(redis_url="redis://cache.invalid")
+    job = AnalyticsJob(spark, str(tmp_path / "work"), settings, clock=lambda: at("12:30:00"))
+    earlier = event_json(user_id="other", event_type="scroll", timestamp="2026-04-13T11:00:00Z")
+    for payloads in ([earlier, event_json(page_url="/")], [event_json(page_url="/")]):
+        journal.write_text("")
+        add_file(tmp_path, "topic_records", log_rows(payloads))
+        job.catch_up(stream_table(spark, tmp_path, "topic_records"))
+
+    families = ("event_counts:click", "error_rate", "unique_users")
+    minute_keys = {family: f"{family}:2026-04-13T12:00:00" for family in families}
+    assert {tuple(json.loads(line)) for line in journal.read_text().splitlines()} == {
+        ("ZADD", "top_pages", "2", "/"),
+        ("HSET", "event_type_counts", "click", "2"),
+        ("HSET", "events_per_user", "u", "2"),
+        ("HSET", "page_events:/", "click", "2"),
+        ("HSET", "user_events:u", "click", "2"),
+        ("HSET", "user_pages:u", "/", "2"),
+        ("SET", minute_keys["event_counts:click"], "2"),
+        ("SET", minute_keys["unique_users"], "1"),
+        ("HSET", minute_keys["error_rate"], "total", "2"),
+        ("HSET", minute_keys["error_rate"], "errors", "0"),
+        ("HSET", minute_keys["error_rate"], "rate", "0.0"),
+        *(("PEXPIREAT", key, at("13:30:00").timestamp() * 1000) for key in minute_keys.values()),
+    }

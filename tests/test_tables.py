@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.session import with_defaults, with_settings
-from clickloom.sources import committed, merging, workspace
-from clickloom.sources.committed import CommitConflict, CommittedTable, Delivery
-from clickloom.sources.folders import Folder
-from clickloom.sources.merging import KeyedTable, MergingTable
+from clickloom.storage import committed, merging, workspace
+from clickloom.storage.committed import CommitConflict, CommittedTable, Delivery
+from clickloom.storage.folders import Folder
+from clickloom.storage.merging import KeyedTable, MergingTable
 from tests.support import frame, tuples
 
 COUNTS = "name string, n bigint"
