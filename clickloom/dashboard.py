@@ -12,7 +12,7 @@ from clickloom.operators.layout import decode_counters, unexpired
 
 
 class Dashboard:
-    """The state of things at ``as_of``. Each method returns a lazy frame that reads only the keys it needs.
+    """The state of things at ``as_of``. Each method reads only the keys that it needs.
 
     ``entries`` are in the key-value layout: an export, or :meth:`LiveStore.entries` of a running job.
     """

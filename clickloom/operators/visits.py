@@ -84,12 +84,15 @@ def entry_and_exit_pages(events: DataFrame) -> DataFrame:
 def funnel(events: DataFrame, steps: dict[str, str] = PURCHASE_STEPS, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """How many of each day's visits reach each step, every step strictly after the one before.
 
-    A slice does not know at which step the visit enters it, so it passes on the rows that would advance the visit
-    from each possible step: ten at most for four steps, and its first row, which may date the visit.
+    Of the first step, and of the events that are no step, only a visit's earliest matters. For the rest, a slice does
+    not know at which step the visit enters it. So it passes on the rows that would advance the visit from each
+    possible step, ten at most for four steps, and its first row, which may date the visit.
     """
     types = list(steps)
     step = F.when(F.col("event_type").isin(types), F.col("event_type")).alias("step")
-    rows = visit_events(events).select(*VISIT, period_no("ts", slice_seconds).alias("slice"), "ts", step).distinct()
+    later_step_at = F.when(F.col("event_type").isin(types[1:]), F.col("ts"))
+    rows = visit_events(events).groupBy(*VISIT, step, later_step_at).agg(F.min("ts").alias("ts"))
+    rows = rows.select(*VISIT, period_no("ts", slice_seconds).alias("slice"), "ts", "step")
 
     in_slice = Window.partitionBy(*VISIT, "slice")
     rows = rows.withColumn("opening", F.min("ts").over(in_slice))

@@ -159,11 +159,11 @@ class CommittedTable:
         grouped = self._folders_by_partition().items()
         return {partition: sum(held.files for held in folders.values()) for partition, folders in grouped}
 
-    def unused_writes(self) -> list[str]:
-        """Paths that hold no live rows, left by failed attempts and earlier runs. Delete them while no job runs."""
-        live = {_write_of(folder) for folder in self._manifest().folders}
+    def unused_folders(self) -> list[str]:
+        """The paths of folders that no longer count, or never did. They can be deleted while no job runs."""
+        live = self._manifest().folders
         writes = (name for name in self._root.children() if name.startswith("write="))
-        return [self._root / name for name in writes if name not in live]
+        return [self._root / folder for write in writes for folder in self._folders_of(write) if folder not in live]
 
     def _manifest(self) -> Manifest:
         names = self._root.children(_COMMITS)
@@ -207,12 +207,16 @@ class CommittedTable:
         rows = rows.select(*(F.col(c.name).cast(c.dataType.simpleString()) for c in self.schema))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        folders = [self._root.new_name("write=w")]
-        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._root / folders[0])
+        write = self._root.new_name("write=w")
+        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._root / write)
+        listed = {folder: self._root.file_sizes(folder) for folder in self._folders_of(write)}
+        return {folder: Contents(len(sizes), sum(sizes), merges) for folder, sizes in listed.items()}
+
+    def _folders_of(self, write: str) -> list[str]:
+        folders = [write]
         for _ in self.partition_by:
             folders = [f"{folder}/{child}" for folder in folders for child in self._root.children(folder)]
-        listed = {folder: self._root.file_sizes(folder) for folder in folders}
-        return {folder: Contents(len(sizes), sum(sizes), merges) for folder, sizes in listed.items()}
+        return folders
 
     def _commit(
         self, added: dict[str, Contents], outdated: Sequence[str] = (), delivery: Delivery | None = None

@@ -53,6 +53,7 @@ def test_an_interrupted_compaction_is_rerun_and_spares_lone_files(spark, tmp_pat
     assert bag(archive.read()) == rows
     assert archive.read(["error"]).inputFiles() == lone_file
     assert archive.table.compact() == 0
+    assert len(archive.table.unused_folders()) == 3
 
 
 def test_large_files_are_not_rewritten(spark, tmp_path):

@@ -52,7 +52,7 @@ def test_a_write_that_dies_before_its_commit_is_never_seen(spark, tmp_path, coun
     assert contents(table) == []
     table.append(counts(a=1), Delivery("log"))
     assert contents(table) == [("a", 1)]
-    assert len(table.unused_writes()) == 1
+    assert len(table.unused_folders()) == 1
 
 
 @pytest.mark.parametrize("rival_change", ["append", "replace"])
