@@ -80,7 +80,8 @@ def _scores(visited: DataFrame, users: DataFrame, pages: DataFrame, population:
 
 
 def _places(rows: DataFrame, last: Column) -> DataFrame:
-    """Repeat each row for every ``place`` from 1 to ``last``, in two steps so that a crawler's row stays small."""
-    stretches = rows.withColumn("place", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+    """Repeat each row for every ``place`` from 1 to ``last``, in stretches so that many tasks share a crawler's."""
+    starts = F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW)))
+    stretches = rows.withColumn("place", starts).repartition("user_id", "place")
     stretch_end = F.least(F.col("place") + _PLACES_PER_ROW - 1, last)
     return stretches.withColumn("place", F.explode(F.sequence("place", stretch_end)))

@@ -9,6 +9,7 @@ from clickloom.functions.times import DAY, MINUTE, period_no
 from clickloom.operators.minutes import window_error_rate
 from clickloom.operators.ordering import running
 from clickloom.operators.parsing import having, in_minutes
+from clickloom.operators.skew import lookup_join
 from clickloom.storage.workspace import materialize
 
 
@@ -33,9 +34,9 @@ def error_incidents(events: DataFrame) -> DataFrame:
         F.max("rate").alias("peak_rate"),
     )
     worst_first = F.when(F.col("page_url").isNotNull(), F.struct(-F.col("n"), "page_url"))
+    errors = in_minutes(events.where(is_error()))
     harm = (
-        in_minutes(events.where(is_error()))
-        .join(minutes.select("window_start", "incident"), "window_start")
+        lookup_join(errors, minutes.select("window_start", "incident"), ["window_start"], ["user_id", "ts"])
         .groupingSets([("incident", "user_id"), ("incident", "page_url")], "incident", "user_id", "page_url")
         .agg(F.count("*").alias("n"))
         .groupBy("incident")

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import DAY, MINUTE, event_time, instant, minute_of, period_no, plus_seconds
-from clickloom.operators.ordering import running, top
+from clickloom.operators.ordering import join_spans, running, top
 from clickloom.operators.parsing import computed_once, having
-from clickloom.operators.retention import join_spans
+from clickloom.operators.skew import lookup_join
 from clickloom.operators.snapshots import HISTORY_KEY, METRICS, unexpired_snapshots
 from clickloom.storage.workspace import materialize
 
@@ -56,13 +56,12 @@ def answer_calls(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
     numbered = having(points, "sk")
     last_wanted = F.least(F.col("first") + F.col("wanted"), F.col("beyond")) - 1
     last = F.when(F.col("soonest_ttl") <= F.col("now"), F.col("beyond") - 1).otherwise(F.col("position"))
-    matches = (
-        ranges.withColumn("position", last_wanted)
-        .join(numbered.select("position", "soonest_ttl"), "position")
-        .select("call_id", "now", "wanted", F.explode(F.sequence("first", last)).alias("position"))
-        .join(numbered, "position")
-        .where(F.col("ttl").isNull() | (F.col("ttl") > F.col("now")))
+    ranges = ranges.withColumn("position", last_wanted)
+    candidates = lookup_join(ranges, numbered.select("position", "soonest_ttl"), ["position"], ["call_id"]).select(
+        "call_id", "now", "wanted", F.explode(F.sequence("first", last)).alias("position")
     )
+    is_live = F.col("ttl").isNull() | (F.col("ttl") > F.col("now"))
+    matches = lookup_join(candidates, numbered, ["position"], ["call_id"], condition=is_live)
 
     call = Window.partitionBy("call_id")
     ranked = matches.select(

@@ -62,9 +62,9 @@ def judge_requests(requests: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
 def encode_event(event: Column) -> Column:
     """An event as JSON text with exactly the eight members, absent ones null."""
     strings = F.to_json(F.struct(*(event[name].alias(name) for name in TEXT_MEMBERS)), {"ignoreNullFields": "false"})
-    # The metadata is JSON text already, so it is spliced in before the closing brace, not quoted.
-    unclosed = F.rtrim(strings, F.lit("}"))
-    return F.concat(unclosed, F.lit(',"metadata":'), F.coalesce(event["metadata"], F.lit("null")), F.lit("}"))
+    # The metadata is JSON text already, so it is spliced in, not quoted.
+    metadata = F.coalesce(event["metadata"], F.lit("null"))
+    return F.concat(F.lit("{"), F.btrim(strings, F.lit("{}")), F.lit(',"metadata":'), metadata, F.lit("}"))
 
 
 def outgoing_records(requests: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:

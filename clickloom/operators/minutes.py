@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import sum_if, total_and_errors, user_sketch
+from clickloom.functions.aggregates import total_and_errors, user_sketch
 from clickloom.functions.rates import error_rate, error_severity, percent_of_max
 from clickloom.functions.times import DAY, HOUR, MINUTE, hour_of, period_no, plus_seconds, short_label, window_label
 from clickloom.operators.ordering import running, trailing
 from clickloom.operators.parsing import having, in_minutes
 from clickloom.operators.reports import rank_pages
+from clickloom.operators.skew import lookup_join
 from clickloom.storage.workspace import materialize
 
 
@@ -77,8 +78,8 @@ def hourly_top_pages(events: DataFrame, limit: int = 10) -> DataFrame:
     rivals = hour_before.select("hour_start", F.struct(F.col("hits").alias("previous_hits"), "page_url").alias("rival"))
     at_or_ahead = F.col("rival") >= F.struct("previous_hits", "page_url")
     previous_ranks = (
-        rivals.join(having(leaders, "previous_hits"), "hour_start")
+        lookup_join(rivals, having(leaders, "previous_hits"), ["hour_start"], ["rival"])
         .groupBy("hour_start", "rank_no")
-        .agg(sum_if(at_or_ahead, F.lit(1)).alias("previous_rank"))
+        .agg(F.count_if(at_or_ahead).alias("previous_rank"))
     )
     return leaders.join(previous_ranks, ["hour_start", "rank_no"], "left").fillna({"previous_hits": 0})

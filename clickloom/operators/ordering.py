@@ -1,7 +1,7 @@
 """Order-dependent operations that never put a whole table, or a whole key, in one window partition.
 
-Each works in two levels: an ordinary window within a block of neighbouring rows, then a second, far smaller pass
-over one summary row per block.
+Each cuts the order into blocks of neighbouring rows and does the ordinary thing within a block. What has to cross
+from block to block is handled apart, mostly in a far smaller pass over one summary row per block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import ColumnOrName, column
-from clickloom.functions.times import MICROS_PER_SECOND, period_no
+from clickloom.functions.times import MICROS_PER_SECOND, MINUTE, period_no
+from clickloom.operators.skew import lookup_join
 from clickloom.storage.workspace import materialize
 
 
@@ -100,3 +101,15 @@ def trailing(rows: DataFrame, time: ColumnOrName, seconds: int, aggregates: Mapp
         .where(F.col("_block") == home)
         .drop("_block")
     )
+
+
+def join_spans(rows: DataFrame, at: str, spans: DataFrame) -> DataFrame:
+    """Left-join each row to the one span, from ``since`` up to ``until``, that holds its instant ``at``.
+
+    The blocks are clock minutes. Spans are listed under each minute that they touch, which makes this an equi-join.
+    """
+    minutes = F.sequence(period_no("since", MINUTE), period_no("until", MINUTE))
+    listed = materialize(spans.withColumn("_block", F.explode(minutes)))
+    holds = (F.col("since") <= F.col(at)) & (F.col(at) < F.col("until"))
+    blocked = rows.withColumn("_block", period_no(at, MINUTE))
+    return lookup_join(blocked, listed, ["_block"], rows.columns, "left", holds).drop("_block", "since", "until")

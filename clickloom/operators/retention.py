@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import sums, total_and_errors
 from clickloom.functions.rates import error_rate
-from clickloom.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, period_no, plus_seconds
+from clickloom.functions.times import HOUR, MICROS_PER_SECOND, period_no, plus_seconds
+from clickloom.operators.ordering import join_spans
 from clickloom.operators.parsing import in_minutes
+from clickloom.operators.skew import lookup_join
 from clickloom.storage.workspace import materialize
 
 MINUTE_LIFETIME = 3_600
@@ -24,7 +26,7 @@ MINUTE_AND_TYPE = ("window_start", "event_type")
 
 def on_clock(events: DataFrame, batches: DataFrame) -> DataFrame:
     """Give events the ``processed_at`` of their batch, leaving out those that no batch has taken."""
-    return events.join(batches.select("batch_id", "processed_at"), "batch_id")
+    return lookup_join(events, batches.select("batch_id", "processed_at"), ["batch_id"], ["record_offset"])
 
 
 def counter_writes(written: DataFrame, counter: Sequence[str] = WHOLE_MINUTE) -> DataFrame:
@@ -148,18 +150,6 @@ def live_spans(states: DataFrame, lifetime: int, figures: Sequence[str]) -> Data
     ).where(F.col("since") < F.col("until"))
 
 
-def join_spans(rows: DataFrame, at: str, spans: DataFrame) -> DataFrame:
-    """Left-join each row to the one span, from ``since`` up to ``until``, that holds its instant ``at``.
-
-    Spans are listed under each clock minute that they touch, which makes this an equi-join. They are written down
-    first, so Spark broadcasts them if they are small, and can split a crowded minute if they are not.
-    """
-    minutes = F.sequence(period_no("since", MINUTE), period_no("until", MINUTE))
-    listed = materialize(spans.withColumn("_minute", F.explode(minutes)))
-    holds = (period_no(at, MINUTE) == F.col("_minute")) & (F.col("since") <= F.col(at)) & (F.col(at) < F.col("until"))
-    return rows.join(listed, holds, "left").drop("_minute", "since", "until")
-
-
 def _states_with_users(written: DataFrame, lifetime: int) -> DataFrame:
     """Minute states with the exact number of ``users`` since the restart. A user counts at their first write."""
     write = ["window_start", "processed_at"]
@@ -167,7 +157,7 @@ def _states_with_users(written: DataFrame, lifetime: int) -> DataFrame:
     writes = by_user.groupBy(*write).agg(*sums("added", "added_errors"))
     states = materialize(counter_states(writes, WHOLE_MINUTE, lifetime))
     newcomers = (
-        by_user.join(states.select(*write, "life_no"), write)
+        lookup_join(by_user, states.select(*write, "life_no"), write, ["user_id"])
         .groupBy("window_start", "life_no", "user_id")
         .agg(F.min("processed_at").alias("processed_at"))
         .groupBy(*write)

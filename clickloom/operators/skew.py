@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_ROWS = 250_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,6 +43,32 @@ def salted_join(
     return salted.join(with_every_salt(lookup, hot, keys), [*keys, "salt"], how).drop("salt")
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """An inner or left join to a narrow table that is usually small, such as one that grows only with the clock.
+
+    The table is counted first, so it should be a stored one. Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and
+    ``rows`` are not shuffled at all. Beyond that the join is salted.
+    """
+    if lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        lookup = F.broadcast(lookup)
+    else:
+        hot = hot_keys(rows, keys)
+        rows, lookup = with_one_salt(rows, hot, keys, spread_by), with_every_salt(lookup, hot, keys)
+        keys = [*keys, "salt"]
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(own) == F.col(other) for own, other in theirs.items()]
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop("salt", *theirs.values())
+
+
 def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     hashed = rows.withColumn("key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "key_hash", "left")
     return hashed.withColumn("salts", F.coalesce("salts", F.lit(1))).drop("key_hash")

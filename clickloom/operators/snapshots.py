@@ -10,9 +10,9 @@ from clickloom.functions.aggregates import record_list, sum_if, total_and_errors
 from clickloom.functions.rates import error_rate
 from clickloom.functions.times import DAY, instant, minute_of, period_no, second_of, snapshot_label
 from clickloom.operators.counters import of_family
-from clickloom.operators.ordering import running
+from clickloom.operators.ordering import join_spans, running
 from clickloom.operators.parsing import having
-from clickloom.operators.retention import MINUTE_LIFETIME, WHOLE_MINUTE, counter_states, join_spans, live_spans
+from clickloom.operators.retention import MINUTE_LIFETIME, WHOLE_MINUTE, counter_states, live_spans
 from clickloom.storage.workspace import materialize
 
 HISTORY_KEY = "snapshot"

@@ -62,6 +62,6 @@ def stream_files(spark: SparkSession, path: str, schema: str, whole_backlog: boo
 
 
 def _over_all_cores(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Shuffle ``rows`` only if ``files`` has too few splits to occupy half of the cores, so never a large input."""
+    """Shuffle ``rows`` only if ``files`` has too few splits to occupy half of the cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if files.rdd.getNumPartitions() * 2 < cores else rows

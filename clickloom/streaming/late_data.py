@@ -110,10 +110,10 @@ class WindowExpiry(StreamingJob):
         self.table = CommittedTable(spark, f"{work_dir}/table", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return retention.on_clock(stream, self.batches).select("processed_at", "event_type", "ts")
+        return stream.select("batch_id", "record_offset", "event_type", "ts")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return retention.counter_writes(batch)
+        return retention.counter_writes(retention.on_clock(batch, self.batches))
 
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         """A held minute acts as one earlier write, so the batch renews or restarts it by the usual rule."""

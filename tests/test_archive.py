@@ -4,8 +4,11 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+from clickloom.operators.counters import as_counters, family_counts
+from clickloom.operators.reports import top_users
 from clickloom.plans.archive import LOG_DELIVERIES, backfill_daily_metrics, compact_archive
 from clickloom.plans.counter_store import merge_counter_store, rebuild_counter_store
+from clickloom.plans.reports import dimension_counts
 from clickloom.plans.sql import queries
 from clickloom.sources.archive import Archive
 from clickloom.sources.stores import quarantine_table
@@ -107,3 +110,10 @@ def test_a_rebuild_replaces_the_earlier_export_whole(spark, awkward_dir, tmp_pat
     for data_dir in (str(tmp_path), awkward_dir):
         rebuilt = rebuild_counter_store(spark, data_dir, work_dir=str(tmp_path / "work"))
     assert_matches_sql(rebuilt, awkward_dir, queries()["rebuild_counter_store"])
+
+
+def test_reports_can_read_the_stored_dimension_counts(spark, awkward_dir):
+    stored = as_counters(dimension_counts(spark, awkward_dir))
+    assert_matches_sql(top_users(stored), awkward_dir, queries()["top_users"])
+    transposed = family_counts(stored, "device_pages").select("page_url", "device", "n")
+    assert bag(transposed) == bag(family_counts(stored, "page_devices"))

@@ -62,6 +62,17 @@ def test_a_salted_join_equals_the_plain_one_even_beyond_the_hot_key_limit(spark,
     assert bag(skew.salted_join(rows, lookup, ["key"], ["place"], how)) == bag(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("broadcast_limit", [2, 3])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, rows, broadcast_limit, salt_early, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
+    lookup = frame(spark, [("hot", 1), ("hot", 5), ("", 2)], "key string, found bigint")
+    condition = F.col("found") < F.col("value")
+    joined = skew.lookup_join(rows, lookup, ["key"], ["place"], "left", condition)
+    joined.explain()
+    assert ("salt" in capsys.readouterr().out) == (broadcast_limit == 2)
+    assert bag(joined) == bag(rows.join(lookup, (rows.key == lookup.key) & condition, "left").drop(lookup.key))
+
+
 def test_salt_splits_a_hot_key_into_small_groups(rows, salt_early):
     salted = skew.with_one_salt(rows, skew.hot_keys(rows, ["key"]), ["key"], ["place"])
     assert max(size for *_, size in tuples(salted.groupBy("key", "salt").count())) <= 3 * skew.ROWS_PER_SALT
