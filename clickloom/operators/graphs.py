@@ -14,7 +14,7 @@ from clickloom.operators.parsing import having
 from clickloom.operators.skew import hot_keys, salted_join, with_every_salt, with_one_salt
 from clickloom.operators.visits import page_moves, visit_events
 from clickloom.session import with_settings
-from clickloom.storage.workspace import materialize
+from clickloom.storage.workspace import cached, materialize
 
 DAMPING = 0.85
 SCORE_TOLERANCE = 1e-7
@@ -116,9 +116,5 @@ def _passing_along(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame
         "spark.sql.constraintPropagation.enabled": False,
         "spark.sql.codegen.useIdInClassName": False,
     }
-    with with_settings(edges.sparkSession, fixed_plan):
-        placed.persist()
-        try:
-            yield send
-        finally:
-            placed.unpersist()
+    with with_settings(edges.sparkSession, fixed_plan), cached(placed):
+        yield send

@@ -22,16 +22,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).select("key_hash", salts.alias("salts"))
 
 
+def with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the number of ``salts`` of each row's key, which is 1 unless the key is hot."""
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "key_hash", "left")
+    return hashed.withColumn("salts", F.coalesce("salts", F.lit(1))).drop("key_hash")
+
+
 def with_one_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Give each row one of its key's salts. The choice hashes ``spread_by``, so a retried task repeats it."""
     salt = F.pmod(F.xxhash64(*spread_by), F.col("salts"))
-    return _with_salts(rows, hot, keys).withColumn("salt", salt).drop("salts")
+    return with_salt_count(rows, hot, keys).withColumn("salt", salt).drop("salts")
 
 
 def with_every_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy each row once for each of its key's salts. Only hot keys have more than one."""
     salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    return _with_salts(rows, hot, keys).withColumn("salt", salt).drop("salts")
+    return with_salt_count(rows, hot, keys).withColumn("salt", salt).drop("salts")
 
 
 def salted_join(
@@ -67,8 +73,3 @@ def lookup_join(
     if condition is not None:
         matches.append(condition)
     return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop("salt", *theirs.values())
-
-
-def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hashed = rows.withColumn("key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "key_hash", "left")
-    return hashed.withColumn("salts", F.coalesce("salts", F.lit(1))).drop("key_hash")

@@ -1,13 +1,13 @@
 """Form submissions, and the errors that follow them within a minute in the same visit."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import sum_if
 from clickloom.functions.rates import is_error
 from clickloom.functions.times import MICROS_PER_SECOND, MINUTE, period_no
+from clickloom.operators.ordering import running
 from clickloom.operators.parsing import RECORD_KEY
-from clickloom.operators.skew import salted_join
+from clickloom.operators.skew import lookup_join, salted_join
 from clickloom.operators.visits import VISIT, visit_events
 from clickloom.schemas import RECORD_PLACE
 
@@ -23,41 +23,48 @@ def signals(consumed: DataFrame) -> DataFrame:
     return relevant.select(*RECORD_KEY, *VISIT, "event_type", "page_url", "ts")
 
 
-def affected_slots(new_signals: DataFrame, within: int = MINUTE) -> DataFrame:
-    """The slots of each visit in which these signals may change a submission's result."""
-    return new_signals.select(*VISIT, _reached_slots(is_error(), within)).distinct()
+def affected_signals(known: DataFrame, new: DataFrame, within: int = MINUTE) -> DataFrame:
+    """The known submissions whose result the ``new`` signals may change, and the errors that may follow those.
 
+    Time is cut into slots of ``within`` seconds. A submission's errors lie in its own slot or in the next.
+    """
+    own = period_no("ts", within)
+    slots = (
+        new.select(*VISIT, "ts", F.explode(F.sequence(own - is_error().cast("int"), own + 1)).alias("slot"))
+        .groupBy(*VISIT, "slot")
+        .agg(F.bool_or(F.col("slot") <= own).alias("is_affected"))
+    )
+    nearby = lookup_join(known.withColumn("slot", own), slots, [*VISIT, "slot"], RECORD_KEY)
+    return nearby.where(F.col("is_affected") | is_error()).drop("slot", "is_affected")
 
-def errors_after_submit(known: DataFrame, within: int = MINUTE, slots: DataFrame | None = None) -> DataFrame:
-    """Each submission that errors follow by 0 to ``within`` seconds; only those in ``slots`` if given.
 
-    No pair of a submission and an error is formed. Time is cut into slots of that length, and a submission's errors
-    are those from its offset on in its own slot plus those up to its offset in the next: two running sums.
+def errors_after_submit(known: DataFrame, within: int = MINUTE) -> DataFrame:
+    """Each submission that errors follow by 0 to ``within`` seconds, with their number and the first one's time.
+
+    No pair of a submission and an error is formed. A visit's errors are summed backwards in time, and a submission
+    takes the difference of that sum between its own instant and the one just past its reach.
     """
-    instants = known.groupBy(*VISIT, "ts").agg(F.count_if(is_error()).alias("n"))
-    placed = instants.select("*", _reached_slots(F.col("n") > 0, within))
-    if slots is not None:
-        placed = placed.join(slots, [*VISIT, "slot"], "left_semi")
-
-    offset = F.pmod(F.unix_micros("ts"), F.lit(within * MICROS_PER_SECOND))
-    slot = Window.partitionBy(*VISIT, "slot")
-    from_here, up_to_here = slot.orderBy(F.desc("offset")), slot.orderBy("offset")
-    own = (F.col("slot") == period_no("ts", within)) & (F.col("n") > 0)
-    lent = F.col("slot") != period_no("ts", within)
-    errors = F.zeroifnull(sum_if(own, "n").over(from_here)) + F.zeroifnull(sum_if(lent, "n").over(up_to_here))
-    ts = F.col("ts")
-    first_error_at = F.least(F.min(F.when(own, ts)).over(from_here), F.min(F.when(lent, ts)).over(up_to_here))
-    followed = (
-        placed.withColumn("offset", offset)
-        .withColumns({"errors": errors, "first_error_at": first_error_at})
-        .where(~lent & (F.col("errors") > 0))
+    is_submission = F.col("event_type") == SUBMISSION
+    instants = known.groupBy(*VISIT, "ts").agg(
+        F.count_if(is_error()).alias("n"), F.bool_or(is_submission).alias("submitted")
     )
 
-    matches = salted_join(known.where(F.col("event_type") == SUBMISSION), followed, [*VISIT, "ts"], RECORD_KEY)
+    signs = F.when(F.col("submitted"), F.lit([1, -1])).otherwise(F.lit([1]))
+    is_own = F.col("sign") > 0
+    at = F.unix_micros("ts") + F.when(is_own, 0).otherwise(within * MICROS_PER_SECOND + 1)
+    from_here_on = running(
+        instants.withColumn("sign", F.explode(signs)),
+        -F.floor(at / MICROS_PER_SECOND),
+        [at.desc(), F.desc("sign")],
+        sums={"errors": F.when(is_own, F.col("n"))},
+        minima={"next_error": F.when(is_own & (F.col("n") > 0), F.col("ts"))},
+        keys=VISIT,
+    )
+    followed = (
+        from_here_on.where("submitted")
+        .groupBy(*VISIT, "ts")
+        .agg(F.sum(F.col("errors") * F.col("sign")).alias("errors"), F.min("next_error").alias("first_error_at"))
+        .where(F.col("errors") > 0)
+    )
+    matches = salted_join(known.where(is_submission), followed, [*VISIT, "ts"], RECORD_KEY)
     return matches.select(*RECORD_KEY, "page_url", F.col("ts").alias("submitted_at"), "errors", "first_error_at")
-
-
-def _reached_slots(has_errors: Column, within: int) -> Column:
-    """A row's own slot, and for an error also the slot before, where submissions that it follows may lie."""
-    own = period_no("ts", within)
-    return F.explode(F.when(has_errors, F.array(own, own - 1)).otherwise(F.array(own))).alias("slot")

@@ -1,7 +1,7 @@
 """Visits: the events of one user and one ``session_id``.
 
-A script may hold one session open for days, so nothing here sorts a whole visit in one task. Order matters only
-within short slices of time, and then among the few rows that each slice passes on.
+A script may hold one session open for days, or flood it within minutes, so nothing here sorts a whole visit in one
+task. Order matters only within short slices of time, and then among the few rows that each slice passes on.
 """
 
 from collections.abc import Sequence
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.functions.rates import rounded_ratio
-from clickloom.functions.times import day_of, period_no
+from clickloom.functions.times import day_of, period_start, second_of
 from clickloom.functions.validation import json_string
 from clickloom.operators.ordering import neighbours
 from clickloom.operators.parsing import computed_once, having, with_json
-from clickloom.operators.skew import salted_join
+from clickloom.operators.skew import hot_keys, salted_join, with_salt_count
 from clickloom.storage.workspace import materialize
 
 # The session comes first, as Spark sorts fastest by a key whose first bytes already differ.
@@ -81,7 +81,7 @@ def entry_and_exit_pages(events: DataFrame) -> DataFrame:
     )
 
 
-def funnel(events: DataFrame, steps: dict[str, str] = PURCHASE_STEPS, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def funnel(events: DataFrame, steps: dict[str, str] = PURCHASE_STEPS) -> DataFrame:
     """How many of each day's visits reach each step, every step strictly after the one before.
 
     Of the first step, and of the events that are no step, only a visit's earliest matters. For the rest, a slice does
@@ -90,9 +90,10 @@ def funnel(events: DataFrame, steps: dict[str, str] = PURCHASE_STEPS, slice_seco
     """
     types = list(steps)
     step = F.when(F.col("event_type").isin(types), F.col("event_type")).alias("step")
-    later_step_at = F.when(F.col("event_type").isin(types[1:]), F.col("ts"))
-    rows = visit_events(events).groupBy(*VISIT, step, later_step_at).agg(F.min("ts").alias("ts"))
-    rows = rows.select(*VISIT, period_no("ts", slice_seconds).alias("slice"), "ts", "step")
+    is_later_step = F.col("event_type").isin(types[1:])
+    events = visit_events(events)
+    rows = events.groupBy(*VISIT, step, F.when(is_later_step, F.col("ts"))).agg(F.min("ts").alias("ts"))
+    rows = _with_slices(rows.select(*VISIT, "ts", "step"), events.where(is_later_step))
 
     in_slice = Window.partitionBy(*VISIT, "slice")
     rows = rows.withColumn("opening", F.min("ts").over(in_slice))
@@ -105,10 +106,10 @@ def funnel(events: DataFrame, steps: dict[str, str] = PURCHASE_STEPS, slice_seco
     return visits.groupBy("visit_date").agg(F.count("*").alias("visits"), *counts)
 
 
-def page_moves(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def page_moves(events: DataFrame) -> DataFrame:
     """One row of ``(user_id, from_page, to_page)`` for every change of page within a visit. Ties go by URL."""
-    views = having(visit_events(events), "page_url").select(*VISIT, "ts", "page_url").distinct()
-    pairs = neighbours(views, VISIT, period_no("ts", slice_seconds), ["ts", "page_url"])
+    views = having(visit_events(events), "page_url").select(*VISIT, "ts", "page_url")
+    pairs = neighbours(_with_slices(views.distinct(), views), VISIT, F.col("slice"), ["ts", "page_url"])
     moves = pairs.select(
         "user_id", F.col("before.page_url").alias("from_page"), F.col("after.page_url").alias("to_page")
     )
@@ -128,6 +129,13 @@ def page_transitions(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_slices(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the start of each row's ``slice``: ten minutes long, or one second where a visit's ``events`` crowd them."""
+    keys, usual = [*VISIT, "slice"], period_start("ts", SLICE_SECONDS)
+    sliced = with_salt_count(rows.withColumn("slice", usual), hot_keys(events.withColumn("slice", usual), keys), keys)
+    return sliced.withColumn("slice", F.when(F.col("salts") > 1, second_of("ts")).otherwise(usual)).drop("salts")
+
+
 def _with_step_times(
     rows: DataFrame, group: WindowSpec, types: Sequence[str], entries: int
 ) -> tuple[DataFrame, list[str]]:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.session import with_defaults
 from clickloom.storage.committed import Delivery
+from clickloom.storage.workspace import cached
 
 
 def start_query(
@@ -67,10 +68,7 @@ class StreamingJob(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows = self.reduce(batch).persist()
-        try:
+        with cached(self.reduce(batch)) as rows:
             # Counting also commits Spark's own state in a replayed batch that every table ignores.
             if rows.count():
                 self.write(rows, Delivery(query_id, batch_id))
-        finally:
-            rows.unpersist()

@@ -17,6 +17,7 @@ from clickloom.operators.parsing import RECORD_KEY, in_minutes
 from clickloom.schemas import EVENT_COLUMNS, EVENTS, RECORD_PLACE
 from clickloom.storage.committed import CommittedTable, Delivery
 from clickloom.storage.merging import KeyedTable, MergingTable
+from clickloom.storage.workspace import cached
 from clickloom.streaming.job import StreamingJob
 
 
@@ -92,8 +93,8 @@ class ErrorsAfterSubmit(StreamingJob):
         reach = F.sequence(day_of(plus_seconds("ts", -2 * self.within)), day_of(plus_seconds("ts", 2 * self.within)))
         days = {day for (day,) in rows.select(F.explode(reach.cast("array<string>"))).distinct().collect()}
         known = self._signals.read(lambda day: day in days)
-        slots = submissions.affected_slots(rows, self.within)
-        self.table.upsert(submissions.errors_after_submit(known, self.within, slots), delivery)
+        with cached(submissions.affected_signals(known, rows, self.within)) as affected:
+            self.table.upsert(submissions.errors_after_submit(affected, self.within), delivery)
         self._signals.tidy()
 
 
