@@ -57,12 +57,12 @@ def _grouped_users(visited: DataFrame, pages: DataFrame, population: int) -> Dat
     """Each user's ``group``, its number of ``members``, and the number of pages that the user has ``seen``."""
     rarity = F.log(population / F.col("users"))
     telling = F.log1p("hits") * rarity * F.col("users") / (F.col("users") + SIGNATURE_USERS)
-    # Odd, and so never the number of everyone's list.
-    group = F.xxhash64("page_url").bitwiseOR(1)
+    # The signature's hash, made odd so that it is never the number of everyone's list.
+    group = F.xxhash64(F.max(F.struct(telling, "page_url"))["page_url"]).bitwiseOR(1)
     users = materialize(
         salted_join(visited, pages, ["page_url"], ["user_id"])
         .groupBy("user_id")
-        .agg(F.max(F.struct(telling, group.alias("group")))["group"].alias("group"), F.count("*").alias("seen"))
+        .agg(group.alias("group"), F.count("*").alias("seen"))
     )
     return salted_join(users, users.groupBy("group").agg(F.count("*").alias("members")), ["group"], ["user_id"])
 

@@ -28,6 +28,11 @@ def queries() -> dict[str, str]:
     return {path.removesuffix(".sql"): _read(path) for path in paths}
 
 
+def truth(name: str) -> str:
+    """A query from ``truths/``: what an estimate approximates, or the exact part of a result that is otherwise open."""
+    return _read(f"truths/{name}.sql")
+
+
 def with_views(query: str) -> str:
     """Make a query self-contained, by putting in the views and macros that it uses."""
     definitions: list[str] = []

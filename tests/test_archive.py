@@ -9,7 +9,7 @@ from clickloom.operators.reports import top_users
 from clickloom.plans.archive import LOG_DELIVERIES, backfill_daily_metrics, compact_archive
 from clickloom.plans.counter_store import merge_counter_store, rebuild_counter_store
 from clickloom.plans.reports import dimension_counts
-from clickloom.plans.sql import queries
+from clickloom.plans.sql import queries, truth
 from clickloom.sources.archive import Archive
 from clickloom.sources.stores import quarantine_table
 from tests.support import add_file, assert_matches_sql, at, bag, events_frame, sql_rows, tuples
@@ -68,13 +68,7 @@ def test_large_files_are_not_rewritten(spark, tmp_path):
 
 def test_the_compacted_archive_holds_the_old_and_the_new_events(spark, awkward_dir):
     partitions = compact_archive(spark, awkward_dir)
-    expected = """
-        SELECT event_type, ts::DATE AS event_date, count(*) AS n, count(DISTINCT user_id) AS users,
-            min(ts) AS first_ts, max(ts) AS last_ts
-        FROM (FROM counted_events UNION ALL BY NAME FROM consumed_events)
-        GROUP BY ALL
-    """
-    assert_matches_sql(partitions.drop("files_before", "files_after"), awkward_dir, expected)
+    assert_matches_sql(partitions.drop("files_before", "files_after"), awkward_dir, truth("archive_partitions"))
     before, after = zip(*tuples(partitions.select("files_before", "files_after")), strict=True)
     assert (min(before), max(before), set(after)) == (1, 1 + LOG_DELIVERIES, {1})
 

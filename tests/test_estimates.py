@@ -7,35 +7,18 @@ from pyspark.sql import functions as F
 
 from clickloom.cli import jobs
 from clickloom.operators import estimates
+from clickloom.plans.sql import truth
 from tests.support import assert_matches_sql, at, frame, sql_rows, tuples
 
-TIMED = "(SELECT *, date_trunc('minute', ts) AS window_start FROM counted_events WHERE ts IS NOT NULL)"
-
 EXACT_USERS = {
-    "window_unique_users": f"SELECT window_start, count(DISTINCT user_id) AS unique_users FROM {TIMED} GROUP BY ALL",
-    "rolling_hour_unique_users": f"""
-        SELECT m.window_start, count(DISTINCT user_id)
-        FROM (SELECT DISTINCT window_start FROM {TIMED}) m
-        JOIN {TIMED} e ON e.window_start BETWEEN m.window_start - INTERVAL 59 MINUTE AND m.window_start
-        GROUP BY ALL
-    """,
-    "merge_user_sketches": f"""
-        SELECT grain, date_trunc(grain, ts), count(DISTINCT window_start), count(DISTINCT user_id)
-        FROM {TIMED}, unnest(['hour', 'day']) AS grains(grain) GROUP BY ALL
-        UNION ALL SELECT 'all', min(window_start), count(DISTINCT window_start), count(DISTINCT user_id) FROM {TIMED}
-    """,
-    "approx_dimension_reach": """
-        SELECT item[1], item[2] AS name, count(*), count(DISTINCT user_id)
-        FROM counted_events, unnest([['page', page_url], ['device', device], ['type', event_type]]) AS items(item)
-        WHERE name IS NOT NULL GROUP BY ALL
-    """,
+    "window_unique_users": truth("archived_minute_users"),
+    "rolling_hour_unique_users": truth("rolling_hour_users"),
+    "merge_user_sketches": truth("users_by_period"),
+    "approx_dimension_reach": truth("dimension_reach"),
 }
 QUANTILE_VALUES = {
-    "approx_arrival_delay_quantiles": """
-        SELECT date_trunc('hour', appended_at), epoch_us(appended_at) - epoch_us(ts)
-        FROM consumed_events WHERE ts IS NOT NULL
-    """,
-    "approx_user_activity_quantiles": f"SELECT ts::DATE, count(*) FROM {TIMED} GROUP BY ts::DATE, user_id",
+    "approx_arrival_delay_quantiles": truth("arrival_delays"),
+    "approx_user_activity_quantiles": truth("daily_user_activity"),
 }
 
 
@@ -86,6 +69,26 @@ def test_a_delay_of_millennia_keeps_its_last_microsecond(spark):
     assert {delay % 1_000_000 for *_, delay in tuples(estimates.arrival_delay_quantiles(arrival))} == {1}
 
 
+def test_heavy_hitters_include_all_the_heavy_and_none_of_the_light(spark, data_dir):
+    exact = {row[:2]: row[2:] for row in sql_rows(data_dir, truth("page_and_user_counts"))}
+    found = {row[:2]: row[2:] for row in tuples(jobs()["approx_heavy_hitters"](spark, data_dir))}
+    heavy, allowed = ({key for key, (n, total) in exact.items() if n >= share * total} for share in (0.005, 0.004))
+    assert heavy <= found.keys() <= allowed
+    for key, (estimate, total) in found.items():
+        assert (pytest.approx(estimate, abs=total / 1000), total) == exact[key]
+
+
+def test_dense_sketches_merge_to_within_two_percent(spark):
+    users = 300_000
+    events = spark.range(3 * users, numPartitions=5).select(
+        (F.col("id") % users).cast("string").alias("user_id"), F.timestamp_millis("id").alias("ts")
+    )
+    sketches = estimates.minute_sketches(events)
+    merged = [row[-1] for row in tuples(estimates.users_by_period(sketches))]
+    _, rolled = max(tuples(estimates.rolling_unique_users(sketches)))
+    assert [*merged, rolled] == pytest.approx([users] * 4, rel=0.02)
+
+
 def test_heavy_hitters_stand_out_among_far_more_values_than_are_tracked(spark):
     n, slot = 400_000, F.col("id") % 1000
     one_off = F.col("id").cast("string")

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from clickloom.dashboard import Dashboard
+from clickloom.operators.audits import reconcile_outputs
 from clickloom.plans.replay import metric_snapshots, restore_live_store
 from clickloom.schemas import COUNTER_ENTRIES
 from clickloom.sources.archive import Archive
@@ -194,7 +195,15 @@ def test_the_store_can_be_restored_from_the_log_as_of_any_moment(spark, folder,
 
 
 def test_each_record_is_archived_or_quarantined(spark, job):
-    assert Archive(spark, job.settings.archive_path).read().count() == 12
+    outputs = reconcile_outputs(job.store.counters(END), Archive(spark, job.settings.archive_path).read())
+    assert sorted(tuples(outputs)) == [
+        ("click", 3, 0, 3),
+        ("error", 4, 4, 4),
+        ("logout", 1, 0, 1),
+        ("page_view", 1, 0, 1),
+        ("purchase", 2, 2, 2),
+        ("signup", 1, 1, 1),
+    ]
     assert tuples(job.quarantine.read().select("record_offset")) == [(20,)]
 
 

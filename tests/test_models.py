@@ -1,5 +1,6 @@
 """The learned models: accuracy on held-out events, no leak across the cutoff, and planted cases."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import islice
@@ -9,40 +10,43 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import instant
+from clickloom.functions.times import day_of, instant
 from clickloom.models import anomalies, automation, propensity, rhythm, segments
+from clickloom.models.recommendations import PRIOR_USERS, SIGNATURE_USERS
 from clickloom.plans import learning
 from clickloom.plans.learning import CUTOFF
+from clickloom.plans.sql import truth
 from clickloom.schemas import USUAL_EVENT_TYPES
 from clickloom.sources.tables import archived_events
 from tests.support import assert_matches_sql, at, bag, dicts, events_frame, sql_rows, tuples
 
 
 def visited_pages(data_dir, when):
-    pages = defaultdict(set)
+    """Each user's hits by page, before or after the cutoff."""
+    pages = defaultdict(Counter)
     statement = f"SELECT user_id, page_url FROM counted_events WHERE page_url IS NOT NULL AND ts {when} '2026-09-18'"
     for user_id, page_url in sql_rows(data_dir, statement):
-        pages[user_id].add(page_url)
+        pages[user_id][page_url] += 1
     return pages
 
 
 def test_propensity_ranks_buyers_above_others_and_is_calibrated(spark, large_dir):
-    visits = pd.DataFrame(dicts(learning.purchase_propensity(spark, large_dir)))
+    scored = learning.purchase_propensity(spark, large_dir)
+    assert_matches_sql(scored.drop("score"), large_dir, truth("later_visits"))
+    visits = pd.DataFrame(dicts(scored))
     buyers, others = visits.purchased.sum(), (~visits.purchased).sum()
     area_under_curve = (visits.score.rank()[visits.purchased].sum() - buyers * (buyers + 1) / 2) / (buyers * others)
     assert area_under_curve >= 0.75
     assert visits.score.mean() == pytest.approx(visits.purchased.mean(), rel=0.15)
 
 
-def test_propensity_scores_every_later_visit_without_looking_ahead(spark, sample_dir):
-    events = archived_events(spark, sample_dir)
+def test_propensity_scores_odd_visits_without_looking_ahead(spark, awkward_dir):
+    daily_sessions = F.concat("session_id", day_of("ts").cast("string"))
+    events = archived_events(spark, awkward_dir).withColumn("session_id", daily_sessions)
     scored = propensity.purchase_propensity(events, CUTOFF)
-    later_visits = """
-        SELECT user_id, session_id, min(ts) AS started_at,
-            coalesce(max(ts) FILTER (event_type = 'purchase') > started_at, false) AS purchased
-        FROM counted_events WHERE session_id IS NOT NULL GROUP BY user_id, session_id HAVING started_at >= '2026-09-18'
-    """
-    assert_matches_sql(scored.drop("score"), sample_dir, later_visits)
+    scores = {row["score"] for row in dicts(scored)}
+    assert len(scores) > 10
+    assert all(0 <= score <= 1 for score in scores)
 
     hindsight = {"event_type": F.lit("purchase"), "ts": instant(at("2040-01-01"))}
     rescored = propensity.purchase_propensity(events.union(events.dropna(subset="ts").withColumns(hindsight)), CUTOFF)
@@ -67,17 +71,26 @@ def test_recommendations_beat_the_most_popular_pages(spark, large_dir):
     assert hits > 1.15 * baseline
 
 
-def test_every_user_gets_ten_unvisited_pages_or_all_that_are_left(spark, awkward_dir, salt_early):
+def test_recommendations_equal_scoring_every_page_for_every_user(spark, awkward_dir, salt_early):
     before = visited_pages(awkward_dir, "<")
-    lists = defaultdict(list)
-    for user, *entry in sorted(tuples(learning.page_recommendations(spark, awkward_dir))):
-        lists[user].append(entry)
-    assert lists.keys() <= before.keys()
-    for user, seen in before.items():
-        candidates = set().union(*before.values()) - seen
-        assert [rank for rank, _, _ in lists[user]] == list(range(1, min(10, len(candidates)) + 1))
-        assert len({page for _, page, _ in lists[user]} & candidates) == len(lists[user])
-        assert [score for *_, score in lists[user]] == sorted((score for *_, score in lists[user]), reverse=True)
+    users = Counter(page for pages in before.values() for page in pages)
+
+    def telling(page, hits):
+        return math.log1p(hits) * math.log(len(before) / users[page]) * users[page] / (users[page] + SIGNATURE_USERS)
+
+    signatures = {user: max((telling(page, seen[page]), page) for page in seen)[1] for user, seen in before.items()}
+    expected = []
+    for user, seen in sorted(before.items()):
+        group = [before[other] for other in before if signatures[other] == signatures[user]]
+        scores = {
+            page: (sum(page in pages for pages in group) + n * PRIOR_USERS / len(before)) / (len(group) + PRIOR_USERS)
+            for page, n in users.items()
+        }
+        best = sorted((-score, page) for page, score in scores.items() if page not in seen)[:10]
+        expected += [(user, rank, page, scores[page]) for rank, (_, page) in enumerate(best, 1)]
+
+    assert sorted(tuples(learning.page_recommendations(spark, awkward_dir))) == expected
+    assert len(expected) < 10 * len(before), "some user should have fewer than ten pages left"
 
 
 def test_segments_are_tight_and_users_sit_in_their_nearest(spark, sample_dir):
@@ -114,11 +127,7 @@ def test_the_forecast_beats_the_mean_and_ignores_what_came_after(spark, large_di
     assert len(hours) == 576
     assert (hours.actual - hours.forecast).abs().sum() <= 0.45 * (hours.actual - flat).abs().sum()
 
-    actual = f"""
-        SELECT event_type, date_trunc('hour', ts) AS hour_start, count(*) AS actual FROM counted_events
-        WHERE event_type IN {USUAL_EVENT_TYPES} AND ts >= '2026-09-18' AND ts < '2026-09-21' GROUP BY ALL
-    """
-    assert_matches_sql(forecast.where("actual > 0").drop("forecast"), large_dir, actual)
+    assert_matches_sql(forecast.where("actual > 0").drop("forecast"), large_dir, truth("later_hourly_counts"))
     blind = rhythm.throughput_forecast(events.where(F.col("ts") < instant(CUTOFF)), CUTOFF)
     assert bag(blind.drop("actual")) == bag(forecast.drop("actual"))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickloom.plans import streams
-from clickloom.plans.sql import queries
+from clickloom.plans.sql import queries, truth
 from clickloom.sources.archive import Archive
 from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import stream_table
@@ -18,9 +18,7 @@ from clickloom.streaming.analytics import AnalyticsJob, AnalyticsSettings
 from tests.support import add_file, assert_matches_sql, at, event_json, log_rows, run_side_by_side, tuples
 
 EXPECTED = {name: query for name, query in queries().items() if name.startswith("stream_") and hasattr(streams, name)}
-EXPECTED["stream_window_unique_users"] = """
-    SELECT window_start, count(DISTINCT user_id) AS unique_users FROM consumed_events WHERE ts IS NOT NULL GROUP BY ALL
-"""
+EXPECTED["stream_window_unique_users"] = truth("consumed_minute_users")
 
 
 def deliver(data_dir, *events, **columns):
@@ -141,14 +139,7 @@ def test_an_endless_job_skips_foreign_topics_and_picks_up_new_records(spark, tmp
 def test_the_live_dashboard_shows_the_whole_log(spark, awkward_dir):
     figures = streams.stream_live_dashboard(spark, awkward_dir)
     totals = figures.where("name IN ('total_events', 'total_unique_users', 'total_errors')").select("name", "figure")
-    expected = """
-        UNPIVOT (
-            SELECT count(*) AS total_events, count(DISTINCT user_id) AS total_unique_users,
-                count(ts) FILTER (event_type = 'error') AS total_errors
-            FROM consumed_events
-        ) ON COLUMNS(*) INTO NAME name VALUE figure
-    """
-    assert_matches_sql(totals, awkward_dir, expected)
+    assert_matches_sql(totals, awkward_dir, truth("consumed_totals"))
 
 
 def test_expired_snapshots_are_purged_and_the_later_of_one_second_wins(spark, tmp_path, monkeypatch):
