@@ -131,6 +131,7 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     log = parser.add_mutually_exclusive_group(required=True)
     log.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     log.add_argument("--topics", metavar="FOLDER", help="topics as folders, instead of Kafka")
+    parser.add_argument("--starting-offsets", default="earliest", help="where a first read of Kafka begins")
     parser.add_argument("--prefix", default=DEFAULT_PREFIX, help="topic prefix (default: %(default)s)")
     parser.add_argument("--interval", help="time between batches, like '30 seconds' (default: stop once caught up)")
 
@@ -179,7 +180,9 @@ def _summary(function: Callable[..., DataFrame]) -> str:
 
 
 def _topics(spark: SparkSession, options: Namespace) -> Topics:
-    return KafkaTopics(spark, options.kafka) if options.kafka else TopicFolders(spark, options.topics)
+    if options.kafka:
+        return KafkaTopics(spark, options.kafka, options.starting_offsets)
+    return TopicFolders(spark, options.topics)
 
 
 def _store(spark: SparkSession, options: Namespace) -> LiveStore:

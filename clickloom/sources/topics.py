@@ -42,9 +42,10 @@ class TopicFolders:
 class KafkaTopics:
     """Topics on Kafka. Needs Spark's ``spark-sql-kafka-0-10`` package, whose sink delivers at least once."""
 
-    def __init__(self, spark: SparkSession, servers: str):
+    def __init__(self, spark: SparkSession, servers: str, starting_offsets: str = "earliest"):
         self.spark = spark
         self.servers = servers
+        self.starting_offsets = starting_offsets
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return to_kafka(records).writeStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
@@ -59,7 +60,7 @@ class KafkaTopics:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribePattern": re.escape(f"{prefix}.") + ".*",
-            "startingOffsets": "earliest",
+            "startingOffsets": self.starting_offsets,
             "minPartitions": str(cores),
             "maxOffsetsPerTrigger": str(cores * KAFKA_RECORDS_PER_CORE),
         }
