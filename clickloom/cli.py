@@ -152,7 +152,7 @@ def _describe(parser: ArgumentParser, function: Callable[..., DataFrame]) -> Arg
         if kind is bool:
             reading = {"action": "store_true"}
         elif get_origin(kind) is Sequence:
-            reading = {"nargs": "+"}
+            reading = {"nargs": "+", "type": get_args(kind)[0]}
         else:
             reading = {"type": _CONVERTERS.get(kind, kind)}
         required = setting.default is setting.empty

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import minute_of
+from clickloom.operators.parsing import having
+from clickloom.operators.reports import rank_pages
+from clickloom.operators.skew import lookup_join
 from clickloom.storage.workspace import materialize
 
 MIN_EVENTS = 20
@@ -45,6 +48,17 @@ def automated_users(events: DataFrame, threshold: float = AUTOMATION_SCORE, min_
     )
 
 
+def human_top_pages(events: DataFrame, verdicts: DataFrame, limit: int | None = 10) -> DataFrame:
+    """The top pages without the users whom ``verdicts`` call automated, each with the hits that were left out."""
+    automated = materialize(verdicts.where("is_automated").select("user_id", "is_automated"))
+    hits = (
+        lookup_join(having(events, "page_url"), automated, ["user_id"], ["page_url", "ts"], "left")
+        .groupBy("page_url")
+        .agg(F.count_if(F.isnull("is_automated")).alias("hits"), F.count("is_automated").alias("automated_hits"))
+    )
+    return rank_pages(hits.where(F.col("hits") > 0), limit)
+
+
 def _traits(events: DataFrame) -> DataFrame:
     """Pace is per session, or else per address, so that an id which many people share does not look fast."""
     client = F.coalesce(F.nullif("session_id", F.lit("")), "ip_address")

@@ -1,11 +1,20 @@
 """Checks on the log, the counter store and the archive: what was lost, doubled, misrouted or left unread."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import sum_if, sums
 from clickloom.functions.rates import rounded_ratio
-from clickloom.functions.times import DAY, MICROS_PER_SECOND, day_of, minute_of, period_no
+from clickloom.functions.times import (
+    DAY,
+    MICROS_PER_SECOND,
+    MINUTE,
+    day_of,
+    hour_of,
+    minute_of,
+    period_no,
+    plus_seconds,
+)
 from clickloom.functions.topics import DEFAULT_PREFIX, is_subscribed, topic_name
 from clickloom.functions.validation import json_type
 from clickloom.operators.counters import of_family
@@ -18,6 +27,7 @@ from clickloom.storage.workspace import materialize
 
 AUDITED_FAMILIES = (*LISTINGS.values(), *(drilldown.family("events") for drilldown in DRILLDOWNS))
 OFFSET_BLOCK_BITS = 16
+RETRY_SECONDS = 7_200
 
 
 def offset_gaps(records: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:
@@ -113,6 +123,29 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     )
 
 
+def request_retries(requests: DataFrame, within: int = RETRY_SECONDS) -> DataFrame:
+    """How many of each hour's bodies were posted to the same endpoint at most ``within`` seconds before.
+
+    Only digests are shuffled. A body's posts are first counted by the minute, in which all but the first are retries,
+    so a storm of copies is one row a minute when the minutes are compared.
+    """
+    if within < MINUTE:
+        raise ValueError(f"retries are looked for over a minute or more, got {within} seconds")
+    posts = (
+        having(requests, "body")
+        .groupBy(F.unhex(F.sha2("body", 256)).alias("digest"), "endpoint", minute_of("received_at"))
+        .agg(F.count("*").alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    )
+    previous = F.lag("last").over(Window.partitionBy("digest", "endpoint").orderBy("first"))
+    originals = F.when(F.col("first") <= plus_seconds(previous, within), 0).otherwise(1)
+    return (
+        posts.withColumn("retries", F.col("n") - originals)
+        .groupBy("endpoint", hour_of("first").alias("hour_start"))
+        .agg(F.sum("n").alias("requests"), *sums("retries"))
+        .withColumn("retry_rate", rounded_ratio("retries", "requests", 4))
+    )
+
+
 def metadata_members(events: DataFrame) -> DataFrame:
     """The top-level members that the metadata of each event type carries, with their JSON types."""
     parsed = with_json(having(events, "metadata"), F.col("metadata"), members=("$", "map<string, variant>"))

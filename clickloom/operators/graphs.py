@@ -18,7 +18,7 @@ from clickloom.storage.workspace import cached, materialize
 
 DAMPING = 0.85
 SCORE_TOLERANCE = 1e-7
-SCORE_STEPS_PER_CHECK = 12
+SCORE_STEPS_PER_CHECK = 14
 DEPTH_STEPS_PER_CHECK = 6
 FRONT_PAGE = "/"
 
@@ -29,13 +29,10 @@ def page_importance(events: DataFrame, damping: float = DAMPING, tolerance: floa
     A page without a way out hands its score to all pages. The scores' errors add up to about ``tolerance`` at most.
     """
     edges = materialize(_weighted_edges(events))
-    is_loop = F.col("page_url") == F.col("target")
-    received = [
-        (F.max("base") + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-        sum_if(is_loop, "score").alias("before"),
-        F.max("base").alias("base"),
-        F.bool_or(F.col("departures") == 0).alias("dead_end"),
-    ]
+    is_loop, receiver = F.col("page_url") == F.col("target"), F.col("target").alias("page_url")
+    score = F.max("base") + damping * F.sum(F.col("score") * F.col("share"))
+    received = [score.alias("score"), F.max("base").alias("base")]
+    for_check = [sum_if(is_loop, "score").alias("before"), F.bool_or(F.col("departures") == 0).alias("dead_end")]
     progress = [
         F.count("*"),
         F.sum("score"),
@@ -53,9 +50,9 @@ def page_importance(events: DataFrame, damping: float = DAMPING, tolerance: floa
                 return scores
             # The even share is refreshed only here. That is enough, as any fixed one leads to the same proportions.
             scores = scores.withColumn("base", F.lit((1 - damping + damping * stranded / total) / pages))
-            for _ in range(SCORE_STEPS_PER_CHECK):
-                scores = send(scores).groupBy(F.col("target").alias("page_url")).agg(*received)
-            scores = materialize(scores)
+            for _ in range(SCORE_STEPS_PER_CHECK - 1):
+                scores = send(scores).groupBy(receiver).agg(*received)
+            scores = materialize(send(scores).groupBy(receiver).agg(*received, *for_check))
 
 
 def page_click_depth(events: DataFrame, front_page: str = FRONT_PAGE) -> DataFrame:
@@ -65,7 +62,7 @@ def page_click_depth(events: DataFrame, front_page: str = FRONT_PAGE) -> DataFra
     """
     visited = having(visit_events(events), "page_url").select("page_url", F.col("page_url").alias("target"))
     edges = materialize(visited.union(page_moves(events).select("from_page", "to_page")).distinct())
-    is_loop = F.col("page_url") == F.col("target")
+    is_loop, receiver = F.col("page_url") == F.col("target"), F.col("target").alias("page_url")
     received = [F.min(F.col("depth") + (~is_loop).cast("int")).alias("depth"), F.bool_and(~is_loop).alias("is_new")]
 
     pages = edges.where(is_loop).select("page_url")
@@ -73,8 +70,7 @@ def page_click_depth(events: DataFrame, front_page: str = FRONT_PAGE) -> DataFra
     with _passing_along(edges) as send:
         while not reached.where("is_new").isEmpty():
             for _ in range(DEPTH_STEPS_PER_CHECK):
-                offers = send(reached).where(is_loop | F.col("is_new"))
-                reached = offers.groupBy(F.col("target").alias("page_url")).agg(*received)
+                reached = send(reached).where(is_loop | F.col("is_new")).groupBy(receiver).agg(*received)
             reached = materialize(reached)
     return pages.join(reached.drop("is_new"), "page_url", "left")
 

@@ -34,7 +34,7 @@ def top_pages(counters: DataFrame, limit: int | None = 10) -> DataFrame:
 def rank_pages(hits: DataFrame, limit: int | None, *keys: str) -> DataFrame:
     """Rank ``(page_url, hits)`` as the dashboard lists pages: by hits, then by URL, both descending."""
     ranked = top(hits, [F.desc("hits"), F.desc("page_url")], limit, keys)
-    return ranked.select(*keys, "rank_no", "page_url", "hits")
+    return ranked.select(*keys, "rank_no", *hits.drop(*keys).columns)
 
 
 def top_users(counters: DataFrame, limit: int | None = 20) -> DataFrame:

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import sums, total_and_errors
-from clickloom.functions.rates import error_rate
+from clickloom.functions.aggregates import sum_if, sums, total_and_errors
+from clickloom.functions.rates import error_rate, rounded_ratio
 from clickloom.functions.times import HOUR, MICROS_PER_SECOND, period_no, plus_seconds
 from clickloom.operators.ordering import join_spans
 from clickloom.operators.parsing import in_minutes
@@ -73,6 +73,25 @@ def minute_lives(writes: DataFrame, lifetime: int = MINUTE_LIFETIME) -> DataFram
     )
 
 
+def compare_lifetimes(writes: DataFrame, lifetimes: Sequence[int]) -> DataFrame:
+    """What each lifetime would have cost: minutes restarted, events counted only after a restart, and storage held."""
+    history = Window.partitionBy("window_start").orderBy("processed_at")
+    now = F.unix_micros("processed_at")
+    gaps = writes.withColumns({"idle": now - F.lag(now).over(history), "to_next": F.lead(now).over(history) - now})
+    span = F.col("lifetime").cast("bigint") * MICROS_PER_SECOND
+    held_micros = F.sum(F.least("to_next", span).cast("decimal(28, 0)"))
+    return (
+        gaps.withColumn("longest_idle", F.max("idle").over(history))
+        .withColumn("lifetime", F.explode(F.lit(sorted(set(lifetimes)))))
+        .groupBy("lifetime")
+        .agg(
+            F.count_if(F.col("idle") >= span).alias("restarts"),
+            F.zeroifnull(sum_if(F.col("longest_idle") >= span, "added")).alias("events_after_restart"),
+            rounded_ratio(held_micros, F.lit(HOUR * MICROS_PER_SECOND), 2).alias("key_hours"),
+        )
+    )
+
+
 def touched_windows(written: DataFrame) -> DataFrame:
     """The minutes that each batch changed: what it added, and the totals after it, with expiry off."""
     so_far = Window.partitionBy("window_start").orderBy("processed_at", "batch_id")

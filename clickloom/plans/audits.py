@@ -24,6 +24,11 @@ def consumer_backlog(spark: SparkSession, data_dir: str, *, prefix: str = DEFAUL
     return audits.consumer_backlog(records, read_table(spark, data_dir, "micro_batches"), prefix)
 
 
+def request_retry_audit(spark: SparkSession, data_dir: str, *, within: int = audits.RETRY_SECONDS) -> DataFrame:
+    """Count each endpoint's hourly requests that repeat a recent body under a new id, and so are published twice."""
+    return audits.request_retries(read_table(spark, data_dir, "ingest_requests"), within)
+
+
 def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by how much retried events inflate the counts of each type and day."""
     return audits.duplicate_events(archived_events(spark, data_dir))

@@ -38,6 +38,12 @@ def automated_user_detection(
     return automation.automated_users(archived_events(spark, data_dir), threshold)
 
 
+def human_top_pages(spark: SparkSession, data_dir: str, *, limit: int | None = 10) -> DataFrame:
+    """List the most-hit pages once crawlers and scripts are left out, with the hits that those had added."""
+    events = archived_events(spark, data_dir)
+    return automation.human_top_pages(events, automation.automated_users(events), limit)
+
+
 def traffic_anomaly_detection(
     spark: SparkSession, data_dir: str, *, threshold: float = anomalies.ANOMALY_SCORE
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the store held over time, worked out from the log and the recorded clock of its batches."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,13 @@ def late_event_merge(spark: SparkSession, data_dir: str, *, lifetime: int = MINU
     return retention.minute_lives(retention.counter_writes(_written(spark, data_dir)), lifetime)
 
 
+def lifetime_comparison(
+    spark: SparkSession, data_dir: str, *, lifetimes: Sequence[int] = (300, 900, 3_600, 10_800, 86_400)
+) -> DataFrame:
+    """Weigh possible lifetimes of a minute: the restarts that each would have caused, and the storage it would hold."""
+    return retention.compare_lifetimes(retention.counter_writes(_written(spark, data_dir)), lifetimes)
+
+
 def retained_error_windows(spark: SparkSession, data_dir: str, *, lifetime: int = MINUTE_LIFETIME) -> DataFrame:
     """Show the error timeline as it stood at each whole hour."""
     return retention.retained_error_windows(_written(spark, data_dir), lifetime)

@@ -150,6 +150,8 @@ def _requests(rng):
         endpoint, content = rng.choice([("/events/batch", elements), ("/event", (elements or [[]])[0])])
         body = json.dumps(content, indent=rng.choice([None, 1])) if rng.random() < 0.85 else rng.choice(BROKEN_JSON)
         rows.append((request_id, LOG_START, rng.choice([endpoint] * 10 + ["/Event", "/events/batch"]), body))
+    for request_id in range(250, 330):
+        rows.append((request_id, _near(rng, LOG_START, 3600, 9), *rng.choice(rows[:15])[2:]))
     return rows
 
 

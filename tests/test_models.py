@@ -15,7 +15,7 @@ from clickloom.models import anomalies, automation, propensity, rhythm, segments
 from clickloom.models.recommendations import PRIOR_USERS, SIGNATURE_USERS
 from clickloom.plans import learning
 from clickloom.plans.learning import CUTOFF
-from clickloom.plans.sql import truth
+from clickloom.plans.sql import queries, truth
 from clickloom.schemas import USUAL_EVENT_TYPES
 from clickloom.sources.tables import archived_events
 from tests.support import assert_matches_sql, at, bag, dicts, events_frame, sql_rows, tuples
@@ -177,3 +177,14 @@ def test_a_planted_crawler_is_found_and_the_shared_guest_id_is_not(spark, large_
     verdicts = dict(tuples(users.select("user_id", "is_automated")))
     assert [verdicts[user] for user in ("planted", "guest", "untimed", "brief")] == [True, False, False, False]
     assert sum(verdicts.values()) <= len(verdicts) / 500
+
+
+def test_top_pages_leave_out_a_crawler_among_odd_users(spark, awkward_dir):
+    crawl = [
+        {"user_id": "planted", "event_type": "page_view", "page_url": page, "ts": CUTOFF + timedelta(milliseconds=n)}
+        for n, page in enumerate([*["/"] * 7, *["/only-crawled"] * 900, *map(str, range(900)), None])
+    ]
+    events = archived_events(spark, awkward_dir).union(events_frame(spark, crawl))
+    pages = automation.human_top_pages(events, automation.automated_users(events))
+    assert_matches_sql(pages.drop("automated_hits"), awkward_dir, queries()["top_pages"])
+    assert tuples(pages.where("automated_hits > 0").select("page_url", "automated_hits")) == [("/", 7)]
