@@ -25,12 +25,19 @@ def scan_archive(
     first_day: date | None = date(2026, 9, 10),
     last_day: date | None = date(2026, 9, 13),
 ) -> DataFrame:
-    """Store the events by type and day, then read some types and days without opening any other file."""
+    """Store the events by type and day, then read some types and days without opening any other file.
+
+    Both days are included, and ``None`` leaves a setting open. The archive is written only once in a ``work_dir``.
+    """
     return _loaded_archive(spark, data_dir, work_dir).read(types, first_day, last_day)
 
 
 def compact_archive(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Append the log's events to the archive in several deliveries, merge the small files, and describe the result."""
+    """Append the log's events to the archive in several deliveries, merge the small files, and describe the result.
+
+    Late events leave a small file in many old days, which slows every read. One row per type and day, with its events
+    and its number of files before and after.
+    """
     archive = _loaded_archive(spark, data_dir, work_dir)
     for number, records in enumerate(in_deliveries(read_for_parsing(spark, data_dir, "topic_records"), LOG_DELIVERIES)):
         archive.append(consumed_events(records), Delivery("topic_records", number))

@@ -8,32 +8,50 @@ from clickloom.sources.tables import archived_events, read_for_parsing, read_tab
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of each topic partition that were never read."""
+    """Find the stretches of each topic partition that were never read.
+
+    One row per gap, with the arrival times of the records on either side, which tell when the reader was down.
+    """
     return audits.offset_gaps(read_table(spark, data_dir, "topic_records"))
 
 
 def topic_health(spark: SparkSession, data_dir: str, *, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Report each topic's invalid, misrouted, untimed and pending records, and its worst lag."""
+    """Report each topic's invalid, misrouted, untimed and pending records, and its worst lag.
+
+    Topics outside the prefix are listed too, with ``subscribed`` false, since events that go there are never counted.
+    """
     records = read_for_parsing(spark, data_dir, "topic_records")
     return audits.topic_health(records, read_table(spark, data_dir, "micro_batches"), prefix)
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str, *, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Follow the records that wait in the log minute by minute, which shows stalls and how fast the job caught up."""
+    """Follow the records that wait in the log minute by minute, which shows stalls and how fast the job caught up.
+
+    A minute in which nothing was appended or processed has no row.
+    """
     records = read_table(spark, data_dir, "topic_records")
     return audits.consumer_backlog(records, read_table(spark, data_dir, "micro_batches"), prefix)
 
 
 def request_retry_audit(spark: SparkSession, data_dir: str, *, within: int = audits.RETRY_SECONDS) -> DataFrame:
-    """Count each endpoint's hourly requests that repeat a recent body under a new id, and so are published twice."""
+    """Count each endpoint's hourly requests that repeat a recent body under a new id, and so are published twice.
+
+    ``within`` is how far back, in seconds, an equal body makes a request a retry.
+    """
     return audits.request_retries(read_table(spark, data_dir, "ingest_requests"), within)
 
 
 def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by how much retried events inflate the counts of each type and day."""
+    """Measure by how much retried events inflate the counts of each type and day.
+
+    Copies agree in every column. ``surplus_rate`` is the share of a count that would go if they were removed.
+    """
     return audits.duplicate_events(archived_events(spark, data_dir))
 
 
 def metadata_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the members of each event type's free-form metadata, with their JSON types."""
+    """Discover the members of each event type's free-form metadata, with their JSON types.
+
+    A member that appears with two types is one that senders disagree about. Metadata that is no object is skipped.
+    """
     return audits.metadata_members(archived_events(spark, data_dir, for_parsing=True))

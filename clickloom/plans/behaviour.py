@@ -1,4 +1,4 @@
-"""Who the visitors are and how they move through the site, computed exactly from the archive."""
+"""Who the visitors are and how they move through the site, computed from the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,55 +7,92 @@ from clickloom.sources.tables import archived_events
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's active, new and seven-day active users."""
+    """Count each day's active, new and seven-day active users.
+
+    A user is new on the first day on which the archive has them. ``weekly_users`` covers a day and the six before it.
+    """
     return audience.daily_active_users(archived_events(spark, data_dir))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of each day's new users come back on each later day."""
+    """Show how many of each day's new users come back on each later day.
+
+    One row per ``cohort_date`` and ``day_no`` on which anyone came. A user may stay away for days and still return.
+    """
     return audience.retention_cohorts(archived_events(spark, data_dir))
 
 
 def user_sessions(spark: SparkSession, data_dir: str, *, gap: int = sessions.SESSION_GAP) -> DataFrame:
-    """Cut each user's events into sessions wherever more than ``gap`` seconds pass."""
+    """Cut each user's events into sessions wherever more than ``gap`` seconds pass.
+
+    ``session_id`` is ignored, as senders often leave it out. One row per session, with its events, purchases and
+    pages.
+    """
     return sessions.user_sessions(archived_events(spark, data_dir), gap)
 
 
 def users_online(spark: SparkSession, data_dir: str, *, gap: int = sessions.SESSION_GAP) -> DataFrame:
-    """Follow the number of users who are in a session, including those who send no event in that minute."""
+    """Follow the number of users who are in a session, including those who send no event in that minute.
+
+    There is a row for each minute in which a session starts or ends. Until the next, ``online - ended`` remain.
+    """
     return sessions.users_online(sessions.session_totals(archived_events(spark, data_dir), gap))
 
 
 def entry_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the visits that begin, end and bounce on each page."""
+    """Count the visits that begin, end and bounce on each page.
+
+    A visit is one user's events under one ``session_id``. It bounces if it sees only a single page.
+    """
     return visits.entry_and_exit_pages(archived_events(spark, data_dir))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each day's visits that go from a page view to a click, a form submission and a purchase."""
+    """Count each day's visits that go from a page view to a click, a form submission and a purchase.
+
+    The step at which the counts fall most is where buyers are lost. Each step must come strictly after the one before,
+    and a visit belongs to the day of its first event.
+    """
     return visits.funnel(archived_events(spark, data_dir))
 
 
 def referrer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit visits, signups and purchases to the referrer that began each visit."""
+    """Credit visits, signups and purchases to the referrer that began each visit.
+
+    The referrer is read from the metadata. Visits that never name one share the row whose ``referrer`` is null.
+    """
     return visits.referrer_attribution(archived_events(spark, data_dir, for_parsing=True))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how visitors move from page to page."""
+    """Count how visitors move from page to page.
+
+    A move is a change of page within a visit. ``share`` is the chance that someone who leaves ``from_page`` goes to
+    ``to_page`` next.
+    """
     return visits.page_transitions(archived_events(spark, data_dir))
 
 
 def page_importance(spark: SparkSession, data_dir: str, *, tolerance: float = graphs.SCORE_TOLERANCE) -> DataFrame:
-    """Score pages by where visitors' moves lead in the long run."""
+    """Score pages by where visitors' moves lead in the long run.
+
+    Hits reward pages on which people click a lot; this score rewards those that many paths lead to.
+    """
     return graphs.page_importance(archived_events(spark, data_dir), tolerance=tolerance)
 
 
 def page_click_depth(spark: SparkSession, data_dir: str, *, front_page: str = graphs.FRONT_PAGE) -> DataFrame:
-    """Find the fewest observed moves from the front page to each page."""
+    """Find the fewest observed moves from the front page to each page.
+
+    A deep page is hard to find. One with a null ``depth`` is reached only from outside the site.
+    """
     return graphs.page_click_depth(archived_events(spark, data_dir), front_page)
 
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the user ids that shared sessions tie together."""
+    """Group the user ids that shared sessions tie together.
+
+    One person may have several ids, and counting groups counts them once. Links chain to any length, also through a
+    shared id such as ``guest``.
+    """
     return identity.linked_user_groups(archived_events(spark, data_dir))

@@ -23,25 +23,40 @@ EXPORTED_AT = datetime(2026, 9, 21, 19, tzinfo=UTC)
 def dashboard_summary(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, as_of: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Write the dashboard's overview as one JSON document, and return its totals, breakdowns and top lists."""
+    """Write the dashboard's overview as one JSON document, and return its totals, breakdowns and top lists.
+
+    Entries that have expired by ``as_of`` are left out, so ``total_errors`` covers only the live minutes. Each row is
+    one ``figure``, named by its ``section`` and ``name``.
+    """
     document = overview_table(spark, f"{job_folder(spark, work_dir)}/overview")
     document.replace(overview.overview(partial(_stored, spark, data_dir, as_of=as_of)))
     return overview.overview_figures(document.read())
 
 
 def dashboard_timelines(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT) -> DataFrame:
-    """Decode the store's live minute keys into the throughput, unique-user and error timelines."""
+    """Decode the store's live minute keys into the throughput, unique-user and error timelines.
+
+    One row per minute. Its keys expire separately, so some of its figures may be null, and ``throughput`` need not
+    equal ``total``.
+    """
     return overview.timelines(_stored(spark, data_dir, MINUTE_FAMILIES, as_of))
 
 
 def drilldown_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged drill-down call from the store, including those that find nothing."""
+    """Answer every logged drill-down call from the store, including those that find nothing.
+
+    One row per call, with the size of its answer. Many calls that are ``not_found`` mean that people look for values
+    in a spelling that the store does not have.
+    """
     calls = read_table(spark, data_dir, "dashboard_calls")
     return drilldowns.answer_lookups(calls, _stored(spark, data_dir, drilldowns.DRILLDOWN_FAMILIES))
 
 
 def counter_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users, pages and devices whose total disagrees with their drill-down after lost or doubled writes."""
+    """Find the users, pages and devices whose total disagrees with their drill-down after lost or doubled writes.
+
+    The two figures count the same events, so a healthy store gives no rows. A missing side is null.
+    """
     return audits.counter_mismatches(_stored(spark, data_dir, audits.AUDITED_FAMILIES))
 
 
@@ -66,7 +81,11 @@ def merge_counter_store(
 
 
 def rebuild_counter_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Recount the all-time counters from the archive after the store is lost, replacing any earlier export."""
+    """Recount the all-time counters from the archive after the store is lost, replacing any earlier export.
+
+    Minute keys are not rebuilt, since their expiry depends on when they were written; see ``restore_live_store`` for
+    those.
+    """
     store = CounterTable(spark, f"{job_folder(spark, work_dir)}/counters")
     store.rebuild(archived_events(spark, data_dir))
     return store.read().drop("expires_at")

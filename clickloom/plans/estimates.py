@@ -10,31 +10,49 @@ from clickloom.storage.workspace import job_folder
 
 
 def merge_user_sketches(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Write a sketch of each minute's users, and merge those into distinct users per hour, per day and overall."""
+    """Write a sketch of each minute's users, and merge those into distinct users per hour, per day and overall.
+
+    Distinct counts cannot be added up, but sketches can, so any period can later be answered without the events.
+    """
     sketches = estimates.minute_sketches(archived_events(spark, data_dir))
     return estimates.users_by_period(publish(sketches, f"{job_folder(spark, work_dir)}/minute_sketches"))
 
 
 def rolling_hour_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the last hour's distinct users as of every minute."""
+    """Estimate the last hour's distinct users as of every minute.
+
+    Each figure merges the sketches of sixty minutes, so no event is counted sixty times over.
+    """
     return estimates.rolling_unique_users(estimates.minute_sketches(archived_events(spark, data_dir)))
 
 
 def approx_dimension_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct users each page, device and event type reaches."""
+    """Estimate how many distinct users each page, device and event type reaches.
+
+    ``n`` is the exact number of events. Beside it, ``unique_users`` tells a wide audience from a few busy users.
+    """
     return estimates.dimension_reach(archived_events(spark, data_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
-    """Find the pages and users that carry at least ``share`` of the traffic, without counting every value."""
+    """Find the pages and users that carry at least ``share`` of the traffic, without counting every value.
+
+    These are the keys that skew other jobs. A value that lies just under ``share`` may be listed too.
+    """
     return estimates.heavy_hitters(archived_events(spark, data_dir), share)
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how late events reach the log in each hour, as a guide to lateness and retention settings."""
+    """Estimate how late events reach the log in each hour, as a guide to lateness and retention settings.
+
+    One row per hour and percentile. ``delay_micros`` is negative where senders' clocks run ahead.
+    """
     return estimates.arrival_delay_quantiles(consumed_events(read_for_parsing(spark, data_dir, "topic_records")))
 
 
 def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of events per user on each day."""
+    """Estimate the spread of events per user on each day.
+
+    Crawlers and the shared ``guest`` id distort the mean and the maximum; percentiles show the ordinary user.
+    """
     return estimates.user_activity_quantiles(archived_events(spark, data_dir))

@@ -17,7 +17,10 @@ PURGED_AT = datetime(2026, 9, 22, 3, tzinfo=UTC)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Answer every logged history call with the newest live snapshots in its range, and write out those refused."""
+    """Answer every logged history call with the newest live snapshots in its range, and write out those refused.
+
+    One row per call and snapshot. A call is refused if a bound is unreadable or its ``max_rows`` is negative.
+    """
     calls = read_table(spark, data_dir, "dashboard_calls")
     publish(history.refused_calls(calls), f"{job_folder(spark, work_dir)}/refused_calls")
     return history.answer_calls(calls, read_table(spark, data_dir, "stored_snapshots"))
@@ -26,7 +29,10 @@ def snapshot_history(spark: SparkSession, data_dir: str, *, work_dir: str | None
 def expire_snapshots(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, as_of: datetime = PURGED_AT
 ) -> DataFrame:
-    """Write the snapshots that outlive ``as_of``, and return them with the seconds that they have left."""
+    """Write the snapshots that outlive ``as_of``, and return them with the seconds that they have left.
+
+    Only ``ttl`` decides, and a null one never expires. The survivors keep all their columns.
+    """
     survivors = unexpired_snapshots(read_table(spark, data_dir, "stored_snapshots"), as_of)
     stored = publish(survivors, f"{job_folder(spark, work_dir)}/surviving_snapshots")
     seconds_left = F.col("ttl") - F.unix_seconds(instant(as_of))

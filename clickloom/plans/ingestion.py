@@ -14,7 +14,11 @@ from clickloom.streaming.publisher import start_publisher
 def ingest_single_events(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
-    """Publish or quarantine each single-event request, and return every request's receipt."""
+    """Publish or quarantine each single-event request, and return every request's receipt.
+
+    A receipt's ``status`` is ``sent``, with its ``topic``, or else ``invalid`` or ``bad_topic``. A refused body is
+    kept with its faults, so that the sender can be fixed and the request posted again.
+    """
     records = _publish(spark, data_dir, work_dir, prefix, ingestion.SINGLE_ENDPOINT)
     return ingestion.receipts(records, prefix).select("request_id", "status", "topic")
 
@@ -22,7 +26,11 @@ def ingest_single_events(
 def ingest_event_batches(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
-    """Publish each array of events whole or quarantine it whole, and return every request's receipt."""
+    """Publish each array of events whole or quarantine it whole, and return every request's receipt.
+
+    One bad element refuses its whole array, so a sender can repeat the request without doubling the good ones.
+    ``event_count`` is the number of records published, which is 0 for a refusal.
+    """
     records = _publish(spark, data_dir, work_dir, prefix, ingestion.BATCH_ENDPOINT)
     return ingestion.receipts(records, prefix).select("request_id", "status", "event_count")
 
@@ -30,17 +38,28 @@ def ingest_event_batches(
 def stream_publish_events(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
-    """Turn the requests of both endpoints into records on one topic per event type, and return those records."""
+    """Turn the requests of both endpoints into records on one topic per event type, and return those records.
+
+    Each ``payload`` has exactly the eight event members, so consumers meet one shape whatever was posted. A record is
+    identified by its ``request_id`` and ``element_no``.
+    """
     return ingestion.published_events(_publish(spark, data_dir, work_dir, prefix), prefix)
 
 
 def validation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report why requests miss the event schema, by endpoint, member and kind of fault."""
+    """Report why requests miss the event schema, by endpoint, member and kind of fault.
+
+    All the faults of a body are counted, not only its first. Many ``faults`` in few ``requests`` point to one sender's
+    large arrays rather than to a widespread problem.
+    """
     return ingestion.validation_failures(read_for_parsing(spark, data_dir, "ingest_requests"))
 
 
 def parse_topic_records(spark: SparkSession, data_dir: str, *, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Decode every record of the subscribed topics, with its event time, day and minute."""
+    """Decode every record of the subscribed topics, with its event time, day and minute.
+
+    An invalid payload keeps its row, with ``is_valid`` false and no event, so that it can be traced to its offset.
+    """
     return parsing.parsed_records(read_for_parsing(spark, data_dir, "topic_records"), prefix)
 
 

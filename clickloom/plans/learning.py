@@ -12,34 +12,55 @@ CUTOFF = datetime(2026, 9, 18, tzinfo=UTC)
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Score each visit from ``cutoff`` on, at its start, by its chance of leading to a purchase."""
+    """Score each visit from ``cutoff`` on, at its start, by its chance of leading to a purchase.
+
+    Only the first event is looked at, so the score is there while the visitor still is. ``purchased`` is what then
+    happened, to check the score against.
+    """
     return propensity.purchase_propensity(archived_events(spark, data_dir), cutoff)
 
 
 def page_recommendations(spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Recommend to each user ten pages that they had not visited by ``cutoff``."""
+    """Recommend to each user ten pages that they had not visited by ``cutoff``.
+
+    ``score`` is about the share of users with a like taste who visited the page. A user who has seen nearly all pages
+    gets those that are left.
+    """
     return recommendations.page_recommendations(archived_events(spark, data_dir), cutoff)
 
 
 def throughput_forecast(spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Forecast the hourly events of each usual type for the three days from ``cutoff``."""
+    """Forecast the hourly events of each usual type for the three days from ``cutoff``.
+
+    For planning capacity. Every type and hour has a row, with the ``actual`` count beside the ``forecast``.
+    """
     return rhythm.throughput_forecast(archived_events(spark, data_dir), cutoff)
 
 
 def user_segments(spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS) -> DataFrame:
-    """Cluster users into segments by their mix of event types."""
+    """Cluster users into segments by their mix of event types.
+
+    This tells buyers from readers and from those who keep meeting errors. A segment's number means nothing; a large
+    ``distance`` marks a user who fits theirs badly.
+    """
     return segments.user_segments(archived_events(spark, data_dir), count)
 
 
 def automated_user_detection(
     spark: SparkSession, data_dir: str, *, threshold: float = automation.AUTOMATION_SCORE
 ) -> DataFrame:
-    """Score every user by how much they behave like a crawler or a script, so that dashboards can leave those out."""
+    """Score every user by how much they behave like a crawler or a script, so that dashboards can leave those out.
+
+    The traits behind the ``score`` are in the row. A user with few events is never ``is_automated``.
+    """
     return automation.automated_users(archived_events(spark, data_dir), threshold)
 
 
 def human_top_pages(spark: SparkSession, data_dir: str, *, limit: int | None = 10) -> DataFrame:
-    """List the most-hit pages once crawlers and scripts are left out, with the hits that those had added."""
+    """List the most-hit pages once crawlers and scripts are left out, with the hits that those had added.
+
+    Compared with ``top_pages``, it shows which pages owe their place to machines.
+    """
     events = archived_events(spark, data_dir)
     return automation.human_top_pages(events, automation.automated_users(events), limit)
 
@@ -47,5 +68,9 @@ def human_top_pages(spark: SparkSession, data_dir: str, *, limit: int | None = 1
 def traffic_anomaly_detection(
     spark: SparkSession, data_dir: str, *, threshold: float = anomalies.ANOMALY_SCORE
 ) -> DataFrame:
-    """Flag the minutes whose throughput or error rate departs from what is normal at that time of day."""
+    """Flag the minutes whose throughput or error rate departs from what is normal at that time of day.
+
+    A fixed threshold is too low at the evening peak and too high at night. Every minute has a row, with what was
+    expected and how far it strayed; ``anomaly`` is null for the ordinary ones.
+    """
     return anomalies.traffic_anomalies(archived_events(spark, data_dir), threshold)

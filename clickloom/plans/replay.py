@@ -19,34 +19,54 @@ SUMMARY_ENDPOINT = "/analytics/summary"
 
 
 def batch_touched_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the minutes that each batch changed, with what it added and the totals after it."""
+    """List the minutes that each batch changed, with what it added and the totals after it.
+
+    This traces a minute's figures back to the batches that made them. Expiry is left aside.
+    """
     return retention.touched_windows(_written(spark, data_dir))
 
 
 def late_event_merge(spark: SparkSession, data_dir: str, *, lifetime: int = MINUTE_LIFETIME) -> DataFrame:
-    """List each minute's lives, as late events renew it while it is alive and restart it once it has expired."""
+    """List each minute's lives, as late events renew it while it is alive and restart it once it has expired.
+
+    A minute with a second life showed the dashboard only part of its events. ``merged_later`` counts the events of a
+    life that came after its first write.
+    """
     return retention.minute_lives(retention.counter_writes(_written(spark, data_dir)), lifetime)
 
 
 def lifetime_comparison(
     spark: SparkSession, data_dir: str, *, lifetimes: Sequence[int] = (300, 900, 3_600, 10_800, 86_400)
 ) -> DataFrame:
-    """Weigh possible lifetimes of a minute: the restarts that each would have caused, and the storage it would hold."""
+    """Weigh possible lifetimes of a minute: the restarts that each would have caused, and the storage it would hold.
+
+    One row per lifetime, in seconds. ``key_hours`` adds up how long every minute would have been kept.
+    """
     return retention.compare_lifetimes(retention.counter_writes(_written(spark, data_dir)), lifetimes)
 
 
 def retained_error_windows(spark: SparkSession, data_dir: str, *, lifetime: int = MINUTE_LIFETIME) -> DataFrame:
-    """Show the error timeline as it stood at each whole hour."""
+    """Show the error timeline as it stood at each whole hour.
+
+    One row per hour, ``as_of``, and minute that was alive then, counted since its last restart. It answers what
+    someone looking at the dashboard would have seen, which the archive cannot.
+    """
     return retention.retained_error_windows(_written(spark, data_dir), lifetime)
 
 
 def retained_throughput(spark: SparkSession, data_dir: str, *, lifetime: int = MINUTE_LIFETIME) -> DataFrame:
-    """Show the throughput by type as it stood at each whole hour."""
+    """Show the throughput by type as it stood at each whole hour.
+
+    A late event renews only its own type, so a minute can hold fewer events here than in the error timeline.
+    """
     return retention.retained_throughput(_written(spark, data_dir), lifetime)
 
 
 def retained_unique_users(spark: SparkSession, data_dir: str, *, lifetime: int = MINUTE_LIFETIME) -> DataFrame:
-    """Show each live minute's exact distinct users as they stood at each whole hour."""
+    """Show each live minute's exact distinct users as they stood at each whole hour.
+
+    Only the users since a minute's last restart count, as in the store.
+    """
     return retention.retained_unique_users(_written(spark, data_dir), lifetime)
 
 
@@ -58,7 +78,10 @@ def restore_live_store(
     as_of: datetime | None = None,
     lifetime: int = MINUTE_LIFETIME,
 ) -> DataFrame:
-    """Rebuild the main job's whole store, with its minute keys, as of a moment or else of the last batch."""
+    """Rebuild the main job's whole store, with its minute keys, as of a moment or else of the last batch.
+
+    The store is written where that job keeps its own, and returned in the key-value layout.
+    """
     if as_of is None:
         last = read_table(spark, data_dir, "micro_batches").agg(F.max(F.unix_micros("processed_at"))).first()[0]
         as_of = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last or 0)
@@ -69,7 +92,11 @@ def restore_live_store(
 
 
 def latest_window_metrics(spark: SparkSession, data_dir: str, *, lifetime: int = MINUTE_LIFETIME) -> DataFrame:
-    """Give the errors held and the latest minute's figures that each logged summary call would have seen."""
+    """Give the errors held and the latest minute's figures that each logged summary call would have seen.
+
+    The latest minute is the greatest live one. One sender whose clock is ahead can therefore hold that place for a
+    whole lifetime, which ``latest_minute`` reveals.
+    """
     calls = read_table(spark, data_dir, "dashboard_calls").where(F.col("endpoint") == SUMMARY_ENDPOINT)
     return retention.latest_window_metrics(calls, _written(spark, data_dir), lifetime)
 
@@ -77,14 +104,21 @@ def latest_window_metrics(spark: SparkSession, data_dir: str, *, lifetime: int =
 def metric_snapshots(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, lifetime: int = MINUTE_LIFETIME
 ) -> DataFrame:
-    """Write the history of cumulative metrics and breakdowns, one snapshot for each second with a write."""
+    """Write the history of cumulative metrics and breakdowns, one snapshot for each second with a write.
+
+    This fills in the history for a time when snapshots were off. Events and users only grow; ``total_errors`` and
+    ``error_rate`` follow the live minutes. ``ttl`` is the snapshot's expiry in epoch seconds.
+    """
     table = snapshot_table(spark, f"{job_folder(spark, work_dir)}/snapshots")
     table.upsert(snapshots.backfill_snapshots(_written(spark, data_dir), lifetime))
     return table.read().select(event_time("sk").alias("snapshot_ts"), *snapshots.METRICS, "ttl")
 
 
 def snapshot_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the cumulative count of every event type and device at every snapshot."""
+    """Give the cumulative count of every event type and device at every snapshot.
+
+    Once a value has appeared it has a row in every later snapshot, so a stacked chart has no holes.
+    """
     return snapshots.backfill_breakdowns(_written(spark, data_dir))
 
 

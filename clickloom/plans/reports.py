@@ -9,42 +9,68 @@ from clickloom.storage.workspace import job_folder
 
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count all events by type."""
+    """Count all events by type.
+
+    Types are free text, so a misspelt one shows up here as a row of its own.
+    """
     return reports.event_counts(_count(spark, data_dir, "event_type_counts"))
 
 
 def device_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count events by device, with each device's percentage."""
+    """Count events by device, with each device's percentage.
+
+    ``pct`` is of the events that name a device. Each is rounded alone, so they need not add up to 100.
+    """
     return reports.device_breakdown(_count(spark, data_dir, "device_counts"))
 
 
 def top_pages(spark: SparkSession, data_dir: str, *, limit: int | None = 10) -> DataFrame:
-    """List the pages with the most hits."""
+    """List the pages with the most hits.
+
+    An event of any type is a hit, and a URL is taken as it was sent, query string and all. ``None`` lists them all.
+    """
     return reports.top_pages(_count(spark, data_dir, "top_pages"), limit)
 
 
 def top_users(spark: SparkSession, data_dir: str, *, limit: int | None = 20) -> DataFrame:
-    """List the users with the most events."""
+    """List the users with the most events.
+
+    A shared id such as ``guest`` is ranked like any other. ``None`` lists them all.
+    """
     return reports.top_users(_count(spark, data_dir, "events_per_user"), limit)
 
 
 def all_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact numbers of events, users and pages, and the mean and maximum events per user."""
+    """Give the exact numbers of events, users and pages, and the mean and maximum events per user.
+
+    These are the dashboard's headline cards: always one row, of zeros if there are no events.
+    """
     return reports.all_time_totals(_count(spark, data_dir, *reports.TOTALS_FAMILIES))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every page, user and device that can be drilled into, in menu order."""
+    """List every page, user and device that can be drilled into, in menu order.
+
+    ``rank_no`` counts within each ``dimension``. Pages come most-hit first, users and devices by name.
+    """
     return reports.filter_options(_count(spark, data_dir, *reports.LISTINGS.values()))
 
 
 def ranked_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order every type and device breakdown for display, and scale its bars."""
+    """Order every type and device breakdown for display, and scale its bars.
+
+    A breakdown is one ``facet`` of one ``entity`` in a ``scope``: the whole site, a page, a user or a device.
+    ``pct_of_max`` is 100 for its largest count.
+    """
     return drilldowns.ranked_breakdowns(_count(spark, data_dir, *drilldowns.BREAKDOWN_FAMILIES))
 
 
 def dimension_counts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Write the table of counts by every one and every two of type, user, page and device."""
+    """Write the table of counts by every one and every two of type, user, page and device.
+
+    With this table no report or drill-down has to read the events again. ``grouping_name`` says which columns of a row
+    are its key; the others are null.
+    """
     counts = counters.dimension_counts(archived_events(spark, data_dir))
     return publish(counts, f"{job_folder(spark, work_dir)}/dimension_counts", sort_by=["grouping_name"])
 
@@ -52,21 +78,30 @@ def dimension_counts(spark: SparkSession, data_dir: str, *, work_dir: str | None
 def page_drilldown(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, page_url: str | None = None
 ) -> DataFrame:
-    """Write the nested report of every page, or of one, and return its lines: hits by type and by device."""
+    """Write the nested report of every page, or of one, and return its lines: hits by type and by device.
+
+    ``total_hits`` is on each of a page's lines. Its devices may add up to less, as not every event names one.
+    """
     return _drill(spark, data_dir, work_dir, drilldowns.PAGE, page_url).drop("rank_no")
 
 
 def user_drilldown(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, user_id: str | None = None
 ) -> DataFrame:
-    """Write the nested report of every user, or of one, and return its lines: types, devices and top pages."""
+    """Write the nested report of every user, or of one, and return its lines: types, devices and top pages.
+
+    Only the twenty most-hit pages are listed, but ``total_events`` counts everything that the user did.
+    """
     return _drill(spark, data_dir, work_dir, drilldowns.USER, user_id)
 
 
 def device_drilldown(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, device: str | None = None
 ) -> DataFrame:
-    """Write the nested report of every device, or of one, and return its lines: types and top pages."""
+    """Write the nested report of every device, or of one, and return its lines: types and top pages.
+
+    Only the twenty most-hit pages are listed, but ``total_events`` counts everything that came from the device.
+    """
     return _drill(spark, data_dir, work_dir, drilldowns.DEVICE, device)
 
 

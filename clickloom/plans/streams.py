@@ -31,7 +31,11 @@ def stream_analytics_job(
     archive_path: str | None = None,
     snapshot_path: str | None = None,
 ) -> DataFrame:
-    """Run the main job with expiry off, and return its exact counters with the lifetime that each key is served for."""
+    """Run the main job with expiry off, and return its exact counters with the lifetime that each key is served for.
+
+    One row per key and field: the eleven all-time families, and each minute's counts by type and its errors. The
+    estimates of users per minute are stored too, but left out of the result. A path turns an optional sink on.
+    """
     settings = AnalyticsSettings(prefix, minute_lifetime=None, archive_path=archive_path, snapshot_path=snapshot_path)
     job = AnalyticsJob(spark, job_folder(spark, work_dir), settings).catch_up(_records(spark, data_dir))
     exact = job.store.counters(job.clock(), [*FAMILIES, "event_counts", "error_rate"])
@@ -39,7 +43,11 @@ def stream_analytics_job(
 
 
 def stream_live_dashboard(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Republish the overview and take a snapshot after every batch, on the wall clock; return the last figures."""
+    """Republish the overview and take a snapshot after every batch, on the wall clock; return the last figures.
+
+    This is the main job as it is deployed, stopped once it has caught up. The figures have the shape that
+    ``dashboard_summary`` returns.
+    """
     folder = job_folder(spark, work_dir)
     settings = AnalyticsSettings(snapshot_path=f"{folder}/snapshots", overview_path=f"{folder}/overview")
     AnalyticsJob(spark, folder, settings).catch_up(_records(spark, data_dir))
@@ -47,7 +55,11 @@ def stream_live_dashboard(spark: SparkSession, data_dir: str, *, work_dir: str |
 
 
 def requests_to_dashboard(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Run the whole system: requests to topics, topics to counters, and counters to the headline figures."""
+    """Run the whole system: requests to topics, topics to counters, and counters to the headline figures.
+
+    The one row is read from the stored counters, with expiry off, so it shows that every stage hands on all that it
+    should. ``total_errors`` comes from the minutes, and so leaves out errors without an event time.
+    """
     folder = job_folder(spark, work_dir)
     topics = TopicFolders(spark, f"{folder}/topics")
     start_publisher(stream_table(spark, data_dir, "ingest_requests"), topics, f"{folder}/publisher").awaitTermination()
@@ -57,42 +69,66 @@ def requests_to_dashboard(spark: SparkSession, data_dir: str, *, work_dir: str |
 
 
 def stream_archive_events(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Append every consumed event to the archive, by type and day."""
+    """Append every consumed event to the archive, by type and day.
+
+    Counters can always be rebuilt from the archive, so it drops nothing: retries stay, late events go to their own
+    day, and events without a time go to a null ``event_date``. Invalid payloads are quarantined.
+    """
     return ArchiveJob(spark, job_folder(spark, work_dir)).catch_up(_records(spark, data_dir)).archive.read()
 
 
 def stream_window_event_counts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Keep the events of each minute and type current."""
+    """Keep the events of each minute and type current.
+
+    This is the table behind a throughput chart. A late event updates the row of its own minute.
+    """
     job = live_tables.WindowEventCounts(spark, job_folder(spark, work_dir))
     return job.catch_up(_events(spark, data_dir)).table.read()
 
 
 def stream_window_unique_users(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Keep an estimate of each minute's distinct users current."""
+    """Keep an estimate of each minute's distinct users current.
+
+    A user who appears in several batches counts once, although only a small sketch is kept of each minute.
+    """
     job = live_tables.WindowUniqueUsers(spark, job_folder(spark, work_dir))
     return job.catch_up(_events(spark, data_dir)).table.read()
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Keep a table of the minutes whose error rate is in the danger band."""
+    """Keep a table of the minutes whose error rate is in the danger band.
+
+    A minute has a row while more than five percent of its events are errors, so a pager can simply watch the table.
+    """
     job = live_tables.ErrorAlerts(spark, job_folder(spark, work_dir))
     return job.catch_up(_events(spark, data_dir)).table.read()
 
 
 def stream_user_totals(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Keep every user's running totals current."""
+    """Keep every user's running totals current.
+
+    One row per user, with ``total``, ``errors``, and the earliest and latest event time, which are null if none of the
+    user's timestamps was readable.
+    """
     job = live_tables.UserTotals(spark, job_folder(spark, work_dir))
     return job.catch_up(_events(spark, data_dir)).table.read()
 
 
 def stream_top_pages(spark: SparkSession, data_dir: str, *, work_dir: str | None = None, limit: int = 10) -> DataFrame:
-    """Keep the leaderboard of the most-hit pages current."""
+    """Keep the leaderboard of the most-hit pages current.
+
+    Every page is counted all along, so one that climbs into the list brings all its earlier hits with it.
+    """
     job = live_tables.TopPages(spark, job_folder(spark, work_dir), limit)
     return job.catch_up(_events(spark, data_dir)).table.read()
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Append each event to a table once, however often it was retried."""
+    """Append each event to a table once, however often it was retried.
+
+    Events have no id. Two are the same if they agree in user, type, timestamp text, session, page and device; a retry
+    may come from another address or with other metadata.
+    """
     job = live_tables.DistinctEvents(spark, job_folder(spark, work_dir))
     return job.catch_up(_events(spark, data_dir)).table.read()
 
@@ -100,7 +136,11 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, *, work_dir: str | N
 def stream_bounded_lateness(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, bound: int | None = HOUR
 ) -> DataFrame:
-    """Count events per minute, and set aside those that arrive more than ``bound`` seconds late."""
+    """Count events per minute, and set aside those that arrive more than ``bound`` seconds late.
+
+    For figures that must stop changing. A minute's row has what was ``counted``, its ``errors``, and how many events
+    were ``too_late``; those are kept in the table ``late_events``. A ``bound`` of ``None`` counts them all.
+    """
     job = late_data.BoundedLateness(spark, job_folder(spark, work_dir), bound)
     return job.catch_up(_events(spark, data_dir)).table.read()
 
@@ -108,13 +148,20 @@ def stream_bounded_lateness(
 def stream_user_sessions(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, gap: int = SESSION_GAP
 ) -> DataFrame:
-    """Keep users' sessions current, joining those that a late event bridges."""
+    """Keep users' sessions current, joining those that a late event bridges.
+
+    One row per session, open ones too. A session ends when more than ``gap`` seconds of event time pass.
+    """
     job = late_data.UserSessions(spark, job_folder(spark, work_dir), gap)
     return job.catch_up(_events(spark, data_dir)).table.read()
 
 
 def stream_errors_after_submit(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Match form submissions with the errors that follow them within a minute in the same visit."""
+    """Match form submissions with the errors that follow them within a minute in the same visit.
+
+    This finds the forms that break. One row per such submission, with its place in the log, its page, the number of
+    ``errors`` and the time of the first.
+    """
     job = late_data.ErrorsAfterSubmit(spark, job_folder(spark, work_dir))
     return job.catch_up(_events(spark, data_dir)).table.read()
 

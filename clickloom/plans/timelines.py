@@ -7,35 +7,60 @@ from clickloom.sources.tables import archived_events
 
 
 def window_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each minute's events, errors, error rate and severity."""
+    """Give each minute's events, errors, error rate and severity.
+
+    ``severity`` is the colour of the dashboard's error timeline. A minute without events has no row.
+    """
     return minutes.window_error_rate(archived_events(spark, data_dir))
 
 
 def window_unique_users(spark: SparkSession, data_dir: str, *, exact: bool = False) -> DataFrame:
-    """Estimate each minute's distinct users, or count them exactly."""
+    """Estimate each minute's distinct users, or count them exactly.
+
+    The estimate is typically within one percent, and far cheaper, since no user id is shuffled.
+    """
     return minutes.window_unique_users(archived_events(spark, data_dir), exact)
 
 
 def throughput_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the events of each minute and type, and each minute's size against the busiest."""
+    """Give the events of each minute and type, and each minute's size against the busiest.
+
+    The rows are ready to chart: ``seq_no`` is a minute's place on the axis, ``short_label`` its caption and
+    ``pct_of_peak`` the height of its bar.
+    """
     return minutes.throughput_timeline(archived_events(spark, data_dir))
 
 
 def rolling_hour_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the last hour's events and error rate as of every minute."""
+    """Give the last hour's events and error rate as of every minute.
+
+    Single minutes are too noisy to hold a service level against. The hour goes by the clock, and ``active_minutes``
+    says how many of its sixty had any event.
+    """
     return minutes.rolling_error_rate(archived_events(spark, data_dir))
 
 
 def hourly_top_pages(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """List each hour's most-hit pages and where they stood an hour earlier."""
+    """List each hour's most-hit pages and where they stood an hour earlier.
+
+    This shows what is trending. ``previous_rank`` may lie far outside the list, and is null for a page that had no hit
+    in that hour.
+    """
     return minutes.hourly_top_pages(archived_events(spark, data_dir), limit)
 
 
 def error_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the error rate, its severity and the affected users of each page and device."""
+    """Give the error rate, its severity and the affected users of each page and device.
+
+    This narrows a rise in errors down to where it happens. ``affected_users`` tells a broken page from one unlucky
+    user.
+    """
     return errors.error_hotspots(archived_events(spark, data_dir))
 
 
 def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join consecutive minutes in the danger band into incidents, with their size, users and worst page."""
+    """Join consecutive minutes in the danger band into incidents, with their size, users and worst page.
+
+    One row per incident, for a review after the fact. A minute without events ends an incident, as a healthy one does.
+    """
     return errors.error_incidents(archived_events(spark, data_dir))

@@ -1,5 +1,6 @@
 """What all streaming jobs share: settings, progress, and batches that are safe to replay."""
 
+import json
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.session import with_defaults
 from clickloom.storage.committed import Delivery
+from clickloom.storage.folders import Folder
 from clickloom.storage.workspace import cached
 
 
@@ -42,7 +44,7 @@ class StreamingJob(ABC):
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
-        self.work_dir = work_dir
+        self._progress = Folder(spark, f"{work_dir}/progress")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, including any aggregation whose state Spark keeps."""
@@ -59,7 +61,7 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"30 seconds"``; without one, stop once caught up."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        return start_query(self.spark, writer, f"{self.work_dir}/progress", interval)
+        return start_query(self.spark, writer, self._progress.path, interval)
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process all that has arrived since the last run, and return when that is done."""
@@ -67,7 +69,8 @@ class StreamingJob(ABC):
         return self
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # Spark keeps the query's id with its progress, so it is the same after a restart.
+        query_id = json.loads(self._progress.read_text("metadata"))["id"]
         with cached(self.reduce(batch)) as rows:
             # Counting also commits Spark's own state in a replayed batch that every table ignores.
             if rows.count():
