@@ -204,7 +204,7 @@ class CommittedTable:
 
     def _write(self, rows: DataFrame, merges: int = 0) -> dict[str, Contents]:
         """Write rows where no reader looks yet, and return the folders that hold them."""
-        rows = rows.select(*(F.col(c.name).cast(c.dataType.simpleString()) for c in self.schema))
+        rows = rows.to(self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         write = self._root.new_name("write=w")

@@ -76,6 +76,22 @@ def test_compaction_yields_to_a_replacement_but_not_to_an_append(spark, tmp_path
         assert contents(table) == [("c", 1)]
 
 
+def test_compaction_leaves_no_more_files_than_each_partitions_size_calls_for(spark, tmp_path, monkeypatch):
+    table = CommittedTable(spark, tmp_path, COUNTS, partition_by=["name"])
+    name = F.when(F.col("id") > 0, "hot").otherwise("cold")
+    rows = spark.range(2_000).select(name.alias("name"), F.xxhash64("id").alias("n"))
+    for _ in range(6):
+        table.append(rows)
+    before = contents(table)
+    hot_bytes = sum(file.stat().st_size for file in tmp_path.glob("*/name=hot/part-*"))
+    monkeypatch.setattr(committed, "TARGET_FILE_BYTES", hot_bytes // 3 + 1)
+
+    assert table.compact() == 2
+    assert table.file_counts()[("cold",)] == 1
+    assert 1 <= table.file_counts()[("hot",)] <= 3
+    assert contents(table) == before
+
+
 def test_only_what_this_run_wrote_is_ever_removed(spark, tmp_path, counts, monkeypatch):
     monkeypatch.setattr(committed, "KEPT_COMMITS", 1)
     CommittedTable(spark, tmp_path, COUNTS).replace(counts(a=0))
