@@ -59,7 +59,8 @@ def _faults_of(event: str) -> str:
 
 def _problem_of(event: str, name: str) -> str:
     value = f"{event}.`{name}`"
-    mistyped = f"NOT startswith(schema_of_variant({value}), '{'OBJECT' if name == 'metadata' else 'STRING'}')"
+    expected = "OBJECT" if name == "metadata" else "STRING"
+    mistyped = f"NOT startswith(schema_of_variant({value}), '{expected}')"
     if name in REQUIRED_MEMBERS:
         return f"CASE WHEN {value} IS NULL THEN 'missing' WHEN {mistyped} THEN 'wrong_type' END"
     return f"CASE WHEN NOT is_variant_null({value}) AND {mistyped} THEN 'wrong_type' END"

@@ -88,7 +88,10 @@ def throughput_forecast(
 
 
 def regular_days(counts: DataFrame, time: str) -> DataFrame:
-    """Of periods of an hour or less with their ``total``, those on days of ordinary traffic, with the day's total."""
+    """Keep the counts of days with ordinary traffic, and add their ``day_no`` and ``day_total``.
+
+    ``counts`` has a ``total`` for each period, of an hour or less, that starts at ``time``.
+    """
     dated = counts.withColumn("day_no", period_no(time, DAY))
     totals = dated.groupBy("day_no").agg(F.sum("total").alias("day_total"))
     typical = totals.agg(F.percentile("day_total", 0.5, F.col("day_total"))).scalar()

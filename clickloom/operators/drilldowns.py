@@ -67,6 +67,7 @@ def report_lines(reports: DataFrame, drilldown: Drilldown) -> DataFrame:
 
     def lines(facet: str) -> Column:
         def line(name: Column, count: Column) -> Column:
+            """With the count negated, so that one ascending sort gives the display order."""
             return F.struct((-count).alias("negated"), name.alias("name"))
 
         if facet == "pages":

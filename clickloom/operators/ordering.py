@@ -31,6 +31,7 @@ def running(
     inputs = {**sums, **(minima or {})}
     blocked = rows.withColumn("_block", block)
 
+    # Without keys this window has a single partition, but it sees only one row per block.
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocked.groupBy(*keys, "_block")
@@ -53,6 +54,7 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, keys: Se
     """
     position = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*keys, *order).withColumns(position))
+    # Ids are consecutive within a range, so one shift per key and range turns them into the wanted numbers.
     through_range = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_range"))
     shifts = materialize(placed.groupBy(*keys, "_range").agg((through_range - F.max("_id")).alias("_shift")))
     return placed.join(shifts, [*keys, "_range"]).select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
@@ -67,6 +69,7 @@ def top(rows: DataFrame, order: Sequence[ColumnOrName], limit: int | None, keys:
         return numbered(rows, order, "rank_no", keys)
     if limit < 0:
         raise ValueError(f"a limit cannot be negative, got {limit}")
+    # Without keys the window has a single partition, so it is given only the rows that are kept.
     leaders = rows if keys else rows.orderBy(*order).limit(limit)
     ranked = leaders.withColumn("rank_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rank_no") <= limit) if keys else ranked

@@ -25,7 +25,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def with_json(rows: DataFrame, text: Column, **parts: tuple[str, str]) -> DataFrame:
     """Add ``is_json``, whether ``text`` is exactly one JSON value in UTF-8, and parts of that value with their types.
 
-    A part is given as a path and a type of VARIANTs, and is null where the value has no such thing there.
+    Each part is a path and a type, such as ``("$.referrer", "variant")``, and is null where the value has none such.
 
     Spark's parsers stop after the first value and ignore what follows. So the text is put in an array before its
     own checksum, which comes out second only if nothing stood between.

@@ -80,6 +80,7 @@ def backfill_snapshots(written: DataFrame, lifetime: int = MINUTE_LIFETIME) -> D
         .groupingSets(sets, "processed_at", "event_type", "device", "window_start", "user_id")
         .agg(*total_and_errors("added", "added_errors"), F.min("first_write").alias("first_write"))
     )
+    # In the first three sets, a row's first write is simply its ``processed_at``.
     seconds = added.groupBy(second_of("first_write").alias("snapshot_ts")).agg(
         F.max("first_write").alias("last_write"),
         sum_if(F.col("event_type").isNotNull(), "added").alias("new_events"),
@@ -127,6 +128,7 @@ def _breakdowns(added: DataFrame, snapshots: DataFrame) -> DataFrame:
     counts = changes.join(numbers, "snapshot_ts").select(
         "facet", "name", F.sum("added").over(history).alias("n"), "snapshot_no", last_no.alias("last_no")
     )
+    # Where two batches share a second, both rows hold its whole sum, and the first has no snapshots left to cover.
     repeated = counts.where(F.col("snapshot_no") <= F.col("last_no")).withColumn(
         "snapshot_no", F.explode(F.sequence("snapshot_no", "last_no"))
     )

@@ -91,6 +91,7 @@ class ErrorsAfterSubmit(StreamingJob):
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         self._signals.append(rows.withColumn("event_date", day_of("ts")), delivery)
         reach = F.sequence(day_of(plus_seconds("ts", -2 * self.within)), day_of(plus_seconds("ts", 2 * self.within)))
+        # Only the names of the days are collected: a few, however large the batch.
         days = {day for (day,) in rows.select(F.explode(reach.cast("array<string>"))).distinct().collect()}
         known = self._signals.read(lambda day: day in days)
         with cached(submissions.affected_signals(known, rows, self.within)) as affected:
