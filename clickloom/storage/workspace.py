@@ -6,11 +6,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.storage.folders import Folder
 
+_SCRATCH_NAMES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
@@ -38,9 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     scratch = _scratch(spark)
-    path = scratch / scratch.new_name("rows-")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    name = scratch.new_name("rows-")
+    rows.write.parquet(scratch / name)
+    table = spark.read.schema(rows.schema).parquet(scratch / name)
+    _SCRATCH_NAMES[table] = name
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them. Other frames are ignored."""
+    for table in tables:
+        if table in _SCRATCH_NAMES:
+            _scratch(table.sparkSession).remove_own(_SCRATCH_NAMES.pop(table))
 
 
 @contextmanager
