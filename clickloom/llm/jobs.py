@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from clickloom.llm import bpe
 from clickloom.llm.decontamination import find_benchmark_passages
+from clickloom.llm.jaccard import jaccard_classes
 from clickloom.llm.language import identify_language, train_language_model
+from clickloom.llm.lines import deduplicate_lines
+from clickloom.llm.quality import score_quality, train_quality_model
+from clickloom.llm.scoring import score_documents
 from clickloom.llm.tables import fold, is_in_fold, read_table, vocabulary_file
 from clickloom.llm.token_files import read_token_files, write_token_files
 from clickloom.storage.workspace import job_folder
@@ -16,6 +20,7 @@ from clickloom.storage.workspace import job_folder
 TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 2
+GOOD_SCORE = 0.3
 
 
 def token_files(
@@ -35,6 +40,11 @@ def language_id(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return identify_language(docs, model).select("doc_id", is_in_fold(5, 0).alias("held_out"), "lang_pred", "score")
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus, exactly or but for one character."""
+    return deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a ten-word passage of the ``benchmark`` table, and of which items."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
@@ -48,6 +58,26 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the least id that it reaches through texts sharing 85% of their four-word shingles."""
+    classes = jaccard_classes(read_table(spark, data_dir, "documents"), width=4, percent=85)
+    return classes.select("doc_id", "n_shingles", F.col("class_id").alias("component_id"))
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under models of the corpus. One fold in seven is ``held_out`` of the training."""
+    scores = score_documents(read_table(spark, data_dir, "documents"), fold(7) != 2)
+    return scores.select("doc_id", is_in_fold(7, 2).alias("held_out"), *scores.columns[1:])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality as the ``labels`` table would mark it. One fold in five is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(fold(5) != 0))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", is_in_fold(5, 0).alias("held_out"), "score", predicted)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")

@@ -56,3 +56,25 @@ def with_id_range(rows: DataFrame, name: str, count: int | None = None) -> DataF
     placed = rows.withColumn(f"{name}_at", F.coalesce(F.col("doc_id").cast("double"), F.lit(-(2.0**64))))
     ranged = Bucketizer(splits=cuts, inputCol=f"{name}_at", outputCol=name).transform(placed)
     return ranged.withColumn(name, F.col(name).cast("int")).drop(f"{name}_at")
+
+
+def text_digest() -> Column:
+    """128 bits that stand for a row's ``text``, so that copies can be matched without moving it. Null is empty."""
+    return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    return unused_name(rows, f"{name}_") if name in map(str.lower, rows.columns) else name
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and ``text``, with the whole row kept in ``original``, where no operator's columns can clash."""
+    return docs.select("doc_id", "text", F.struct("*").alias("original"))
+
+
+def restored(rows: DataFrame, **changes: Column) -> DataFrame:
+    """The rows that were set aside, with new values for those of the named columns that they have."""
+    original = F.col("original")
+    names = rows.schema["original"].dataType.names
+    return rows.select(*(changes.get(name, original[name]).alias(name) for name in names))

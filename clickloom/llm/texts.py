@@ -1,13 +1,14 @@
 """A batch of texts as one buffer of UTF-8, which is cut into words and hashed without a loop over the texts."""
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 
-from clickloom.llm.arrays import GOLDEN, mix, offsets_of, ranges, sums
+from clickloom.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges, sums
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -51,6 +52,12 @@ class Texts:
         buffers = [None, pa.py_buffer(np.ascontiguousarray(self.offsets, np.int64)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary() if binary else pa.large_string(), len(self), buffers)
 
+    def portions(self, limit: int) -> Iterator[tuple[slice, Self]]:
+        """Consecutive whole texts, about ``limit`` bytes at a time, with their rows."""
+        for rows in portions(self.lengths, limit):
+            offsets = self.offsets[rows.start : rows.stop + 1]
+            yield rows, type(self)(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def translated(self, table: bytes) -> Self:
         return type(self)(self.data.translate(table), self.offsets)
 
