@@ -1,18 +1,22 @@
 """Minutes whose throughput or error rate departs from what is normal at their time of day."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import sums
+from clickloom.functions.aggregates import sum_if, sums
 from clickloom.functions.rates import error_rate
-from clickloom.functions.times import DAY, MINUTE, hour_of_day
-from clickloom.models.rhythm import Rhythm, regular_days
+from clickloom.functions.times import DAY, HOUR, MINUTE, hour_of_day, period_no
+from clickloom.models.rhythm import Rhythm
 from clickloom.operators.minutes import window_error_rate
 from clickloom.operators.ordering import trailing
 from clickloom.storage.workspace import materialize
 
 ANOMALY_SCORE = 4.0
+SPAN_DAYS = 14
 STRETCH_SECONDS = 15 * MINUTE
+SILENCE_SECONDS = 6 * HOUR
 
 # An hour's error rate leans on the overall rate as if that had been seen in this many further events.
 PRIOR_EVENTS = 1_000
@@ -20,40 +24,48 @@ PRIOR_EVENTS = 1_000
 NORMAL_SPREAD = 1.4826
 
 
-def traffic_anomalies(events: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
-    """Score every minute, and name its ``anomaly``: ``error_burst``, ``rush``, ``lull`` or null.
+def traffic_anomalies(
+    events: DataFrame, threshold: float = ANOMALY_SCORE, span_days: int = SPAN_DAYS, last_day: date | None = None
+) -> DataFrame:
+    """Score every minute, and name its plainest ``anomaly``: ``error_burst``, ``rush``, ``lull`` or null.
 
     Scores are in robust standard deviations of the minutes themselves, because visitors come in clumps and vary more
     than chance would. One minute may be too thin to prove a lasting change, so a minute that leans the same way as
-    its last quarter of an hour takes that stretch's score if it is larger. Silent minutes are scored too, so that an
-    outage shows.
+    its last quarter of an hour takes that stretch's score if it is larger. At night even that proves
+    nothing, so a silent minute is also scored by all that was expected since the last event, up to six hours back.
+
+    What is normal is learned over the ``span_days`` up to ``last_day``, by default the latest such span with the most
+    occupied minutes. Its silent minutes are scored too, so that an outage shows. Beyond it the minutes with events are
+    scored, but none is a lull: a sender whose clock says 1970 does not make the years since an outage.
     """
-    minutes = _expected_minutes(materialize(window_error_rate(events).select("window_start", "total", "errors")))
+    occupied = materialize(window_error_rate(events).select("window_start", "total", "errors"))
+    minutes = _expected_minutes(occupied, *_span(occupied, span_days, last_day))
     measures = {"throughput": ("total", "expected_total"), "error": ("errors", "expected_errors")}
     own = {f"own_{name}": _residual(*map(F.col, pair)) for name, pair in measures.items()}
     recent = {f"recent_{count}": F.sum(count) for pair in measures.values() for count in pair}
     stretch = {
         f"stretch_{name}": _residual(*(F.col(f"recent_{count}") for count in pair)) for name, pair in measures.items()
     }
-    residuals = materialize(trailing(minutes, "window_start", STRETCH_SECONDS, recent).withColumns(own | stretch))
+    stretches = trailing(_with_missed_events(minutes), "window_start", STRETCH_SECONDS, recent)
+    residuals = materialize(stretches.withColumns(own | stretch))
 
     deviations = (F.percentile_approx(F.abs(name), 0.5).alias(name) for name in own | stretch)
-    typical = residuals.where("regular").agg(*deviations).first()
+    typical = residuals.where("in_span").agg(*deviations).first()
+    spreads = {name: max((deviation or 0) * NORMAL_SPREAD, 1.0) for name, deviation in typical.asDict().items()}
+    silence = F.when(F.col("total") == 0, _residual(F.lit(0), F.col("missed")) / spreads["stretch_throughput"])
 
     def score(name: str) -> Column:
-        alone, lasting = (
-            F.col(residual) / max((typical[residual] or 0) * NORMAL_SPREAD, 1.0)
-            for residual in (f"own_{name}", f"stretch_{name}")
-        )
+        alone, lasting = (F.col(residual) / spreads[residual] for residual in (f"own_{name}", f"stretch_{name}"))
         joins_in = (alone * F.signum(lasting) >= 1) & (F.abs(lasting) > F.abs(alone))
         return F.round(F.when(joins_in, lasting).otherwise(alone), 2).alias(f"{name}_score")
 
     anomaly = (
-        F.when(F.col("error_score") >= threshold, "error_burst")
+        F.when(F.col("error_score") >= F.greatest("throughput_score", F.lit(threshold)), "error_burst")
         .when(F.col("throughput_score") >= threshold, "rush")
-        .when((F.col("throughput_score") <= -threshold) & F.col("regular"), "lull")
+        .when((F.col("throughput_score") <= -threshold) & F.col("in_span"), "lull")
     )
-    return residuals.select("*", *map(score, measures)).select(
+    scored = residuals.select("*", *map(score, measures))
+    return scored.withColumn("throughput_score", F.least("throughput_score", F.round(silence, 2))).select(
         "window_start",
         "total",
         F.round("expected_total", 2).alias("expected_total"),
@@ -66,35 +78,54 @@ def traffic_anomalies(events: DataFrame, threshold: float = ANOMALY_SCORE) -> Da
     )
 
 
-def _expected_minutes(occupied: DataFrame) -> DataFrame:
-    regular = materialize(regular_days(occupied, "window_start"))
-    rhythm = Rhythm.fit(regular, "window_start")
+def _span(occupied: DataFrame, days: int, last_day: date | None) -> tuple[int, int]:
+    """The span's first second and its end. One that was not given reaches only from its first event to its last."""
+    if last_day:
+        end = (last_day - date(1970, 1, 1)).days * DAY + DAY
+        return end - days * DAY, end
+    second, day_no = F.unix_seconds("window_start"), period_no("window_start", DAY).alias("day_no")
+    extent = (F.min(second).alias("first"), F.max(second).alias("last"))
+    by_day = occupied.groupBy(day_no).agg(F.count("*").alias("minutes"), *extent)
+    spread = by_day.withColumn("last_day", F.explode(F.sequence("day_no", F.col("day_no") + days - 1)))
+    spans = spread.groupBy("last_day").agg(F.min("first"), F.max("last") + MINUTE, *sums("minutes"))
+    fullest = spans.orderBy(F.desc("minutes"), F.desc("last_day"))
+    return tuple(fullest.drop("last_day", "minutes").first() or (0, 0))
+
+
+def _expected_minutes(occupied: DataFrame, first: int, end: int) -> DataFrame:
+    in_span = F.unix_seconds("window_start").between(first, end - 1)
+    rhythm = Rhythm.fit(occupied.where(in_span), "window_start")
+    silent = occupied.sparkSession.range(first, end, MINUTE).select(F.timestamp_seconds("id"), F.lit(0), F.lit(0))
     return (
-        _with_silent_minutes(occupied, regular)
-        .withColumn("hour", hour_of_day("window_start"))
-        .join(_normal_error_rates(regular), "hour", "left")
+        occupied.union(silent)
+        .groupBy("window_start")
+        .agg(*sums("total", "errors"))
+        .withColumns({"in_span": in_span, "hour": hour_of_day("window_start")})
+        .join(_normal_error_rates(occupied.where(in_span)), "hour", "left")
         .fillna({"expected_rate": 0.0})
         .withColumn("expected_total", rhythm.expected("window_start", MINUTE))
         .withColumn("expected_errors", F.col("expected_rate") * F.col("total"))
     )
 
 
-def _with_silent_minutes(occupied: DataFrame, regular: DataFrame) -> DataFrame:
-    """The occupied minutes, and, marked ``regular``, every minute of a regular day from the first event to the last."""
-    first, last = regular.agg(F.min(F.unix_seconds("window_start")), F.max(F.unix_seconds("window_start"))).first()
-    day_start = F.col("day_no") * DAY
-    seconds = F.sequence(F.greatest(day_start, F.lit(first)), F.least(day_start + DAY - 1, F.lit(last)), F.lit(MINUTE))
-    clock = regular.select("day_no").distinct().select(F.explode(seconds).alias("second"))
-    silent = clock.select(F.timestamp_seconds("second"), F.lit(0), F.lit(0), F.lit(True))
-    both = occupied.withColumn("regular", F.lit(False)).union(silent)
-    return both.groupBy("window_start").agg(*sums("total", "errors"), F.bool_or("regular").alias("regular"))
+def _with_missed_events(minutes: DataFrame) -> DataFrame:
+    """Add what was expected, and ``missed``, in the silent minutes since the last occupied one."""
+    is_silent = F.col("total") == 0
+    last_event = F.max(F.when(~is_silent, F.col("window_start")))
+    in_reach = {"last_event": last_event, "missed": F.sum("expected_total")}
+    dated = trailing(minutes, "window_start", SILENCE_SECONDS, in_reach)
+    # Minutes with no event within reach each stand alone, as all that was expected in that time was missed.
+    silence = Window.partitionBy(F.coalesce("last_event", "window_start")).orderBy("window_start")
+    since_event = sum_if(is_silent, "expected_total").over(silence)
+    return dated.withColumn("missed", F.when(F.col("last_event").isNull(), F.col("missed")).otherwise(since_event))
 
 
-def _normal_error_rates(regular: DataFrame) -> DataFrame:
+def _normal_error_rates(minutes: DataFrame) -> DataFrame:
     """The ``expected_rate`` of each hour of day: its median over the days, so that a burst does not become normal."""
-    hours = regular.groupBy("day_no", hour_of_day("window_start").alias("hour")).agg(*sums("total", "errors"))
-    medians = hours.groupBy("hour").agg(F.median(F.col("errors") / F.col("total")).alias("rate"), *sums("total"))
-    overall = regular.agg(F.sum("errors") / F.sum("total")).scalar()
+    day_no, rate = period_no("window_start", DAY), F.col("errors") / F.col("total")
+    hours = minutes.groupBy(day_no, hour_of_day("window_start").alias("hour")).agg(*sums("total", "errors"))
+    medians = hours.groupBy("hour").agg(F.median(rate).alias("rate"), *sums("total"))
+    overall = minutes.groupBy(day_no).agg(*sums("total", "errors")).agg(F.median(rate)).scalar()
     blended = (F.col("rate") * F.col("total") + overall * PRIOR_EVENTS) / (F.col("total") + PRIOR_EVENTS)
     return medians.select("hour", blended.alias("expected_rate"))
 

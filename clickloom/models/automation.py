@@ -1,50 +1,61 @@
 """Users who behave like crawlers or scripts.
 
-There are no labels, so the model learns what people do: the median and spread of a few traits over the users with
-enough events to tell. A user is automated if they lie far out, on average, in the direction that a script would.
+There are no labels, so the model learns what people do: the median and spread of a few traits over all users. A user
+is automated if they lie far out in the directions that a machine would. No trait can count in a user's favour, so a
+script is not excused by being ordinary in some other way.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import minute_of
+from clickloom.functions.aggregates import sum_if, sums
+from clickloom.functions.times import hour_of, minute_of
 from clickloom.operators.parsing import having
 from clickloom.operators.reports import rank_pages
 from clickloom.operators.skew import lookup_join
+from clickloom.schemas import USUAL_EVENT_TYPES
 from clickloom.storage.workspace import materialize
 
-MIN_EVENTS = 20
-AUTOMATION_SCORE = 5.0
+AUTOMATION_SCORE = 3.0
+# A user's traits lean on the norm as if that had been seen in this many further events of theirs.
+PRIOR_EVENTS = 20
 
 # For a normal distribution, this quantile lies one standard deviation above the median.
 _ONE_DEVIATION = 0.8413
 _LEAST_SPREAD = 0.1
+_TYPE_COUNTS = [f"of_{name}" for name in (*USUAL_EVENT_TYPES, "other_types")]
 
 
-def automated_users(events: DataFrame, threshold: float = AUTOMATION_SCORE, min_events: int = MIN_EVENTS) -> DataFrame:
-    """Every user's pace, page turnover and share of bare page views, with a score and the verdict ``is_automated``."""
-    users = materialize(_traits(events))
-    traits = (
-        F.log1p("events_per_minute"),
-        F.log1p("pages_per_minute"),
-        F.log((F.col("page_views") + 1) / (F.col("total_events") - F.col("page_views") + 1)),
-    )
-    enough = F.col("total_events") >= min_events
-    norms = users.where(enough).agg(*(F.percentile_approx(trait, [0.5, _ONE_DEVIATION]) for trait in traits)).first()
-
-    score = F.lit(0.0)
-    for trait, norm in zip(traits, norms, strict=True):
-        if norm:
-            median, upper = norm
-            score += (trait - median) / max(upper - median, _LEAST_SPREAD) / len(traits)
-    return users.select(
+def automated_users(events: DataFrame, threshold: float = AUTOMATION_SCORE) -> DataFrame:
+    """Every user's traits, a ``score`` and the verdict ``is_automated``.
+
+    The traits are the pace of events and of pages, how far the mix of event types is from the usual one, and the share
+    of gaps between events that repeat the gap before. The score is their mean excess, in standard deviations.
+    """
+    users = materialize(_counts(events))
+    total = F.col("total_events")
+    usual_mix = users.agg(*(F.zeroifnull(F.avg(F.col(name) / total)) for name in _TYPE_COUNTS)).first()
+    differences = (F.abs(F.col(name) / total - share) for name, share in zip(_TYPE_COUNTS, usual_mix, strict=True))
+    traits = {
+        "events_per_minute": F.zeroifnull(F.try_divide("timed_events", "minutes")),
+        "pages_per_minute": F.zeroifnull(F.try_divide("pages", "minutes")),
+        "mix_distance": sum(differences) / 2,
+        "regularity": F.col("even_gaps") / total,
+    }
+    described = users.withColumns(traits)
+
+    scaled = (F.log1p("events_per_minute"), F.log1p("pages_per_minute"), F.col("mix_distance"), F.col("regularity"))
+    norms = described.agg(*(F.zeroifnull(F.percentile_approx(trait, 0.5)) for trait in scaled)).first()
+    excesses = [(trait - norm) * total / (total + PRIOR_EVENTS) for trait, norm in zip(scaled, norms, strict=True)]
+    upper = (F.greatest(F.percentile_approx(excess, _ONE_DEVIATION), F.lit(_LEAST_SPREAD)) for excess in excesses)
+    pairs = zip(excesses, described.agg(*upper).first(), strict=True)
+    score = sum(F.greatest(excess / spread, F.lit(0.0)) for excess, spread in pairs) / len(excesses)
+    return described.select(
         "user_id",
         "total_events",
-        F.round("events_per_minute", 2).alias("events_per_minute"),
-        F.round("pages_per_minute", 2).alias("pages_per_minute"),
-        F.round(F.col("page_views") / F.col("total_events"), 4).alias("page_view_share"),
+        *(F.round(name, 2).alias(name) for name in traits),
         F.round(score, 2).alias("score"),
-        (enough & (score >= threshold)).alias("is_automated"),
+        (score >= threshold).alias("is_automated"),
     )
 
 
@@ -59,18 +70,36 @@ def human_top_pages(events: DataFrame, verdicts: DataFrame, limit: int | None =
     return rank_pages(hits.where(F.col("hits") > 0), limit)
 
 
-def _traits(events: DataFrame) -> DataFrame:
-    """Pace is per session, or else per address, so that an id which many people share does not look fast."""
-    client = F.coalesce(F.nullif("session_id", F.lit("")), "ip_address")
-    minutes = events.groupBy("user_id", F.xxhash64(client), minute_of("ts").alias("minute")).agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col("event_type") == "page_view").alias("page_views"),
+def _counts(events: DataFrame) -> DataFrame:
+    """Time is followed per session, or else per address, so that an id which many people share does not look fast.
+
+    No events are sorted. A client's hour has at most 3,600 distinct seconds, however many events it holds.
+    """
+    client = F.xxhash64(F.coalesce(F.nullif("session_id", F.lit("")), "ip_address")).alias("client")
+    event_type = F.col("event_type")
+    kinds = (*(event_type == name for name in USUAL_EVENT_TYPES), ~event_type.isin(*USUAL_EVENT_TYPES))
+    minutes = events.groupBy("user_id", client, minute_of("ts").alias("minute")).agg(
+        F.count("*").alias("total_events"),
+        *(F.count_if(kind).alias(name) for kind, name in zip(kinds, _TYPE_COUNTS, strict=True)),
         F.count_distinct("page_url").alias("pages"),
+        F.collect_set(F.unix_seconds("ts")).alias("seconds"),
     )
-    timed = F.col("minute").isNotNull()
-    return minutes.groupBy("user_id").agg(
-        F.sum("n").alias("total_events"),
-        F.sum("page_views").alias("page_views"),
-        F.zeroifnull(F.avg(F.when(timed, F.col("n")))).alias("events_per_minute"),
-        F.zeroifnull(F.avg(F.when(timed, F.col("pages")))).alias("pages_per_minute"),
+    is_timed = F.col("minute").isNotNull()
+    hours = minutes.groupBy("user_id", "client", hour_of("minute")).agg(
+        *sums("total_events", *_TYPE_COUNTS),
+        F.count("minute").alias("minutes"),
+        sum_if(is_timed, "total_events").alias("timed_events"),
+        sum_if(is_timed, "pages").alias("pages"),
+        F.sort_array(F.flatten(F.collect_list("seconds"))).alias("seconds"),
     )
+    counted = hours.withColumn("even_gaps", _even_gaps(F.col("seconds"))).groupBy("user_id")
+    return counted.agg(*sums("total_events", *_TYPE_COUNTS, "minutes", "timed_events", "pages", "even_gaps"))
+
+
+def _even_gaps(seconds: Column) -> Column:
+    """How many gaps in a sorted array of seconds are within a second of the gap before."""
+
+    def is_even(second: Column, place: Column) -> Column:
+        return F.abs(second - 2 * F.get(seconds, place - 1) + F.get(seconds, place - 2)) <= 1
+
+    return F.size(F.filter(seconds, is_even))

@@ -1,5 +1,6 @@
 """How likely a visit is to end in a purchase, judged from its first event alone."""
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,18 +13,21 @@ from clickloom.functions.times import instant
 from clickloom.operators.visits import VISIT, visit_events, with_referrer
 from clickloom.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 200
 FEATURES = ("section", "referrer", "device", "event_type")
 HASHED_FEATURES = 1 << 14
 # The ridge penalty, in visits: a value seen only about this often says little.
 PRIOR_VISITS = 2.0
 
 
-def purchase_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
+def purchase_propensity(events: DataFrame, cutoff: datetime, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Learn from what had happened before ``cutoff``, and score the visits that start from then on.
 
     The model is a logistic regression on the site section, referrer, device and type of the first event. Values are
     hashed, so unseen ones need no dictionary. Visits that look alike are counted first, and the fit runs over those
-    weighted rows instead of over every visit.
+    weighted rows instead of over every visit. If it has not converged within ``max_iterations``, a warning says so.
     """
     visits = materialize(_visits(events, instant(cutoff)))
     is_past = F.col("started_at") < instant(cutoff)
@@ -37,7 +41,10 @@ def purchase_propensity(events: DataFrame, cutoff: datetime) -> DataFrame:
     if 0 < bought < seen:
         hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
         learner = LogisticRegression(weightCol="count", regParam=PRIOR_VISITS / seen, standardization=False, tol=1e-5)
-        predictions = learner.fit(hasher.transform(examples)).transform(hasher.transform(later))
+        model = learner.setMaxIter(max_iterations).fit(hasher.transform(examples))
+        if model.summary.totalIterations >= max_iterations:
+            log.warning("the purchase model had not converged after %d iterations", max_iterations)
+        predictions = model.transform(hasher.transform(later))
         scored = predictions.withColumn("score", vector_to_array(F.col("probability"))[1])
     else:
         scored = later.withColumn("score", F.lit((bought + 1) / (seen + 2)))

@@ -3,22 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from statistics import median
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import ColumnOrName
-from clickloom.functions.times import DAY, HOUR, day_of, hour_of, hour_of_day, instant, period_no
-from clickloom.operators.parsing import having
+from clickloom.functions.aggregates import sum_if
+from clickloom.functions.times import DAY, HOUR, day_of, hour_of, hour_of_day, instant, plus_seconds
 from clickloom.schemas import USUAL_EVENT_TYPES
 from clickloom.storage.workspace import materialize
 
 HOURS = list(range(24))
 FORECAST_HOURS = 72
-
-# A day with less than this share of a typical day's events holds only strays, such as those of wrong clocks.
-REGULAR_DAY_SHARE = 0.25
+HISTORY_DAYS = 10
 
 
 @dataclass(frozen=True)
@@ -30,18 +29,26 @@ class Rhythm:
     hour_shares: Sequence[float]
 
     @classmethod
-    def fit(cls, regular: DataFrame, time: str) -> Self:
-        """Learn from :func:`regular_days`. Medians and trimmed means keep one day's rush from becoming the norm."""
-        by_hour = regular.withColumn("hour", hour_of_day(time)).groupBy("day_no", "day_total").pivot("hour", HOURS)
-        days = by_hour.sum("total").fillna(0).withColumn("hours", F.array(*map(str, HOURS)))
-        weekend = _is_weekend(F.timestamp_seconds(F.col("day_no") * DAY))
-
-        def level(kind: Column) -> Column:
-            return F.coalesce(F.median(F.when(kind, F.col("day_total"))), F.median("day_total"), F.lit(0.0))
-
-        hours = days.select("day_total", F.posexplode("hours").alias("hour", "n"))
-        shares = dict(hours.groupBy("hour").agg(_trimmed_mean(F.col("n") / F.col("day_total"))).collect())
-        return cls(*days.agg(level(~weekend), level(weekend)).first(), [shares.get(hour, 0.0) for hour in HOURS])
+    def fit(cls, counts: DataFrame, time: str) -> Self:
+        """Learn from a span of days, with a ``total`` for each period, of an hour or less, that starts at ``time``.
+
+        Every figure is a median over the days, each of equal weight, so neither a flood nor an outage becomes the norm.
+        A span may have only two days of one kind, so the median of all days is counted as one more of each.
+        """
+        by_hour = counts.withColumn("hour", hour_of_day(time)).groupBy(day_of(time)).pivot("hour", HOURS)
+        days = {day: hours for day, *hours in by_hour.sum("total").fillna(0).collect()}
+        if not days:
+            return cls(0.0, 0.0, [0.0] * len(HOURS))
+        usual = median(map(sum, days.values()))
+
+        def level(weekend: bool) -> float:
+            alike = (sum(hours) for day, hours in days.items() if (day.weekday() >= 5) == weekend)
+            return float(median([usual, *alike]))
+
+        # One event more, spread over the day, keeps the shares of a site with little traffic from all being zero.
+        by_day = ([(events + 1 / len(HOURS)) / (sum(hours) + 1) for events in hours] for hours in days.values())
+        shares = list(map(median, zip(*by_day, strict=True)))
+        return cls(level(weekend=False), level(weekend=True), [share / sum(shares) for share in shares])
 
     def expected(self, time: ColumnOrName, seconds: int) -> Column:
         """The events to expect in the ``seconds`` from ``time``. Shares run straight from mid-hour to mid-hour."""
@@ -54,56 +61,41 @@ class Rhythm:
 
 
 def throughput_forecast(
-    events: DataFrame, cutoff: datetime, hours: int = FORECAST_HOURS, types: Sequence[str] = USUAL_EVENT_TYPES
+    events: DataFrame,
+    cutoff: datetime,
+    history_days: int = HISTORY_DAYS,
+    hours: int = FORECAST_HOURS,
+    types: Sequence[str] = USUAL_EVENT_TYPES,
 ) -> DataFrame:
     """Forecast each type's hourly events from ``cutoff``, a whole hour, beside what actually came.
 
-    Only earlier events are learned from. The types share one rhythm, which keeps the rare ones from being noise.
+    The ``history_days`` before the cutoff are learned from. The types share one rhythm, which keeps the rare ones from
+    being noise, and each has its median share of a day.
     """
+    first, end = (plus_seconds(instant(cutoff), seconds) for seconds in (-history_days * DAY, hours * HOUR))
     hourly = materialize(
-        having(events, "ts")
-        .where(F.col("event_type").isin(*types))
+        events.where((F.col("ts") >= first) & (F.col("ts") < end) & F.col("event_type").isin(*types))
         .groupBy("event_type", hour_of("ts").alias("hour_start"))
         .agg(F.count("*").alias("total"))
     )
     history = hourly.where(F.col("hour_start") < instant(cutoff))
-    rhythm = Rhythm.fit(regular_days(history, "hour_start"), "hour_start")
-    type_shares = history.groupBy("event_type").agg(F.sum("total").alias("seen"))
-    share = F.zeroifnull(F.col("seen") / history.agg(F.sum("total")).scalar())
+    rhythm = Rhythm.fit(history, "hour_start")
+    shares = (F.zeroifnull(sum_if(F.col("event_type") == name, "total")) / F.sum("total") for name in types)
+    days = history.groupBy(day_of("hour_start")).agg(F.array(*shares).alias("shares"))
+    usual = days.agg(*(F.zeroifnull(F.median(F.col("shares")[place])) for place in range(len(types)))).first()
+    share = F.map_from_arrays(F.lit(list(types)), F.lit(list(usual)))[F.col("event_type")]
 
     ahead = events.sparkSession.range(hours).select(
         F.explode(F.lit(list(types))).alias("event_type"),
         F.timestamp_seconds(F.unix_seconds(instant(cutoff)) + F.col("id") * HOUR).alias("hour_start"),
     )
-    return (
-        ahead.join(hourly, ["event_type", "hour_start"], "left")
-        .join(type_shares, "event_type", "left")
-        .select(
-            "event_type",
-            "hour_start",
-            F.zeroifnull("total").alias("actual"),
-            F.round(rhythm.expected("hour_start", HOUR) * share, 4).alias("forecast"),
-        )
+    return ahead.join(hourly, ["event_type", "hour_start"], "left").select(
+        "event_type",
+        "hour_start",
+        F.zeroifnull("total").alias("actual"),
+        F.round(rhythm.expected("hour_start", HOUR) * share, 4).alias("forecast"),
     )
 
 
-def regular_days(counts: DataFrame, time: str) -> DataFrame:
-    """Keep the counts of days with ordinary traffic, and add their ``day_no`` and ``day_total``.
-
-    ``counts`` has a ``total`` for each period, of an hour or less, that starts at ``time``.
-    """
-    dated = counts.withColumn("day_no", period_no(time, DAY))
-    totals = dated.groupBy("day_no").agg(F.sum("total").alias("day_total"))
-    typical = totals.agg(F.percentile("day_total", 0.5, F.col("day_total"))).scalar()
-    with_totals = dated.withColumn("day_total", F.sum("total").over(Window.partitionBy("day_no")))
-    return with_totals.where(F.col("day_total") >= typical * REGULAR_DAY_SHARE)
-
-
-def _trimmed_mean(value: Column) -> Column:
-    """The mean without the least and the greatest value, where there are more than two."""
-    inner = F.sum(value) - F.min(value) - F.max(value)
-    return F.when(F.count(value) > 2, F.greatest(inner, F.lit(0.0)) / (F.count(value) - 2)).otherwise(F.avg(value))
-
-
 def _is_weekend(time: ColumnOrName) -> Column:
     return F.weekday(day_of(time)) >= 5

@@ -1,5 +1,6 @@
 """Segments of users with a similar mix of event types."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -10,23 +11,31 @@ from pyspark.sql import functions as F
 from clickloom.schemas import USUAL_EVENT_TYPES
 from clickloom.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 5
+MAX_ITERATIONS = 100
 STARTS = 2
 # A fit is done once no centre moves by more than this, a fifth of a percentage point.
 SETTLED_SHIFT = 0.002
 
 
 def user_segments(
-    events: DataFrame, segments: int = SEGMENTS, types: Sequence[str] = USUAL_EVENT_TYPES, starts: int = STARTS
+    events: DataFrame,
+    segments: int = SEGMENTS,
+    types: Sequence[str] = USUAL_EVENT_TYPES,
+    starts: int = STARTS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Cluster users by k-means on their shares of ``types``, and give each their squared distance from the centre.
 
-    K-means can settle on a poor split, so it starts ``starts`` times and the tightest result is kept.
+    K-means can settle on a poor split, so it starts ``starts`` times and the tightest result is kept. If that one
+    has not settled within ``max_iterations``, a warning says so.
     """
     total = F.count("*")
     mix = F.array(*(F.count_if(F.col("event_type") == event_type) / total for event_type in types))
     users = materialize(events.groupBy("user_id").agg(total.alias("total_events"), mix.alias("mix")))
-    labelled = _labelled(users, segments, starts)
+    labelled = _labelled(users, segments, starts, max_iterations)
 
     places = range(len(types))
     centre = F.array(*(F.avg(F.col("mix")[place]) for place in places))
@@ -38,7 +47,7 @@ def user_segments(
     )
 
 
-def _labelled(users: DataFrame, segments: int, starts: int) -> DataFrame:
+def _labelled(users: DataFrame, segments: int, starts: int, max_iterations: int) -> DataFrame:
     """Add ``segment``. Most users share their mix with many others, so the fit runs over weighted distinct mixes."""
     # Sorted, so that a seeded start draws the same mixes whatever order the shuffle delivered them in.
     mixes = materialize(users.groupBy("mix").count().sortWithinPartitions("mix"))
@@ -48,5 +57,9 @@ def _labelled(users: DataFrame, segments: int, starts: int) -> DataFrame:
         return users.withColumn("segment", F.lit(0))
     features = array_to_vector(F.col("mix"))
     learner = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=SETTLED_SHIFT)
+    learner.setMaxIter(max_iterations)
     models = (learner.setSeed(seed).fit(mixes.withColumn("features", features)) for seed in range(starts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(users.withColumn("features", features))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    if tightest.summary.numIter >= max_iterations:
+        log.warning("the segments had not settled after %d iterations", max_iterations)
+    return tightest.transform(users.withColumn("features", features))

@@ -1,26 +1,30 @@
 """Jobs that learn from the archive."""
 
-from datetime import UTC, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.models import anomalies, automation, propensity, recommendations, rhythm, segments
+from clickloom.plans.sample_dates import LEARNING_CUTOFF
 from clickloom.sources.tables import archived_events
 
-# Models learn from the events before this moment, and are judged on those after it.
-CUTOFF = datetime(2026, 9, 18, tzinfo=UTC)
 
-
-def purchase_propensity(spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = LEARNING_CUTOFF,
+    max_iterations: int = propensity.MAX_ITERATIONS,
+) -> DataFrame:
     """Score each visit from ``cutoff`` on, at its start, by its chance of leading to a purchase.
 
     Only the first event is looked at, so the score is there while the visitor still is. ``purchased`` is what then
     happened, to check the score against.
     """
-    return propensity.purchase_propensity(archived_events(spark, data_dir), cutoff)
+    return propensity.purchase_propensity(archived_events(spark, data_dir), cutoff, max_iterations)
 
 
-def page_recommendations(spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF) -> DataFrame:
+def page_recommendations(spark: SparkSession, data_dir: str, *, cutoff: datetime = LEARNING_CUTOFF) -> DataFrame:
     """Recommend to each user ten pages that they had not visited by ``cutoff``.
 
     ``score`` is about the share of users with a like taste who visited the page. A user who has seen nearly all pages
@@ -29,21 +33,25 @@ def page_recommendations(spark: SparkSession, data_dir: str, *, cutoff: datetime
     return recommendations.page_recommendations(archived_events(spark, data_dir), cutoff)
 
 
-def throughput_forecast(spark: SparkSession, data_dir: str, *, cutoff: datetime = CUTOFF) -> DataFrame:
+def throughput_forecast(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = LEARNING_CUTOFF, history_days: int = rhythm.HISTORY_DAYS
+) -> DataFrame:
     """Forecast the hourly events of each usual type for the three days from ``cutoff``.
 
     For planning capacity. Every type and hour has a row, with the ``actual`` count beside the ``forecast``.
     """
-    return rhythm.throughput_forecast(archived_events(spark, data_dir), cutoff)
+    return rhythm.throughput_forecast(archived_events(spark, data_dir), cutoff, history_days)
 
 
-def user_segments(spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS) -> DataFrame:
+def user_segments(
+    spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS, max_iterations: int = segments.MAX_ITERATIONS
+) -> DataFrame:
     """Cluster users into segments by their mix of event types.
 
     This tells buyers from readers and from those who keep meeting errors. A segment's number means nothing; a large
     ``distance`` marks a user who fits theirs badly.
     """
-    return segments.user_segments(archived_events(spark, data_dir), count)
+    return segments.user_segments(archived_events(spark, data_dir), count, max_iterations=max_iterations)
 
 
 def automated_user_detection(
@@ -51,7 +59,7 @@ def automated_user_detection(
 ) -> DataFrame:
     """Score every user by how much they behave like a crawler or a script, so that dashboards can leave those out.
 
-    The traits behind the ``score`` are in the row. A user with few events is never ``is_automated``.
+    The traits behind the ``score`` are in the row. The fewer events a user has, the plainer the signs must be.
     """
     return automation.automated_users(archived_events(spark, data_dir), threshold)
 
@@ -66,11 +74,16 @@ def human_top_pages(spark: SparkSession, data_dir: str, *, limit: int | None = 1
 
 
 def traffic_anomaly_detection(
-    spark: SparkSession, data_dir: str, *, threshold: float = anomalies.ANOMALY_SCORE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = anomalies.ANOMALY_SCORE,
+    span_days: int = anomalies.SPAN_DAYS,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Flag the minutes whose throughput or error rate departs from what is normal at that time of day.
 
     A fixed threshold is too low at the evening peak and too high at night. Every minute has a row, with what was
     expected and how far it strayed; ``anomaly`` is null for the ordinary ones.
     """
-    return anomalies.traffic_anomalies(archived_events(spark, data_dir), threshold)
+    return anomalies.traffic_anomalies(archived_events(spark, data_dir), threshold, span_days, last_day)

@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,7 @@ from clickloom.functions.times import day_of, instant
 from clickloom.models import anomalies, automation, propensity, rhythm, segments
 from clickloom.models.recommendations import PRIOR_USERS, SIGNATURE_USERS
 from clickloom.plans import learning
-from clickloom.plans.learning import CUTOFF
+from clickloom.plans.sample_dates import LEARNING_CUTOFF as CUTOFF
 from clickloom.plans.sql import queries, truth
 from clickloom.schemas import USUAL_EVENT_TYPES
 from clickloom.sources.tables import archived_events
@@ -132,6 +132,41 @@ def test_the_forecast_beats_the_mean_and_ignores_what_came_after(spark, large_di
     assert bag(blind.drop("actual")) == bag(forecast.drop("actual"))
 
 
+def flooded(events, day):
+    copies = F.when(day_of("ts") == day, 15).otherwise(1)
+    return events.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop("copy")
+
+
+@pytest.mark.parametrize("day", ["2026-09-10", "2026-09-12"])
+def test_a_day_of_flood_is_a_rush_and_hardly_moves_the_forecast(spark, large_dir, day):
+    events = archived_events(spark, large_dir)
+    usual, after_flood = (
+        rhythm.throughput_forecast(rows, CUTOFF).agg(F.sum("forecast")).first()[0]
+        for rows in (events, flooded(events, day))
+    )
+    assert after_flood == pytest.approx(usual, rel=0.1)
+    occupied = anomalies.traffic_anomalies(flooded(events, day)).where("total > 0")
+    verdicts = Counter(tuples(occupied.where(day_of("window_start") == day).select("anomaly")))
+    assert verdicts[("rush",)] > 0.95 * verdicts.total() > 1_000
+
+
+@pytest.mark.parametrize("hours", [22, 24])
+def test_a_long_outage_is_a_lull_and_wrong_clocks_fill_no_years(spark, large_dir, hours):
+    start = at("2026-09-10")
+    outage = (instant(start), instant(start + timedelta(hours=hours, microseconds=-1)))
+    minutes = anomalies.traffic_anomalies(archived_events(spark, large_dir).where(~F.col("ts").between(*outage)))
+    lulls = Counter(tuples(minutes.where("anomaly = 'lull'").select(F.col("window_start").between(*outage))))
+    assert lulls[(True,)] > 0.8 * 60 * hours
+    assert lulls[(False,)] < 100
+    assert 14 * 1_440 <= minutes.count() < 15 * 1_440
+
+
+def test_fits_that_reach_their_limit_say_so(spark, sample_dir, caplog):
+    learning.user_segments(spark, sample_dir, max_iterations=1)
+    learning.purchase_propensity(spark, sample_dir, max_iterations=1)
+    assert caplog.text.count("after 1 iterations") == 2
+
+
 def test_without_history_the_forecast_is_zero(spark):
     forecast = rhythm.throughput_forecast(events_frame(spark, [{"ts": CUTOFF}]), CUTOFF)
     assert Counter(tuples(forecast.select("actual", "forecast"))) == {(1, 0.0): 1, (0, 0.0): 575}
@@ -167,16 +202,25 @@ def test_a_lasting_rise_in_errors_is_found_though_no_minute_alone_would_show_it(
     assert set(range(2010, 2060)) <= found <= set(range(2000, 2060))
 
 
-def test_a_planted_crawler_is_found_and_the_shared_guest_id_is_not(spark, large_dir):
-    crawl = [
-        {"user_id": "planted", "event_type": "page_view", "page_url": f"/{n}", "ts": CUTOFF + timedelta(seconds=3 * n)}
-        for n in range(200)
+def test_planted_crawlers_and_scripts_are_found_and_the_shared_guest_id_is_not(spark, large_dir):
+    def machine(user_id, event_type, events, gap, page="/login"):
+        own = {"user_id": user_id, "event_type": event_type}
+        return [{**own, "page_url": page.format(n), "ts": CUTOFF + timedelta(seconds=gap * n)} for n in range(events)]
+
+    machines = [
+        machine("crawler", "page_view", 200, 3, "/{}"),
+        machine("form script", "form_submit", 6_000, 1),
+        machine("click script", "click", 6_000, 1),
+        machine("slow script", "form_submit", 500, 60),
+        machine("script under a fresh id", "form_submit", 19, 1),
     ]
-    odd = [{"user_id": "untimed", "session_id": None}] * 50 + [{**row, "user_id": "brief"} for row in crawl[:10]]
-    users = automation.automated_users(archived_events(spark, large_dir).union(events_frame(spark, crawl + odd)))
+    odd = [{"user_id": "untimed", "session_id": None}] * 50 + machine("brief", "page_view", 4, 3, "/{}")
+    planted = events_frame(spark, list(chain(odd, *machines)))
+    users = automation.automated_users(archived_events(spark, large_dir).union(planted))
     verdicts = dict(tuples(users.select("user_id", "is_automated")))
-    assert [verdicts[user] for user in ("planted", "guest", "untimed", "brief")] == [True, False, False, False]
-    assert sum(verdicts.values()) <= len(verdicts) / 500
+    assert [verdicts[rows[0]["user_id"]] for rows in machines] == [True] * len(machines)
+    assert [verdicts[user] for user in ("guest", "untimed", "brief")] == [False] * 3
+    assert sum(verdicts.values()) - len(machines) <= len(verdicts) / 500
 
 
 def test_top_pages_leave_out_a_crawler_among_odd_users(spark, awkward_dir):
