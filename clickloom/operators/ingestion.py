@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.json_text import number_mark, with_quoted_numbers, with_restored_numbers
 from clickloom.functions.topics import (
     DEFAULT_PREFIX,
     is_legal_topic,
@@ -47,7 +48,12 @@ def judge_requests(requests: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
     """
     is_valid = F.size("faults") == 0
     # With an array schema, from_json reads a lone object as an array of one.
-    rows = computed_once(with_faults(requests), events=F.when(is_valid, F.from_json("body", f"array<{EVENT_JSON}>")))
+    events = F.transform(
+        F.from_json(with_quoted_numbers("body", "mark"), f"array<{EVENT_JSON}>"),
+        lambda event: event.withField("metadata", with_restored_numbers(event["metadata"], "mark")),
+    )
+    marked = computed_once(with_faults(requests), mark=number_mark("body"))
+    rows = computed_once(marked, events=F.when(is_valid, events)).drop("mark")
     routable = F.forall("events", lambda event: is_legal_topic(topic_name(event["event_type"], prefix)))
     status = (
         F.when(~F.col("endpoint").isin(*ENDPOINTS), "unknown_endpoint")

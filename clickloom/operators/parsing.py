@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.json_text import number_mark, with_quoted_numbers, with_restored_numbers
 from clickloom.functions.times import day_of, event_time, minute_of, window_label
 from clickloom.functions.topics import DEFAULT_PREFIX, is_subscribed
 from clickloom.functions.validation import EVENT_VALUES, event_faults, is_valid_event, whole_value_fault
@@ -52,7 +53,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     event = {name: F.when(valid, members[name].cast("string")) for name in TEXT_MEMBERS}
     event["timestamp_text"] = event.pop("timestamp")
     # Taken from the text, as a VARIANT would respell numbers and reorder members.
-    event["metadata"] = F.when(valid & ~F.is_variant_null(members["metadata"]), F.get_json_object(text, "$.metadata"))
+    mark = number_mark(text)
+    metadata = with_restored_numbers(F.get_json_object(with_quoted_numbers(text, mark), "$.metadata"), mark)
+    event["metadata"] = F.when(valid & ~F.is_variant_null(members["metadata"]), metadata)
     return computed_once(rows, ts=event_time(event["timestamp_text"])).withColumns(event)
 
 

@@ -4,6 +4,8 @@ import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -65,6 +67,11 @@ def event_json(**members):
     return json.dumps({"user_id": "u", "event_type": "click", "timestamp": "2026-04-13T12:00:00Z", **members})
 
 
+def exact_json(text):
+    """JSON with its numbers as decimals, so that no lost digit goes unseen."""
+    return json.loads(text, parse_float=Decimal)
+
+
 def log_rows(payloads, first_offset=0, **columns):
     """Payloads as consecutive records of one topic partition."""
     place = {"topic": "events.any", "partition_no": 0, "appended_at": at("12:00:00"), **columns}
@@ -136,7 +143,7 @@ def _bag(columns, rows):
 def _comparable(column, value):
     if column in JSON_COLUMNS and isinstance(value, str):
         try:
-            return json.dumps(json.loads(value), sort_keys=True)
+            return json.dumps(exact_json(value), sort_keys=True, default=lambda number: str(Fraction(number)))
         except ValueError:
             return value
     return _zoned(value)

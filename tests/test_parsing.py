@@ -4,13 +4,15 @@ import json
 import random
 import re
 from datetime import UTC, datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import event_time
+from clickloom.operators.ingestion import outgoing_records, published_events
 from clickloom.operators.parsing import parsed_records
-from clickloom.schemas import EVENT_COLUMNS, EVENT_MEMBERS, OPTIONAL_TEXT_MEMBERS, REQUIRED_MEMBERS
-from tests.support import event_json, frame, log_frame, tuples
+from clickloom.schemas import EVENT_COLUMNS, EVENT_MEMBERS, INGEST_REQUESTS, OPTIONAL_TEXT_MEMBERS, REQUIRED_MEMBERS
+from tests.support import event_json, exact_json, frame, log_frame, tuples
 
 TIME_FORM = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?"
 
@@ -29,7 +31,7 @@ def refuse(constant):
 
 def expected_members(payload):
     try:
-        event = json.loads(payload.decode(), parse_constant=refuse)
+        event = json.loads(payload.decode(), parse_float=Decimal, parse_constant=refuse)
     except ValueError:
         return None
     is_valid = (
@@ -63,13 +65,24 @@ def test_damaged_payloads_are_judged_and_decoded_as_python_would(spark):
 
     parsed = parsed_records(log_frame(spark, payloads)).select("record_offset", "is_valid", *EVENT_COLUMNS).drop("ts")
     found = {
-        payloads[offset]: [*texts, metadata and json.loads(metadata)] if is_valid else None
+        payloads[offset]: [*texts, metadata and exact_json(metadata)] if is_valid else None
         for offset, is_valid, *texts, metadata in tuples(parsed)
     }
     assert {payload: found[payload] for payload in payloads if found[payload] != expected_members(payload)} == {}
     assert 1_000 < sum(members is not None for members in found.values()) < len(found) - 1_000
 
 
+def test_numbers_in_metadata_keep_every_digit(spark):
+    numbers = '"a": 12345678901234567.89, "b": [1e400, -1E-400, {"c": 0.10}], "d": 1' + "0" * 60
+    texts = json.dumps({'1 "2" \\': "3.5\\", "long": 'x 1 \\"' * 50_000})
+    metadata = f'{{{numbers}, "texts": {texts}, "e": -0.5}}'
+    sent = event_json(other=1.5, metadata="?").replace('"?"', metadata)
+    bodies = [(0, None, "/event", sent), (1, None, "/events/batch", f"[{sent}, {sent}]")]
+    published = published_events(outgoing_records(frame(spark, bodies, INGEST_REQUESTS))).select("payload")
+    parsed = parsed_records(log_frame(spark, [sent, *(payload for (payload,) in tuples(published))]))
+    assert [exact_json(text) for (text,) in tuples(parsed.select("metadata"))] == [exact_json(metadata)] * 4
+
+
 def test_damaged_timestamps_are_read_as_python_would(spark):
     rng = random.Random(12)
     originals = ["2024-02-29", "2026-12-31 23:59:59", "1969-12-31T00:00:00.123456789Z", "2026-09-21T19:04:00.5-17:30"]
