@@ -14,7 +14,7 @@ from clickloom.operators.parsing import having
 from clickloom.operators.skew import hot_keys, salted_join, with_every_salt, with_one_salt
 from clickloom.operators.visits import page_moves, visit_events
 from clickloom.session import with_settings
-from clickloom.storage.workspace import cached, materialize
+from clickloom.storage.workspace import cached, materialize, release
 
 DAMPING = 0.85
 SCORE_TOLERANCE = 1e-7
@@ -41,18 +41,19 @@ def page_importance(events: DataFrame, damping: float = DAMPING, tolerance: floa
     ]
 
     start = {"score": F.lit(1.0), "before": F.lit(0.0), "dead_end": F.col("departures") == 0}
-    scores = edges.where(is_loop).withColumns(start)
+    checked = edges.where(is_loop).withColumns(start)
     with _passing_along(edges) as send:
         while True:
-            pages, total, stranded, change = scores.agg(*progress).first()
-            scores = scores.select("page_url", (F.col("score") / F.lit(total)).alias("score"))
+            pages, total, stranded, change = checked.agg(*progress).first()
+            scores = checked.select("page_url", (F.col("score") / F.lit(total)).alias("score"))
             if not pages or change * damping / (1 - damping) <= tolerance:
                 return scores
             # The even share is refreshed only here. That is enough, as any fixed one leads to the same proportions.
             scores = scores.withColumn("base", F.lit((1 - damping + damping * stranded / total) / pages))
             for _ in range(SCORE_STEPS_PER_CHECK - 1):
                 scores = send(scores).groupBy(receiver).agg(*received)
-            scores = materialize(send(scores).groupBy(receiver).agg(*received, *for_check))
+            checked, outdated = materialize(send(scores).groupBy(receiver).agg(*received, *for_check)), checked
+            release(outdated)
 
 
 def page_click_depth(events: DataFrame, front_page: str = FRONT_PAGE) -> DataFrame:
@@ -69,9 +70,11 @@ def page_click_depth(events: DataFrame, front_page: str = FRONT_PAGE) -> DataFra
     reached = pages.where(F.col("page_url") == front_page).withColumns({"depth": F.lit(0), "is_new": F.lit(True)})
     with _passing_along(edges) as send:
         while not reached.where("is_new").isEmpty():
+            outdated = reached
             for _ in range(DEPTH_STEPS_PER_CHECK):
                 reached = send(reached).where(is_loop | F.col("is_new")).groupBy(receiver).agg(*received)
             reached = materialize(reached)
+            release(outdated)
     return pages.join(reached.drop("is_new"), "page_url", "left")
 
 

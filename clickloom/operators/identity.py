@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import skew
 from clickloom.operators.parsing import having
-from clickloom.storage.workspace import materialize
+from clickloom.storage.workspace import materialize, release
 
 
 def linked_user_groups(events: DataFrame) -> DataFrame:
@@ -46,11 +46,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         has_hubs = most_links > skew.ROWS_PER_SALT
         names = materialize(_foremost_neighbours(edges, has_hubs, seed=len(renamings)))
         renamings.append((names, has_hubs))
+        outdated = edges
         # The edges run both ways, so renaming one end and swapping the ends, twice over, renames both.
         for _ in range(2):
             swapped = (F.col("target").alias("node"), F.col("name").alias("target"))
             edges = _join(edges, names, "node", "target", has_hubs).select(*swapped).distinct()
         edges = materialize(edges.where(is_link))
+        release(outdated)
 
     # A name that the next graph lacks stands for a finished component. Names recur, so the step is part of the label.
     labels = edges.select("node", F.col("node").alias("component"))

@@ -11,6 +11,7 @@ from clickloom.functions.aggregates import sums, total_and_errors
 from clickloom.functions.times import DAY, minute_of, period_no, plus_seconds
 from clickloom.operators.ordering import running
 from clickloom.operators.parsing import having
+from clickloom.operators.skew import salted_join
 from clickloom.storage.workspace import materialize
 
 SESSION_GAP = 1_800
@@ -21,13 +22,13 @@ SESSIONS = "user_id string, session_start timestamp, session_end timestamp, n bi
 def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Each user's numbered sessions, with their events, purchases and exact number of distinct pages."""
     slotted = having(events, "ts").withColumn("slot", period_no("ts", gap))
-    numbers = _chained(slotted.groupBy("user_id", "slot").agg(*_extent("ts", "ts")), gap)
     purchases = F.count_if(F.col("event_type") == "purchase").alias("purchases")
-    by_page = slotted.groupBy("user_id", "slot", "page_url").agg(
-        *_extent("ts", "ts"), F.count("*").alias("n"), purchases
+    by_page = materialize(
+        slotted.groupBy("user_id", "slot", "page_url").agg(*_extent("ts", "ts"), F.count("*").alias("n"), purchases)
     )
+    numbers = _chained(by_page.groupBy("user_id", "slot").agg(*_extent()), gap).select("user_id", "slot", "session_no")
     return (
-        by_page.join(numbers.select("user_id", "slot", "session_no"), ["user_id", "slot"])
+        salted_join(by_page, numbers, ["user_id", "slot"], ["page_url"])
         .groupBy("user_id", "session_no")
         .agg(*_extent(), *sums("n", "purchases"), F.count_distinct("page_url").alias("pages"))
     )

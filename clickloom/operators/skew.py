@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,8 +20,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     holds under a ten-thousandth of the rows, and is joined in the ordinary way.
     """
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    return sizes.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).select("key_hash", salts.alias("salts"))
+    return sizes.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).select("key_hash", _salts())
+
+
+def sketched_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`hot_keys`, from a frequent-items sketch, for keys so various that a count would shuffle them all.
+
+    It finds every key with more than a ten-thousandth of the rows. Its counts can differ between runs, so store it.
+    """
+    heaviest = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})").alias("heaviest")
+    sizes = rows.select(F.xxhash64(*keys).alias("key_hash")).agg(heaviest).select(F.inline("heaviest"))
+    return sizes.where(F.col("count") > ROWS_PER_SALT).select(F.col("item").alias("key_hash"), _salts())
 
 
 def with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,6 +60,13 @@ def salted_join(
     return salted.join(with_every_salt(lookup, hot, keys), [*keys, "salt"], how).drop("salt")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is within ``MAX_BROADCAST_ROWS`` and ``MAX_BROADCAST_BYTES``. No more rows than that are read."""
+    widths = table.select(sum(map(_bytes_of, table.schema)).alias("bytes")).limit(MAX_BROADCAST_ROWS + 1)
+    rows, size = widths.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+    return rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -59,10 +77,10 @@ def lookup_join(
 ) -> DataFrame:
     """An inner or left join to a narrow table that is usually small, such as one that grows only with the clock.
 
-    The table is counted first, so it should be a stored one. Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and
-    ``rows`` are not shuffled at all. Beyond that the join is salted.
+    The table is measured first, so it should be a stored one. If it :func:`is_small` it is broadcast, and ``rows``
+    are not shuffled at all. Otherwise the join is salted.
     """
-    if lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+    if is_small(lookup):
         lookup = F.broadcast(lookup)
     else:
         hot = hot_keys(rows, keys)
@@ -73,3 +91,15 @@ def lookup_join(
     if condition is not None:
         matches.append(condition)
     return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop("salt", *theirs.values())
+
+
+def _salts() -> Column:
+    return F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("salts")
+
+
+def _bytes_of(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(field.name)).cast("bigint")
+    if isinstance(field.dataType, AtomicType):
+        return F.lit(8)
+    return 8 + F.zeroifnull(F.octet_length(F.col(field.name).cast("string"))).cast("bigint")

@@ -14,7 +14,7 @@ from clickloom.functions.times import day_of, period_start, second_of
 from clickloom.functions.validation import json_string
 from clickloom.operators.ordering import neighbours
 from clickloom.operators.parsing import computed_once, having, with_json
-from clickloom.operators.skew import hot_keys, salted_join, with_salt_count
+from clickloom.operators.skew import salted_join, sketched_hot_keys, with_salt_count
 from clickloom.storage.workspace import materialize
 
 # The session comes first, as Spark sorts fastest by a key whose first bytes already differ.
@@ -132,7 +132,8 @@ def page_transitions(events: DataFrame) -> DataFrame:
 def _with_slices(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Add the start of each row's ``slice``: ten minutes long, or one second where a visit's ``events`` crowd them."""
     keys, usual = [*VISIT, "slice"], period_start("ts", SLICE_SECONDS)
-    sliced = with_salt_count(rows.withColumn("slice", usual), hot_keys(events.withColumn("slice", usual), keys), keys)
+    crowded = materialize(sketched_hot_keys(events.withColumn("slice", usual), keys))
+    sliced = with_salt_count(rows.withColumn("slice", usual), crowded, keys)
     return sliced.withColumn("slice", F.when(F.col("salts") > 1, second_of("ts")).otherwise(usual)).drop("salts")
 
 

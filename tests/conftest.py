@@ -35,12 +35,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +68,9 @@ def failing_commits(monkeypatch):
 def salt_early(monkeypatch):
     """Makes a key hot from a few rows on, so that small inputs take the salted paths."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
+
+
+def _tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -73,6 +73,16 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, rows, broadcast_limit,
     assert bag(joined) == bag(rows.join(lookup, (rows.key == lookup.key) & condition, "left").drop(lookup.key))
 
 
+def test_few_rows_can_be_too_many_bytes_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 5_000)
+    short, long = (frame(spark, [("/" * length, 1), (None, None)], "url string, n bigint") for length in (10, 6_000))
+    assert [skew.is_small(table) for table in (short, long, long.select(F.array(F.struct("url")).alias("urls")))] == [
+        True,
+        False,
+        False,
+    ]
+
+
 def test_salt_splits_a_hot_key_into_small_groups(rows, salt_early):
     salted = skew.with_one_salt(rows, skew.hot_keys(rows, ["key"]), ["key"], ["place"])
     assert max(size for *_, size in tuples(salted.groupBy("key", "salt").count())) <= 3 * skew.ROWS_PER_SALT
