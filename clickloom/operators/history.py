@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import DAY, MINUTE, event_time, instant, minute_of, period_no, plus_seconds
-from clickloom.operators.ordering import join_spans, running, top
+from clickloom.functions.times import HOUR, event_time, instant, period_no
+from clickloom.operators.ordering import top
 from clickloom.operators.parsing import computed_once, having
 from clickloom.operators.skew import lookup_join
 from clickloom.operators.snapshots import HISTORY_KEY, METRICS, unexpired_snapshots
@@ -16,6 +16,8 @@ HISTORY_ENDPOINT = "/analytics/history"
 DEFAULT_START = datetime(2000, 1, 1, tzinfo=UTC)
 DEFAULT_LIMIT = 60
 
+_NEVER = 2**63 - 1
+
 
 def history(
     snapshots: DataFrame,
@@ -38,35 +40,22 @@ def refused_calls(calls: DataFrame) -> DataFrame:
 def answer_calls(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Answer every logged history call, at about the cost of the answers rather than calls times snapshots.
 
-    Snapshots are numbered newest first, which turns a call's time range into a range of positions. If nothing up to
-    the last wanted position has expired, the call reads just those. Otherwise it reads its whole range.
+    The history is summarised by hour. A call walks those summaries from the newest in its range, skips the hours in
+    which all has expired, and stops once it is sure to have enough. It is then joined with only the hours it chose.
     """
     reads = _read_arguments(calls).where(
         F.col("reason").isNull() & (F.col("start") <= F.col("end")) & (F.col("wanted") > 0)
     )
-    before_start = F.timestamp_micros(F.unix_micros("start") - 1).alias("before_start")
-    reads = reads.select("call_id", F.unix_seconds("called_at").alias("now"), "wanted", "end", before_start)
-
-    points = _positions(snapshots, reads.select(F.explode(F.array("end", "before_start")).alias("bound")))
-    spans = _newest_position_spans(points)
-    ranges = join_spans(reads, "end", spans).withColumnRenamed("position", "first")
-    ranges = join_spans(ranges, "before_start", spans).withColumnRenamed("position", "beyond")
-    ranges = ranges.where(F.col("first") < F.col("beyond"))
-
-    numbered = having(points, "sk")
-    last_wanted = F.least(F.col("first") + F.col("wanted"), F.col("beyond")) - 1
-    last = F.when(F.col("soonest_ttl") <= F.col("now"), F.col("beyond") - 1).otherwise(F.col("position"))
-    ranges = ranges.withColumn("position", last_wanted)
-    candidates = lookup_join(ranges, numbered.select("position", "soonest_ttl"), ["position"], ["call_id"]).select(
-        "call_id", "now", "wanted", F.explode(F.sequence("first", last)).alias("position")
-    )
+    hour = period_no("taken_at", HOUR).alias("hour")
+    stored = materialize(_timed(snapshots).select(hour, "taken_at", "sk", "ttl", *METRICS))
     is_live = F.col("ttl").isNull() | (F.col("ttl") > F.col("now"))
-    matches = lookup_join(candidates, numbered, ["position"], ["call_id"], condition=is_live)
+    is_match = is_live & F.col("taken_at").between(F.col("start"), F.col("end"))
+    matches = lookup_join(_hours_to_read(reads, stored), stored, ["hour"], ["call_id"], condition=is_match)
 
     call = Window.partitionBy("call_id")
     ranked = matches.select(
         "call_id",
-        F.row_number().over(call.orderBy("position")).alias("rank_no"),
+        F.row_number().over(call.orderBy(F.desc("taken_at"), F.desc("sk"))).alias("rank_no"),
         F.least(F.count("*").over(call), F.col("wanted")).cast("int").alias("snapshot_count"),
         "sk",
         *METRICS,
@@ -98,27 +87,33 @@ def _read_arguments(calls: DataFrame) -> DataFrame:
     return arguments.withColumn("reason", reason)
 
 
-def _positions(snapshots: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Snapshots with their ``position`` and the ``soonest_ttl`` up to it.
-
-    The start of each minute that holds a bound is put among them as a marker, without an ``sk``. It takes the
-    position of the newest snapshot at or before it, so a bound finds its place within its own minute.
-    """
-    markers = bounds.select(minute_of("bound").alias("taken_at")).distinct()
-    stored = _timed(snapshots).select("taken_at", "sk", "ttl", *METRICS)
-    is_marker = F.col("sk").isNull()
-    counted = running(
-        materialize(stored.unionByName(markers, allowMissingColumns=True)),
-        -period_no("taken_at", DAY),
-        [F.desc("taken_at"), F.desc_nulls_first("sk")],
-        sums={"position": (~is_marker).cast("int")},
-        minima={"soonest_ttl": "ttl"},
+def _hours_to_read(reads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each call once for every ``hour`` that it needs. The summaries are sent to every task: 60 bytes an hour."""
+    expiry = F.coalesce("ttl", F.lit(_NEVER))
+    hours = stored.groupBy("hour").agg(
+        F.count("*").alias("snapshots"),
+        F.min("taken_at").alias("first"),
+        F.max("taken_at").alias("last"),
+        F.min(expiry).alias("soonest"),
+        F.max(expiry).alias("latest"),
     )
-    return materialize(counted.withColumn("position", F.col("position") + is_marker.cast("int")))
-
-
-def _newest_position_spans(points: DataFrame) -> DataFrame:
-    """For each stretch of time within a minute, the position of the newest snapshot at or before it."""
-    instants = points.groupBy(F.col("taken_at").alias("since")).agg(F.min("position").alias("position"))
-    next_instant = F.lead("since").over(Window.partitionBy(minute_of("since")).orderBy("since"))
-    return instants.withColumn("until", F.coalesce(next_instant, plus_seconds(minute_of("since"), MINUTE)))
+    newest_first = hours.agg(F.sort_array(F.collect_list(F.struct("*")), asc=False)).scalar()
+    now, start, end = F.col("now"), F.col("start"), F.col("end")
+
+    def may_match(hour: Column) -> Column:
+        return (hour["latest"] > now) & (hour["last"] >= start) & (hour["first"] <= end)
+
+    def progress(needed: Column, sure: Column) -> Column:
+        return F.struct(needed.alias("needed"), sure.cast("bigint").alias("sure"))
+
+    def step(so_far: Column, hour: Column) -> Column:
+        all_match = (hour["soonest"] > now) & (hour["first"] >= start) & (hour["last"] <= end)
+        is_short = so_far["sure"] < F.col("wanted")
+        sure = so_far["sure"] + all_match.cast("int") * hour["snapshots"]
+        return progress(so_far["needed"] + is_short.cast("int"), sure)
+
+    arguments = ["call_id", "wanted", "start", "end", "now"]
+    informed = reads.withColumns({"now": F.unix_seconds("called_at"), "hours": newest_first})
+    needed = F.aggregate("hours", progress(F.lit(0), F.lit(0)), step)["needed"]
+    possible = informed.withColumn("hours", F.filter("hours", may_match))
+    return possible.select(*arguments, F.explode(F.slice("hours.hour", 1, needed)).alias("hour"))

@@ -1,6 +1,6 @@
 """Jobs on the stored snapshot history."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import instant
 from clickloom.operators import history
 from clickloom.operators.snapshots import unexpired_snapshots
+from clickloom.plans.sample_dates import LOG_ENDS_AT
 from clickloom.sources.tables import read_table
 from clickloom.storage.committed import publish
 from clickloom.storage.workspace import job_folder
 
-# The end of the recorded log.
-PURGED_AT = datetime(2026, 9, 22, 3, tzinfo=UTC)
-
 
 def snapshot_history(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Answer every logged history call with the newest live snapshots in its range, and write out those refused.
@@ -27,7 +25,7 @@ def snapshot_history(spark: SparkSession, data_dir: str, *, work_dir: str | None
 
 
 def expire_snapshots(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, as_of: datetime = PURGED_AT
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, as_of: datetime = LOG_ENDS_AT
 ) -> DataFrame:
     """Write the snapshots that outlive ``as_of``, and return them with the seconds that they have left.
 
