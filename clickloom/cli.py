@@ -61,19 +61,24 @@ def _count(spark: SparkSession, options: Namespace) -> None:
         archive_path=options.archive,
         snapshot_path=options.snapshots,
         overview_path=options.overview,
+        serving_path=options.serving,
         redis_url=options.redis,
     )
     job = AnalyticsJob(spark, options.work_dir, settings)
     if options.start_from:
-        job.store.start_from(spark.read.schema(COUNTER_ENTRIES).parquet(options.start_from))
-    job.start(_topics(spark, options).subscribe(options.prefix), options.interval).awaitTermination()
+        job.start_from(spark.read.schema(COUNTER_ENTRIES).parquet(options.start_from))
+    records = _topics(spark, options).subscribe(options.prefix)
+    if options.interval:
+        job.start(records, options.interval).awaitTermination()
+    else:
+        job.catch_up(records)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Read one of the dashboard's reports from the counters that 'count' keeps."""
     now = wall_clock()
     snapshots = snapshot_table(spark, options.snapshots).read() if options.snapshots else None
-    dashboard = Dashboard(_store(spark, options).entries(now), now, snapshots)
+    dashboard = Dashboard.of_store(_store(spark, options), now, snapshots)
     _emit(options.function(dashboard, **_settings(options)), options)
 
 
@@ -82,6 +87,11 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     export_entries(_store(spark, options).entries(wall_clock()), redis_connector(options.url))
 
 
+def _fold(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the batches of the counters that 'count' keeps as one, laid out for reads by key."""
+    _store(spark, options).fold()
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a job on a folder of Parquet tables."""
     _emit(options.function(spark, options.data_dir, **_settings(options)), options)
@@ -107,8 +117,9 @@ def _parser() -> ArgumentParser:
     count.add_argument("--archive", help="append the events to this archive")
     count.add_argument("--snapshots", help="write a snapshot to this table after every batch")
     count.add_argument("--overview", help="publish the overview here, as JSON, after every batch")
+    count.add_argument("--serving", help="copy the counters that each batch changed to this serving table")
     count.add_argument("--redis", metavar="URL", help="copy the counters that each batch changed to Redis")
-    count.add_argument("--start-from", help="exported counters whose all-time counts to carry on from")
+    count.add_argument("--start-from", help="exported counters to carry on from")
 
     reports = add("report", _report).add_subparsers(required=True, metavar="REPORT")
     for name, method in _public_functions(Dashboard, Dashboard.__module__).items():
@@ -120,6 +131,8 @@ def _parser() -> ArgumentParser:
     export.add_argument("url", help="such as redis://localhost:6379")
     _add_store_options(export)
 
+    _add_store_options(add("fold", _fold))
+
     runs = add("run", _run).add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         run = _describe(runs.add_parser(name, help=_summary(job)), job)
@@ -155,7 +168,8 @@ def _describe(parser: ArgumentParser, function: Callable[..., DataFrame]) -> Arg
             reading = {"nargs": "+", "type": get_args(kind)[0]}
         else:
             reading = {"type": _CONVERTERS.get(kind, kind)}
-        required = setting.default is setting.empty
+        # A date that a job has by default belongs to the sample tables.
+        required = setting.default is setting.empty or isinstance(setting.default, date)
         hint = None if required else f"default: {setting.default}"
         option = "--" + setting.name.replace("_", "-")
         parser.add_argument(option, default=SUPPRESS, required=required, help=hint, **reading)

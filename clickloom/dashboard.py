@@ -1,30 +1,42 @@
 """Every read that a dashboard asks for, answered from a counter store and a snapshot table."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickloom.functions.rates import error_severity
 from clickloom.operators import drilldowns, history, overview, reports
 from clickloom.operators.layout import decode_counters, unexpired
+from clickloom.sources.stores import LiveStore, ServingTable
 
 
 class Dashboard:
     """The state of things at ``as_of``. Each method reads only the keys that it needs.
 
-    ``entries`` are in the key-value layout: an export, or :meth:`LiveStore.entries` of a running job.
+    ``read`` gives the counters of some families, or of one entity in them.
     """
 
-    def __init__(self, entries: DataFrame, as_of: datetime, snapshots: DataFrame | None = None):
-        self.entries = unexpired(entries, as_of)
+    def __init__(self, read: Callable[..., DataFrame], as_of: datetime, snapshots: DataFrame | None = None):
+        self._read = read
         self.as_of = as_of
         self.snapshots = snapshots
 
+    @classmethod
+    def of_store(cls, store: LiveStore | ServingTable, as_of: datetime, snapshots: DataFrame | None = None) -> Self:
+        """On a running job's store, in which a drill-down opens only its own families and bucket."""
+        return cls(partial(store.counters, as_of), as_of, snapshots)
+
+    @classmethod
+    def of_entries(cls, entries: DataFrame, as_of: datetime, snapshots: DataFrame | None = None) -> Self:
+        """On an export in the key-value layout."""
+        return cls(partial(decode_counters, unexpired(entries, as_of)), as_of, snapshots)
+
     def summary(self) -> DataFrame:
         """The whole overview as one nested row."""
-        return overview.overview(partial(decode_counters, self.entries))
+        return overview.overview(self._read)
 
     def event_counts(self) -> DataFrame:
         """All-time events by type."""
@@ -83,11 +95,10 @@ class Dashboard:
         return history.history(self.snapshots, self.as_of, start, end, limit).orderBy("rank_no")
 
     def _counters(self, *families: str) -> DataFrame:
-        return decode_counters(self.entries, families)
+        return self._read(families)
 
     def _timeline(self, family: str, *figures: str) -> DataFrame:
         return overview.minute_figures(self._counters(family)).select("window_label", *figures).orderBy("window_label")
 
     def _drill(self, drilldown: drilldowns.Drilldown, value: str) -> DataFrame:
-        own = self.entries.where(F.col("counter_key").isin([f"{family}:{value}" for family in drilldown.families]))
-        return drilldowns.drilldown_reports(decode_counters(own, drilldown.families), drilldown)
+        return drilldowns.drilldown_reports(self._read(drilldown.families, value), drilldown)

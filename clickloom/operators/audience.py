@@ -1,13 +1,11 @@
 """Exact daily figures. Each starts from one row per user and day, so a busy user weighs no more than any other."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import sum_if, total_and_errors
 from clickloom.functions.rates import error_rate, rounded_ratio
-from clickloom.functions.times import DAY, day_of
+from clickloom.functions.times import day_of
 from clickloom.operators.ordering import running
 from clickloom.operators.parsing import having, in_minutes
 from clickloom.storage.workspace import materialize
@@ -59,22 +57,14 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics(events: DataFrame, wanted: Column | None = None, last_day: date | None = None) -> DataFrame:
-    """The headline figures of each day up to ``last_day`` whose ``event_date`` meets ``wanted``.
-
-    Earlier days are read as well, since the figures to date need them, but only their users are counted.
-    """
-    wanted = F.lit(True) if wanted is None else wanted
-    timed = in_minutes(events).withColumn("event_date", day_of("ts"))
-    if last_day:
-        timed = timed.where(F.col("ts") < F.timestamp_seconds((F.unix_date(F.lit(last_day)).cast("long") + 1) * DAY))
-
+def daily_metrics(events: DataFrame) -> DataFrame:
+    """The headline figures that each day's own events give."""
     details = ("user_id", "page_url", "window_start")
     counts = (
-        timed.withColumns({name: F.when(wanted, F.col(name)) for name in ("page_url", "window_start")})
+        in_minutes(events)
+        .withColumn("event_date", day_of("ts"))
         .groupingSets([("event_date", name) for name in details], "event_date", *details)
         .agg(*total_and_errors())
-        .withColumn("first_day", F.min("event_date").over(Window.partitionBy(*details)))
     )
     is_user = F.col("user_id").isNotNull()
     peak = F.min(F.when(F.col("window_start").isNotNull(), F.struct(-F.col("total"), "window_start", "total")))
@@ -85,15 +75,15 @@ def daily_metrics(events: DataFrame, wanted: Column | None = None, last_day: dat
         F.count("page_url").alias("pages"),
         peak["window_start"].alias("peak_minute"),
         peak["total"].alias("peak_events"),
-        F.count_if(is_user & (F.col("first_day") == F.col("event_date"))).alias("new_users"),
     )
+    return days.withColumn("rate", error_rate())
+
+
+def figures_to_date(totals: DataFrame, first_days: DataFrame) -> DataFrame:
+    """Each day's events and users so far, from each day's ``total`` and the ``event_date`` of each user's first."""
+    days = totals.join(first_days.groupBy("event_date").agg(F.count("*").alias("new_users")), "event_date", "left")
     to_date = {"events_to_date": "total", "users_to_date": "new_users"}
-    return (
-        running(materialize(days), F.year("event_date"), ["event_date"], to_date)
-        .where(wanted)
-        .withColumn("rate", error_rate())
-        .select("event_date", "total", "errors", "rate", "users", "pages", "peak_minute", "peak_events", *to_date)
-    )
+    return running(materialize(days), F.year("event_date"), ["event_date"], to_date).select("event_date", *to_date)
 
 
 def _user_days(events: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.parsing import having
+
 DIMENSIONS = ("event_type", "user_id", "page_url", "device")
 
 GROUPINGS = {
@@ -48,7 +50,8 @@ def dimension_counts(events: DataFrame, groupings: Collection[str] = tuple(GROUP
     """
     used = [name for name in DIMENSIONS if any(name in GROUPINGS[grouping] for grouping in groupings)]
     sets = [GROUPINGS[grouping] for grouping in groupings]
-    counts = events.groupingSets(sets, *used).agg(F.count("*").alias("n"), F.grouping_id().alias("unused"))
+    needed_by_all = having(events, *(name for name in used if all(name in grouped for grouped in sets)))
+    counts = needed_by_all.groupingSets(sets, *used).agg(F.count("*").alias("n"), F.grouping_id().alias("unused"))
 
     # A grouping id has a bit for each column that the grouping leaves out. Any further null came from the events.
     bits = {name: 1 << position for position, name in enumerate(reversed(used))}
@@ -65,9 +68,7 @@ def as_counters(counts: DataFrame, families: Collection[str] = tuple(FAMILIES))
     """Recast :func:`dimension_counts` as counters. Page by device serves two families, once each way."""
     served: dict[str, list[Column]] = {}
     for family in families:
-        entity, name = FAMILIES[family]
-        counter = F.struct(F.lit(family).alias("family"), _text(entity).alias("entity"), F.col(name).alias("name"))
-        served.setdefault(_grouping_of(family), []).append(counter)
+        served.setdefault(_grouping_of(family), []).append(_counter_in(family))
     counters = choose(F.col("grouping_name"), {grouping: F.array(*structs) for grouping, structs in served.items()})
     return counts.where(F.col("grouping_name").isin(*served)).select(F.inline(counters), "n")
 
@@ -78,6 +79,24 @@ def count_events(events: DataFrame, families: Collection[str] = tuple(FAMILIES))
     return as_counters(dimension_counts(events, groupings), families)
 
 
+def running_totals(events: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """For a stream in update mode: the counters that a batch changes, with their whole ``n``, and if each ``is_new``.
+
+    ``opening`` is a stream of the counters that there were before the first event.
+    """
+    counters = (F.when(_counts_in(family), _counter_in(family)) for family in FAMILIES)
+    # In a stream this is the batch's time as logged with its offsets, so a replayed batch has the same one.
+    batch_time = F.current_timestamp().alias("batch_time")
+    counts = having(events.select(F.inline(F.array(*counters)), F.lit(1).alias("n"), batch_time), "family")
+    if opening is not None:
+        counts = counts.unionByName(opening.withColumn("batch_time", F.timestamp_seconds(F.lit(0))))
+    is_new = F.min("batch_time") == F.max("batch_time")
+    totals = counts.groupBy("family", "entity", "name").agg(
+        F.sum("n").alias("n"), is_new.alias("is_new"), (F.unix_seconds(F.max("batch_time")) > 0).alias("has_events")
+    )
+    return totals.where("has_events").drop("has_events")
+
+
 def family_counts(counters: DataFrame, family: str, count: str = "n") -> DataFrame:
     """One family under the event's own column names, such as ``(user_id, page_url, n)`` for ``user_pages``."""
     named = zip(("entity", "name"), FAMILIES[family], strict=True)
@@ -98,6 +117,16 @@ def choose(key: Column, choices: dict[object, Column]) -> Column:
     return chosen
 
 
+def _counter_in(family: str) -> Column:
+    entity, name = FAMILIES[family]
+    return F.struct(F.lit(family).alias("family"), _text(entity).alias("entity"), F.col(name).alias("name"))
+
+
+def _counts_in(family: str) -> Column:
+    entity, name = FAMILIES[family]
+    return F.col(name).isNotNull() & F.col(entity or name).isNotNull()
+
+
 def _grouping_of(family: str) -> str:
     columns = set(FAMILIES[family]) - {None}
     return next(grouping for grouping, grouped in GROUPINGS.items() if set(grouped) == columns)

@@ -9,7 +9,8 @@ from clickloom.functions.aggregates import breakdown_map, record_list, sum_if
 from clickloom.functions.rates import percent_of_max
 from clickloom.operators.counters import FAMILIES, choose, of_family
 from clickloom.operators.ordering import top
-from clickloom.operators.skew import salted_join
+from clickloom.operators.skew import lookup_join, salted_join
+from clickloom.storage.workspace import materialize
 
 PAGE_LIMIT = 20
 FILTER_ENDPOINT = "/analytics/filter/"
@@ -122,10 +123,26 @@ def answer_lookups(calls: DataFrame, counters: DataFrame, page_limit: int = PAGE
             F.min(F.when(is_page, F.struct(-F.col("n"), "name")))["name"].alias("top_page"),
         )
     )
-    lookups = calls.where(F.col("endpoint").isin([FILTER_ENDPOINT + d.dimension for d in DRILLDOWNS])).select(
-        "call_id", F.substring_index("endpoint", "/", -1).alias("dimension"), F.col("lookup_value").alias("entity")
-    )
     status = F.when(F.col("entity").isNull(), "invalid").when(F.col("total").isNull(), "not_found").otherwise("found")
-    return salted_join(lookups, outlines, ["dimension", "entity"], ["call_id"], "left").select(
+    return salted_join(_lookups(calls), outlines, ["dimension", "entity"], ["call_id"], "left").select(
         "call_id", "dimension", status.alias("status"), "total", "type_count", "device_count", "page_count", "top_page"
     )
+
+
+def looked_up_entries(calls: DataFrame, counters: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
+    """The ranked entries of every entity that a logged call drills into, with its total. Only pages are cut."""
+    entity, order = ["dimension", "entity"], [F.desc("n"), "name"]
+    parts = {"dimension": F.substring_index("family", "_", 1), "facet": F.substring_index("family", "_", -1)}
+    named = counters.where(of_family(*DRILLDOWN_FAMILIES)).withColumns(parts).select(*entity, "facet", "name", "n")
+    found = materialize(lookup_join(named, materialize(_lookups(calls).select(entity).distinct()), entity, ["name"]))
+    is_page = F.col("facet") == "pages"
+    rank_no = F.row_number().over(Window.partitionBy(*entity, "facet").orderBy(*order))
+    pages = top(found.where(is_page), order, page_limit, entity)
+    total = F.zeroifnull(sum_if(F.col("facet") == "events", "n").over(Window.partitionBy(entity)))
+    return found.where(~is_page).withColumn("rank_no", rank_no).unionByName(pages).withColumn("total", total)
+
+
+def _lookups(calls: DataFrame) -> DataFrame:
+    return calls.where(F.col("endpoint").isin([FILTER_ENDPOINT + d.dimension for d in DRILLDOWNS])).select(
+        "call_id", F.substring_index("endpoint", "/", -1).alias("dimension"), F.col("lookup_value").alias("entity")
+    )

@@ -13,7 +13,7 @@ Key                           Field                   Counts
 Values go into keys unchanged, so they may be empty or hold colons. A minute is always the last 19 characters.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -31,7 +31,10 @@ MINUTE_FAMILIES = {
     "unique_users": (":", ("",)),
 }
 ALL_FAMILIES = (*FAMILIES, *MINUTE_FAMILIES)
+ENTRY_KEY = ("counter_key", "counter_field")
 
+# Part of the stored layout: a store must be read with the number that it was written with.
+_BUCKETS = 16
 _MINUTE_PATTERN = r"\d{4}-\d\d-\d\dT\d\d:\d\d:00"
 _MINUTE_LENGTH = 19
 
@@ -43,32 +46,52 @@ def encode_counters(counters: DataFrame, *extra: Column | str) -> DataFrame:
     return counters.select(key, F.col("name").alias("counter_field"), F.col("n").alias("amount"), *extra)
 
 
-def decode_counters(entries: DataFrame, families: Collection[str] = ALL_FAMILIES) -> DataFrame:
-    """The entries of the given families as counters, with a ``window_label``. Keys of other programs are skipped."""
+def decode_counters(
+    entries: DataFrame, families: Collection[str] = ALL_FAMILIES, entity: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The entries of some families, or of one entity in them, as counters with a ``window_label``.
+
+    Keys of other programs are skipped. The columns in ``keep`` are passed on.
+    """
+    if entity is not None:
+        entries = entries.where(F.col("counter_key").isin([f"{family}:{entity}" for family in families]))
     key = F.col("counter_key")
-    family = F.substring_index(key, ":", 1)
-    after_family = F.substr(key, F.length(family) + 2)
-    entity = F.when(family == "event_counts", F.left(after_family, F.length(after_family) - _MINUTE_LENGTH - 1)).when(
+    family, after_family = _key_parts()
+    named = F.when(family == "event_counts", F.left(after_family, F.length(after_family) - _MINUTE_LENGTH - 1)).when(
         family.isin([name for name, (entity_column, _) in FAMILIES.items() if entity_column]), after_family
     )
     return entries.where(reduce(or_, map(_belongs_to, families))).select(
         family.alias("family"),
-        entity.alias("entity"),
+        named.alias("entity"),
         F.when(family.isin(*MINUTE_FAMILIES), F.right(key, F.lit(_MINUTE_LENGTH))).alias("window_label"),
         F.col("counter_field").alias("name"),
         F.col("amount").alias("n"),
+        *keep,
     )
 
 
+def shard_columns() -> dict[str, Column]:
+    """Where a stored entry lies: under its family, and a bucket of what follows the family in its key."""
+    family, after_family = _key_parts()
+    known = F.when(family.isin(*ALL_FAMILIES), family).otherwise("other")
+    return {"key_family": known, "bucket": _bucket(after_family)}
+
+
+def in_shards(families: Collection[str], entity: str | None = None) -> Column:
+    """A test of :func:`shard_columns` for those that hold some families, or one entity in them."""
+    wanted = F.col("key_family").isin(*families)
+    return wanted if entity is None else wanted & (F.col("bucket") == _bucket(F.lit(entity)))
+
+
 def add_entries(entries: DataFrame) -> DataFrame:
     """Add up portions of entries, such as those of successive batches."""
-    entry = entries.groupBy("counter_key", "counter_field")
+    entry = entries.groupBy(*ENTRY_KEY)
     return entry.agg(F.sum("amount").alias("amount"), F.max("expires_at").alias("expires_at"))
 
 
 def entry_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each entry of ``after`` with its ``previous`` amount, null if it is new, and what was ``added`` since."""
-    entry = ["counter_key", "counter_field"]
+    entry = list(ENTRY_KEY)
     compared = after.join(before.select(*entry, F.col("amount").alias("previous")), entry, "left")
     added = F.col("amount") - F.zeroifnull("previous")
     return compared.select(*entry, "previous", added.alias("added"), "amount", "expires_at")
@@ -79,6 +102,21 @@ def unexpired(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.where(F.col("expires_at").isNull() | (F.col("expires_at") > instant(as_of)))
 
 
+def with_lasting_totals(entries: DataFrame) -> DataFrame:
+    """Clear any expiry that an export has on all-time entries, since those never expire."""
+    is_all_time = reduce(or_, map(_belongs_to, FAMILIES))
+    return entries.withColumn("expires_at", F.when(~is_all_time, F.col("expires_at")))
+
+
+def _key_parts() -> tuple[Column, Column]:
+    family = F.substring_index("counter_key", ":", 1)
+    return family, F.substr("counter_key", F.length(family) + 2)
+
+
+def _bucket(entity: Column) -> Column:
+    return F.pmod(F.xxhash64(entity), _BUCKETS).cast("string")
+
+
 def _belongs_to(family: str) -> Column:
     """Opens with a test of the key's start, which Parquet can use to skip other families."""
     key = F.col("counter_key")

@@ -7,14 +7,15 @@ a write renews the whole minute but only its own type.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import sums, total_and_errors, user_sketch
-from clickloom.functions.times import plus_seconds, window_label
-from clickloom.operators.layout import encode_counters
-from clickloom.operators.parsing import in_minutes
+from clickloom.functions.aggregates import sum_if, sums, total_and_errors, user_sketch
+from clickloom.functions.times import event_time, plus_seconds, window_label
+from clickloom.operators.counters import of_family
+from clickloom.operators.layout import MINUTE_FAMILIES, decode_counters, encode_counters
+from clickloom.operators.parsing import having, in_minutes
 from clickloom.operators.retention import MINUTE_AND_TYPE, with_life_no
 
 MINUTE_COUNTS = (
-    "window_start timestamp, event_type string, total bigint, errors bigint, users binary, "
+    "window_start timestamp, event_type string, total bigint, errors bigint, users binary, exported_users bigint, "
     "first_write timestamp, last_write timestamp"
 )
 
@@ -29,7 +30,25 @@ def count_minutes(written: DataFrame) -> DataFrame:
         .groupBy("window_start", "counted_as", "processed_at")
         .agg(*total_and_errors(), F.when(whole, user_sketch(F.when(whole, F.col("user_id")))).alias("users"))
         .withColumnsRenamed({"counted_as": "event_type", "processed_at": "first_write"})
-        .withColumn("last_write", F.col("first_write"))
+        .withColumns({"last_write": F.col("first_write"), "exported_users": F.lit(None).cast("bigint")})
+    )
+
+
+def from_entries(entries: DataFrame, lifetime: int) -> DataFrame:
+    """The minute keys of an export as one portion, each last written a ``lifetime`` before it expires.
+
+    An export has only a number of users and no sketch, so that number is kept as a floor under later estimates.
+    """
+    counters = decode_counters(having(entries, "expires_at"), MINUTE_FAMILIES, keep=["expires_at"])
+    timed = having(counters.withColumn("window_start", event_time("window_label")), "window_start")
+    written_at = plus_seconds(F.max("expires_at"), -lifetime)
+    return timed.groupBy("window_start", F.col("entity").alias("event_type")).agg(
+        sum_if(of_family("event_counts") | (F.col("name") == "total"), "n").alias("total"),
+        sum_if(F.col("name") == "errors", "n").alias("errors"),
+        F.lit(None).cast("binary").alias("users"),
+        sum_if(of_family("unique_users"), "n").alias("exported_users"),
+        written_at.alias("first_write"),
+        written_at.alias("last_write"),
     )
 
 
@@ -43,6 +62,7 @@ def merge_counts(portions: DataFrame, lifetime: int | None) -> DataFrame:
     return portions.groupBy(*MINUTE_AND_TYPE).agg(
         *sums("total", "errors"),
         F.when(F.col("event_type").isNull(), F.hll_union_agg("users")).alias("users"),
+        F.max("exported_users").alias("exported_users"),
         F.min("first_write").alias("first_write"),
         F.max("last_write").alias("last_write"),
     )
@@ -57,7 +77,7 @@ def as_entries(counts: DataFrame, lifetime: int | None) -> DataFrame:
     of_whole_minute = F.array(
         entry("error_rate", "total", F.col("total")),
         entry("error_rate", "errors", F.col("errors")),
-        entry("unique_users", "", F.hll_sketch_estimate("users")),
+        entry("unique_users", "", F.greatest(F.hll_sketch_estimate("users"), "exported_users")),
     )
     of_type = F.array(entry("event_counts", "", F.col("total")))
     counters = counts.select(
@@ -67,4 +87,4 @@ def as_entries(counts: DataFrame, lifetime: int | None) -> DataFrame:
         "last_write",
     )
     expires_at = F.lit(None).cast("timestamp") if lifetime is None else plus_seconds("last_write", lifetime)
-    return encode_counters(counters, expires_at.alias("expires_at"))
+    return encode_counters(having(counters, "n"), expires_at.alias("expires_at"))

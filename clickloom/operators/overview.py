@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from clickloom.functions.aggregates import breakdown_map, record_list, sum_if
 from clickloom.functions.rates import error_rate, percentage
 from clickloom.functions.times import event_time
-from clickloom.operators import reports
+from clickloom.operators import reports, summary
 from clickloom.operators.counters import of_family
 from clickloom.operators.layout import MINUTE_FAMILIES
 from clickloom.operators.ordering import running
+from clickloom.operators.summary import TOP_LIST_LENGTH
 from clickloom.storage.workspace import materialize
 
 # Gives the counters of some families. Each part of a report asks for its own, so that it reads no others.
 CounterReader = Callable[[Collection[str]], DataFrame]
 
-TOP_LIST_LENGTH = 5
-
 OVERVIEW = """
     total_events bigint, total_unique_users bigint, total_unique_pages bigint, total_errors bigint,
     latest_unique_users bigint, latest_error_rate double,
@@ -69,8 +68,21 @@ def overview(counters: CounterReader, top_list_length: int = TOP_LIST_LENGTH) ->
     Users and pages are first reduced to totals and top lists. What the last step gathers is only the document's own
     content: those, the type and device breakdowns, and the live minutes.
     """
+    return _document(reports.all_time_totals(counters(reports.TOTALS_FAMILIES)), counters, top_list_length)
+
+
+def live_overview(summarised: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The same from a summary of the all-time counters, and the counters of the minute families."""
+
+    def counters(families: Collection[str]) -> DataFrame:
+        return minutes if families == MINUTE_FAMILIES else summarised.where(of_family(*families))
+
+    return _document(summary.all_time_totals(summarised), counters, TOP_LIST_LENGTH)
+
+
+def _document(totals: DataFrame, counters: CounterReader, top_list_length: int) -> DataFrame:
     parts = {
-        "totals": reports.all_time_totals(counters(reports.TOTALS_FAMILIES)),
+        "totals": totals,
         "counter": counters(["event_type_counts", "device_counts"]).select("family", "name", "n"),
         "page": reports.top_pages(counters(["top_pages"]), top_list_length),
         "person": reports.top_users(counters(["events_per_user"]), top_list_length),

@@ -6,19 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import ColumnOrName
-from clickloom.functions.aggregates import record_list, sum_if, total_and_errors
+from clickloom.functions.aggregates import record_list, sum_if, sums, total_and_errors
 from clickloom.functions.rates import error_rate
 from clickloom.functions.times import DAY, instant, minute_of, period_no, second_of, snapshot_label
 from clickloom.operators.counters import of_family
 from clickloom.operators.ordering import join_spans, running
 from clickloom.operators.parsing import having
 from clickloom.operators.retention import MINUTE_LIFETIME, WHOLE_MINUTE, counter_states, live_spans
+from clickloom.operators.summary import unique_users
 from clickloom.storage.workspace import materialize
 
 HISTORY_KEY = "snapshot"
 SNAPSHOT_KEY = ("pk", "sk")
 SNAPSHOT_LIFETIME = 7 * DAY
-SNAPSHOT_FAMILIES = ("event_type_counts", "events_per_user", "device_counts", "error_rate")
 METRICS = ("total_events", "total_unique_users", "total_errors", "error_rate")
 
 
@@ -34,8 +34,11 @@ def stamped(metrics: DataFrame, taken_at: ColumnOrName) -> DataFrame:
     )
 
 
-def snapshot_of(counters: DataFrame, taken_at: datetime) -> DataFrame:
-    """The snapshot of live counters. The error rate is the latest minute's, and the errors are those still held."""
+def snapshot_of(summary: DataFrame, errors: DataFrame, taken_at: datetime) -> DataFrame:
+    """The snapshot of a summary and of the live ``error_rate`` counters.
+
+    The error rate is the latest minute's, and the errors are those still held.
+    """
 
     def error_field(name: str) -> Column:
         return of_family("error_rate") & (F.col("name") == name)
@@ -43,9 +46,9 @@ def snapshot_of(counters: DataFrame, taken_at: datetime) -> DataFrame:
     def latest(name: str) -> Column:
         return F.max_by("n", F.when(error_field(name), F.col("window_label")))
 
-    metrics = counters.where(of_family(*SNAPSHOT_FAMILIES)).agg(
+    metrics = summary.unionByName(errors, allowMissingColumns=True).agg(
         F.zeroifnull(sum_if(of_family("event_type_counts"), "n")).alias("total_events"),
-        F.count_if(of_family("events_per_user")).alias("total_unique_users"),
+        unique_users().alias("total_unique_users"),
         F.zeroifnull(sum_if(error_field("errors"), "n")).alias("total_errors"),
         F.zeroifnull(error_rate(latest("errors"), latest("total"))).alias("error_rate"),
         record_list(of_family("event_type_counts"), "name", "name", "n").alias("event_breakdown"),
@@ -75,16 +78,18 @@ def backfill_snapshots(written: DataFrame, lifetime: int = MINUTE_LIFETIME) -> D
     first write.
     """
     sets = [("processed_at", "event_type"), ("processed_at", "device"), ("processed_at", "window_start"), ("user_id",)]
-    added = materialize(
+    counts = (
         written.withColumns({"window_start": minute_of("ts"), "first_write": F.col("processed_at")})
         .groupingSets(sets, "processed_at", "event_type", "device", "window_start", "user_id")
         .agg(*total_and_errors("added", "added_errors"), F.min("first_write").alias("first_write"))
     )
-    # In the first three sets, a row's first write is simply its ``processed_at``.
-    seconds = added.groupBy(second_of("first_write").alias("snapshot_ts")).agg(
-        F.max("first_write").alias("last_write"),
+    # In the first three sets a row's first write is simply its own, so this merges only the users, by their first.
+    by_write = counts.groupBy(F.col("first_write").alias("processed_at"), "event_type", "device", "window_start")
+    added = materialize(by_write.agg(*sums("added", "added_errors"), F.count("user_id").alias("new_users")))
+    seconds = added.groupBy(second_of("processed_at").alias("snapshot_ts")).agg(
+        F.max("processed_at").alias("last_write"),
         sum_if(F.col("event_type").isNotNull(), "added").alias("new_events"),
-        F.count("user_id").alias("new_users"),
+        *sums("new_users"),
     )
     states = counter_states(having(added, "window_start"), WHOLE_MINUTE, lifetime)
     spans = live_spans(states, lifetime, ["total", "errors"])
@@ -108,9 +113,9 @@ def backfill_snapshots(written: DataFrame, lifetime: int = MINUTE_LIFETIME) -> D
     return stamped(metrics.join(breakdowns, "snapshot_ts"), "snapshot_ts")
 
 
-def _in_order(seconds: DataFrame, **sums: str) -> DataFrame:
+def _in_order(seconds: DataFrame, **summed: str) -> DataFrame:
     """Number the snapshots from 1 as ``snapshot_no``, and add running sums along them."""
-    return running(seconds, period_no("snapshot_ts", DAY), ["snapshot_ts"], {"snapshot_no": F.lit(1), **sums})
+    return running(seconds, period_no("snapshot_ts", DAY), ["snapshot_ts"], {"snapshot_no": F.lit(1), **summed})
 
 
 def _breakdowns(added: DataFrame, snapshots: DataFrame) -> DataFrame:

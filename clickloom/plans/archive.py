@@ -6,15 +6,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators import audience
-from clickloom.operators.parsing import consumed_events
-from clickloom.sources.archive import Archive
-from clickloom.sources.tables import archived_events, in_deliveries, read_for_parsing
-from clickloom.storage.committed import CommittedTable, Delivery
-from clickloom.storage.workspace import job_folder
+from clickloom.operators.drilldowns import FILTER_ENDPOINT, USER
+from clickloom.operators.parsing import triaged_records
+from clickloom.plans.sample_dates import FIRST_SCANNED_DAY, LAST_SCANNED_DAY
+from clickloom.schemas import EVENT_COLUMNS
+from clickloom.sources import upkeep
+from clickloom.sources.archive import SMALL_FILE_BYTES, Archive
+from clickloom.sources.daily import DAYS_PER_COMMIT, DailyMetrics
+from clickloom.sources.stores import CounterTable, quarantine_table
+from clickloom.sources.tables import archived_events, read_for_parsing, read_table, stream_table
+from clickloom.storage.commits import Delivery
+from clickloom.storage.workspace import job_folder, materialize, release
+from clickloom.streaming.analytics import ArchiveJob
 
 LOG_DELIVERIES = 3
 
+_FIRST_LOAD = Delivery("archived_events")
+
 
 def scan_archive(
     spark: SparkSession,
@@ -22,26 +30,88 @@ def scan_archive(
     *,
     work_dir: str | None = None,
     types: Sequence[str] | None = ("error", "purchase"),
-    first_day: date | None = date(2026, 9, 10),
-    last_day: date | None = date(2026, 9, 13),
+    first_day: date | None = FIRST_SCANNED_DAY,
+    last_day: date | None = LAST_SCANNED_DAY,
 ) -> DataFrame:
     """Store the events by type and day, then read some types and days without opening any other file.
 
     Both days are included, and ``None`` leaves a setting open. The archive is written only once in a ``work_dir``.
     """
-    return _loaded_archive(spark, data_dir, work_dir).read(types, first_day, last_day)
+    return _loaded_archive(spark, data_dir, job_folder(spark, work_dir)).read(types, first_day, last_day)
 
 
-def compact_archive(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Append the log's events to the archive in several deliveries, merge the small files, and describe the result.
+def compact_archive(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, small_bytes: int = SMALL_FILE_BYTES
+) -> DataFrame:
+    """Append the log's new events to the archive in several deliveries, merge the small files, and describe the result.
 
     Late events leave a small file in many old days, which slows every read. One row per type and day, with its events
-    and its number of files before and after.
+    and its number of files before and after. A later run in the same ``work_dir`` takes only the log's new files.
     """
-    archive = _loaded_archive(spark, data_dir, work_dir)
-    for number, records in enumerate(in_deliveries(read_for_parsing(spark, data_dir, "topic_records"), LOG_DELIVERIES)):
-        archive.append(consumed_events(records), Delivery("topic_records", number))
-    return archive.compact()
+    folder = job_folder(spark, work_dir)
+    archive = _loaded_archive(spark, data_dir, folder)
+    job = ArchiveJob(spark, folder, archive, deliveries=LOG_DELIVERIES)
+    job.catch_up(stream_table(spark, data_dir, "topic_records"))
+    before = archive.partitions(F.count_distinct("file").alias("files_before"))
+    archive.compact(small_bytes)
+    after = archive.partitions(
+        F.count("*").alias("n"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count_distinct("file").alias("files_after"),
+    )
+    return after.join(before, "partition").select("partition.*", *after.columns[1:-1], "files_before", "files_after")
+
+
+def repair_archive(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Restore from the log the events that failed writes left out of the archive in ``work_dir``.
+
+    One row per type and day, with the rows that were ``added``. No row is removed and no file rewritten, and a second
+    run adds only what is missing then.
+    """
+    folder = job_folder(spark, work_dir)
+    archive = _loaded_archive(spark, data_dir, folder)
+    records = materialize(triaged_records(read_for_parsing(spark, data_dir, "topic_records"), EVENT_COLUMNS))
+    quarantine_table(spark, f"{folder}/repair_quarantine").replace(records.where(~F.col("is_valid")))
+    before = archive.partitions(F.count("*").alias("rows_before"))
+    upkeep.restore_missing(archive, records.where("is_valid"))
+    release(records)
+    after = archive.partitions(F.count("*").alias("rows_after"), F.count_distinct("user_id").alias("users"))
+    compared = after.join(before, "partition", "left").fillna({"rows_before": 0})
+    added = F.col("rows_after") - F.col("rows_before")
+    return compared.select("partition.*", "rows_before", added.alias("added"), "rows_after", "users")
+
+
+def erase_users(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, erasure_list: str | None = None
+) -> DataFrame:
+    """Erase users from the archive and take their events off the all-time counters, since neither ever expires.
+
+    ``erasure_list`` is a Parquet table of ``user_id``; without it, the users of the logged user drill-downs are
+    erased. One row for each archive partition and counter entry, with what it held and what is ``remaining``, if
+    anything. Replaced files of earlier runs are set aside and logged, for the operator to delete.
+    """
+    folder = job_folder(spark, work_dir)
+    archive, counters = _loaded_archive(spark, data_dir, folder), CounterTable(spark, f"{folder}/counters")
+    counters.rebuild(archive.read(), _FIRST_LOAD)
+    if erasure_list:
+        users = spark.read.parquet(erasure_list)
+    else:
+        is_user_lookup = F.col("endpoint") == FILTER_ENDPOINT + USER.dimension
+        calls = read_table(spark, data_dir, "dashboard_calls").where(is_user_lookup)
+        users = calls.select(F.col("lookup_value").alias("user_id"))
+
+    def holdings(name: str) -> DataFrame:
+        day = F.coalesce(F.col("partition.event_date").cast("string"), F.lit(""))
+        sizes = archive.partitions(F.count("*").alias("n"))
+        partitions = sizes.select(F.lit("archive"), "partition.event_type", day, "n")
+        entries = counters.read().select(F.lit("counters"), "counter_key", "counter_field", "amount")
+        return partitions.union(entries).toDF("store", "entry_key", "entry_field", name)
+
+    before = materialize(holdings("previous"))
+    upkeep.erase_users(archive, counters, users)
+    return before.join(holdings("remaining"), before.columns[:-1], "left")
 
 
 def backfill_daily_metrics(
@@ -49,25 +119,26 @@ def backfill_daily_metrics(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    first_day: date = date.min,
-    last_day: date = date.max,
+    first_day: date | None = None,
+    last_day: date | None = None,
     only_missing: bool = False,
+    settled_history: bool = False,
+    days_per_commit: int = DAYS_PER_COMMIT,
 ) -> DataFrame:
     """Write each day's headline figures to a table partitioned by day.
 
-    The days in the range are replaced together and the others are left alone. With ``only_missing``, days that the
-    table already has are kept as well, which completes a backfill that was stopped.
+    The days in the range are replaced, ``days_per_commit`` at a time, and the others are left alone. With
+    ``only_missing``, days that the table already has are kept as well, which completes a backfill that was stopped.
+    With ``settled_history``, earlier days that were counted before are not looked at for late events.
     """
-    path = f"{job_folder(spark, work_dir)}/daily_metrics"
-    table = CommittedTable(spark, path, audience.DAILY_METRICS, partition_by=["event_date"])
-    kept = {day for (day,) in table.file_counts() if only_missing or not str(first_day) <= day <= str(last_day)}
-    wanted = (F.col("event_date") >= F.lit(str(first_day))) & ~F.col("event_date").isin(sorted(kept))
-    days = audience.daily_metrics(archived_events(spark, data_dir), wanted, last_day)
-    table.replace(days, partitions=lambda day: day not in kept)
+    table = DailyMetrics(spark, f"{job_folder(spark, work_dir)}/daily_metrics")
+    first_day, last_day = first_day or date.min, last_day or date.max
+    events = archived_events(spark, data_dir)
+    table.backfill(events, first_day, last_day, only_missing, settled_history, days_per_commit)
     return table.read()
 
 
-def _loaded_archive(spark: SparkSession, data_dir: str, work_dir: str | None) -> Archive:
-    archive = Archive(spark, f"{job_folder(spark, work_dir)}/archive")
-    archive.append(archived_events(spark, data_dir), Delivery("archived_events"))
+def _loaded_archive(spark: SparkSession, data_dir: str, folder: str) -> Archive:
+    archive = Archive(spark, f"{folder}/archive")
+    archive.append(archived_events(spark, data_dir), _FIRST_LOAD)
     return archive

@@ -1,7 +1,7 @@
 """Jobs on the key-value counter store: serving the dashboard from it, adding to it, and rebuilding it."""
 
 from collections.abc import Collection
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +11,15 @@ from clickloom.operators import audits, drilldowns, overview
 from clickloom.operators.counters import DIMENSIONS
 from clickloom.operators.layout import MINUTE_FAMILIES, decode_counters, entry_changes, unexpired
 from clickloom.operators.parsing import triaged_records
+from clickloom.plans.sample_dates import COUNTERS_EXPORTED_AT
 from clickloom.sources.stores import CounterTable, overview_table, quarantine_table
 from clickloom.sources.tables import archived_events, read_for_parsing, read_table
-from clickloom.storage.committed import Delivery
+from clickloom.storage.commits import Delivery
 from clickloom.storage.workspace import job_folder, materialize
 
-# The moment at which the ``stored_counters`` table was exported.
-EXPORTED_AT = datetime(2026, 9, 21, 19, tzinfo=UTC)
-
 
 def dashboard_summary(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, as_of: datetime = EXPORTED_AT
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, as_of: datetime = COUNTERS_EXPORTED_AT
 ) -> DataFrame:
     """Write the dashboard's overview as one JSON document, and return its totals, breakdowns and top lists.
 
@@ -33,7 +31,7 @@ def dashboard_summary(
     return overview.overview_figures(document.read())
 
 
-def dashboard_timelines(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT) -> DataFrame:
+def dashboard_timelines(spark: SparkSession, data_dir: str, *, as_of: datetime = COUNTERS_EXPORTED_AT) -> DataFrame:
     """Decode the store's live minute keys into the throughput, unique-user and error timelines.
 
     One row per minute. Its keys expire separately, so some of its figures may be null, and ``throughput`` need not
@@ -70,7 +68,7 @@ def merge_counter_store(
     folder = job_folder(spark, work_dir)
     exported = read_table(spark, data_dir, "stored_counters")
     store = CounterTable(spark, f"{folder}/counters")
-    store.append(exported, Delivery("stored_counters"))
+    store.replace(exported, Delivery("stored_counters"))
 
     delivery = Delivery("topic_records", delivery_no)
     if not store.has_taken(delivery):

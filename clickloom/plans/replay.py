@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import event_time, instant
-from clickloom.operators import retention, snapshots
+from clickloom.operators import positions, retention, snapshots
 from clickloom.operators.counters import DIMENSIONS
 from clickloom.operators.parsing import consumed_events
 from clickloom.operators.retention import MINUTE_LIFETIME
+from clickloom.operators.skew import lookup_join
 from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import read_for_parsing, read_table
 from clickloom.storage.workspace import job_folder, materialize
+from clickloom.streaming.job import progress_folder
 
 SUMMARY_ENDPOINT = "/analytics/summary"
 
@@ -80,14 +82,23 @@ def restore_live_store(
 ) -> DataFrame:
     """Rebuild the main job's whole store, with its minute keys, as of a moment or else of the last batch.
 
-    The store is written where that job keeps its own, and returned in the key-value layout.
+    The store is written where that job keeps its own, with how far it has read the log, so the job can then be started
+    in the same ``work_dir`` and counts only the rest. It must not have run there before. The result is the store in the
+    key-value layout.
     """
+    folder, clock = job_folder(spark, work_dir), read_table(spark, data_dir, "micro_batches")
+    if progress_folder(spark, folder).has():
+        raise ValueError(f"a job has run in {folder} and would not read the log again; restore to a new folder")
     if as_of is None:
-        last = read_table(spark, data_dir, "micro_batches").agg(F.max(F.unix_micros("processed_at"))).first()[0]
+        last = clock.agg(F.max(F.unix_micros("processed_at"))).first()[0]
         as_of = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last or 0)
-    written = _written(spark, data_dir).where(F.col("processed_at") <= instant(as_of))
-    store = LiveStore(spark, f"{job_folder(spark, work_dir)}/counters", lifetime)
-    store.rebuild(materialize(written.select(*DIMENSIONS, "ts", "processed_at")))
+    is_taken = F.coalesce(F.col("processed_at") <= instant(as_of), F.lit(False))
+    # Counts and positions come from one listing of the log, which may be growing.
+    log = read_for_parsing(spark, data_dir, "topic_records")
+    records = lookup_join(log, clock, ["batch_id"], ["record_offset"], "left")
+    written = materialize(consumed_events(records.where(is_taken)).select(*DIMENSIONS, "ts", "processed_at"))
+    store = LiveStore(spark, f"{folder}/counters", lifetime)
+    store.restore(written, positions.read_up_to(records.withColumn("is_taken", is_taken)))
     return store.entries(as_of)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import HOUR
 from clickloom.functions.topics import DEFAULT_PREFIX
-from clickloom.operators import overview
+from clickloom.operators import drilldowns, overview
 from clickloom.operators.counters import FAMILIES
 from clickloom.operators.layout import encode_counters
 from clickloom.operators.parsing import consumed_events
@@ -54,6 +54,19 @@ def stream_live_dashboard(spark: SparkSession, data_dir: str, *, work_dir: str |
     return overview.overview_figures(overview_table(spark, settings.overview_path).read())
 
 
+def stream_serving_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Keep a separate serving store in step with the counters, and answer the logged drill-downs from it alone.
+
+    Both begin as the exported counters. After each batch only the changed entries are sent, and a failed write is made
+    good later. One row per entry of each entity that was looked up, ranked within its facet.
+    """
+    folder = job_folder(spark, work_dir)
+    job = AnalyticsJob(spark, folder, AnalyticsSettings(serving_path=f"{folder}/serving"))
+    job.start_from(read_table(spark, data_dir, "stored_counters"))
+    served = job.catch_up(_records(spark, data_dir)).serving.counters(job.clock(), drilldowns.DRILLDOWN_FAMILIES)
+    return drilldowns.looked_up_entries(read_table(spark, data_dir, "dashboard_calls"), served)
+
+
 def requests_to_dashboard(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Run the whole system: requests to topics, topics to counters, and counters to the headline figures.
 
@@ -171,12 +184,11 @@ def stream_window_expiry(
 ) -> DataFrame:
     """Keep only the live minutes, evicting each ``lifetime`` seconds after its last write on the recorded clock.
 
-    The files of a backlog need not follow that clock, so they are taken together and put in order within the batch.
+    Records whose batch is not on the clock yet are held back until it is. Files may arrive in any order.
     """
-    batches = read_table(spark, data_dir, "micro_batches")
-    job = late_data.WindowExpiry(spark, job_folder(spark, work_dir), batches, lifetime)
-    records = stream_table(spark, data_dir, "topic_records", whole_backlog=True)
-    return job.catch_up(consumed_events(records)).live_minutes()
+    read_clock = partial(read_table, spark, data_dir, "micro_batches")
+    job = late_data.WindowExpiry(spark, job_folder(spark, work_dir), read_clock, lifetime)
+    return job.catch_up(_events(spark, data_dir)).table.read()
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,27 @@
-"""The raw archive: every event, as Parquet in folders by event type and then by day."""
+"""The raw archive: every event, as ordinary Parquet in folders by event type and then by day."""
 
 import hashlib
 import re
 from collections.abc import Collection
 from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import day_of
+from clickloom.operators.skew import lookup_join
 from clickloom.schemas import EVENT_COLUMNS, EVENTS
-from clickloom.storage.committed import CommittedTable, Delivery
+from clickloom.storage.commits import Delivery
+from clickloom.storage.open_table import OpenTable
+from clickloom.storage.workspace import materialize, release
 
-# A type is free text, and a folder name is not: it cannot be empty or long, and may ignore case. Plain types name
-# their own folder, the others get a digest, and the exact type is kept in the files.
-_PLAIN_TYPE = r"[a-z0-9][a-z0-9_.-]{0,63}"
+PARTITION = ("event_type", "event_date")
+SMALL_FILE_BYTES = 32 << 20
+TARGET_FILE_BYTES = 128 << 20
+
+# A type is free text, and a folder name is not: it cannot be empty or long, nor always hold more than ASCII. The few
+# types that cannot name their own folder get a digest. Every file also has the type itself, as ``exact_type``.
+_NAMES_ITS_FOLDER = r"[A-Za-z0-9][A-Za-z0-9_.:/ -]{0,63}"
 _DIGEST_LENGTH = 32
 
 
@@ -23,8 +29,7 @@ class Archive:
     """Events by type and by the UTC day of their event time. Those without a time have a null day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{EVENTS}, exact_type string, event_date date"
-        self.table = CommittedTable(spark, path, schema, partition_by=["event_type", "event_date"])
+        self.table = OpenTable(spark, path, f"{EVENTS}, exact_type string, event_date date", PARTITION)
 
     def append(self, events: DataFrame, delivery: Delivery | None = None) -> None:
         """Add events, late ones to their own day, unless their delivery was taken before."""
@@ -34,53 +39,55 @@ class Archive:
     def read(
         self, types: Collection[str] | None = None, first_day: date | None = None, last_day: date | None = None
     ) -> DataFrame:
-        """The events of some types and of a range of days, ends included. No other folder is touched."""
-        folders = None if types is None else {_folder_of_type(event_type) for event_type in types}
-
-        def is_wanted(folder: str, day: str | None) -> bool:
-            if folders is not None and folder not in folders:
-                return False
-            if first_day is None and last_day is None:
-                return True
-            return day is not None and str(first_day or date.min) <= day <= str(last_day or date.max)
-
-        rows = self.table.read(is_wanted).withColumn("event_type", F.col("exact_type"))
-        return rows.select(*EVENT_COLUMNS, "event_date")
-
-    def compact(self) -> DataFrame:
-        """Merge small files, and describe each partition afterwards, with its files before and after."""
-        before = self.table.file_counts()
-        self.table.compact()
-        after = self.table.file_counts()
-        files = pa.table(
-            {
-                "folder": pa.array([folder for folder, _ in after], pa.string()),
-                "day": pa.array([day for _, day in after], pa.string()),
-                "files_before": pa.array([before.get(partition, 0) for partition in after], pa.int64()),
-                "files_after": pa.array(after.values(), pa.int64()),
-            }
-        )
-        partitions = (
-            self.read()
-            .groupBy("event_type", "event_date")
-            .agg(
-                F.count("*").alias("n"),
-                F.count_distinct("user_id").alias("users"),
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-            )
-        )
-        same = (_type_folder() == F.col("folder")) & F.col("event_date").eqNullSafe(F.col("day").cast("date"))
-        return partitions.join(self.table.spark.createDataFrame(files), same).drop("folder", "day")
+        """The events of some types and of a range of days, ends included. No other file is opened."""
+        rows = self.table.read(None if types is None else sorted(set(map(_folder_of_type, types))))
+        if first_day or last_day:
+            rows = rows.where(F.col("event_date").between(str(first_day or date.min), str(last_day or date.max)))
+        return rows.withColumn("event_type", F.col("exact_type")).select(*EVENT_COLUMNS, "event_date")
+
+    def partitions(self, *figures: Column) -> DataFrame:
+        """Aggregates of each partition as it is now. They may use the event columns and ``file``."""
+        rows = self.table.read().withColumn("event_type", F.col("exact_type"))
+        return materialize(rows.groupBy(F.struct(*PARTITION).alias("partition")).agg(*figures))
+
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the small files of each partition that has several. Appends may go on meanwhile."""
+        rows, partition = self.table.read(), Window.partitionBy(*PARTITION)
+        small = rows.where(F.col("file_bytes") < small_bytes)
+        bytes_before = F.sum("file_bytes").over(partition.orderBy("file")) - F.col("file_bytes")
+        files = small.select(*PARTITION, "file", "file_bytes").distinct()
+        binned = files.withColumn("bin", F.floor(bytes_before / target_bytes))
+        peers = F.count("*").over(Window.partitionBy(*PARTITION, "bin"))
+        merged = materialize(binned.withColumn("peers", peers).where(F.col("peers") > 1))
+        if total_bytes := merged.agg(F.sum("file_bytes")).first()[0]:
+            tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 2 * total_bytes // target_bytes)
+            packed = _joined_by_file(small, merged.select("file", "bin")).repartition(tasks, *PARTITION, "bin")
+            self.table.swap(merged, packed)
+        release(merged)
+
+    def events_of(self, users: DataFrame) -> DataFrame:
+        """The events of the stored, distinct ``user_id`` values, each with its ``file``."""
+        rows = self.table.read().withColumn("event_type", F.col("exact_type"))
+        return lookup_join(rows, users, ["user_id"], ["file", "ts"])
+
+    def remove_users(self, users: DataFrame, files: DataFrame) -> None:
+        """Rewrite the stored, distinct ``files`` without the events of these users."""
+        affected = _joined_by_file(self.table.read(), files)
+        marked = lookup_join(affected, users.withColumn("is_listed", F.lit(True)), ["user_id"], ["file", "ts"], "left")
+        self.table.swap(files, marked.where(F.col("is_listed").isNull()).hint("rebalance", *PARTITION))
+
+
+def _joined_by_file(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return lookup_join(rows, files, ["file"], ["user_id", "ts"])
 
 
 def _type_folder() -> Column:
     event_type = F.col("event_type")
     digest = F.concat(F.lit("~"), F.substring(F.sha2(event_type, 256), 1, _DIGEST_LENGTH))
-    return F.when(event_type.rlike(rf"\A{_PLAIN_TYPE}\z"), event_type).otherwise(digest)
+    return F.when(event_type.rlike(rf"\A{_NAMES_ITS_FOLDER}\z"), event_type).otherwise(digest)
 
 
 def _folder_of_type(event_type: str) -> str:
-    if re.fullmatch(_PLAIN_TYPE, event_type):
-        return event_type
-    return "~" + hashlib.sha256(event_type.encode()).hexdigest()[:_DIGEST_LENGTH]
+    if re.fullmatch(_NAMES_ITS_FOLDER, event_type):
+        return "event_type=" + event_type.replace(":", "%3A").replace("/", "%2F")
+    return "event_type=~" + hashlib.sha256(event_type.encode()).hexdigest()[:_DIGEST_LENGTH]

@@ -8,79 +8,181 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import instant
-from clickloom.operators import live_minutes
+from clickloom.operators import live_minutes, positions, summary
 from clickloom.operators.counters import FAMILIES, count_events
-from clickloom.operators.layout import ALL_FAMILIES, add_entries, decode_counters, encode_counters, unexpired
+from clickloom.operators.layout import (
+    ALL_FAMILIES,
+    ENTRY_KEY,
+    add_entries,
+    decode_counters,
+    encode_counters,
+    in_shards,
+    shard_columns,
+    unexpired,
+)
 from clickloom.operators.overview import OVERVIEW
-from clickloom.operators.parsing import in_minutes
+from clickloom.operators.parsing import having, in_minutes
 from clickloom.operators.retention import MINUTE_LIFETIME
 from clickloom.operators.snapshots import SNAPSHOT_KEY
 from clickloom.schemas import COUNTER_ENTRIES, FAULTS, RECORD_PLACE, SNAPSHOTS
-from clickloom.storage.committed import CommittedTable, Delivery
-from clickloom.storage.merging import KeyedTable, MergingTable
+from clickloom.storage.commits import Commits, Delivery, Marker
+from clickloom.storage.committed import CommittedTable
+from clickloom.storage.keyed import KeyedTable
 from clickloom.storage.workspace import materialize
 
 QUARANTINED_RECORDS = f"{RECORD_PLACE}, appended_at timestamp, payload binary, faults {FAULTS}"
+EXPORT = Delivery("exported_store")
 
+# An all-time entry with its new amount, or a minute whose entries changed.
+_CHANGES = "counter_key string, counter_field string, window_start timestamp, amount bigint"
 
-class CounterTable(MergingTable):
+
+class CounterTable(CommittedTable):
     """Entries in the key-value layout, to which deliveries are added: each whole, and each once."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, COUNTER_ENTRIES, add_entries, sort_by=["counter_key"])
+    def __init__(self, spark: SparkSession, path: str, commits: Commits | None = None):
+        super().__init__(spark, path, COUNTER_ENTRIES, add_entries, shard_columns(), ["counter_key"], commits=commits)
+
+    def counters(self, families: Collection[str], entity: str | None = None, at: Marker | None = None) -> DataFrame:
+        """Some families, or only one entity's counters in them. Other families and buckets are not opened."""
+        return decode_counters(self.read(in_shards(families, entity), at), families, entity)
 
     def add_events(self, events: DataFrame, delivery: Delivery) -> None:
         self.append(_never_expiring(count_events(events)), delivery)
 
-    def rebuild(self, events: DataFrame) -> None:
+    def rebuild(self, events: DataFrame, delivery: Delivery | None = None) -> None:
         """Replace every entry with the all-time counts of ``events``."""
-        self.replace(_never_expiring(count_events(events)))
+        self.replace(_never_expiring(count_events(events)), delivery)
+
+    def subtract(self, counters: DataFrame) -> None:
+        """Rewrite the table with some counts taken off, and without the entries that reach zero."""
+        marker = self.commits.newest()
+        taken = _never_expiring(counters.withColumn("n", -F.col("n")))
+        self.replace(add_entries(self.read(at=marker).unionByName(taken)).where(F.col("amount") > 0), at=marker)
 
 
 class LiveStore:
-    """The all-time and per-minute counters behind the dashboard. A ``lifetime`` of ``None`` turns expiry off."""
+    """The all-time and per-minute counters behind the dashboard. A ``lifetime`` of ``None`` turns expiry off.
+
+    One marker commits all its tables, so a reader never sees half a batch. Beside the counters it can keep a small
+    summary of them, the changes that a serving store has yet to receive, and how far a restored store has read the log.
+    """
 
     def __init__(self, spark: SparkSession, path: str, lifetime: int | None = MINUTE_LIFETIME):
         self.lifetime = lifetime
-        self.all_time = CounterTable(spark, f"{path}/all_time")
+        self.commits = Commits(spark, path)
+        table = partial(CommittedTable, spark, commits=self.commits)
+        self.all_time = CounterTable(spark, f"{path}/all_time", self.commits)
         merge = partial(live_minutes.merge_counts, lifetime=lifetime)
-        self.minutes = MergingTable(spark, f"{path}/minutes", live_minutes.MINUTE_COUNTS, merge)
+        self.minutes = table(f"{path}/minutes", live_minutes.MINUTE_COUNTS, merge)
+        self.outbox = table(f"{path}/outbox", _CHANGES, _latest_amounts)
+        self._summary = table(f"{path}/summary", summary.SUMMARY)
+        self._positions = table(f"{path}/positions", positions.POSITIONS)
 
     def start_from(self, exported: DataFrame) -> None:
-        """Take over the all-time counts of an exported store. Only the first call has an effect."""
-        self.all_time.append(_never_expiring(decode_counters(exported, FAMILIES)), Delivery("exported_store"))
-
-    def add_events(self, events: DataFrame, written_at: datetime, delivery: Delivery) -> None:
-        self.all_time.add_events(events, delivery)
-        written = events.withColumn("processed_at", instant(written_at))
-        self.minutes.append(live_minutes.count_minutes(written), delivery)
-
-    def rebuild(self, written: DataFrame) -> None:
-        """Replace both kinds of counter with what these events, each written at its ``processed_at``, leave behind."""
-        self.all_time.rebuild(written)
+        """Begin with the counts of an exported store. Repeating the call has no effect."""
+        if self.commits.newest().has_taken(EXPORT):
+            return
+        if self.commits.newest().version:
+            raise ValueError("only an empty store can start from an export")
+        all_time = self.all_time.replacement(_never_expiring(decode_counters(exported, FAMILIES)))
+        minutes = self.minutes.replacement(live_minutes.from_entries(exported, self.lifetime or MINUTE_LIFETIME))
+        self.commits.commit([all_time, minutes], EXPORT)
+
+    def add_events(
+        self,
+        events: DataFrame,
+        written_at: datetime,
+        delivery: Delivery,
+        totals: DataFrame | None = None,
+        for_serving: bool = False,
+    ) -> None:
+        """Count a batch, unless it was counted before.
+
+        ``totals`` are the all-time counters that the batch changes, with their new ``n`` and whether each ``is_new``.
+        With them the summary, and ``for_serving`` the outbox, are kept current without reading the counters.
+        """
+        if self.commits.newest().has_taken(delivery):
+            return
+        changes = [
+            self.all_time.addition(_never_expiring(count_events(events))),
+            self.minutes.addition(live_minutes.count_minutes(events.withColumn("processed_at", instant(written_at)))),
+            self._summary.replacement(None if totals is None else summary.updated(self.summary(), totals, events)),
+        ]
+        if for_serving:
+            minutes = in_minutes(events).select("window_start").distinct()
+            changes.append(self.outbox.addition(encode_counters(totals).unionByName(minutes, allowMissingColumns=True)))
+        self.commits.commit(changes, delivery)
+
+    def totals_with(self, events: DataFrame) -> DataFrame:
+        """The ``totals`` of a batch that is yet to be counted, found by reading the stored counters."""
+        added = _never_expiring(count_events(events))
+        stored = self.all_time.read_keys(added.select(*ENTRY_KEY)).withColumn("is_new", F.lit(False))
+        both = stored.unionByName(added.withColumn("is_new", F.lit(True))).groupBy(*ENTRY_KEY)
+        entries = both.agg(F.sum("amount").alias("amount"), F.bool_and("is_new").alias("is_new"))
+        return decode_counters(entries, FAMILIES, keep=["is_new"])
+
+    def restore(self, written: DataFrame, read_up_to: DataFrame) -> None:
+        """Replace everything with what these events, each written at its ``processed_at``, leave behind."""
         portions = materialize(live_minutes.count_minutes(written))
-        self.minutes.replace(live_minutes.merge_counts(portions, self.lifetime))
+        self.commits.commit(
+            [
+                self.all_time.replacement(_never_expiring(count_events(written))),
+                self.minutes.replacement(live_minutes.merge_counts(portions, self.lifetime)),
+                self._positions.replacement(read_up_to),
+                self._summary.replacement(None),
+            ]
+        )
+
+    def unrestored(self, records: DataFrame) -> DataFrame:
+        """The records, or a stream of them, without those that a restored store has counted already."""
+        return positions.beyond(records, self._positions.read()) if self._positions.batches() else records
 
     def entries(self, as_of: datetime) -> DataFrame:
         """Everything that is alive at ``as_of``, in the key-value layout."""
-        return self.all_time.read().unionByName(self._minute_entries(as_of))
+        marker = self.commits.newest()
+        return self.all_time.read(at=marker).unionByName(self._as_entries(self.minutes.read(at=marker), as_of))
+
+    def undelivered(self, at: Marker, as_of: datetime) -> DataFrame:
+        """The entries in the outbox, with their whole amounts."""
+        changes = self.outbox.read(at=at)
+        minutes = self.minutes.read_keys(having(changes, "window_start").select("window_start"))
+        all_time = having(changes, "counter_key").drop("window_start")
+        return self._as_entries(minutes, as_of).unionByName(all_time, allowMissingColumns=True)
 
-    def entries_of(self, events: DataFrame, as_of: datetime) -> DataFrame:
-        """The entries that some stored events count in, with their whole amounts."""
-        counted = encode_counters(count_events(events))
-        all_time = self.all_time.read_keys(counted.select("counter_key", "counter_field"))
-        minutes = self.minutes.read_keys(in_minutes(events).select("window_start").distinct())
-        return all_time.unionByName(unexpired(live_minutes.as_entries(minutes, self.lifetime), as_of))
+    def counters(
+        self, as_of: datetime, families: Collection[str] = ALL_FAMILIES, entity: str | None = None
+    ) -> DataFrame:
+        """What the reports take: the counters of some families, or of one entity, that are alive at ``as_of``."""
+        marker, all_time = self.commits.newest(), [family for family in families if family in FAMILIES]
+        if len(all_time) == len(families):
+            return self.all_time.counters(families, entity, marker)
+        minutes = decode_counters(self._as_entries(self.minutes.read(at=marker), as_of), families, entity)
+        return minutes.unionByName(self.all_time.counters(all_time, entity, marker)) if all_time else minutes
 
-    def counters(self, as_of: datetime, families: Collection[str] = ALL_FAMILIES) -> DataFrame:
-        """What the reports take: the counters of some families that are alive at ``as_of``."""
-        if FAMILIES.keys() >= set(families):
-            return decode_counters(self.all_time.read(), families)
-        only_minutes = FAMILIES.keys().isdisjoint(families)
-        return decode_counters(self._minute_entries(as_of) if only_minutes else self.entries(as_of), families)
+    def summary(self) -> DataFrame:
+        """The summary of the all-time counters: as kept, or else worked out from them."""
+        return self._summary.read() if self._summary.batches() else summary.summarise(self.all_time.counters)
 
-    def _minute_entries(self, as_of: datetime) -> DataFrame:
-        return unexpired(live_minutes.as_entries(self.minutes.read(), self.lifetime), as_of)
+    def fold(self, more_than: int = 1) -> None:
+        for table in (self.all_time, self.minutes, self._summary):
+            table.fold(more_than)
+
+    def _as_entries(self, minutes: DataFrame, as_of: datetime) -> DataFrame:
+        return unexpired(live_minutes.as_entries(minutes, self.lifetime), as_of)
+
+
+class ServingTable(KeyedTable):
+    """A serving store that needs no server. Entries are set, never added to, so sending one again does no harm."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, COUNTER_ENTRIES, ENTRY_KEY, shard_columns())
+
+    def counters(
+        self, as_of: datetime, families: Collection[str] = ALL_FAMILIES, entity: str | None = None
+    ) -> DataFrame:
+        """As :meth:`LiveStore.counters`."""
+        return decode_counters(unexpired(self.read(in_shards(families, entity)), as_of), families, entity)
 
 
 def snapshot_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -99,4 +201,9 @@ def quarantine_table(spark: SparkSession, path: str) -> CommittedTable:
 
 
 def _never_expiring(counters: DataFrame) -> DataFrame:
-    return encode_counters(counters, F.lit(None).alias("expires_at"))
+    return encode_counters(counters, F.lit(None).cast("timestamp").alias("expires_at"))
+
+
+def _latest_amounts(changes: DataFrame) -> DataFrame:
+    """All-time amounts only grow, so the greatest is the latest."""
+    return changes.groupBy(*ENTRY_KEY, "window_start").agg(F.max("amount").alias("amount"))

@@ -1,7 +1,5 @@
 """The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder, read with a declared schema."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,24 +35,15 @@ def archived_events(spark: SparkSession, data_dir: str, for_parsing: bool = Fals
     return rows.where(F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
 
 
-def in_deliveries(records: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a recorded log into ``count`` consecutive, equally long periods of arrival."""
-    arrival = F.unix_micros("appended_at")
-    first, last = records.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * part // count)) for part in range(count + 1)]
-    return [records.where((records.appended_at >= low) & (records.appended_at < high)) for low, high in pairwise(cuts)]
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files, including those that are added later."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], whole_backlog)
+    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, whole_backlog: bool = False) -> DataFrame:
-    """Parquet files as a stream. A backlog is taken in batches sized to the cluster, unless it must come whole."""
-    reader = spark.readStream.schema(schema)
-    if not whole_backlog:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files as a stream. A backlog is taken in batches sized to the cluster."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses a path that is a single file, but takes a pattern that matches one.
     parent, slash, name = path.rpartition("/")
     watched = f"{parent}{slash}{{{name}}}" if Folder(spark, path).is_file() else path

@@ -1,97 +1,35 @@
 """Output tables that change atomically and ignore a delivery they have already taken.
 
 Spark's overwrite mode shows readers half a table, and its append mode doubles the rows of a replayed batch. Here
-Spark writes into a new folder each time, and a small manifest, put in place last, names the folders that count::
+Spark writes each batch into a new folder, and a marker, put in place last, names the folders that count::
 
-    table/_commits/000000000007.json
-    table/write=<id>/[<partition column>=<value>/...]/part-*.parquet
+    table/_commits/0/7.json
+    table/batch=<id>/part-*.parquet
 
 Nothing is overwritten, so a job can die at any point and simply be run again.
 """
 
-import json
-import math
-from collections import defaultdict, deque
-from collections.abc import Callable, Sequence
-from contextlib import suppress
-from dataclasses import dataclass, field
-from functools import reduce
-from typing import NamedTuple, Self
-from urllib.parse import unquote
+import time
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.session import with_defaults
+from clickloom.storage.commits import Change, Commits, Delivery, Marker
 from clickloom.storage.folders import Folder
 
-Partition = tuple[str | None, ...]
-PartitionFilter = Callable[..., bool]
-
-SMALL_FILE_BYTES = 32 << 20
-TARGET_FILE_BYTES = 128 << 20
-SMALL_FILES_PER_TIDY = 64
-KEPT_COMMITS = 20
-
-_COMMITS = "_commits"
-_COMMIT_ATTEMPTS = 10
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-class Delivery(NamedTuple):
-    """One portion of input: its source, and its rising number within that source, such as a batch id."""
-
-    source: str
-    number: int = 0
-
-
-class CommitConflict(RuntimeError):
-    """Another job changed the same folders first. Nothing was committed, and the work can be repeated."""
-
-
-class Contents(NamedTuple):
-    """A folder's number of files, their bytes, and how many times its rows have been merged."""
-
-    files: int
-    size: int
-    merges: int = 0
-
-
-@dataclass
-class Manifest:
-    """The live folders, oldest first, and the last delivery taken from each source."""
-
-    version: int = 0
-    folders: dict[str, Contents] = field(default_factory=dict)
-    deliveries: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, text: str) -> Self:
-        stored = json.loads(text)
-        folders = {name: Contents(*contents) for name, contents in stored["folders"].items()}
-        return cls(stored["version"], folders, stored["deliveries"])
-
-    def to_json(self) -> str:
-        return json.dumps(vars(self))
-
-    def has_taken(self, delivery: Delivery | None) -> bool:
-        return delivery is not None and delivery.number <= self.deliveries.get(delivery.source, -1)
-
-    def advance(self, added: dict[str, Contents], outdated: Sequence[str], delivery: Delivery | None) -> None:
-        self.version += 1
-        for name in outdated:
-            del self.folders[name]
-        self.folders.update(added)
-        if delivery:
-            self.deliveries[delivery.source] = delivery.number
+RETENTION_SETTING = "spark.clickloom.retentionSeconds"
+RETENTION_SECONDS = 86_400
 
 
 class CommittedTable:
-    """A table of Parquet or JSON files that readers see whole, before or after each change.
+    """Batches of Parquet or JSON files that readers see whole, before or after each change.
 
-    A partition filter is a function of a folder's partition values, as text or ``None``, in ``partition_by`` order.
-    Files are sorted by ``sort_by``, which lets filters on those columns skip most of each file.
+    With ``merge``, an associative aggregation, a batch holds only what it changed, and reading merges the batches.
+    ``layout`` names text columns to partition by. Only writes of the whole table use it, as a small batch would fall
+    into many tiny files. Files are sorted by ``sort_by``. Tables that share ``commits`` can change together.
     """
 
     def __init__(
@@ -99,147 +37,109 @@ class CommittedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition_by: Sequence[str] = (),
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        layout: Mapping[str, Column] | None = None,
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        commits: Commits | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self.partition_by = list(partition_by)
-        self.sort_by = list(sort_by)
-        self.file_format = file_format
+        self.commits = commits or Commits(spark, path)
         self._root = Folder(spark, path)
-        self._retired: deque[list[str]] = deque()
+        self._name = self._root.path.rpartition("/")[2] if commits else "rows"
+        self._merge, self._layout, self._sort_by, self._format = merge, dict(layout or {}), sort_by, file_format
+        self._unused_since: dict[str, float | None] = {}
+
+    def read(self, where: Column | None = None, at: Marker | None = None) -> DataFrame:
+        """The rows as of now, or of a marker. ``where`` tests the layout's columns, and spares the other files."""
+        batches = self.batches(at)
+        rows = self._scan(batches, where)
+        return self._merge(rows) if self._merge and len(batches) > 1 else rows
 
-    def read(self, partitions: PartitionFilter | None = None) -> DataFrame:
-        """The rows as of now. Folders that fail the filter are neither listed nor opened."""
-        return self._scan(self._live_folders(partitions))
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys`` in its columns. The others are dropped before they would be merged."""
+        return self._merge(self._scan(self.batches()).join(keys, keys.columns, "left_semi"))
 
-    def version(self) -> int:
-        """The number of changes so far."""
-        return self._manifest().version
+    def batches(self, at: Marker | None = None) -> list[str]:
+        return (at or self.commits.newest()).folders.get(self._name, [])
 
     def has_taken(self, delivery: Delivery | None) -> bool:
-        return self._manifest().has_taken(delivery)
+        return self.commits.newest().has_taken(delivery)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add rows, unless their delivery was taken before."""
         if not self.has_taken(delivery):
-            self._commit(self._write(self._balanced(rows)), delivery=delivery)
+            self.commits.commit([self.addition(rows)], delivery)
 
-    def replace(
-        self, rows: DataFrame, delivery: Delivery | None = None, partitions: PartitionFilter | None = None
-    ) -> None:
-        """Put rows in the place of the whole table, or of some partitions, unless their delivery was taken before."""
+    def replace(self, rows: DataFrame | None, delivery: Delivery | None = None, at: Marker | None = None) -> None:
+        """Put rows, or nothing, in the place of all that the table holds, or held at a marker."""
         if not self.has_taken(delivery):
-            outdated = self._live_folders(partitions)
-            self._commit(self._write(self._balanced(rows)), outdated, delivery)
-
-    def compact(self, min_files: int = 2, small_bytes: int = SMALL_FILE_BYTES) -> int:
-        """Merge the small files of partitions that have at least ``min_files``; returns how many partitions did.
-
-        Folders of large files are never rewritten, and appends may go on meanwhile.
+            self.commits.commit([self.replacement(rows, at)], delivery)
+            self.sweep()
+
+    def fold(self, more_than: int = 1) -> None:
+        """Rewrite the batches as one, if there are more than so many. A stream may go on appending meanwhile."""
+        marker = self.commits.newest()
+        if len(self.batches(marker)) > more_than:
+            rows = self.read(at=marker)
+            self.replace(rows if self._merge or self._layout else rows.hint("rebalance"), at=marker)
+        self.sweep()
+
+    def addition(self, rows: DataFrame) -> Change:
+        """Write rows where no reader looks yet, and return the change that would append them."""
+        unplaced = {name: F.lit(None).cast("string") for name in self._layout}
+        return Change(self._name, [self._write(rows.to(self.schema).withColumns(unplaced))])
+
+    def replacement(self, rows: DataFrame | None, at: Marker | None = None) -> Change:
+        """Likewise, the change that :meth:`replace` makes."""
+        outdated = self.batches(at)
+        self._unused_since.update(dict.fromkeys(outdated))
+        if rows is None:
+            return Change(self._name, [], outdated)
+        placed = rows.to(self.schema).withColumns(self._layout)
+        # Each small partition is gathered in one task, and a large one is split over as many as it needs.
+        balanced = placed.hint("rebalance", *self._layout) if self._layout else placed
+        return Change(self._name, [self._write(balanced)], outdated)
+
+    def sweep(self, retention: float | None = None) -> None:
+        """Remove the batches that this object wrote and that were replaced ``retention`` seconds ago or more.
+
+        The default, from the session's ``RETENTION_SETTING``, is how long a reader may take.
         """
-        crowded = []
-        for folders in self._folders_by_partition().values():
-            small = {name: held for name, held in folders.items() if held.size < small_bytes * held.files}
-            if sum(held.files for held in small.values()) >= min_files:
-                crowded.append(small)
-        if crowded:
-            self._commit(self._write(self._packed(crowded)), [name for small in crowded for name in small])
-        return len(crowded)
-
-    def tidy(self) -> None:
-        """Keep a stream's small files from piling up. Costs only a look at the manifest until there are many."""
-        with suppress(CommitConflict):
-            self.compact(SMALL_FILES_PER_TIDY)
-
-    def file_counts(self) -> dict[Partition, int]:
-        """The number of data files in each partition."""
-        grouped = self._folders_by_partition().items()
-        return {partition: sum(held.files for held in folders.values()) for partition, folders in grouped}
+        if retention is None:
+            retention = float(self.spark.conf.get(RETENTION_SETTING, str(RETENTION_SECONDS)))
+        now = time.monotonic()
+        for name in set(self._unused_since) - set(self.batches()):
+            since = self._unused_since[name] = self._unused_since.get(name) or now
+            if now - since >= retention:
+                self._root.remove_own(name)
+                self._unused_since.pop(name, None)
 
-    def unused_folders(self) -> list[str]:
+    def leftovers(self) -> list[str]:
         """The paths of folders that no longer count, or never did. They can be deleted while no job runs."""
-        live = self._manifest().folders
-        writes = (name for name in self._root.children() if name.startswith("write="))
-        return [self._root / folder for write in writes for folder in self._folders_of(write) if folder not in live]
-
-    def _manifest(self) -> Manifest:
-        names = self._root.children(_COMMITS)
-        return Manifest.from_json(self._root.read_text(f"{_COMMITS}/{names[-1]}")) if names else Manifest()
-
-    def _live_folders(self, partitions: PartitionFilter | None) -> list[str]:
-        return [name for name in self._manifest().folders if partitions is None or partitions(*_partition_of(name))]
-
-    def _folders_by_partition(self) -> dict[Partition, dict[str, Contents]]:
-        grouped = defaultdict(dict)
-        for name, contents in self._manifest().folders.items():
-            grouped[_partition_of(name)][name] = contents
-        return grouped
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
-        reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self._root.path)
-        # Left to itself, Spark starts a task for every folder that it has to list.
-        cores = self.spark.sparkContext.defaultParallelism
-        with with_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-            return reader.load([self._root / folder for folder in folders]).select(*self.schema.names)
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each small partition in one task, and split a large one over as many as it needs."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def _packed(self, partitions: Sequence[dict[str, Contents]]) -> DataFrame:
-        """The rows of these folders, with each partition's files dealt into as few bins as its size calls for."""
-        by_bins = defaultdict(list)
-        sizes = [sum(held.size for held in folders.values()) for folders in partitions]
-        for folders, size in zip(partitions, sizes, strict=True):
-            by_bins[math.ceil(size / TARGET_FILE_BYTES)].extend(folders)
-        file = F.xxhash64(F.input_file_name())
-        binned = (self._scan(folders).withColumn("_bin", F.pmod(file, bins)) for bins, folders in by_bins.items())
-        tasks = max(self.spark.sparkContext.defaultParallelism, sum(sizes) // TARGET_FILE_BYTES)
-        return reduce(DataFrame.union, binned).repartition(tasks, *self.partition_by, "_bin")
-
-    def _write(self, rows: DataFrame, merges: int = 0) -> dict[str, Contents]:
-        """Write rows where no reader looks yet, and return the folders that hold them."""
-        rows = rows.to(self.schema)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        write = self._root.new_name("write=w")
-        rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._root / write)
-        listed = {folder: self._root.file_sizes(folder) for folder in self._folders_of(write)}
-        return {folder: Contents(len(sizes), sum(sizes), merges) for folder, sizes in listed.items()}
-
-    def _folders_of(self, write: str) -> list[str]:
-        folders = [write]
-        for _ in self.partition_by:
-            folders = [f"{folder}/{child}" for folder in folders for child in self._root.children(folder)]
-        return folders
-
-    def _commit(
-        self, added: dict[str, Contents], outdated: Sequence[str] = (), delivery: Delivery | None = None
-    ) -> None:
-        for _ in range(_COMMIT_ATTEMPTS):
-            manifest = self._manifest()
-            if manifest.has_taken(delivery):
-                return
-            if not manifest.folders.keys() >= set(outdated):
-                break
-            previous = _manifest_name(manifest.version)
-            manifest.advance(added, outdated, delivery)
-            if self._root.create_text(_manifest_name(manifest.version), manifest.to_json()):
-                self._retire([previous, *(set(map(_write_of, outdated)) - set(map(_write_of, manifest.folders)))])
-                return
-        raise CommitConflict(f"another job changed {self._root.path} first")
-
-    def _retire(self, names: list[str]) -> None:
-        """Remove what this object wrote and has since replaced, late enough for running readers to finish."""
-        self._retired.append(names)
-        if len(self._retired) > KEPT_COMMITS:
-            for name in self._retired.popleft():
-                self._root.remove_own(name)
+        live = self.batches()
+        return [self._root / name for name in self._root.matching("batch=*") if name not in live]
+
+    def _scan(self, batches: Sequence[str], where: Column | None = None) -> DataFrame:
+        if not batches:
+            return no_rows(self.spark, self.schema)
+        stored = StructType([*self.schema])
+        for name in self._layout:
+            stored.add(name, "string")
+        reader = self.spark.read.format(self._format).schema(stored).option("basePath", self._root.path)
+        with with_defaults(self.spark, listing_settings(self.spark)):
+            rows = reader.load([self._root / name for name in batches])
+        if where is not None:
+            unplaced = F.col(next(iter(self._layout))).isNull()
+            rows = rows.where(unplaced | where).withColumns(self._layout).where(where)
+        return rows.select(*self.schema.names)
+
+    def _write(self, rows: DataFrame) -> str:
+        name = self._root.new_name("batch=b")
+        ordered = rows.sortWithinPartitions(*self._layout, *self._sort_by) if self._sort_by else rows
+        ordered.write.format(self._format).partitionBy(*self._layout).save(self._root / name)
+        return name
 
 
 def publish(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
@@ -249,14 +149,10 @@ def publish(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFram
     return table.read()
 
 
-def _manifest_name(version: int) -> str:
-    return f"{_COMMITS}/{version:012d}.json"
-
-
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
-def _partition_of(folder: str) -> Partition:
-    values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
-    return tuple(None if value == _NULL_PARTITION else value for value in values)
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Left to itself, Spark starts a task for every folder that it has to list."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}

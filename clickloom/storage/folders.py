@@ -21,18 +21,13 @@ class Folder:
         """Whether a single file stands in the folder's place."""
         return self._fs.isFile(self._hadoop_path(self.path))
 
-    def children(self, name: str = ".") -> list[str]:
-        """The sorted names inside an entry, without hidden ones; none if the entry does not exist."""
-        entry = self._entry(name)
-        if not self._fs.exists(entry):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(entry))
-        return sorted(child for child in names if not child.startswith(("_", ".")))
-
-    def file_sizes(self, name: str) -> list[int]:
-        """The sizes in bytes of the data files that Spark wrote into an entry."""
-        statuses = self._fs.listStatus(self._entry(name))
-        return [status.getLen() for status in statuses if status.getPath().getName().startswith("part-")]
+    def has(self, name: str = ".") -> bool:
+        return self._fs.exists(self._entry(name))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern, such as ``*/part-*``."""
+        paths = (status.getPath().toString() for status in self._fs.globStatus(self._entry(pattern)) or ())
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
@@ -43,18 +38,27 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all. Returns false, changing nothing, if the name is taken."""
-        draft, target = self.new_name("_draft-"), self._entry(name)
+        draft = self.new_name("_draft-")
         stream = self._fs.create(self._entry(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(self._entry(draft), target):
-            self.remove_own(draft)
+        created = not self.has(name) and self.move(draft, self, name)
+        self._made.discard(name)
+        self.remove_own(draft)
+        return created
+
+    def move(self, name: str, target: "Folder", new_name: str) -> bool:
+        """Rename a file within the file system, if it is still there. What this run made, it still owns afterwards."""
+        destination = target._entry(new_name)
+        if not (self.has(name) and self._fs.mkdirs(destination.getParent())):
             return False
-        self._made.remove(draft)
-        self._made.add(name)
-        return True
+        moved = self._fs.rename(self._entry(name), destination)
+        if moved and not self._made.isdisjoint((name, name.partition("/")[0])):
+            self._made.discard(name)
+            target._made.add(new_name)
+        return moved
 
     def new_name(self, prefix: str) -> str:
         """A name that nobody else uses, for an entry that the caller is about to write."""
@@ -66,7 +70,7 @@ class Folder:
         """Remove an entry if it was made through this object. Anything else is left alone."""
         if name in self._made:
             self._fs.delete(self._entry(name), True)
-            self._made.remove(name)
+            self._made.discard(name)
 
     def remove_all_own(self) -> None:
         for name in sorted(self._made):

@@ -2,33 +2,36 @@
 
 import logging
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import instant
 from clickloom.functions.topics import DEFAULT_PREFIX
-from clickloom.operators.counters import DIMENSIONS
-from clickloom.operators.overview import overview
-from clickloom.operators.parsing import triaged_records
+from clickloom.operators.counters import DIMENSIONS, FAMILIES, running_totals
+from clickloom.operators.layout import with_lasting_totals
+from clickloom.operators.parsing import having, triaged_records
 from clickloom.operators.retention import MINUTE_LIFETIME
-from clickloom.operators.snapshots import SNAPSHOT_FAMILIES, snapshot_of, unexpired_snapshots
 from clickloom.schemas import EVENT_COLUMNS
 from clickloom.sources.archive import Archive
 from clickloom.sources.key_value import export_entries, redis_connector
-from clickloom.sources.stores import LiveStore, overview_table, quarantine_table, snapshot_table
-from clickloom.storage.committed import CommittedTable, Delivery
+from clickloom.sources.stores import EXPORT, LiveStore, ServingTable, quarantine_table
+from clickloom.storage.commits import Delivery
+from clickloom.storage.committed import CommittedTable
+from clickloom.storage.open_table import OpenTable
 from clickloom.streaming.job import StreamingJob
+from clickloom.streaming.sinks import ArchiveSink, CountedBatch, OverviewSink, ServingSink, Sink, SnapshotSink
 
 log = logging.getLogger(__name__)
 
 SINK_FAILURES = "batch_id bigint, sink string, failed_at timestamp, error string"
-BATCHES_PER_PURGE = 1_000
+
+_OPENING_COUNTERS = "entity string, name string, n bigint, family string"
 
 
 def wall_clock() -> datetime:
@@ -44,19 +47,12 @@ class AnalyticsSettings:
     archive_path: str | None = None
     snapshot_path: str | None = None
     overview_path: str | None = None
+    serving_path: str | None = None
     redis_url: str | None = None
 
-
-class CountedBatch(NamedTuple):
-    """What an optional sink is given, once the batch's counts are in the store."""
-
-    events: DataFrame
-    store: LiveStore
-    written_at: datetime
-    delivery: Delivery
-
-
-Sink = Callable[[CountedBatch], None]
+    @property
+    def needs_totals(self) -> bool:
+        return any((self.snapshot_path, self.overview_path, self.serving_path, self.redis_url))
 
 
 class ConsumerJob(StreamingJob):
@@ -66,22 +62,21 @@ class ConsumerJob(StreamingJob):
         super().__init__(spark, work_dir)
         self.topic_prefix = topic_prefix
         self.event_columns = event_columns
-        self.quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
+        self.quarantine = self.keep(quarantine_table(spark, f"{work_dir}/quarantine"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return triaged_records(stream, self.event_columns, self.topic_prefix)
 
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
-        all_valid, any_valid = rows.agg(F.bool_and("is_valid"), F.bool_or("is_valid")).first()
-        if not all_valid:
+        any_invalid, any_valid = rows.agg(F.bool_or(~F.col("is_valid")), F.bool_or("is_valid")).first()
+        if any_invalid:
             self.quarantine.append(rows.where(~F.col("is_valid")).hint("rebalance"), delivery)
-            self.quarantine.tidy()
         if any_valid:
-            self.consume(rows.where("is_valid"), delivery)
+            self.consume(rows, delivery)
 
     @abstractmethod
-    def consume(self, events: DataFrame, delivery: Delivery) -> None:
-        """Store a batch's events, of which there is at least one."""
+    def consume(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Store a batch's events: its rows that are ``is_valid``, of which there is at least one."""
 
 
 class AnalyticsJob(ConsumerJob):
@@ -89,8 +84,14 @@ class AnalyticsJob(ConsumerJob):
 
     A failure to store the counts stops the job. A failure of one of the ``sinks`` is logged and recorded in
     ``failures``; counting goes on, and the sink is tried again with the next batch.
+
+    Most sinks need the new totals of the counters that a batch changed. A job that is first started with such a sink
+    keeps the totals in Spark's state, where a batch touches only its own keys. Spark cannot add state to a query, so
+    if such a sink is first turned on later, every batch looks its totals up in the store instead.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -98,93 +99,101 @@ class AnalyticsJob(ConsumerJob):
         settings: AnalyticsSettings | None = None,
         clock: Callable[[], datetime] = wall_clock,
     ):
-        self.settings = settings or AnalyticsSettings()
-        needed = EVENT_COLUMNS if self.settings.archive_path else (*DIMENSIONS, "ts")
-        super().__init__(spark, work_dir, self.settings.topic_prefix, needed)
+        self.settings = settings = settings or AnalyticsSettings()
+        needed = EVENT_COLUMNS if settings.archive_path else (*DIMENSIONS, "ts")
+        super().__init__(spark, work_dir, settings.topic_prefix, needed)
         self.clock = clock
-        self.store = LiveStore(spark, f"{work_dir}/counters", self.settings.minute_lifetime)
-        self.failures = CommittedTable(spark, f"{work_dir}/sink_failures", SINK_FAILURES)
-        self.sinks = _optional_sinks(spark, self.settings)
+        self.store = self.keep(LiveStore(spark, f"{work_dir}/counters", settings.minute_lifetime))
+        self.failures = self.keep(CommittedTable(spark, f"{work_dir}/sink_failures", SINK_FAILURES))
+        self.serving = self.keep(ServingTable(spark, settings.serving_path)) if settings.serving_path else None
+        self.sinks = self._optional_sinks()
+        self._opening = OpenTable(spark, f"{work_dir}/opening_counters", _OPENING_COUNTERS, ["family"])
+
+    def start_from(self, exported: DataFrame) -> None:
+        """Load an exported store into the counters and the serving table, before the job first runs."""
+        self.store.start_from(exported)
+        if self.serving and not self.progress.has():
+            self.serving.replace(with_lasting_totals(exported), EXPORT)
 
-    def consume(self, events: DataFrame, delivery: Delivery) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        records = super().prepare(self.store.unrestored(stream))
+        if not self.progress.has("offsets/0") and self.settings.needs_totals:
+            if self.store.all_time.batches():
+                self._opening.append(self.store.all_time.counters(FAMILIES), Delivery("store"))
+            self.progress.create_text("keeps_totals", "")
+        if not self.progress.has("keeps_totals"):
+            return records
+        totals = running_totals(records.where("is_valid"), self._opening.stream())
+        return records.unionByName(totals, allowMissingColumns=True)
+
+    def consume(self, rows: DataFrame, delivery: Delivery) -> None:
+        events, totals = rows.where("is_valid").select(*self.event_columns), None
+        if "is_new" in rows.columns:
+            totals = having(rows, "family").select("family", "entity", "name", "n", "is_new")
+        elif self.settings.needs_totals:
+            totals = self.store.totals_with(events)
         batch = CountedBatch(events, self.store, self.clock(), delivery)
-        self.store.add_events(batch.events, batch.written_at, delivery)
+        self.store.add_events(events, batch.written_at, delivery, totals, for_serving="serving" in self.sinks)
         for name, sink in self.sinks.items():
-            try:
-                sink(batch)
-            except Exception as error:
-                self._record_failure(name, batch, error)
-
-    def _record_failure(self, sink: str, batch: CountedBatch, error: Exception) -> None:
-        log.error("sink %s failed in batch %d; the counts are stored", sink, batch.delivery.number, exc_info=error)
-        failure = self.spark.range(1, numPartitions=1).select(
-            F.lit(batch.delivery.number).alias("batch_id"),
-            F.lit(sink).alias("sink"),
-            instant(batch.written_at).alias("failed_at"),
-            F.lit(f"{type(error).__name__}: {error}").alias("error"),
-        )
-        self.failures.append(failure)
-        self.failures.tidy()
+            with self._outlasting(name, delivery.number):
+                sink.write(batch)
+
+    def upkeep(self) -> None:
+        for name, sink in self.sinks.items():
+            with self._outlasting(name):
+                sink.upkeep(self.store, self.clock())
+        super().upkeep()
+
+    def _optional_sinks(self) -> dict[str, Sink]:
+        settings = self.settings
+        by_path = {
+            "archive": (ArchiveSink, settings.archive_path),
+            "snapshot": (SnapshotSink, settings.snapshot_path),
+            "overview": (OverviewSink, settings.overview_path),
+        }
+        sinks = {name: make(self.spark, path) for name, (make, path) in by_path.items() if path}
+        receivers = [self.serving.upsert] if self.serving else []
+        if settings.redis_url:
+            receivers.append(partial(export_entries, connect=redis_connector(settings.redis_url)))
+        return sinks | ({"serving": ServingSink(receivers)} if receivers else {})
+
+    @contextmanager
+    def _outlasting(self, sink: str, batch_id: int | None = None) -> Iterator[None]:
+        """Record a sink's failure, in a batch or else in the upkeep, and go on."""
+        try:
+            yield
+        except Exception as error:
+            log.exception("sink %s failed in batch %s; the counts are stored", sink, batch_id)
+            failure = self.spark.range(1, numPartitions=1).select(
+                F.lit(batch_id).alias("batch_id"),
+                F.lit(sink).alias("sink"),
+                instant(self.clock()).alias("failed_at"),
+                F.lit(f"{type(error).__name__}: {error}").alias("error"),
+            )
+            self.failures.append(failure)
 
 
 class ArchiveJob(ConsumerJob):
-    """Archives every consumed event. Unlike the optional sink it has its own progress, so it never skips a batch."""
+    """Archives every consumed event. Unlike the optional sink it has its own progress, so it never skips a batch.
+
+    Each batch is committed in ``deliveries`` parts, so that a crash in a long one costs only the part in hand. The
+    number must stay the same while a batch is unfinished.
+    """
 
     def __init__(
-        self, spark: SparkSession, work_dir: str, archive_path: str | None = None, topic_prefix: str = DEFAULT_PREFIX
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        archive: Archive | None = None,
+        topic_prefix: str = DEFAULT_PREFIX,
+        deliveries: int = 1,
     ):
         super().__init__(spark, work_dir, topic_prefix, EVENT_COLUMNS)
-        self.archive = Archive(spark, archive_path or f"{work_dir}/archive")
-
-    def consume(self, events: DataFrame, delivery: Delivery) -> None:
-        self.archive.append(events, delivery)
-        self.archive.table.tidy()
-
-
-def archive_sink(spark: SparkSession, path: str) -> Sink:
-    """Appends a batch's events to the archive."""
-    archive = Archive(spark, path)
-
-    def write(batch: CountedBatch) -> None:
-        archive.append(batch.events, batch.delivery)
-        archive.table.tidy()
-
-    return write
-
-
-def snapshot_sink(spark: SparkSession, path: str) -> Sink:
-    """Takes a snapshot after each batch, and now and then purges those that have expired."""
-    table = snapshot_table(spark, path)
-
-    def write(batch: CountedBatch) -> None:
-        counters = batch.store.counters(batch.written_at, SNAPSHOT_FAMILIES)
-        table.upsert(snapshot_of(counters, batch.written_at), batch.delivery)
-        if (batch.delivery.number + 1) % BATCHES_PER_PURGE == 0:
-            table.retain(partial(unexpired_snapshots, as_of=batch.written_at))
-
-    return write
-
-
-def overview_sink(spark: SparkSession, path: str) -> Sink:
-    """Replaces the published overview after each batch."""
-    table = overview_table(spark, path)
-
-    def write(batch: CountedBatch) -> None:
-        table.replace(overview(partial(batch.store.counters, batch.written_at)), batch.delivery)
-
-    return write
-
-
-def redis_sink(_: SparkSession, url: str) -> Sink:
-    """Copies the new totals of the entries that a batch changed."""
-    return lambda batch: export_entries(batch.store.entries_of(batch.events, batch.written_at), redis_connector(url))
-
-
-def _optional_sinks(spark: SparkSession, settings: AnalyticsSettings) -> dict[str, Sink]:
-    available = {
-        "archive": (archive_sink, settings.archive_path),
-        "snapshot": (snapshot_sink, settings.snapshot_path),
-        "overview": (overview_sink, settings.overview_path),
-        "redis": (redis_sink, settings.redis_url),
-    }
-    return {name: make(spark, destination) for name, (make, destination) in available.items() if destination}
+        self.archive = archive or Archive(spark, f"{work_dir}/archive")
+        self.deliveries = deliveries
+
+    def consume(self, rows: DataFrame, delivery: Delivery) -> None:
+        part = F.pmod(F.xxhash64("user_id", "timestamp_text"), self.deliveries)
+        for number in range(self.deliveries):
+            events = rows.where(F.col("is_valid") & (part == number))
+            self.archive.append(events, Delivery(f"{delivery.source}/{number}", delivery.number))

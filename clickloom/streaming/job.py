@@ -1,17 +1,33 @@
-"""What all streaming jobs share: settings, progress, and batches that are safe to replay."""
+"""What all streaming jobs share: settings, progress, batches that are safe to replay, and upkeep beside the stream."""
 
 import json
+import logging
 from abc import ABC, abstractmethod
-from typing import Self
+from contextlib import suppress
+from threading import Lock, Thread
+from typing import Protocol, Self, TypeVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.session import with_defaults
-from clickloom.storage.committed import Delivery
+from clickloom.storage.commits import Delivery
 from clickloom.storage.folders import Folder
 from clickloom.storage.workspace import cached
 
+log = logging.getLogger(__name__)
+
+BATCHES_PER_FOLD = 30
+UPKEEP_SECONDS = 60
+
+
+class Foldable(Protocol):
+    def fold(self, more_than: int) -> None: ...
+
+
+Table = TypeVar("Table", bound=Foldable)
+
 
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, progress_dir: str, interval: str | None = None
@@ -33,18 +49,30 @@ def start_query(
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
+def progress_folder(spark: SparkSession, work_dir: str) -> Folder:
+    return Folder(spark, f"{work_dir}/progress")
+
+
 class StreamingJob(ABC):
     """A stream whose batches go to committed tables.
 
     After a crash Spark runs the last batch again. It comes as the same :class:`Delivery`, which the tables that
-    already took it ignore, so nothing is lost or counted twice.
+    already took it ignore, so nothing is lost or counted twice. A batch only ever appends; folding the tables is left
+    to :meth:`upkeep`, which runs beside the stream and never holds it up.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
-        self._progress = Folder(spark, f"{work_dir}/progress")
+        self.progress = progress_folder(spark, work_dir)
+        self._tables: list[Foldable] = []
+        self._one_upkeep = Lock()
+
+    def keep(self, table: Table) -> Table:
+        """Have the upkeep fold a table whenever it has more than ``BATCHES_PER_FOLD`` batches."""
+        self._tables.append(table)
+        return table
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, including any aggregation whose state Spark keeps."""
@@ -58,20 +86,39 @@ class StreamingJob(ABC):
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         """Store a reduced batch, which is never empty."""
 
+    def upkeep(self) -> None:
+        """Work that is due whether or not records arrive: every ``UPKEEP_SECONDS``, and after catching up."""
+        for table in self._tables:
+            table.fold(BATCHES_PER_FOLD)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"30 seconds"``; without one, stop once caught up."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        return start_query(self.spark, writer, self._progress.path, interval)
+        query = start_query(self.spark, writer, self.progress.path, interval)
+        Thread(target=self._tend, args=[query], name="clickloom-upkeep", daemon=True).start()
+        return query
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process all that has arrived since the last run, and return when that is done."""
         self.start(stream).awaitTermination()
+        with self._one_upkeep:
+            self.upkeep()
         return self
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Spark keeps the query's id with its progress, so it is the same after a restart.
-        query_id = json.loads(self._progress.read_text("metadata"))["id"]
+        query_id = json.loads(self.progress.read_text("metadata"))["id"]
         with cached(self.reduce(batch)) as rows:
             # Counting also commits Spark's own state in a replayed batch that every table ignores.
             if rows.count():
                 self.write(rows, Delivery(query_id, batch_id))
+
+    def _tend(self, query: StreamingQuery) -> None:
+        # Whoever started the query hears of its failure.
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(UPKEEP_SECONDS):
+                try:
+                    with self._one_upkeep:
+                        self.upkeep()
+                except Exception:
+                    log.exception("upkeep failed, and will be tried again")

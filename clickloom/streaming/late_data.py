@@ -4,22 +4,30 @@ A watermark follows the greatest event time, so one sender with a clock ten year
 late. These jobs go by each event's own delay, by a recorded clock, or accept any lateness.
 """
 
+from collections.abc import Callable
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.aggregates import sums
+from clickloom.functions.aggregates import sums, total_and_errors
 from clickloom.functions.rates import is_error
-from clickloom.functions.times import HOUR, MINUTE, day_of, plus_seconds
+from clickloom.functions.times import HOUR, MINUTE, period_no, plus_seconds
 from clickloom.operators import retention, sessions, submissions
 from clickloom.operators.parsing import RECORD_KEY, in_minutes
+from clickloom.operators.visits import VISIT
 from clickloom.schemas import EVENT_COLUMNS, EVENTS, RECORD_PLACE
-from clickloom.storage.committed import CommittedTable, Delivery
-from clickloom.storage.merging import KeyedTable, MergingTable
+from clickloom.storage.commits import Commits, Delivery
+from clickloom.storage.committed import CommittedTable
+from clickloom.storage.keyed import KeyedTable
 from clickloom.storage.workspace import cached
 from clickloom.streaming.job import StreamingJob
 
+MAX_LISTED_CELLS = 2_000
+
+_VISIT_BUCKETS = 8
+
 
 class BoundedLateness(StreamingJob):
     """Counts per minute, with the events that reached the log more than ``bound`` seconds late set aside."""
@@ -28,9 +36,9 @@ class BoundedLateness(StreamingJob):
         super().__init__(spark, work_dir)
         self.bound = bound
         counts = "window_start timestamp, counted bigint, errors bigint, too_late bigint"
-        self.table = MergingTable(spark, f"{work_dir}/table", counts, self._add_up)
+        self.table = self.keep(CommittedTable(spark, f"{work_dir}/table", counts, self._add_up))
         late = f"{RECORD_PLACE}, appended_at timestamp, {EVENTS}"
-        self.late_events = CommittedTable(spark, f"{work_dir}/late_events", late)
+        self.late_events = self.keep(CommittedTable(spark, f"{work_dir}/late_events", late))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         late = F.lit(False) if self.bound is None else F.col("appended_at") > plus_seconds("ts", self.bound)
@@ -45,7 +53,6 @@ class BoundedLateness(StreamingJob):
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         self.late_events.append(rows.where(F.col("too_late") > 0).select("event.*"), delivery)
         self.table.append(self._add_up(rows), delivery)
-        self.late_events.tidy()
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ class UserSessions(StreamingJob):
         super().__init__(spark, work_dir)
         self.gap = gap
         merge = partial(sessions.merge_sessions, gap=gap)
-        self.table = MergingTable(spark, f"{work_dir}/table", sessions.SESSIONS, merge)
+        self.table = self.keep(CommittedTable(spark, f"{work_dir}/table", sessions.SESSIONS, merge))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("user_id", "event_type", "ts")
@@ -74,68 +81,88 @@ class UserSessions(StreamingJob):
 class ErrorsAfterSubmit(StreamingJob):
     """Submissions that errors follow, whichever of the two arrives first.
 
-    Submissions and errors are stored by day. A batch reads the days that it reaches, and recomputes only the visits
-    and minutes that it affects.
+    Submissions and errors are stored in cells, by hour and by a bucket of their visit. A batch reads the cells that it
+    reaches, and recomputes only the visits and minutes that it affects.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, within: int = MINUTE):
         super().__init__(spark, work_dir)
         self.within = within
-        self.table = KeyedTable(spark, f"{work_dir}/table", submissions.MATCHES, RECORD_KEY)
-        by_day = f"{submissions.SIGNALS}, event_date date"
-        self._signals = CommittedTable(spark, f"{work_dir}/signals", by_day, partition_by=["event_date"])
+        self.table = self.keep(KeyedTable(spark, f"{work_dir}/table", submissions.MATCHES, RECORD_KEY))
+        layout = {"cell": self._cell(period_no("ts", HOUR))}
+        self._signals = self.keep(CommittedTable(spark, f"{work_dir}/signals", submissions.SIGNALS, layout=layout))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return submissions.signals(stream)
 
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
-        self._signals.append(rows.withColumn("event_date", day_of("ts")), delivery)
-        reach = F.sequence(day_of(plus_seconds("ts", -2 * self.within)), day_of(plus_seconds("ts", 2 * self.within)))
-        # Only the names of the days are collected: a few, however large the batch.
-        days = {day for (day,) in rows.select(F.explode(reach.cast("array<string>"))).distinct().collect()}
-        known = self._signals.read(lambda day: day in days)
+        self._signals.append(rows, delivery)
+        hours = F.sequence(*(period_no(plus_seconds("ts", side * self.within), HOUR) for side in (-2, 2)))
+        reached = rows.select(F.explode(F.transform(hours, self._cell))).distinct()
+        # A batch that reaches more cells than can be listed reads them all.
+        cells = [cell for (cell,) in reached.limit(MAX_LISTED_CELLS + 1).collect()]
+        known = self._signals.read(F.col("cell").isin(cells) if len(cells) <= MAX_LISTED_CELLS else None)
         with cached(submissions.affected_signals(known, rows, self.within)) as affected:
             self.table.upsert(submissions.errors_after_submit(affected, self.within), delivery)
-        self._signals.tidy()
+
+    @staticmethod
+    def _cell(hour: Column) -> Column:
+        return (hour * _VISIT_BUCKETS + F.pmod(F.xxhash64(*VISIT), _VISIT_BUCKETS)).cast("string")
 
 
 class WindowExpiry(StreamingJob):
-    """Only the live minutes, on the clock recorded in ``batches``. Stream batches must follow that clock."""
+    """Only the live minutes, on a recorded clock that ``read_clock`` gives afresh each time.
+
+    Records and clock rows may come in any order. A batch is reduced to one write per recorded batch and minute, which
+    goes into a journal and waits until the clock has its row. Its minute is then replayed from the journal in the
+    order of the clock. Minutes are evicted whenever the clock has moved, whether or not records came.
+    """
 
     def __init__(
-        self, spark: SparkSession, work_dir: str, batches: DataFrame, lifetime: int = retention.MINUTE_LIFETIME
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        read_clock: Callable[[], DataFrame],
+        lifetime: int = retention.MINUTE_LIFETIME,
     ):
         super().__init__(spark, work_dir)
-        self.batches = batches
+        self.read_clock = read_clock
         self.lifetime = lifetime
-        schema = "window_start timestamp, total bigint, errors bigint, expires_at timestamp"
-        self.table = CommittedTable(spark, f"{work_dir}/table", schema)
+        self._commits, self._one_change, self._clock_rows = Commits(spark, work_dir), Lock(), None
+        table, write = partial(CommittedTable, spark, commits=self._commits), "batch_id bigint, window_start timestamp"
+        minute = "window_start timestamp, total bigint, errors bigint, expires_at timestamp"
+        self.table = table(f"{work_dir}/table", minute)
+        self._journal = table(f"{work_dir}/journal", f"{write}, added bigint, added_errors bigint")
+        self._waiting = table(f"{work_dir}/waiting", write)
+        for kept in (self.table, self._journal, self._waiting):
+            self.keep(kept)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("batch_id", "record_offset", "event_type", "ts")
+        return in_minutes(stream).where(F.col("batch_id").isNotNull()).select("batch_id", "window_start", "event_type")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return retention.counter_writes(retention.on_clock(batch, self.batches))
+        return batch.groupBy("batch_id", "window_start").agg(*total_and_errors("added", "added_errors"))
 
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
-        """A held minute acts as one earlier write, so the batch renews or restarts it by the usual rule."""
-        if self.table.has_taken(delivery):
-            return
-        held = self.table.read().select(
-            "window_start",
-            plus_seconds("expires_at", -self.lifetime).alias("processed_at"),
-            F.col("total").alias("added"),
-            F.col("errors").alias("added_errors"),
-        )
-        if not rows.where(F.col("processed_at") < _last_instant(held)).isEmpty():
-            raise ValueError(f"batch {delivery.number} goes back on the recorded clock")
-        lives = retention.minute_lives(rows.unionByName(held), self.lifetime)
-        self.table.replace(lives.where(F.col("expires_at") > _last_instant(rows)), delivery)
-
-    def live_minutes(self) -> DataFrame:
-        """The minutes alive at the clock's last instant, which may have written nothing."""
-        return self.table.read().where(F.col("expires_at") > _last_instant(self.batches))
-
-
-def _last_instant(rows: DataFrame) -> Column:
-    return rows.agg(F.max("processed_at")).scalar()
+        with self._one_change:
+            if not self.table.has_taken(delivery):
+                self._commits.commit([self._journal.addition(rows), self._waiting.addition(rows)], delivery)
+            self._advance(self.read_clock())
+
+    def upkeep(self) -> None:
+        with self._one_change:
+            clock = self.read_clock()
+            if clock.count() != self._clock_rows:
+                self._advance(clock)
+        super().upkeep()
+
+    def _advance(self, clock: DataFrame) -> None:
+        waiting = self._waiting.read()
+        due = waiting.join(clock, "batch_id", "left_semi").select("window_start").distinct()
+        writes = self._journal.read().join(due, "window_start", "left_semi").join(clock, "batch_id")
+        replayed = retention.minute_lives(writes, self.lifetime).select(*self.table.schema.names)
+        minutes = self.table.read().join(due, "window_start", "left_anti").union(replayed)
+        live = minutes.where(F.col("expires_at") > clock.agg(F.max("processed_at")).scalar())
+        still_waiting = waiting.join(clock, "batch_id", "left_anti")
+        self._commits.commit([self.table.replacement(live), self._waiting.replacement(still_waiting)])
+        self._clock_rows = clock.count()

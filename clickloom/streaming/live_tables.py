@@ -12,8 +12,9 @@ from clickloom.functions.rates import in_danger
 from clickloom.operators import minutes
 from clickloom.operators.parsing import having
 from clickloom.operators.reports import rank_pages
-from clickloom.storage.committed import CommittedTable, Delivery
-from clickloom.storage.merging import KeyedTable
+from clickloom.storage.commits import Delivery
+from clickloom.storage.committed import CommittedTable
+from clickloom.storage.keyed import KeyedTable
 from clickloom.streaming.job import StreamingJob
 
 
@@ -26,7 +27,7 @@ class UpsertJob(StreamingJob):
 
     def __init__(self, spark: SparkSession, work_dir: str):
         super().__init__(spark, work_dir)
-        self.table = KeyedTable(spark, f"{work_dir}/table", self.schema, self.keys)
+        self.table = self.keep(KeyedTable(spark, f"{work_dir}/table", self.schema, self.keys))
 
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         self.table.upsert(rows, delivery)
@@ -111,7 +112,8 @@ class DistinctEvents(StreamingJob):
 
     def __init__(self, spark: SparkSession, work_dir: str):
         super().__init__(spark, work_dir)
-        self.table = CommittedTable(spark, f"{work_dir}/table", ", ".join(f"{name} string" for name in self.identity))
+        schema = ", ".join(f"{name} string" for name in self.identity)
+        self.table = self.keep(CommittedTable(spark, f"{work_dir}/table", schema))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # In a stream this is the batch's time as logged with its offsets, so a replayed batch has the same one.
@@ -123,4 +125,3 @@ class DistinctEvents(StreamingJob):
 
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         self.table.append(rows, delivery)
-        self.table.tidy()

@@ -1,76 +1,216 @@
-"""The partitioned archive, its compaction, and the jobs that can be run again over their own output."""
+"""The partitioned archive, its upkeep, and the jobs that can be run again over their own output."""
 
 from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from clickloom.operators import audience
 from clickloom.operators.counters import as_counters, family_counts
 from clickloom.operators.reports import top_users
-from clickloom.plans.archive import LOG_DELIVERIES, backfill_daily_metrics, compact_archive
+from clickloom.plans.archive import LOG_DELIVERIES, backfill_daily_metrics, compact_archive, erase_users, repair_archive
 from clickloom.plans.counter_store import merge_counter_store, rebuild_counter_store
 from clickloom.plans.reports import dimension_counts
 from clickloom.plans.sql import queries, truth
+from clickloom.sources import upkeep
 from clickloom.sources.archive import Archive
-from clickloom.sources.stores import quarantine_table
-from tests.support import add_file, assert_matches_sql, at, bag, events_frame, sql_rows, tuples
+from clickloom.sources.stores import CounterTable, quarantine_table
+from clickloom.storage import open_table
+from clickloom.storage.commits import Delivery
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    bag,
+    event_json,
+    events_frame,
+    frame,
+    log_rows,
+    sql_rows,
+    tuples,
+)
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 ODD_TYPES = ["click", "Click", "", " ", "a/b", "..", "a:b=c%20", "*", "défilement", "007", "x" * 400, NULL_FOLDER]
 
 
-def test_every_type_survives_even_where_folder_names_ignore_case(spark, tmp_path):
+def plainly_read(archive_path, columns="event_type, user_id"):
+    """What a reader that knows only the folder sees."""
+    return Counter(duckdb.sql(f"SELECT {columns} FROM '{archive_path}/**/*.parquet'").fetchall())
+
+
+def data_files(folder):
+    return set(folder.rglob("*.parquet"))
+
+
+def files_that_hold(folder, text):
+    return [file for file in data_files(folder) if text in str(pq.ParquetFile(file).read().to_pylist())]
+
+
+def interrupt(monkeypatch, owner, name, after):
+    """Make a function fail once, when it has been called so many times. Returns the list of its calls."""
+    original, calls = getattr(owner, name), []
+
+    def failing(*arguments):
+        calls.append(arguments)
+        if len(calls) == after + 1:
+            raise OSError("interrupted")
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, failing)
+    return calls
+
+
+@pytest.fixture
+def archive_path(tmp_path):
+    return tmp_path / "archive"
+
+
+def test_every_type_survives(spark, archive_path):
     rows = [{"event_type": name, "ts": ts} for name in ODD_TYPES for ts in (None, at("23:59:59"))]
     events = events_frame(spark, rows)
-    archive = Archive(spark, tmp_path)
-    archive.append(events)
+    archive = Archive(spark, archive_path)
+    for _ in range(2):
+        archive.append(events)
+    archive.compact()
 
-    assert bag(archive.read().drop("event_date")) == bag(events)
-    assert len({path.name.lower() for path in tmp_path.glob("*/event_type=*")}) == len(ODD_TYPES)
-    chosen = archive.read(["", "a/b"], first_day=date(2026, 4, 13)).select("event_type", "event_date")
-    assert sorted(tuples(chosen)) == [("", date(2026, 4, 13)), ("a/b", date(2026, 4, 13))]
+    assert bag(archive.read().drop("event_date")) == bag(events.union(events))
+    assert len(data_files(archive_path)) == len(rows)
+    assert plainly_read(archive_path, "exact_type") == {(name,): 4 for name in ODD_TYPES}
+    by_folder = {name for (name,) in tuples(spark.read.parquet(str(archive_path)).select("event_type"))}
+    assert by_folder >= {"click", "Click", "a/b", "007"}
+    chosen = archive.read(["", "a/b", "absent"], first_day=date(2026, 4, 13)).select("event_type", "event_date")
+    assert set(tuples(chosen)) == {("", date(2026, 4, 13)), ("a/b", date(2026, 4, 13))}
 
 
-def test_a_read_opens_only_the_wanted_types_and_days(spark, tmp_path):
+def test_a_read_opens_only_the_wanted_types_and_days(spark, archive_path):
     rows = [{"event_type": name, "ts": at(f"2026-04-1{day}")} for name in ("click", "error") for day in range(4)]
-    archive = Archive(spark, tmp_path)
+    archive = Archive(spark, archive_path)
     archive.append(events_frame(spark, rows))
-    files = archive.read(["error"], date(2026, 4, 11), date(2026, 4, 12)).inputFiles()
-    assert sorted(Path(file).parts[-3:-1] for file in files) == [
-        ("event_type=error", "event_date=2026-04-11"),
-        ("event_type=error", "event_date=2026-04-12"),
-    ]
+    # The damage is made up, to show that these files are not opened.
+    for file in data_files(archive_path) - set(archive_path.glob("*=error/*-1[12]/*")):
+        file.write_text("damaged")
+    assert len(tuples(archive.read(["error"], date(2026, 4, 11), date(2026, 4, 12)))) == 2
 
 
-def test_an_interrupted_compaction_is_rerun_and_spares_lone_files(spark, tmp_path, failing_commits):
-    archive = Archive(spark, tmp_path)
+@pytest.mark.parametrize("moves", [None, 0, 2])
+def test_an_interrupted_compaction_is_rerun_and_spares_lone_files(
+    spark, archive_path, failing_commits, monkeypatch, moves
+):
+    archive = Archive(spark, archive_path)
     archive.append(events_frame(spark, [{"event_type": "error"}, {}]))
     archive.append(events_frame(spark, [{}, {"user_id": "other"}]))
-    rows, lone_file = bag(archive.read()), archive.read(["error"]).inputFiles()
+    rows, lone_file = plainly_read(archive_path), data_files(archive_path / "event_type=error")
 
-    with failing_commits():
+    if moves is not None:
+        interrupt(monkeypatch, open_table, "_move", moves)
+    with failing_commits() if moves is None else pytest.raises(OSError, match="interrupted"):
         archive.compact()
-    assert bag(archive.read()) == rows
-
-    outcome = Archive(spark, tmp_path).compact().select("event_type", "n", "users", "files_before", "files_after")
-    assert sorted(tuples(outcome)) == [("click", 3, 2, 2, 1), ("error", 1, 1, 1, 1)]
-    assert bag(archive.read()) == rows
-    assert archive.read(["error"]).inputFiles() == lone_file
-    assert archive.table.compact() == 0
-    assert len(archive.table.unused_folders()) == 3
+    for _ in range(2):
+        Archive(spark, archive_path).compact()
+        assert plainly_read(archive_path) == rows
+        assert len(data_files(archive_path) - lone_file) == 1
 
 
-def test_large_files_are_not_rewritten(spark, tmp_path):
-    archive = Archive(spark, tmp_path)
-    for _ in range(2):
+def test_compaction_goes_by_size(spark, archive_path):
+    archive = Archive(spark, archive_path)
+    for _ in range(6):
         archive.append(events_frame(spark, [{}]))
-    assert archive.table.compact(small_bytes=10) == 0
+    files = data_files(archive_path)
+    archive.compact(small_bytes=10)
+    assert data_files(archive_path) == files
+    archive.compact(target_bytes=2 * files.pop().stat().st_size)
+    assert 1 < len(data_files(archive_path)) <= 3
+    assert plainly_read(archive_path) == {("click", "u"): 6}
+    assert archive.table.leftovers() == []
 
 
-def test_the_compacted_archive_holds_the_old_and_the_new_events(spark, awkward_dir):
-    partitions = compact_archive(spark, awkward_dir)
+def test_the_compacted_archive_holds_the_old_and_the_new_events(spark, awkward_dir, tmp_path, archive_path):
+    partitions = compact_archive(spark, awkward_dir, work_dir=str(tmp_path))
     assert_matches_sql(partitions.drop("files_before", "files_after"), awkward_dir, truth("archive_partitions"))
-    before, after = zip(*tuples(partitions.select("files_before", "files_after")), strict=True)
+    rows, before, after = zip(*tuples(partitions.select("n", "files_before", "files_after")), strict=True)
     assert (min(before), max(before), set(after)) == (1, 1 + LOG_DELIVERIES, {1})
+    assert (len(data_files(archive_path)), plainly_read(archive_path).total()) == (sum(after), sum(rows))
+
+
+def test_a_second_compaction_takes_exactly_the_new_records(spark, tmp_path, archive_path):
+    add_file(tmp_path, "archived_events", [{"user_id": "u", "event_type": "click", "ts": at("11:00:00")}])
+    for records, expected in [(2, 3), (5, 8), (0, 8)]:
+        add_file(tmp_path, "topic_records", log_rows([event_json()] * records, 10 * records))
+        outcome = compact_archive(spark, str(tmp_path), work_dir=str(tmp_path))
+        assert tuples(outcome.select("n", "files_after")) == [(expected, 1)]
+        assert plainly_read(archive_path) == {("click", "u"): expected}
+
+
+def test_a_repair_adds_only_what_is_missing_however_often_it_runs(spark, tmp_path, archive_path, monkeypatch):
+    def repair():
+        return tuples(repair_archive(spark, str(tmp_path), work_dir=str(tmp_path)).select("rows_before", "added"))
+
+    sent = {"user_id": "u", "event_type": "click", "timestamp_text": "2026-04-13T12:00:00Z", "ts": at("12:00:00")}
+    add_file(tmp_path, "archived_events", [{**sent, "metadata": '{ "b": "\\u0041", "a": 1.50 }'}, sent, sent])
+    add_file(tmp_path, "topic_records", log_rows([*[event_json(metadata={"a": 1.5, "b": "A"})] * 3, event_json(), "{"]))
+    assert repair() == [(3, 2)]
+    files = data_files(archive_path)
+    assert repair() == [(5, 0)]
+
+    add_file(tmp_path, "topic_records", log_rows([event_json(), event_json(), event_json(device="")], 10))
+    interrupt(monkeypatch, open_table, "_move", 0)
+    with pytest.raises(OSError, match="interrupted"):
+        repair()
+    assert repair() == [(7, 0)]
+    assert files < data_files(archive_path)
+    assert quarantine_table(spark, tmp_path / "repair_quarantine").read().count() == 1
+
+
+def test_an_erased_user_is_left_in_no_file(spark, tmp_path):
+    kinds = [("erased", "click"), ("erased", "error"), ("kept", "click"), ("kept", "scroll")]
+    add_file(tmp_path, "archived_events", [{"user_id": user, "event_type": kind} for user, kind in kinds])
+    frame(spark, [("erased",), ("erased",), ("unknown",), (None,)], "user_id string").write.parquet(f"{tmp_path}/list")
+    outcome = erase_users(spark, str(tmp_path), work_dir=f"{tmp_path}/work", erasure_list=f"{tmp_path}/list")
+    archived = outcome.where(F.col("store") == "archive").select("entry_key", "previous", "remaining")
+    assert sorted(tuples(archived)) == [("click", 2, 1), ("error", 1, None), ("scroll", 1, 1)]
+    assert files_that_hold(tmp_path / "work", "erased") == []
+
+
+@pytest.mark.parametrize("comes_back", [False, True])
+def test_an_interrupted_erasure_subtracts_nothing_twice(spark, tmp_path, archive_path, monkeypatch, comes_back):
+    def stores():
+        return Archive(spark, archive_path), CounterTable(spark, tmp_path / "counters")
+
+    def deliver(number, *rows):
+        archive, counters = stores()
+        archive.append(events_frame(spark, rows))
+        counters.add_events(events_frame(spark, rows), Delivery("log", number))
+
+    listed = frame(spark, [("erased",)], "user_id string")
+    deliver(0, {"user_id": "erased"}, {}, {}, {"event_type": "scroll"})
+    untouched = data_files(archive_path / "event_type=scroll")
+    interrupt(monkeypatch, Archive, "remove_users", 0)
+    with pytest.raises(OSError, match="interrupted"):
+        upkeep.erase_users(*stores(), listed)
+    if comes_back:
+        deliver(1, {"user_id": "erased"})
+
+    of_earlier_runs = list(map(Path, upkeep.erase_users(*stores(), listed)))
+    assert plainly_read(archive_path) == {("click", "u"): 2, ("scroll", "u"): 1}
+    assert untouched < data_files(archive_path)
+    amounts = stores()[1].counters(["event_type_counts", "events_per_user"]).select("name", "n")
+    assert sorted(tuples(amounts)) == [("click", 2), ("scroll", 1), ("u", 3)]
+    assert all(any(map(file.is_relative_to, of_earlier_runs)) for file in files_that_hold(tmp_path, "erased"))
+
+
+def test_a_stopped_backfill_keeps_its_days_and_computes_only_the_rest(spark, awkward_dir, tmp_path, monkeypatch):
+    runs = interrupt(monkeypatch, audience, "daily_metrics", 2)
+    with pytest.raises(OSError, match="interrupted"):
+        backfill_daily_metrics(spark, awkward_dir, work_dir=str(tmp_path), days_per_commit=3)
+    assert spark.read.parquet(f"{tmp_path}/daily_metrics").count() == 6
+    days = backfill_daily_metrics(spark, awkward_dir, work_dir=str(tmp_path), only_missing=True, days_per_commit=99)
+    assert_matches_sql(days, awkward_dir, queries()["backfill_daily_metrics"])
+    assert [events.select("event_date").distinct().count() for (events,) in runs[3:]] == [days.count() - 6]
 
 
 def test_a_backfill_replaces_its_range_and_completes_missing_days(spark, tmp_path):
@@ -88,6 +228,9 @@ def test_a_backfill_replaces_its_range_and_completes_missing_days(spark, tmp_pat
     deliver("b", 12, 13)
     assert backfill(first_day=date(2026, 4, 13), last_day=date(2026, 4, 13)) == {12: (1, 2, 1), 13: (2, 5, 2)}
     assert backfill(only_missing=True) == {11: (1, 1, 1), 12: (1, 2, 1), 13: (2, 5, 2), 14: (1, 6, 2)}
+    deliver("c", 11, 15)
+    assert backfill(first_day=date(2026, 4, 15), settled_history=True)[15] == (1, 7, 3)
+    assert backfill(first_day=date(2026, 4, 15))[15] == (1, 8, 3)
 
 
 def test_a_repeated_merge_changes_nothing(spark, awkward_dir, tmp_path):

@@ -25,6 +25,7 @@ def test_publish_count_and_report(run, tmp_path):
     topics, store = ("--topics", tmp_path / "topics"), ("--work-dir", tmp_path / "counting")
     run("publish", tmp_path / "ingest_requests.parquet", *topics, "--work-dir", tmp_path / "publishing")
     run("count", *topics, *store)
+    run("fold", *store)
     assert run("report", "page", "--value", "/a:b", *store) == [
         {"page_url": "/a:b", "total_hits": 2, "events": {"click": 2}, "devices": {}}
     ]
@@ -39,6 +40,12 @@ def test_a_jobs_settings_are_its_options(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
 
 
+def test_no_job_falls_back_on_a_date_of_the_sample_tables(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("run", "expire_snapshots", tmp_path)
+    assert "required: --as-of" in capsys.readouterr().err
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])

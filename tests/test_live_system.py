@@ -12,7 +12,7 @@ from clickloom.schemas import COUNTER_ENTRIES
 from clickloom.sources.archive import Archive
 from clickloom.sources.stores import LiveStore, snapshot_table
 from clickloom.sources.tables import stream_table
-from clickloom.storage import merging
+from clickloom.streaming import job as streaming_job
 from clickloom.streaming.analytics import AnalyticsJob, AnalyticsSettings
 from tests.support import add_file, at, bag, dicts, event_json, frame, log_rows, tuples
 
@@ -49,11 +49,10 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def job(spark, folder):
     """The main job with every sink, restarted for each batch."""
-    settings = AnalyticsSettings(
-        archive_path=f"{folder}/archive", snapshot_path=f"{folder}/snapshots", overview_path=f"{folder}/overview"
-    )
+    sinks = ("archive", "snapshot", "overview", "serving")
+    settings = AnalyticsSettings(**{f"{sink}_path": f"{folder}/{sink}" for sink in sinks})
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(merging, "FOLDERS_PER_MERGE", 2)
+        patch.setattr(streaming_job, "BATCHES_PER_FOLD", 1)
         for batch_id, (now, events) in enumerate(BATCHES.items()):
             payloads = [
                 event_json(user_id=user, event_type=kind, timestamp=f"2026-04-13T{time}", page_url=page, device=device)
@@ -70,7 +69,7 @@ def job(spark, folder):
 @pytest.fixture
 def dashboard(spark, job):
     snapshots = snapshot_table(spark, job.settings.snapshot_path).read()
-    return lambda as_of=END: Dashboard(job.store.entries(as_of), as_of, snapshots)
+    return lambda as_of=END: Dashboard.of_store(job.store, as_of, snapshots)
 
 
 def minute(time):
@@ -117,8 +116,13 @@ def test_the_published_overview_is_one_nested_document(folder, job, dashboard):
     }
 
 
+def test_the_serving_store_shows_the_same_dashboard(job, dashboard):
+    assert bag(job.serving.counters(END)) == bag(job.store.counters(END))
+    assert dicts(Dashboard.of_store(job.serving, END).user(value="user-1")) == dicts(dashboard().user(value="user-1"))
+
+
 def test_an_empty_store_gives_an_overview_of_zeros(spark):
-    [document] = dicts(Dashboard(frame(spark, [], COUNTER_ENTRIES), END).summary())
+    [document] = dicts(Dashboard.of_entries(frame(spark, [], COUNTER_ENTRIES), END).summary())
     assert document.pop("devices") == {"counts": {}, "percentages": {}}
     assert document.pop("user_stats") == {"avg_events_per_user": 0, "max_events_per_user": 0}
     assert all(value in (0, [], {}) for value in document.values())
@@ -190,7 +194,7 @@ def test_a_backfill_gives_the_snapshots_that_the_job_took_however_often_it_runs(
 
 def test_the_store_can_be_restored_from_the_log_as_of_any_moment(spark, folder, job):
     assert bag(restore_live_store(spark, str(folder))) == bag(job.store.entries(END))
-    earlier = Dashboard(restore_live_store(spark, str(folder), as_of=at("13:01:30")), at("13:01:30"))
+    earlier = Dashboard.of_entries(restore_live_store(spark, str(folder), as_of=at("13:01:30")), at("13:01:30"))
     assert tuples(earlier.error_rate().select("window_label", "total")) == [(minute("12:00"), 4), (minute("12:29"), 3)]
 
 
@@ -207,8 +211,8 @@ def test_each_record_is_archived_or_quarantined(spark, job):
     assert tuples(job.quarantine.read().select("record_offset")) == [(20,)]
 
 
-def test_a_new_store_takes_over_all_time_counts_once(spark, job, tmp_path):
+def test_a_new_store_takes_over_an_export_once(spark, job, tmp_path):
     successor = LiveStore(spark, tmp_path)
     for _ in range(2):
         successor.start_from(job.store.entries(END))
-    assert sorted(tuples(successor.entries(END))) == sorted(tuples(job.store.all_time.read()))
+    assert bag(successor.entries(END)) == bag(job.store.entries(END))

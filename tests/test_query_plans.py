@@ -29,7 +29,7 @@ def test_all_counter_families_take_one_scan_and_one_shuffle(spark, awkward_dir,
 def test_a_report_reads_only_its_columns_and_never_sorts_all_pages(plan_of):
     plan = plan_of("top_pages")
     assert "ReadSchema: struct<user_id:string,event_type:string,page_url:string>" in plan
-    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(event_type)" in plan
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(event_type), IsNotNull(page_url)]" in plan
     assert "TakeOrderedAndProject(limit=10" in plan
 
 

@@ -1,21 +1,39 @@
 """Streaming jobs under what a running system meets: any cut of the input, restarts, crashes and failing sinks."""
 
 import json
+import time
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickloom.dashboard import Dashboard
+from clickloom.operators.parsing import consumed_events
 from clickloom.plans import streams
+from clickloom.plans.replay import restore_live_store
 from clickloom.plans.sql import queries, truth
+from clickloom.schemas import COUNTER_ENTRIES
+from clickloom.sources import tables
 from clickloom.sources.archive import Archive
-from clickloom.sources.stores import LiveStore, snapshot_table
-from clickloom.sources.tables import stream_table
-from clickloom.storage import committed, merging
-from clickloom.streaming import analytics
+from clickloom.sources.stores import LiveStore, overview_table, snapshot_table
+from clickloom.sources.tables import read_table, stream_table
+from clickloom.streaming import analytics, late_data
+from clickloom.streaming import job as streaming_job
 from clickloom.streaming.analytics import AnalyticsJob, AnalyticsSettings
-from tests.support import add_file, assert_matches_sql, at, event_json, log_rows, run_side_by_side, tuples
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    bag,
+    dicts,
+    event_json,
+    frame,
+    log_rows,
+    run_side_by_side,
+    tuples,
+)
 
 EXPECTED = {name: query for name, query in queries().items() if name.startswith("stream_") and hasattr(streams, name)}
 EXPECTED["stream_window_unique_users"] = truth("consumed_minute_users")
@@ -23,11 +41,18 @@ EXPECTED["stream_window_unique_users"] = truth("consumed_minute_users")
 
 def deliver(data_dir, *events, **columns):
     """Add one file of ``(type, time)`` events to the log."""
-    payloads = [event_json(event_type=kind, timestamp=f"2026-04-13T{time}Z", session_id="s") for kind, time in events]
+    payloads = [event_json(event_type=kind, timestamp=f"2026-04-13T{when}Z", session_id="s") for kind, when in events]
     earlier = len(list(Path(data_dir).glob("topic_records.parquet/*")))
     add_file(data_dir, "topic_records", log_rows(payloads, 100 * earlier, **columns))
 
 
+def eventually(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 @pytest.fixture(scope="module")
 def after_a_crash(request, spark, awkward_dir, tmp_path_factory):
     """Each job's result over three deliveries, having lost the record that the second was done."""
@@ -41,7 +66,8 @@ def after_a_crash(request, spark, awkward_dir, tmp_path_factory):
             add_file(root / name, "topic_records", portion)
             return getattr(streams, name)(session, f"{root}/{name}", work_dir=f"{root}/{name}/work")
 
-        add_file(root / name, "micro_batches", batches)
+        for table in ("micro_batches", "stored_counters", "dashboard_calls"):
+            add_file(root / name, table, pq.read_table(f"{awkward_dir}/{table}.parquet"))
         catch_up(in_order[:200])
         catch_up(in_order[200:560])
         for mark_of_completion in ("1", ".1.crc"):
@@ -49,8 +75,7 @@ def after_a_crash(request, spark, awkward_dir, tmp_path_factory):
         return catch_up(in_order[560:])
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(merging, "FOLDERS_PER_MERGE", 2)
-        patch.setattr(committed, "SMALL_FILES_PER_TIDY", 2)
+        patch.setattr(streaming_job, "BATCHES_PER_FOLD", 1)
         return run_side_by_side(request, spark, run)
 
 
@@ -79,20 +104,108 @@ def test_a_late_event_bridges_two_sessions(spark, tmp_path):
     assert sessions() == [("u", at("12:00:00"), at("13:00:00"), 3, 1)]
 
 
-def test_expired_minutes_leave_the_state_and_the_clock_may_not_go_back(spark, tmp_path):
+def test_minutes_follow_the_clock_in_whatever_order_it_and_the_records_come(spark, tmp_path):
     def run():
-        return streams.stream_window_expiry(spark, str(tmp_path), work_dir=str(tmp_path / "work"), lifetime=60)
+        live = streams.stream_window_expiry(spark, str(tmp_path), work_dir=f"{tmp_path}/work", lifetime=60)
+        return sorted(tuples(live))
 
-    add_file(tmp_path, "micro_batches", [(0, at("12:05:00")), (1, at("12:06:00"))])
+    add_file(tmp_path, "micro_batches", [(0, at("12:05:00"))])
     deliver(tmp_path, ("error", "12:00:00"), ("error", "12:01:00"), batch_id=0)
-    run()
+    deliver(tmp_path, ("click", "12:01:00"), batch_id=2)
+    assert run() == [(at("12:00:00"), 1, 1, at("12:06:00")), (at("12:01:00"), 1, 1, at("12:06:00"))]
+    add_file(tmp_path, "micro_batches", [(1, at("12:05:30")), (2, at("12:06:00"))])
+    assert run() == [(at("12:01:00"), 1, 0, at("12:07:00"))]
     deliver(tmp_path, ("click", "12:01:00"), batch_id=1)
-    assert tuples(spark.read.parquet(*[file for file in run().inputFiles() if "/work/" in file])) == [
-        (at("12:01:00"), 1, 0, at("12:07:00"))
-    ]
-    deliver(tmp_path, ("click", "12:02:00"), batch_id=0)
-    with pytest.raises(StreamingQueryException, match="goes back on the recorded clock"):
-        run()
+    assert run() == [(at("12:01:00"), 3, 1, at("12:07:00"))]
+    add_file(tmp_path, "micro_batches", [(3, at("18:00:00"))])
+    assert run() == []
+
+
+def test_a_running_job_reads_the_clock_afresh_and_evicts_without_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming_job, "UPKEEP_SECONDS", 0.5)
+    add_file(tmp_path, "micro_batches", [(0, at("12:05:00"))])
+    deliver(tmp_path, *[("click", "12:00:00")] * 2, batch_id=0)
+    job = late_data.WindowExpiry(spark, f"{tmp_path}/work", partial(read_table, spark, tmp_path, "micro_batches"))
+    running = job.start(consumed_events(stream_table(spark, tmp_path, "topic_records")), interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        add_file(tmp_path, "micro_batches", [(1, at("12:06:00"))])
+        deliver(tmp_path, *[("click", "12:00:00")] * 3, batch_id=1)
+        running.processAllAvailable()
+        assert tuples(job.table.read().select("total")) == [(5,)]
+        add_file(tmp_path, "micro_batches", [(2, at("18:00:00"))])
+        eventually(lambda: job.table.read().isEmpty())
+    finally:
+        running.stop()
+
+
+def test_a_backlog_out_of_order_goes_in_bounded_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    live = streams.stream_window_expiry(spark, awkward_dir, work_dir=str(tmp_path))
+    assert_matches_sql(live, awkward_dir, EXPECTED["stream_window_expiry"])
+    assert (tmp_path / "progress/commits/1").exists()
+
+
+def test_the_main_job_goes_on_from_a_restored_store(spark, awkward_dir, tmp_path):
+    restore_live_store(spark, awkward_dir, work_dir=str(tmp_path), as_of=at("2026-09-21T22:00:00"), lifetime=10**6)
+    settings = {"work_dir": str(tmp_path), "snapshot_path": f"{tmp_path}/taken"}
+    counters = streams.stream_analytics_job(spark, awkward_dir, **settings)
+    assert_matches_sql(counters, awkward_dir, EXPECTED["stream_analytics_job"])
+    totals = "SELECT count(*) AS total_events, count(DISTINCT user_id) AS total_unique_users FROM consumed_events"
+    taken = snapshot_table(spark, tmp_path / "taken").read().select("total_events", "total_unique_users")
+    assert_matches_sql(taken, awkward_dir, totals)
+    with pytest.raises(ValueError, match="restore to a new folder"):
+        restore_live_store(spark, awkward_dir, work_dir=str(tmp_path))
+
+
+def test_a_batch_reads_no_stored_counter_and_a_drilldown_only_its_bucket(spark, tmp_path):
+    sinks = {f"{sink}_path": f"{tmp_path}/{sink}" for sink in ("snapshot", "overview", "serving")}
+    job = AnalyticsJob(spark, str(tmp_path), AnalyticsSettings(**sinks), clock=lambda: at("12:30:00"))
+    users = ["u", *map(str, range(999))]
+    entries = [entry for user in users for entry in (("events_per_user", user), (f"user_events:{user}", "click"))]
+    job.start_from(frame(spark, [(*entry, 2, None) for entry in entries], COUNTER_ENTRIES))
+    deliver(tmp_path, ("click", "12:00:00"))
+    job.catch_up(stream_table(spark, tmp_path, "topic_records"))
+
+    # The damage is made up, to show that these files are not opened.
+    served = list(tmp_path.glob("serving/*/key_family=user_events/*/part-*"))
+    of_others = [file for file in served if "user_events:u" not in pq.ParquetFile(file).read()[0].to_pylist()]
+    for file in [*tmp_path.glob("counters/all_time/**/part-*"), *of_others]:
+        file.write_text("damaged")
+    add_file(tmp_path, "topic_records", log_rows([event_json(), event_json(user_id="new")], 100))
+    job.catch_up(stream_table(spark, tmp_path, "topic_records"))
+
+    assert tuples(job.failures.read()) == []
+    (document,) = dicts(overview_table(spark, sinks["overview_path"]).read())
+    assert (document["total_unique_users"], document["top_users"][0]) == (1_001, {"user_id": "u", "total": 4})
+    assert len(of_others) == len(served) - 1 > 10
+    assert dicts(Dashboard.of_store(job.serving, job.clock()).user(value="u"))[0]["events"] == {"click": 4}
+
+
+def test_sinks_can_be_turned_on_and_off_between_runs(spark, tmp_path):
+    sinks = AnalyticsSettings(snapshot_path=f"{tmp_path}/snapshots", serving_path=f"{tmp_path}/serving")
+    for number, settings in enumerate([None, sinks, None, sinks]):
+        add_file(tmp_path, "topic_records", log_rows([event_json(), event_json(user_id=str(number))], 10 * number))
+        job = AnalyticsJob(spark, str(tmp_path), settings, clock=partial(at, f"12:3{number}:00"))
+        job.catch_up(stream_table(spark, tmp_path, "topic_records"))
+    taken = snapshot_table(spark, sinks.snapshot_path).read().select("total_events", "total_unique_users")
+    assert sorted(tuples(taken)) == [(4, 3), (8, 5)]
+    assert tuples(job.serving.counters(job.clock(), ["user_events"], "u").select("n")) == [(4,)]
+
+
+def test_a_failed_serving_write_is_made_good_after_a_restart_without_new_records(spark, tmp_path):
+    def catch_up():
+        job = AnalyticsJob(spark, f"{tmp_path}/work", AnalyticsSettings(serving_path=f"{blocked}/serving"))
+        return job.catch_up(stream_table(spark, tmp_path, "topic_records"))
+
+    blocked = tmp_path / "outputs"
+    blocked.write_text("a file where the sink needs a folder")
+    deliver(tmp_path, ("click", "12:00:00"))
+    assert (0, "serving") in tuples(catch_up().failures.read().select("batch_id", "sink"))
+    blocked.unlink()
+    job = catch_up()
+    assert bag(job.serving.read()) == bag(job.store.entries(job.clock())) != {}
+    assert job.store.outbox.batches() == []
 
 
 def test_counting_outlasts_failing_sinks_which_are_tried_again(spark, tmp_path):
@@ -112,7 +225,7 @@ def test_counting_outlasts_failing_sinks_which_are_tried_again(spark, tmp_path):
 
 
 def test_a_failure_to_store_counts_stops_the_job(spark, tmp_path, monkeypatch):
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("store is down")
 
     monkeypatch.setattr(LiveStore, "add_events", fail)
@@ -143,11 +256,10 @@ def test_the_live_dashboard_shows_the_whole_log(spark, awkward_dir):
 
 
 def test_expired_snapshots_are_purged_and_the_later_of_one_second_wins(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(analytics, "BATCHES_PER_PURGE", 2)
-    instants = iter([at("2026-04-06T12:00:00"), at("12:00:00.1"), at("12:00:00.9")])
+    monkeypatch.setattr(streaming_job, "BATCHES_PER_FOLD", 1)
     settings = AnalyticsSettings(snapshot_path=str(tmp_path / "snapshots"))
-    job = AnalyticsJob(spark, str(tmp_path / "work"), settings, clock=lambda: next(instants))
-    for _ in range(3):
+    for now in ("2026-04-06T12:00:00", "12:00:00.1", "12:00:00.9"):
+        job = AnalyticsJob(spark, str(tmp_path / "work"), settings, clock=partial(at, now))
         deliver(tmp_path, ("click", "12:00:00"))
         job.catch_up(stream_table(spark, tmp_path, "topic_records"))
     kept = snapshot_table(spark, settings.snapshot_path).read().select("sk", "total_events")

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.session import with_defaults, with_settings
-from clickloom.storage import committed, merging, workspace
-from clickloom.storage.committed import CommitConflict, CommittedTable, Delivery
+from clickloom.storage import workspace
+from clickloom.storage.commits import Change, CommitConflict, Commits, Delivery
+from clickloom.storage.committed import RETENTION_SETTING, CommittedTable
 from clickloom.storage.folders import Folder
-from clickloom.storage.merging import KeyedTable, MergingTable
+from clickloom.storage.keyed import KeyedTable
 from tests.support import frame, tuples
 
 COUNTS = "name string, n bigint"
@@ -52,76 +53,101 @@ def test_a_write_that_dies_before_its_commit_is_never_seen(spark, tmp_path, coun
     assert contents(table) == []
     table.append(counts(a=1), Delivery("log"))
     assert contents(table) == [("a", 1)]
-    assert len(table.unused_folders()) == 1
+    assert len(table.leftovers()) == 1
 
 
 @pytest.mark.parametrize("rival_change", ["append", "replace"])
-def test_compaction_yields_to_a_replacement_but_not_to_an_append(spark, tmp_path, counts, monkeypatch, rival_change):
+def test_a_fold_yields_to_a_replacement_but_not_to_an_append(spark, tmp_path, counts, monkeypatch, rival_change):
     table, rival = CommittedTable(spark, tmp_path, COUNTS), CommittedTable(spark, tmp_path, COUNTS)
     table.append(counts(a=1))
     table.append(counts(b=1))
 
-    def after_the_rival(folder, name, text):
+    def after_the_rival(commits, *arguments):
         monkeypatch.undo()
         getattr(rival, rival_change)(counts(c=1))
-        return folder.create_text(name, text)
+        commits.commit(*arguments)
 
-    monkeypatch.setattr(Folder, "create_text", after_the_rival)
+    monkeypatch.setattr(Commits, "commit", after_the_rival)
     if rival_change == "append":
-        table.compact()
+        table.fold()
         assert contents(table) == [("a", 1), ("b", 1), ("c", 1)]
     else:
         with pytest.raises(CommitConflict):
-            table.compact()
+            table.fold()
         assert contents(table) == [("c", 1)]
 
 
-def test_compaction_leaves_no_more_files_than_each_partitions_size_calls_for(spark, tmp_path, monkeypatch):
-    table = CommittedTable(spark, tmp_path, COUNTS, partition_by=["name"])
-    name = F.when(F.col("id") > 0, "hot").otherwise("cold")
-    rows = spark.range(2_000).select(name.alias("name"), F.xxhash64("id").alias("n"))
-    for _ in range(6):
-        table.append(rows)
-    before = contents(table)
-    hot_bytes = sum(file.stat().st_size for file in tmp_path.glob("*/name=hot/part-*"))
-    monkeypatch.setattr(committed, "TARGET_FILE_BYTES", hot_bytes // 3 + 1)
-
-    assert table.compact() == 2
-    assert table.file_counts()[("cold",)] == 1
-    assert 1 <= table.file_counts()[("hot",)] <= 3
-    assert contents(table) == before
+def test_a_reader_outlasts_many_commits_whose_cost_does_not_grow(spark, tmp_path, counts, monkeypatch):
+    table = CommittedTable(spark, tmp_path, COUNTS)
+    table.replace(counts(a=1))
+    earlier, probes, has = table.read(), [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda *arguments: probes.append(arguments) or has(*arguments))
+    costs = []
+    for _ in range(150):
+        probes.clear()
+        table.replace(None)
+        costs.append(len(probes))
+    assert costs[-1] == costs[1]
+    assert tuples(earlier) == [("a", 1)]
+    probes.clear()
+    assert Commits(spark, tmp_path).newest().version == 151
+    assert len(probes) < 40
+
+
+def test_tables_that_share_their_commits_change_together(spark, tmp_path, counts, failing_commits):
+    commits = Commits(spark, tmp_path)
+    one, other = (CommittedTable(spark, tmp_path / name, COUNTS, commits=commits) for name in ("one", "other"))
+    changes = [one.addition(counts(a=1)), other.addition(counts(b=2))]
+    with failing_commits():
+        commits.commit(changes)
+    with pytest.raises(CommitConflict):
+        commits.commit([*changes, Change("one", outdated=["batch=unknown"])])
+    assert (contents(one), contents(other)) == ([], [])
+    commits.commit(changes)
+    assert (contents(one), contents(other), commits.newest().version) == ([("a", 1)], [("b", 2)], 1)
 
 
-def test_only_what_this_run_wrote_is_ever_removed(spark, tmp_path, counts, monkeypatch):
-    monkeypatch.setattr(committed, "KEPT_COMMITS", 1)
+def test_only_what_this_run_wrote_is_ever_removed(spark, tmp_path, counts):
     CommittedTable(spark, tmp_path, COUNTS).replace(counts(a=0))
     of_earlier_run = set(tmp_path.rglob("*"))
     table = CommittedTable(spark, tmp_path, COUNTS)
-    for n in range(1, 5):
-        table.replace(counts(a=n))
+    with with_settings(spark, {RETENTION_SETTING: 0}):
+        for n in range(1, 5):
+            table.replace(counts(a=n))
     assert of_earlier_run <= set(tmp_path.rglob("*"))
-    assert len(list(tmp_path.glob("write=*"))) == 3
+    assert len(list(tmp_path.glob("batch=*"))) == 2
     assert contents(table) == [("a", 4)]
 
 
-def test_portions_merge_into_few_folders_without_changing_the_sums(spark, tmp_path, counts, monkeypatch):
-    monkeypatch.setattr(merging, "FOLDERS_PER_MERGE", 2)
-    table = MergingTable(spark, tmp_path, COUNTS, add_up)
+def test_folding_keeps_the_sums_and_lays_the_rows_out(spark, tmp_path, counts):
+    table = CommittedTable(spark, tmp_path, COUNTS, add_up, layout={"initial": F.substring("name", 1, 1)})
     for number in range(5):
         table.append(counts(every=1, **{f"only{number % 2}": 10}), Delivery("log", number))
+        table.fold(more_than=3)
     table.append(counts(every=99), Delivery("log", 4))
     assert contents(table) == [("every", 5), ("only0", 30), ("only1", 20)]
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert len(table.batches()) == 2
+    # The damage is made up, to show that the file is not opened.
+    next(tmp_path.glob("*/initial=o/part-*")).write_text("damaged")
+    assert tuples(table.read(F.col("initial") == "e")) == [("every", 5)]
 
 
-def test_keys_are_inserted_updated_and_withdrawn(spark, tmp_path, counts, monkeypatch):
-    monkeypatch.setattr(merging, "FOLDERS_PER_MERGE", 2)
+def test_keys_are_inserted_updated_and_withdrawn(spark, tmp_path, counts):
     table = KeyedTable(spark, tmp_path, COUNTS, ["name"])
     for change in [{"a": 5, "b": 1, "c": 1}, {"a": 2}, {"b": 0, "c": 0}, {"d": 0}, {"c": 7}]:
         table.upsert(counts(**change), withdraw=F.col("n") == 0)
+        table.fold(more_than=3)
     assert contents(table) == [("a", 2), ("c", 7)]
 
 
+def test_a_scratch_table_can_be_released_alone(spark):
+    spent, needed = (workspace.materialize(spark.range(3)) for _ in range(2))
+    files = [Path(urlparse(file).path) for file in spent.inputFiles()]
+    workspace.release(spent, spent, needed.select("id"))
+    assert not any(file.exists() for file in files)
+    assert needed.count() == 3
+
+
 def test_a_session_releases_its_own_scratch_tables_and_no_others(spark):
     other_session = spark.newSession()
     own, others = (workspace.materialize(session.range(3)) for session in (spark, other_session))
