@@ -49,7 +49,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold ten consecutive words of a ``benchmark`` item, or a shorter item whole. Null texts stay."""
+    """Drop the rows that hold ten words in a row of a ``benchmark`` item, or a shorter item whole. Null texts stay."""
     searched = find_benchmark_passages(set_aside(docs), read_table(spark, sf_dir, "benchmark"))
     return restored(searched.where(~F.col("contaminated")))
 
