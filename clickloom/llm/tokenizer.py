@@ -8,12 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clickloom.llm.arrays import as_lists, flat, portions
+from clickloom.llm.arrays import as_lists, flat
 from clickloom.llm.tasks import Memo
 from clickloom.llm.texts import Texts
 
 # The library keeps some hundred bytes for each token and text of a call, so it is given little at a time.
 _CALL_BYTES = 64 << 10
+_WORDS_PER_CALL = 100
+_MARKER = "~"
 _SPACED_PROBE = " It's  a\tprobe,\n\n12 3 \r\n! ?\fend\v"
 
 
@@ -30,7 +32,7 @@ class BatchTokenizer:
         self._library.no_padding()
         self.size = max(self._library.get_vocab().values()) + 1
         self._tokens = pa.array([self._library.id_to_token(number) for number in range(self.size)], pa.string())
-        self._word_ids = Memo(self._encode_whole) if self._drops_white_space() else None
+        self._word_ids = Memo(self._encode_words) if self._drops_white_space() else None
 
     def encode(self, texts: Texts) -> pa.ListArray:
         if self._word_ids is None:
@@ -49,13 +51,34 @@ class BatchTokenizer:
         return pa.array([self._library.decode(row.as_py(), skip_special_tokens=False) for row in lists], pa.string())
 
     def _encode_whole(self, texts: Texts) -> pa.ListArray:
+        encoded = (self._ask(portion.to_arrow().to_pylist()) for _, portion in texts.portions(_CALL_BYTES))
+        return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in chain([[]], encoded)])
+
+    def _encode_words(self, words: Texts) -> pa.ListArray:
+        """Half of the library's time for a word goes on its being a text, so words go as one, with markers between.
+
+        A group in which the marker's id turns up elsewhere too is encoded word by word.
+        """
+        (marker,), strings, ids, ends = self._ask([_MARKER]), words.to_arrow().to_pylist(), [], [0]
+        if len(marker) != 1:
+            return self._encode_whole(words)
+        for first in range(0, len(strings), _WORDS_PER_CALL):
+            group = strings[first : first + _WORDS_PER_CALL]
+            marked = np.array(self._ask([f" {_MARKER} ".join([*group, ""])])[0], np.int32)
+            is_marker = marked == marker[0]
+            if is_marker.sum() == len(group):
+                values, own_ends = marked[~is_marker], np.flatnonzero(is_marker) - np.arange(len(group))
+            else:
+                apart = self._ask(group)
+                values, own_ends = np.fromiter(chain(*apart), np.int32), np.cumsum(list(map(len, apart)))
+            ids.append(values)
+            ends.extend((own_ends + ends[-1]).tolist())
+        return as_lists(np.concatenate([np.empty(0, np.int32), *ids]), np.array(ends))
+
+    def _ask(self, strings: list[str]) -> list[list[int]]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        strings, encoded = texts.to_arrow(), [pa.array([], pa.list_(pa.int32()))]
-        for portion in portions(texts.lengths + 1, _CALL_BYTES):
-            encodings = self._library.encode_batch_fast(strings[portion].to_pylist(), add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        return pa.concat_arrays(encoded)
+        return [encoding.ids for encoding in self._library.encode_batch_fast(strings, add_special_tokens=False)]
 
     def _drops_white_space(self) -> bool:
         normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
