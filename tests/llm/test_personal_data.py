@@ -21,7 +21,13 @@ PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
 }
-FORMS = [("phone", "", "(###) ###-####"), ("id_number", "", "###-##-####"), ("pin", "PIN ", "####"), (None, "in ", "####")]
+FORMS = [
+    ("phone", "", "(###) ###-####"),
+    ("id_number", "", "###-##-####"),
+    ("pin", "PIN ", "####"),
+    (None, "in ", "####"),
+    (None, "", "## ###"),
+]
 
 
 def _example(seed):
