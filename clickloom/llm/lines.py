@@ -96,28 +96,42 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The places of the distinct lines that are within the bound of an earlier one."""
     # A line takes part at its own width, and as what is left of a line that is one character wider.
     widths = F.explode(F.array(F.length("line"), F.length("line") + 1)).alias("width")
-    gaps = suspects.select("place", F.col("line").alias("gap"), widths).withColumn("key", F.xxhash64("width"))
+    gaps = suspects.select("place", F.col("line").alias("gap"), widths)
+    gaps = gaps.withColumns({"key": F.xxhash64("width"), "offset": F.lit(0)})
     longest, sizes = suspects.agg(F.zeroifnull(F.max(F.length("line")))).first()[0], [_SEGMENT]
     while sizes[0] * _SEGMENTS_PER_SPLIT < longest:
         sizes.insert(0, sizes[0] * _SEGMENTS_PER_SPLIT)
     for size in sizes:
         gaps = _narrowed(gaps, size)
     segments = stored(gaps)
-    variants = stored(_narrowed(_with_company(segments), 1).select("key", "place"))
+    variants = stored(_narrowed(_with_company(segments), 1).select("key", "place", "offset"))
     release(segments)
 
-    earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"), F.count("*").alias("lines")).where("lines > 1")
-    met = salted_join(variants, earliest, ["key"], ["place"]).where(F.col("earlier") < F.col("place"))
-    pairs = met.select("place", "earlier").distinct().join(suspects, "place")
+    groups = variants.groupBy("key").agg(F.min("place").alias("earlier"), F.count("*").alias("lines"))
+    met = salted_join(variants, groups.where("lines > 1"), ["key"], ["place"]).where("earlier < place")
+    pairs = met.groupBy("place", "earlier").agg(F.min("offset").alias("offset")).join(suspects, "place")
     compared = pairs.join(suspects.toDF("earlier", "earlier_line"), "earlier")
-    return compared.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place")
+    return compared.where(_within_bound(F.col("line"), F.col("earlier_line"), max_edits)).select("place")
+
+
+def _within_bound(line: Column, other: Column, max_edits: int) -> Column:
+    """Whether two lines are equal but at ``offset``, and within the edit bound there.
+
+    Spark's edit distance takes quadratic time even with a bound, so it is given only what lies between the equal ends.
+    """
+    offset = F.col("offset")
+    ending = F.greatest(F.length(line), F.length(other)) - offset - 1
+    middles = (F.substring(text, offset + 1, F.length(text) - offset - ending) for text in (line, other))
+    equal_ends = (F.left(line, offset) == F.left(other, offset)) & (F.right(line, ending) == F.right(other, ending))
+    return equal_ends & (F.levenshtein(*middles) <= max_edits)
 
 
 def _narrowed(gaps: DataFrame, size: int) -> DataFrame:
     """Every way to leave out only ``size`` characters of each gap.
 
-    A row stands for a line without one stretch: ``key`` hashes all that is around the stretch, ``gap`` is its text, and
-    ``width`` its length in the wider line. Narrowing by steps hashes each character a few times, not once per variant.
+    A row stands for a line without one stretch: ``key`` hashes all that is around the stretch, ``gap`` is its text,
+    ``offset`` its place, and ``width`` its length in the wider line. Narrowing by steps hashes each character a few
+    times, not once per variant.
     """
     width, skipped, gap = F.col("width"), F.col("skipped"), F.col("gap")
     starts = F.explode(F.sequence(F.lit(0), width - 1, F.lit(size))).alias("skipped")
@@ -130,6 +144,7 @@ def _narrowed(gaps: DataFrame, size: int) -> DataFrame:
         .select(
             "place",
             F.substring(gap, skipped + 1, taken).alias("gap"),
+            (F.col("offset") + skipped).alias("offset"),
             narrow_width.alias("width"),
             F.xxhash64("key", *around).alias("key"),
         )
