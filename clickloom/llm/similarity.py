@@ -26,6 +26,7 @@ from clickloom.storage.workspace import release
 TILE_MEMBERS = 512
 
 _PORTION_BYTES = 1 << 20
+_PARITY_WORDS = 8
 
 
 def check_similarity(width: int, percent: int) -> None:
@@ -38,7 +39,8 @@ def shingle_sets(texts: DataFrame, sizes: DataFrame, width: int, percent: int) -
 
     A shingle that no other text has is in no intersection, so it is only counted. The others are listed from the
     rarest on, in an order that all texts agree on. A text that shares under ``percent`` of its set can link to
-    nothing and lists none, which leaves little of an ordinary corpus.
+    nothing and lists none, which leaves little of an ordinary corpus. ``parity`` has a bit for each of 512 classes of
+    shingles, set if an odd number of the listed ones fall in it.
 
     Shingles are counted by their part and 32 more bits. A collision can only make a shingle seem more common.
     """
@@ -64,10 +66,11 @@ def shingle_sets(texts: DataFrame, sizes: DataFrame, width: int, percent: int) -
         listed_offsets = offsets_of(shared * can_link)
         # Each set is already sorted by hash, which the stable sort keeps among equally rare shingles.
         rarest_first = listed[np.lexsort((frequency, owners(listed_offsets)))]
-        return [size, as_lists(shingles[rarest_first].view(np.int64), listed_offsets)]
+        listing = as_lists(shingles[rarest_first].view(np.int64), listed_offsets)
+        return [size, listing, _parities(shingles[listed], listed_offsets)]
 
     answers = corpus_totals(blocks.ask(tally, "keys array<int>, counts array<int>"), least=2)
-    return stored(blocks.conclude(answers, list_shared, "size bigint, shingles array<bigint>"))
+    return stored(blocks.conclude(answers, list_shared, "size bigint, shingles array<bigint>, parity array<bigint>"))
 
 
 def linked_components(
@@ -83,13 +86,14 @@ def linked_components(
     def links_among(pairs: DataFrame) -> DataFrame:
         return stored(_verified(screen(_hopeful(pairs, percent)), sets, percent))
 
+    parities = sets.select("digest", F.size("shingles").alias("listed"), "parity").where(F.col("listed") > 0)
     unsettled = members.withColumns({"component": F.col("digest"), "is_outsider": F.lit(True)})
     links, preference, pending, spent = None, F.col("reach") / F.col("size"), math.inf, []
     for seed in count():
         found = links_among(_pivot_pairs(unsettled, preference))
         links = found if links is None else links.union(found)
         labels = connected_components(links)
-        unsettled = stored(_unsettled(members, labels))
+        unsettled = stored(_unsettled(members, labels).join(parities, "digest"))
         spent += [found, labels, unsettled]
         before = pending
         rows, pending = unsettled.agg(F.count("*"), F.sum(F.col("members") * F.col("is_outsider").cast("int"))).first()
@@ -97,7 +101,7 @@ def linked_components(
         if not rows or pending <= TILE_MEMBERS * rows or 2 * pending > before:
             break
         preference = F.xxhash64(F.lit(seed), "digest")
-    labels = connected_components(links.union(links_among(_remaining_pairs(unsettled))))
+    labels = connected_components(links.union(links_among(_remaining_pairs(unsettled, percent))))
     release(*spent)
     return labels
 
@@ -141,8 +145,16 @@ def _distinct_shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(sets), offsets_of(np.concatenate(sizes))
 
 
-def _member(name: str) -> Column:
-    return F.struct("digest", "size", "reach", "component", "is_outsider").alias(name)
+def _parities(shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    words = _PARITY_WORDS * (np.diff(offsets) > 0)
+    parities, bounds = np.zeros(words.sum(), np.uint64), offsets_of(words)
+    word = bounds[owners(offsets)] + (shingles // 64 % _PARITY_WORDS).view(np.int64)
+    np.bitwise_xor.at(parities, word, np.uint64(1) << shingles % 64)
+    return as_lists(parities.view(np.int64), bounds)
+
+
+def _member(name: str, *further: str) -> Column:
+    return F.struct("digest", "size", "reach", "component", "is_outsider", *further).alias(name)
 
 
 def _pivot_pairs(members: DataFrame, preference: Column) -> DataFrame:
@@ -161,13 +173,20 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("is_outsider", F.col("component") != F.col("largest.component")).drop("largest")
 
 
-def _remaining_pairs(unsettled: DataFrame) -> DataFrame:
-    """Each outsider with the members of its bucket's other components, who are dealt into tiles of bounded size."""
-    tiles = F.ceil(F.col("members") / TILE_MEMBERS)
-    tiled = unsettled.select("bucket", F.pmod(F.xxhash64("digest"), tiles).alias("tile"), _member("another"))
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    outsiders = unsettled.where("is_outsider").select("bucket", every_tile, _member("one"))
-    return outsiders.join(tiled, ["bucket", "tile"]).where("NOT another.is_outsider OR one.digest < another.digest")
+def _remaining_pairs(unsettled: DataFrame, percent: int) -> DataFrame:
+    """Each outsider with those in its bucket's other components that it may link to, dealt into tiles of bounded size.
+
+    Every parity bit in which two texts differ stands for a shingle that only one of them has (Sandes et al., 2020).
+    That rules out, within the join, nearly all of the near misses that surround a crowd of near copies.
+    """
+    tiles, one, another = F.ceil(F.col("members") / TILE_MEMBERS), F.col("one"), F.col("another")
+    own_tile, every_tile = F.pmod(F.xxhash64("digest"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    tiled = unsettled.select("bucket", own_tile.alias("tile"), _member("another", "listed", "parity"))
+    outsiders = unsettled.where("is_outsider").select("bucket", every_tile.alias("tile"), _member("one", "listed", "parity"))
+    unshared = sum(F.bit_count(one["parity"][word].bitwiseXOR(another["parity"][word])) for word in range(_PARITY_WORDS))
+    may_link = _is_similar((one["listed"] + another["listed"] - unshared) / 2, one["size"], another["size"], percent)
+    only_once = ~another["is_outsider"] | (one["digest"] < another["digest"])
+    return outsiders.join(tiled, ["bucket", "tile"]).where(may_link & only_once)
 
 
 def _hopeful(pairs: DataFrame, percent: int) -> DataFrame:
