@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import as_lists, factorize, flat, offsets_by_owner, offsets_of, sums
-from clickloom.llm.tasks import MEMO_KEYS, arrow_schema, as_batch, as_table, limit_batches
+from clickloom.llm.tasks import arrow_schema, as_batch, as_table, limit_batches
 
 BLOCK_BYTES = 8 << 20
 
 _TEXTS = "digest binary, text string, weight bigint"
 _ROW_OVERHEAD_BYTES = 64
+_REMEMBERED_TEXTS = 500_000
 
 
 class TextBlocks:
@@ -106,6 +107,6 @@ def _without_copies(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Ite
             is_first.append(digest not in later)
             later[digest] = 0 if is_first[-1] else later[digest] + weight
         yield as_batch(batch.filter(is_first).columns, schema)
-        if len(later) > MEMO_KEYS:
+        if len(later) > _REMEMBERED_TEXTS:
             yield owed()
     yield owed()

@@ -7,6 +7,7 @@ agrees exactly with the chunks on both sides.
 """
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import as_lists, flat, mix, offsets_of, ranges, sums
 from clickloom.llm.tables import stored
-from clickloom.llm.tasks import Memo, limit_batches, with_computed
+from clickloom.llm.tasks import Memo, limit_batches, per_worker, with_computed
 from clickloom.llm.texts import WHITE_SPACE, Texts
 from clickloom.llm.tokenizer import BatchTokenizer, packed
+from clickloom.storage.workspace import release
 
 CHUNK_BYTES = 256
 SHARED_BYTES = 8 << 20
@@ -43,15 +45,17 @@ def encode(
     Rows are independent: each gives one row, whatever its other columns hold. A null or empty text has no ids.
     Columns that have the names of the new ones are replaced.
     """
-    tokenizer = BatchTokenizer(tokenizer_path)
-    shared = shared_chunks(docs, chunk_bytes, shared_bytes)
-    table = with_computed(shared, lambda chunks: [tokenizer.encode(chunks)], "ids array<int>", ["chunk"]).toArrow()
-    known = docs.sparkSession.sparkContext.broadcast((Texts.of(table["chunk"]).to_arrow(), as_lists(*flat(table["ids"]))))
+    spark, tokenizer = docs.sparkSession, BatchTokenizer(tokenizer_path)
+    shared, plain = shared_chunks(docs, chunk_bytes, shared_bytes), per_worker(spark, tokenizer)
+    table = with_computed(shared, lambda chunks: [plain.value.encode(chunks)], "ids array<int>", ["chunk"]).toArrow()
+    release(shared)
+    known = Memo(tokenizer.encode, (Texts.of(table["chunk"]), as_lists(*flat(table["ids"]))))
+    encoders = per_worker(spark, (tokenizer, known))
 
     def compute(texts: Texts) -> list:
-        ids = encode_by_chunks(texts, chunk_cuts(texts, chunk_bytes), tokenizer, known.value)
+        ids = encode_by_chunks(texts, chunk_cuts(texts, chunk_bytes), *encoders.value)
         columns = [ids.value_lengths(), packed(ids).to_arrow(binary=True) if pack else ids]
-        return [*columns, tokenizer.decode(ids)] if round_trip else columns
+        return [*columns, encoders.value[0].decode(ids)] if round_trip else columns
 
     schema = f"n_tokens bigint, ids {'binary' if pack else 'array<int>'}{', decoded string' if round_trip else ''}"
     return with_computed(docs, compute, schema, portion_bytes=2 << 20)
@@ -102,7 +106,7 @@ def chunk_cuts(texts: Texts, chunk_bytes: int) -> np.ndarray:
 
 
 def encode_by_chunks(
-    texts: Texts, cuts: np.ndarray, tokenizer: BatchTokenizer, known: tuple[pa.Array, pa.Array] | None = None
+    texts: Texts, cuts: np.ndarray, tokenizer: BatchTokenizer, known: Memo | None = None
 ) -> pa.ListArray:
     """Encode the chunks between ``cuts``, each distinct one once unless it is ``known``, and repair the joins.
 
@@ -110,7 +114,8 @@ def encode_by_chunks(
     end and begin, and if encoding it whole leaves its outer tokens alone. Otherwise its reach doubles. A cut whose
     window runs into its neighbour's is given up, which merges two chunks; at worst a text becomes one chunk.
     """
-    chunk_ids = Memo(tokenizer.encode, known)
+    # Chunks that the corpus does not share are remembered only for this batch.
+    chunk_ids = copy(known) if known else Memo(tokenizer.encode)
     is_edge = np.zeros(len(texts.data) + 1, bool)
     is_edge[texts.runs(~texts.is_among(WHITE_SPACE))[1]] = is_edge[texts.offsets] = True
     edges, reach = np.flatnonzero(is_edge), np.ones(len(cuts), np.int64)

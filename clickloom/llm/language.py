@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from clickloom.llm.arrays import factorize, owners, portions, ranges, sums
 from clickloom.llm.tables import stored
-from clickloom.llm.tasks import MEMO_KEYS, Memo, arrow_schema, as_batch, limit_batches, with_computed
+from clickloom.llm.tasks import Memo, arrow_schema, as_batch, limit_batches, with_computed
 from clickloom.llm.texts import Texts
 
 UNDETERMINED = "und"
@@ -28,6 +28,7 @@ MAX_LANGUAGES = 1_000
 
 _LONGEST_WORD = 64
 _LATTICE_CELLS = 1 << 20
+_HELD_COUNTS = 1_000_000
 _WORD_COUNTS = "lang string, word string, count bigint"
 _PIECE_COUNTS = "cell bigint, expected double"
 
@@ -210,7 +211,7 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             tokens, _ = Texts.of(batch["text"].filter(pc.equal(batch["lang"], language))).words()
             distinct, counts = pc.value_counts(tokens.to_arrow()).flatten()
             held.append(pa.table({"lang": pa.repeat(language, len(counts)), "word": distinct, "count": counts}))
-        if sum(map(len, held)) > 2 * MEMO_KEYS:
+        if sum(map(len, held)) > _HELD_COUNTS:
             yield _summed(held)
             held = []
     if held:

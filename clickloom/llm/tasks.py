@@ -1,20 +1,23 @@
 """Running array code on the texts of a frame, in bounded memory."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickloom.llm.arrays import factorize, places, portions
+from clickloom.llm.arrays import factorize, portions
 from clickloom.llm.texts import Texts
 
 BATCH_BYTES = 4 << 20
-MEMO_KEYS = 500_000
+MEMO_KEYS = 1_000_000
+MEMO_BYTES = 40 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -66,22 +69,52 @@ def with_computed(
     return rows.withColumns({name: result[name] for name in fields.names})
 
 
+def per_worker(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object that every Python worker builds once, and keeps with its memos for all tasks of a job."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    """Unpickles as what it holds. A broadcast uses plain pickle, which would not carry this package's code."""
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 class Memo:
-    """Computes a value once for each distinct text. It starts afresh when it holds more than ``MEMO_KEYS``."""
+    """Computes a value once for each distinct short text. Texts are found by hash, and then compared.
+
+    When it has more than ``MEMO_KEYS`` texts or ``MEMO_BYTES`` it forgets the later half; common texts came early.
+    """
 
-    def __init__(self, compute: Callable[[Texts], pa.Array], known: tuple[pa.Array, pa.Array] | None = None):
+    def __init__(self, compute: Callable[[Texts], pa.Array], known: tuple[Texts, pa.Array] | None = None):
         self._compute = compute
-        self._keys, self._values = known or (None, None)
+        keys, self._values = known or (Texts.of(pa.array([], pa.string())), None)
+        self._keys, self._slots = keys.to_arrow(), np.argsort(keys.hashes()).astype(np.int32)
+        self._hashes = keys.hashes()[self._slots]
 
     def __call__(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
-        """A table of values, and the place in it of each text's value."""
+        """The values of the distinct texts, and the place among them of each text's."""
         distinct, codes = factorize(texts.to_arrow())
-        if self._keys is None or len(self._keys) > MEMO_KEYS or self._keys.nbytes > 8 * BATCH_BYTES:
-            self._keys, self._values = distinct, self._compute(Texts.of(distinct))
-            return self._values, codes
-        place = places(distinct, self._keys).copy()
-        new = np.flatnonzero(place < 0)
-        place[new] = len(self._keys) + np.arange(len(new))
-        self._values = pa.concat_arrays([self._values, self._compute(Texts.of(distinct.take(new)))])
+        hashes = Texts.of(distinct).hashes()
+        by_hash = np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[by_hash])
+        slots, is_known = np.zeros(len(distinct), np.int32), np.zeros(len(distinct), bool)
+        if len(self._keys):
+            slots[by_hash] = self._slots.take(at, mode="clip")
+            is_known = pc.equal(self._keys.take(slots), distinct).to_numpy(zero_copy_only=False)
+
+        new, at = by_hash[~is_known[by_hash]], at[~is_known[by_hash]]
+        slots[new] = len(self._keys) + np.arange(len(new))
+        computed = self._compute(Texts.of(distinct.take(new)))
+        self._values = computed if self._values is None else pa.concat_arrays([self._values, computed])
         self._keys = pa.concat_arrays([self._keys, distinct.take(new)])
-        return self._values, place[codes]
+        self._hashes, self._slots = np.insert(self._hashes, at, hashes[new]), np.insert(self._slots, at, slots[new])
+        values = self._values.take(slots)
+        if len(self._keys) > MEMO_KEYS or self._keys.nbytes + self._values.nbytes > MEMO_BYTES:
+            self._keep_first(len(self._keys) // 2)
+        return values, codes
+
+    def _keep_first(self, count: int) -> None:
+        self._keys, self._values = self._keys[:count], self._values[:count]
+        self._hashes, self._slots = self._hashes[self._slots < count], self._slots[self._slots < count]

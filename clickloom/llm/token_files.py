@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.arrays import offsets_of, places, portions
 from clickloom.llm.seekable import SeekableReader, SeekableWriter, checksum
 from clickloom.llm.tables import with_id_range
-from clickloom.llm.tasks import BATCH_BYTES, arrow_schema, as_batch, with_computed
+from clickloom.llm.tasks import BATCH_BYTES, arrow_schema, as_batch, per_worker, with_computed
 from clickloom.llm.texts import Texts
 from clickloom.llm.tokenizer import BatchTokenizer, packed
 
@@ -43,9 +43,10 @@ def write_token_files(
     tokenizer = BatchTokenizer(tokenizer_path)
     id_width = 2 if max(tokenizer.size - 1, end_id) < 1 << 16 else 4
     ending, listing = end_id.to_bytes(id_width, "little"), arrow_schema(_FILES)
+    encoder = per_worker(docs.sparkSession, tokenizer)
 
     def compress(texts: Texts) -> list:
-        ids = packed(tokenizer.encode(texts), id_width)
+        ids = packed(encoder.value.encode(texts), id_width)
         contents = [ids[row] + ending for row in range(len(ids))]
         frames = list(map(zstandard.ZstdCompressor(level).compress, contents))
         return [frames, ids.lengths // id_width + 1, list(map(checksum, contents))]

@@ -51,10 +51,18 @@ def test_a_memo_computes_each_text_once_until_it_is_full(monkeypatch):
     monkeypatch.setattr(tasks, "MEMO_KEYS", 2)
     asked = []
     memo = tasks.Memo(lambda texts: asked.extend(texts.to_arrow().to_pylist()) or pa.array(texts.lengths))
-    for batch in (["a", "bb", "a"], ["bb", "ccc"], ["a"]):
+    for batch in ([], ["a", "a"], ["bb", "a"], ["bb", "ccc"], ["a", "ccc"]):
+        table, place = memo(texts_of(batch))
+        assert table.take(place).to_pylist() == list(map(len, batch))
+    assert asked == ["a", "bb", "ccc", "ccc"]
+
+
+def test_a_memo_is_not_misled_by_equal_hashes(monkeypatch):
+    monkeypatch.setattr(Texts, "hashes", lambda texts: np.zeros(len(texts), np.uint64))
+    memo = tasks.Memo(lambda texts: pa.array(texts.lengths))
+    for batch in (["a", "bb"], ["ccc", "bb", "a"]):
         table, place = memo(texts_of(batch))
         assert table.take(place).to_pylist() == list(map(len, batch))
-    assert asked == ["a", "bb", "ccc", "a"]
 
 
 def test_computed_columns_stay_with_their_rows_across_portions(spark):
