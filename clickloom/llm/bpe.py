@@ -24,6 +24,7 @@ from clickloom.storage.workspace import release
 CHUNK_BYTES = 256
 SHARED_BYTES = 8 << 20
 
+_PORTION_BYTES = 1 << 20
 _HASH_WINDOW = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
@@ -58,7 +59,7 @@ def encode(
         return [*columns, encoders.value[0].decode(ids)] if round_trip else columns
 
     schema = f"n_tokens bigint, ids {'binary' if pack else 'array<int>'}{', decoded string' if round_trip else ''}"
-    return with_computed(docs, compute, schema, portion_bytes=2 << 20)
+    return with_computed(docs, compute, schema, portion_bytes=_PORTION_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:

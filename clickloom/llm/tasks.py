@@ -64,6 +64,8 @@ def with_computed(
             sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
             for portion in portions(sizes, portion_bytes):
                 yield as_batch(compute(*(Texts.of(column[portion]) for column in columns)), fields).to_struct_array()
+        # Arrow's allocator would otherwise hold on to this task's peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
     result = computed(F.struct(*inputs))
     return rows.withColumns({name: result[name] for name in fields.names})

@@ -1,6 +1,7 @@
 """A tokenizer of the ``tokenizers`` library, applied to whole batches of texts."""
 
 import os
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -32,11 +33,11 @@ class BatchTokenizer:
         self._library.no_padding()
         self.size = max(self._library.get_vocab().values()) + 1
         self._tokens = pa.array([self._library.id_to_token(number) for number in range(self.size)], pa.string())
-        self._word_ids = Memo(self._encode_words) if self._drops_white_space() else None
+        self._word_ids = Memo(partial(_encode_words, self._library)) if _drops_white_space(self._library) else None
 
     def encode(self, texts: Texts) -> pa.ListArray:
         if self._word_ids is None:
-            return self._encode_whole(texts)
+            return _encode_whole(self._library, texts)
         words, offsets = texts.words()
         known, place = self._word_ids(words)
         ids, id_offsets = flat(known.take(place))
@@ -50,49 +51,53 @@ class BatchTokenizer:
         lists = as_lists(values, offsets)
         return pa.array([self._library.decode(row.as_py(), skip_special_tokens=False) for row in lists], pa.string())
 
-    def _encode_whole(self, texts: Texts) -> pa.ListArray:
-        encoded = (self._ask(portion.to_arrow().to_pylist()) for _, portion in texts.portions(_CALL_BYTES))
-        return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in chain([[]], encoded)])
-
-    def _encode_words(self, words: Texts) -> pa.ListArray:
-        """Half of the library's time for a word goes on its being a text, so words go as one, with markers between.
-
-        A group in which the marker's id turns up elsewhere too is encoded word by word.
-        """
-        (marker,), strings, ids, ends = self._ask([_MARKER]), words.to_arrow().to_pylist(), [], [0]
-        if len(marker) != 1:
-            return self._encode_whole(words)
-        for first in range(0, len(strings), _WORDS_PER_CALL):
-            group = strings[first : first + _WORDS_PER_CALL]
-            marked = np.array(self._ask([f" {_MARKER} ".join([*group, ""])])[0], np.int32)
-            is_marker = marked == marker[0]
-            if is_marker.sum() == len(group):
-                values, own_ends = marked[~is_marker], np.flatnonzero(is_marker) - np.arange(len(group))
-            else:
-                apart = self._ask(group)
-                values, own_ends = np.fromiter(chain(*apart), np.int32), np.cumsum(list(map(len, apart)))
-            ids.append(values)
-            ends.extend((own_ends + ends[-1]).tolist())
-        return as_lists(np.concatenate([np.empty(0, np.int32), *ids]), np.array(ends))
-
-    def _ask(self, strings: list[str]) -> list[list[int]]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [encoding.ids for encoding in self._library.encode_batch_fast(strings, add_special_tokens=False)]
-
-    def _drops_white_space(self) -> bool:
-        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
-        added = (token.content for token in self._library.get_added_tokens_decoder().values())
-        if splitter is None or any(content.split() != [content] for content in added):
-            return False
-
-        def pieces(text: str) -> list[str]:
-            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
-
-        return pieces(_SPACED_PROBE) == list(chain.from_iterable(map(pieces, _SPACED_PROBE.split())))
-
 
 def packed(ids: pa.ListArray, width: int = 4) -> Texts:
     """Each list of ids as little-endian unsigned integers of ``width`` bytes."""
     values, offsets = flat(ids)
     return Texts(values.to_numpy().astype(f"<u{width}").tobytes(), offsets * width)
+
+
+def _encode_whole(library: Tokenizer, texts: Texts) -> pa.ListArray:
+    encoded = (_ask(library, portion.to_arrow().to_pylist()) for _, portion in texts.portions(_CALL_BYTES))
+    return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in chain([[]], encoded)])
+
+
+def _encode_words(library: Tokenizer, words: Texts) -> pa.ListArray:
+    """Much of the library's time for a word goes on its being a text, so words go as one text, with markers between.
+
+    A group in which the marker's id turns up elsewhere too is encoded word by word.
+    """
+    (marker,), strings, ids, ends = _ask(library, [_MARKER]), words.to_arrow(), [np.empty(0, np.int32)], [0]
+    if len(marker) != 1:
+        return _encode_whole(library, words)
+    groups = as_lists(strings.cast(pa.string()), np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words)))
+    for group, joined in zip(groups, pc.binary_join(groups, f" {_MARKER} ").to_pylist(), strict=True):
+        marked = np.array(_ask(library, [joined])[0] + marker, np.int32)
+        is_marker = marked == marker[0]
+        if is_marker.sum() == len(group):
+            values, own_ends = marked[~is_marker], np.flatnonzero(is_marker) - np.arange(len(group))
+        else:
+            apart = _ask(library, group.as_py())
+            values, own_ends = np.fromiter(chain(*apart), np.int32), np.cumsum(list(map(len, apart)))
+        ids.append(values)
+        ends.extend((own_ends + ends[-1]).tolist())
+    return as_lists(np.concatenate(ids), np.array(ends))
+
+
+def _ask(library: Tokenizer, strings: list[str]) -> list[list[int]]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return [encoding.ids for encoding in library.encode_batch_fast(strings, add_special_tokens=False)]
+
+
+def _drops_white_space(library: Tokenizer) -> bool:
+    added = (token.content for token in library.get_added_tokens_decoder().values())
+    if library.pre_tokenizer is None or any(content.split() != [content] for content in added):
+        return False
+
+    def pieces(text: str) -> list[str]:
+        normal = library.normalizer.normalize_str(text) if library.normalizer else text
+        return [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(normal)]
+
+    return pieces(_SPACED_PROBE) == list(chain.from_iterable(map(pieces, _SPACED_PROBE.split())))
