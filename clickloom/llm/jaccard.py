@@ -5,10 +5,20 @@ holds for every order. Candidates meet on their prefixes under the first, which
 then share a prefix shingle under each further order too, before their whole sets are compared.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.similarity import check_similarity, document_classes, linked_components, shingle_sets
+from clickloom.llm.similarity import (
+    Screen,
+    all_links,
+    check_similarity,
+    document_classes,
+    linked_components,
+    shingle_sets,
+)
 from clickloom.llm.tables import stored, text_digest
 from clickloom.operators.skew import salted_join
 from clickloom.storage.workspace import release
@@ -30,6 +40,38 @@ def jaccard_classes(
     A null or wordless text has no shingles and links to nothing. Repeated rows give repeated results, rows that only
     share an id are separate documents, and a null id names a class only if it has no other. Other columns are ignored.
     """
+    with _prefix_index(docs, width, percent, orders) as (index, sets, members, screen):
+        labels = linked_components(members, sets, percent, screen)
+        sizes = sets.select("digest", F.col("size").alias("n_shingles"), (F.col("size") > 0).alias("has_words"))
+        sized = stored(salted_join(index.drop("bytes"), sizes, ["digest"], ["doc_id"]))
+    classes = document_classes(sized, labels)
+    release(labels, sized)
+    return classes.select("doc_id", "digest", "n_shingles", "class_id", "is_first")
+
+
+def jaccard_pairs(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, orders: int = ORDERS
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, ``(doc_id, other_id, similarity)``, and every row's ``representative``.
+
+    A text is represented by the least id among its copies, and each link is listed once, the lesser id first. A crowd
+    of near copies has quadratically many links; :func:`jaccard_classes` finds the same classes without listing them.
+    Odd rows are treated as they are there.
+    """
+    with _prefix_index(docs, width, percent, orders) as (index, sets, members, screen):
+        links = all_links(members, sets, percent, screen)
+        texts = stored(index.groupBy("digest").agg(F.min("doc_id").alias("representative")))
+        membership = stored(salted_join(index, texts, ["digest"], ["doc_id"]).select("doc_id", "representative"))
+    named = links.join(texts, "digest").join(texts.toDF("other", "partner"), "other")
+    ends = F.sort_array(F.array("representative", "partner"))
+    return named.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "similarity"), membership
+
+
+@contextmanager
+def _prefix_index(
+    docs: DataFrame, width: int, percent: int, orders: int
+) -> Iterator[tuple[DataFrame, DataFrame, DataFrame, Screen]]:
+    """For the length of a block: the rows' digests, the sets, their first prefixes, and the test of the other ones."""
     check_similarity(width, percent)
     texts = docs.select("doc_id", "text", text_digest().alias("digest"))
     index = stored(texts.select("doc_id", "digest", F.octet_length("text").alias("bytes")))
@@ -44,14 +86,11 @@ def jaccard_classes(
 
     def under_further_orders(pairs: DataFrame) -> DataFrame:
         both = pairs.join(prefixes, "digest").join(prefixes.toDF("other", "theirs"), "other")
-        return both.where(~F.array_contains(F.zip_with("ours", "theirs", F.arrays_overlap), False)).select(pairs.columns)
+        overlaps = F.zip_with("ours", "theirs", F.arrays_overlap)
+        return both.where(~F.array_contains(overlaps, False)).select(pairs.columns)
 
-    labels = linked_components(members, sets, percent, under_further_orders)
-    sizes = sets.select("digest", F.col("size").alias("n_shingles"), (F.col("size") > 0).alias("has_words"))
-    sized = stored(salted_join(index.drop("bytes"), sizes, ["digest"], ["doc_id"]))
-    classes = document_classes(sized, labels)
-    release(index, sets, members, prefixes, labels, sized)
-    return classes.select("doc_id", "digest", "n_shingles", "class_id", "is_first")
+    yield index, sets, members, under_further_orders
+    release(index, sets, members, prefixes)
 
 
 def _reordered(seed: int) -> Column:
@@ -59,6 +98,6 @@ def _reordered(seed: int) -> Column:
 
 
 def _prefix(ordered: Column, percent: int) -> Column:
-    """The listed part of a prefix. Every order starts with the shingles that no other text has, which are not listed."""
+    """The listed part of a prefix. Every order starts with the unlisted shingles, which no other text has."""
     least_overlap = F.floor((percent * F.col("size") + 99) / 100)
     return F.slice(ordered, 1, (F.size("shingles") - least_overlap + 1).cast("int"))

@@ -20,6 +20,7 @@ from clickloom.llm.blocks import TextBlocks, by_part, corpus_totals, part_of
 from clickloom.llm.components import connected_components
 from clickloom.llm.tables import stored, text_digest, unused_name
 from clickloom.llm.texts import Texts
+from clickloom.operators.parsing import computed_once
 from clickloom.operators.skew import salted_join
 from clickloom.storage.workspace import release
 
@@ -28,6 +29,12 @@ TILE_MEMBERS = 512
 _PORTION_BYTES = 1 << 20
 _PARITY_WORDS = 8
 
+Screen = Callable[[DataFrame], DataFrame]
+
+
+def _unscreened(pairs: DataFrame) -> DataFrame:
+    return pairs
+
 
 def check_similarity(width: int, percent: int) -> None:
     if width < 1 or not 0 < percent <= 100:
@@ -73,9 +80,7 @@ def shingle_sets(texts: DataFrame, sizes: DataFrame, width: int, percent: int) -
     return stored(blocks.conclude(answers, list_shared, "size bigint, shingles array<bigint>, parity array<bigint>"))
 
 
-def linked_components(
-    members: DataFrame, sets: DataFrame, percent: int, screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
-) -> DataFrame:
+def linked_components(members: DataFrame, sets: DataFrame, percent: int, screen: Screen = _unscreened) -> DataFrame:
     """The ``component`` of every ``digest`` that links to another with which it shares a bucket.
 
     ``members`` is a stored table of ``(bucket, digest, size, reach)``. ``reach`` bounds the overlap that the text can
@@ -84,16 +89,15 @@ def linked_components(
     """
 
     def links_among(pairs: DataFrame) -> DataFrame:
-        return stored(_verified(screen(_hopeful(pairs, percent)), sets, percent))
+        return stored(_verified(screen(_hopeful(pairs, percent)), sets, percent).drop("similarity"))
 
-    parities = sets.select("digest", F.size("shingles").alias("listed"), "parity").where(F.col("listed") > 0)
-    unsettled = members.withColumns({"component": F.col("digest"), "is_outsider": F.lit(True)})
+    unsettled = _each_alone(members)
     links, preference, pending, spent = None, F.col("reach") / F.col("size"), math.inf, []
     for seed in count():
         found = links_among(_pivot_pairs(unsettled, preference))
         links = found if links is None else links.union(found)
         labels = connected_components(links)
-        unsettled = stored(_unsettled(members, labels).join(parities, "digest"))
+        unsettled = stored(_unsettled(members, labels).join(_parities_of(sets), "digest"))
         spent += [found, labels, unsettled]
         before = pending
         rows, pending = unsettled.agg(F.count("*"), F.sum(F.col("members") * F.col("is_outsider").cast("int"))).first()
@@ -106,8 +110,18 @@ def linked_components(
     return labels
 
 
+def all_links(members: DataFrame, sets: DataFrame, percent: int, screen: Screen = _unscreened) -> DataFrame:
+    """Every link as ``(digest, other, similarity)``, from the same arguments as :func:`linked_components`."""
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    in_company = salted_join(_each_alone(members), crowds, ["bucket"], ["digest"])
+    unsettled = stored(in_company.join(_parities_of(sets), "digest"))
+    links = stored(_verified(screen(_hopeful(_remaining_pairs(unsettled, percent), percent)), sets, percent))
+    release(unsettled)
+    return links
+
+
 def document_classes(index: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add to stored ``(doc_id, digest, has_words)`` rows their ``class_id``, and whether each ``is_first`` in its class.
+    """Add to stored ``(doc_id, digest, has_words)`` rows their ``class_id``, and if each ``is_first`` in its class.
 
     A class is named by its least id. A text without words is a class of its own, even among its copies.
     """
@@ -153,6 +167,14 @@ def _parities(shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return as_lists(parities.view(np.int64), bounds)
 
 
+def _parities_of(sets: DataFrame) -> DataFrame:
+    return sets.select("digest", F.size("shingles").alias("listed"), "parity").where(F.col("listed") > 0)
+
+
+def _each_alone(members: DataFrame) -> DataFrame:
+    return members.withColumns({"component": F.col("digest"), "is_outsider": F.lit(True)})
+
+
 def _member(name: str, *further: str) -> Column:
     return F.struct("digest", "size", "reach", "component", "is_outsider", *further).alias(name)
 
@@ -182,8 +204,9 @@ def _remaining_pairs(unsettled: DataFrame, percent: int) -> DataFrame:
     tiles, one, another = F.ceil(F.col("members") / TILE_MEMBERS), F.col("one"), F.col("another")
     own_tile, every_tile = F.pmod(F.xxhash64("digest"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
     tiled = unsettled.select("bucket", own_tile.alias("tile"), _member("another", "listed", "parity"))
-    outsiders = unsettled.where("is_outsider").select("bucket", every_tile.alias("tile"), _member("one", "listed", "parity"))
-    unshared = sum(F.bit_count(one["parity"][word].bitwiseXOR(another["parity"][word])) for word in range(_PARITY_WORDS))
+    repeated = unsettled.where("is_outsider").withColumn("tile", every_tile)
+    outsiders = repeated.select("bucket", "tile", _member("one", "listed", "parity"))
+    unshared = sum(F.bit_count(one["parity"][n].bitwiseXOR(another["parity"][n])) for n in range(_PARITY_WORDS))
     may_link = _is_similar((one["listed"] + another["listed"] - unshared) / 2, one["size"], another["size"], percent)
     only_once = ~another["is_outsider"] | (one["digest"] < another["digest"])
     return outsiders.join(tiled, ["bucket", "tile"]).where(may_link & only_once)
@@ -200,8 +223,10 @@ def _hopeful(pairs: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ours = sets.where(F.size("shingles") > 0).select("digest", "size", "shingles")
     both = pairs.join(ours, "digest").join(ours.toDF("other", "other_size", "other_shingles"), "other")
-    overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
-    return both.where(_is_similar(overlap, F.col("size"), F.col("other_size"), percent)).select("digest", "other")
+    compared = computed_once(both, overlap=F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint"))
+    overlap, size, other_size = map(F.col, ("overlap", "size", "other_size"))
+    linked = compared.where(_is_similar(overlap, size, other_size, percent))
+    return linked.select("digest", "other", (overlap / (size + other_size - overlap)).alias("similarity"))
 
 
 def _is_similar(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:

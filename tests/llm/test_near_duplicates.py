@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from clickloom.llm import blocks, components, jobs, similarity
-from clickloom.llm.jaccard import jaccard_classes
+from clickloom.llm.jaccard import jaccard_classes, jaccard_pairs
 from clickloom.llm.minhash import likeness, minhash_classes, with_signatures
 from tests.llm.support import (
     ODD_TEXTS,
@@ -41,6 +42,17 @@ def test_the_jaccard_join_finds_every_class(spark, small_groups, width, percent,
     assert Counter(tuples(result.select(["doc_id", "n_shingles"]))) == sizes
 
 
+def test_the_jaccard_join_lists_every_link_between_different_texts(spark, small_groups):
+    rows = sorted(row for row in families() if row[0] is not None)
+    first_copies = {text or "": doc_id for doc_id, text in reversed(rows)}
+    sets = sorted((doc_id, shingle_set(text, 5)) for text, doc_id in first_copies.items())
+    compared = ((one, other, len(a & b), len(a | b)) for (one, a), (other, b) in combinations(sets, 2))
+    wanted = [(one, other, common / both) for one, other, common, both in compared if 100 * common >= 80 * both > 0]
+    pairs, membership = jaccard_pairs(corpus(spark, rows))
+    assert sorted(tuples(pairs)) == sorted(wanted)
+    assert sorted(tuples(membership)) == sorted((doc_id, first_copies[text or ""]) for doc_id, text in rows)
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     words, long_text = prose(0, 21, vocabulary=10**9).split(), prose(1, 60_000)
     texts = [" ".join(words[:20]), " ".join(words[:17]), " ".join(words[4:]), long_text, edited(long_text, 50, 0)]
