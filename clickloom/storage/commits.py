@@ -35,9 +35,17 @@ class Marker(NamedTuple):
     def has_taken(self, delivery: Delivery | None) -> bool:
         return delivery is not None and delivery.number <= self.deliveries.get(delivery.source, -1)
 
+    def after(self, changes: Sequence[Change], delivery: Delivery | None) -> "Marker":
+        folders = dict(self.folders)
+        for table, added, outdated in changes:
+            if not set(outdated) <= set(folders.get(table, [])):
+                raise CommitConflict(f"another job has replaced some of {outdated}")
+            folders[table] = [*(name for name in folders.get(table, []) if name not in outdated), *added]
+        return Marker(self.version + 1, folders, self.deliveries | dict([delivery] if delivery else []))
+
 
 class CommitConflict(RuntimeError):
-    """Another job committed first. Nothing was changed, and the work can be repeated."""
+    """Another job replaced the same folders first. Nothing was changed, and the work can be repeated."""
 
 
 class Commits:
@@ -62,18 +70,13 @@ class Commits:
     def commit(self, changes: Sequence[Change], delivery: Delivery | None = None) -> None:
         """Make all the changes visible at once, unless their delivery was taken before."""
         with self._lock:
-            before = self.newest()
-            if before.has_taken(delivery):
-                return
-            folders = dict(before.folders)
-            for table, added, outdated in changes:
-                if not set(outdated) <= set(folders.get(table, [])):
-                    raise CommitConflict(f"another job replaced the same folders of {self._folder.path}")
-                folders[table] = [*(name for name in folders.get(table, []) if name not in outdated), *added]
-            after = Marker(before.version + 1, folders, before.deliveries | dict([delivery] if delivery else []))
-            if not self._folder.create_text(_name(after.version), json.dumps(after._asdict())):
-                raise CommitConflict(f"another job wrote marker {after.version} in {self._folder.path}")
-            self._newest = after
+            while not (before := self.newest()).has_taken(delivery):
+                after = before.after(changes, delivery)
+                if self._folder.create_text(_name(after.version), json.dumps(after._asdict())):
+                    self._newest = after
+                    return
+                if self.newest() is before:
+                    raise OSError(f"cannot write marker {after.version} in {self._folder.path}")
 
 
 def _name(version: int) -> str:
