@@ -49,7 +49,8 @@ def forward(weights: Weights, instances: np.ndarray, offsets: np.ndarray) -> Act
     attention = np.exp(salience - np.maximum.reduceat(salience, offsets[:-1])[bag])
     attention /= sums(attention, offsets)[bag]
     pooled = sums(attention[:, None] * encoded, offsets)
-    return Activations(encoded, content, gate, attention, pooled, _sigmoid(pooled @ weights["output"] + weights["bias"]))
+    probability = _sigmoid(pooled @ weights["output"] + weights["bias"])
+    return Activations(encoded, content, gate, attention, pooled, probability)
 
 
 def gradients(weights: Weights, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> Weights:
@@ -74,7 +75,12 @@ def gradients(weights: Weights, instances: np.ndarray, offsets: np.ndarray, labe
 
 
 def fit(
-    instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, rate: float = 0.02, penalty: float = 1e-3
+    instances: np.ndarray,
+    offsets: np.ndarray,
+    labels: np.ndarray,
+    steps: int,
+    rate: float = 0.02,
+    penalty: float = 1e-3,
 ) -> Weights:
     """Train with Adam at a falling rate, under an L2 ``penalty``. The same input gives the same weights."""
     random = np.random.default_rng(0)

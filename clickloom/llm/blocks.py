@@ -75,7 +75,7 @@ def by_part(part: np.ndarray, parts: int, *columns: np.ndarray | pa.Array) -> li
 
 
 def corpus_totals(tallies: DataFrame, least: int) -> DataFrame:
-    """Answer ``(block, part, keys, counts)`` rows with the ``totals`` of those keys whose total is ``least`` or more."""
+    """Answer ``(block, part, keys, counts)`` rows with the ``totals`` of those keys that reach ``least``."""
     schema = f"block int, part int, keys {tallies.schema['keys'].dataType.simpleString()}, totals array<bigint>"
     fields = arrow_schema(schema)
 

@@ -81,7 +81,8 @@ def shared_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, shared_bytes:
         bounds = np.union1d(chunk_cuts(texts, chunk_bytes), texts.offsets)
         return [as_lists(Texts(texts.data, bounds).to_arrow(), np.searchsorted(bounds, texts.offsets))]
 
-    chunks = with_computed(docs.select("text"), split, "chunks array<string>").select(F.explode("chunks").alias("chunk"))
+    chunked = with_computed(docs.select("text"), split, "chunks array<string>")
+    chunks = chunked.select(F.explode("chunks").alias("chunk"))
     keyed = chunks.withColumns({"key": F.xxhash64("chunk"), "size": F.octet_length("chunk")})
     repeated = keyed.groupBy("key", "size").count().where((F.col("count") > 1) & (F.col("size") <= shared_bytes))
     saving = (F.col("count") - 1) * F.col("size")
@@ -131,7 +132,8 @@ def encode_by_chunks(
         bounds = np.union1d(cuts, texts.offsets)
         table, place = chunk_ids(Texts(texts.data, bounds))
         windows = texts.excerpts(np.concatenate([left, cuts, left]), np.concatenate([cuts, right, right]))
-        pieces = _Pieces(pa.concat_arrays([tokenizer.encode(windows), table.take(place)]), np.searchsorted(bounds, cuts))
+        encoded = pa.concat_arrays([tokenizer.encode(windows), table.take(place)])
+        pieces = _Pieces(encoded, np.searchsorted(bounds, cuts))
         agrees = pieces.agreement()
         if agrees.all():
             return pieces.spliced(np.searchsorted(bounds, texts.offsets))

@@ -66,7 +66,8 @@ class Level:
 def byte_grams(texts: Texts, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """A gram for every byte of every text and for its end, and the offsets that divide them among the texts."""
     lead = _BOUNDARY * depth
-    padded = Texts(lead + lead.join(texts[row] for row in range(len(texts))) + _BOUNDARY, offsets_of(texts.lengths + depth))
+    joined = lead + lead.join(texts[row] for row in range(len(texts))) + _BOUNDARY
+    padded = Texts(joined, offsets_of(texts.lengths + depth))
     windows = padded.eight_bytes()[ranges(padded.offsets[:-1], texts.lengths + 1)]
     return (windows & np.uint64((1 << 8 * (depth + 1)) - 1)).view(np.int64), offsets_of(texts.lengths + 1)
 

@@ -19,7 +19,8 @@ class Chains:
         self.order = offsets[np.argsort(-lengths, kind="stable")][ranges(0, running)] + owners(bounds)
         bounds = bounds.tolist()
         # For each step after the first: the columns of the tokens before its own, and its own.
-        self._steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(bounds, bounds[1:], bounds[2:], strict=False)]
+        triples = zip(bounds, bounds[1:], bounds[2:], strict=False)
+        self._steps = [(slice(before, before + end - start), slice(start, end)) for before, start, end in triples]
 
     def best_states(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """The Viterbi path of every sequence. ``scores`` is overwritten."""

@@ -133,7 +133,7 @@ def search_tables(patterns: np.ndarray) -> dict:
 def occurrences(
     symbols: np.ndarray, patterns: np.ndarray, shifts: np.ndarray, buckets: np.ndarray, members: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Where patterns start among the symbols, and which. The symbols are cut into lanes, whose cursors move together."""
+    """Where patterns start among the symbols, and which. The symbols are cut into lanes, each with its own cursor."""
     length, bits = patterns.shape[1], len(shifts).bit_length() - 1
     cursors = np.arange(length - 1, len(symbols), _LANE_WORDS)
     limits = np.minimum(cursors + _LANE_WORDS, len(symbols))

@@ -177,7 +177,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         *likelihoods, letters = (sums(column.astype(np.float64)[place], offsets) for column in columns)
         likelihoods = np.array(likelihoods)
         posterior = 1 / np.exp(likelihoods - likelihoods.max(axis=0)).sum(axis=0)
-        return [names.take(np.where(letters > 0, likelihoods.argmax(axis=0), len(names) - 1)), posterior * (letters > 0)]
+        choice = np.where(letters > 0, likelihoods.argmax(axis=0), len(names) - 1)
+        return [names.take(choice), posterior * (letters > 0)]
 
     return with_computed(docs, predict, "lang_pred string, score double")
 

@@ -23,7 +23,9 @@ _SEGMENT = 24
 _SEGMENTS_PER_SPLIT = 8
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_length: int = MIN_FUZZY_LENGTH) -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_fuzzy_length: int = MIN_FUZZY_LENGTH
+) -> DataFrame:
     """Remove the repeated lines from every ``text``, and add its ``n_lines`` before and how many were ``n_removed``.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by their place. A line goes if any earlier line,
@@ -77,7 +79,8 @@ def _halves() -> Column:
 
     def ends(shorter: Column) -> list[Column]:
         half = F.shiftright(shorter, 4) * 8
-        return [F.xxhash64(F.lit(end), F.substring("line", start, half)) for end, start in enumerate((1, length - half + 1))]
+        starts = (1, length - half + 1)
+        return [F.xxhash64(F.lit(end), F.substring("line", start, half)) for end, start in enumerate(starts)]
 
     return F.when(length % 16 == 0, F.array(*ends(length), *ends(length - 1))).otherwise(F.array(*ends(length)))
 

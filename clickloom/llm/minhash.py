@@ -51,7 +51,11 @@ def with_signatures(
 def likeness(signature: str, other: str) -> Column:
     """The share of places in which two signature columns agree, from 0 to 1."""
     starts = F.sequence(F.lit(1), F.octet_length(signature), F.lit(_PLACE_BYTES))
-    agreeing = F.filter(starts, lambda at: F.substring(signature, at, _PLACE_BYTES) == F.substring(other, at, _PLACE_BYTES))
+
+    def agrees(start: Column) -> Column:
+        return F.substring(signature, start, _PLACE_BYTES) == F.substring(other, start, _PLACE_BYTES)
+
+    agreeing = F.filter(starts, agrees)
     return F.size(agreeing) / F.size(starts)
 
 
@@ -77,14 +81,16 @@ def minhash_classes(
     band_bytes = band_rows * _PLACE_BYTES
     index = stored(signed.withColumn("has_words", F.col("signature") != F.lit(b"\xff" * bands * band_bytes)))
 
-    keys = (F.xxhash64(F.lit(band), F.substring("signature", 1 + band * band_bytes, band_bytes)) for band in range(bands))
+    starts = range(1, bands * band_bytes, band_bytes)
+    keys = (F.xxhash64(F.lit(start), F.substring("signature", start, band_bytes)) for start in starts)
     signatures = index.where("has_words").select("digest", "signature").distinct()
     banded = signatures.select("digest", F.explode(F.array(*keys)).alias("bucket"))
     shared = banded.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
     candidates = stored(salted_join(banded, shared, ["bucket"], ["digest"]))
 
     suspects = stored(candidates.select("digest").distinct())
-    suspect_texts = stored(lookup_join(texts, suspects, ["digest"], ["doc_id"]).withColumn("bytes", F.octet_length("text")))
+    measured = texts.withColumn("bytes", F.octet_length("text"))
+    suspect_texts = stored(lookup_join(measured, suspects, ["digest"], ["doc_id"]))
     sets = shingle_sets(suspect_texts, suspect_texts, width, percent)
     reaches = sets.select("digest", "size", F.size("shingles").alias("reach")).where(F.col("reach") > 0)
     members = stored(candidates.join(reaches, "digest"))

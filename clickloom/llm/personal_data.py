@@ -74,7 +74,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         for row, *span in tagger.spans(texts):
             tagged[row].append(tuple(span))
         can_match = sums(texts.is_among(b"0123456789@"), texts.offsets).tolist()
-        matched = [pattern_spans(texts[row].decode(errors="replace")) if can else [] for row, can in enumerate(can_match)]
+        strings = (texts[row].decode(errors="replace") if can else "" for row, can in enumerate(can_match))
+        matched = list(map(pattern_spans, strings))
         return [matched, [_merged(spans, tagged[row]) if row in tagged else spans for row, spans in enumerate(matched)]]
 
     return with_computed(docs, find, f"pattern_spans {SPANS}, spans {SPANS}", portion_bytes=2 << 20)

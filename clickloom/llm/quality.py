@@ -95,7 +95,8 @@ def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     hashes, n_words = words.hashes(), np.maximum(np.diff(by_word), 1)
     characters = _shares(np.minimum(texts.codes, 128), by_byte, 129)
     buckets = _shares((hashes % _WORD_BUCKETS).astype(np.uint8), by_word, _WORD_BUCKETS)
-    repeats = (_repeats(keys, by_word) / n_words for keys in (hashes, hashes * GOLDEN + np.roll(hashes, 1) * _follows(by_word)))
+    pairs = hashes * GOLDEN + np.roll(hashes, 1) * _follows(by_word)
+    repeats = (_repeats(keys, by_word) / n_words for keys in (hashes, pairs))
     sizes = (np.diff(by_word) / PASSAGE_WORDS, np.log1p(np.diff(by_byte) / n_words) / 2)
     shares = np.sqrt(np.hstack([characters, characters @ _CLASS_MEMBERS, buckets]))
     return np.column_stack([shares, *repeats, *sizes]), offsets

@@ -60,7 +60,8 @@ def score_documents(docs: DataFrame, is_training: Column, depth: int = CONTEXT_B
         ]
 
     def add_up(block: pa.Table, answers: pa.Table) -> list:
-        words, totals, grams, logs = (flat(answers[name])[0] for name in ("keys", "totals", "grams", "log_probabilities"))
+        lists = answers.select(["keys", "totals", "grams", "log_probabilities"]).columns
+        words, totals, grams, logs = (flat(column)[0] for column in lists)
         # An unknown word has the place -1, which is the last entry.
         totals = np.append(totals.to_numpy(), 0)
         by_word = _summed(block, _words_of, words, [np.ones(len(totals), bool), totals > 0, np.log10(totals + 1)])
@@ -121,7 +122,8 @@ def _gram_counts(tallies: DataFrame) -> DataFrame:
         grams, place = factorize(flat(part["grams"])[0])
         return pa.table({"gram": grams, "count": np.bincount(place, flat(part["gram_counts"])[0]).astype(np.int64)})
 
-    return tallies.select("part", "grams", "gram_counts").groupBy("part").applyInArrow(add_up, "gram bigint, count bigint")
+    parts = tallies.select("part", "grams", "gram_counts").groupBy("part")
+    return parts.applyInArrow(add_up, "gram bigint, count bigint")
 
 
 def _looked_up(tallies: DataFrame, codes: DataFrame) -> DataFrame:
@@ -142,7 +144,8 @@ def _vocabulary_size(word_tallies: DataFrame) -> tuple[int, int]:
 
     def measure(part: pa.Table) -> pa.Table:
         counts = flat(part["counts"])[0].to_numpy()
-        return pa.table({"words": [counts.sum()], "kinds": [pc.count_distinct(flat(part["keys"])[0].filter(counts > 0))]})
+        seen = flat(part["keys"])[0].filter(counts > 0)
+        return pa.table({"words": [counts.sum()], "kinds": [pc.count_distinct(seen)]})
 
     sizes = word_tallies.groupBy("part").applyInArrow(measure, "words bigint, kinds bigint")
     return tuple(sizes.agg(*(F.zeroifnull(F.sum(name)) for name in sizes.columns)).first())

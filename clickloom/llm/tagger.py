@@ -24,7 +24,7 @@ _LEAST_OCCURRENCES = 3
 
 
 class Tokens:
-    """The tokens of some texts: runs of letters and digits, with the marks that lead into them, as in ``+1`` or ``a.b``."""
+    """Runs of letters and digits in some texts, with the marks that lead into them, as in ``+1`` or ``a.b``."""
 
     def __init__(self, texts: Texts):
         is_core = texts.is_among(_DIGITS + _LOWER + _UPPER)
@@ -35,7 +35,8 @@ class Tokens:
         leads_in[texts.offsets] = False
         inside = is_core | leads_in[1:]
         self.starts, self.ends = texts.runs(inside)
-        distinct, self._word = factorize(Texts(texts.codes[inside].tobytes(), offsets_of(self.ends - self.starts)).to_arrow())
+        words = Texts(texts.codes[inside].tobytes(), offsets_of(self.ends - self.starts))
+        distinct, self._word = factorize(words.to_arrow())
         self.features = _features(Texts.of(distinct))
         line_starts = np.append(np.flatnonzero(texts.codes == ord("\n")), texts.offsets)
         self.line_offsets = np.unique(np.searchsorted(self.starts, line_starts))

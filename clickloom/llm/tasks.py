@@ -35,7 +35,8 @@ def arrow_schema(ddl: str) -> pa.Schema:
 def as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays or lists as a batch of exactly this schema."""
     typed = zip(columns, schema.types, strict=True)
-    return pa.record_batch([c.cast(kind) if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in typed], schema)
+    arrays = [column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind) for column, kind in typed]
+    return pa.record_batch(arrays, schema)
 
 
 def as_table(columns: Sequence, schema: pa.Schema) -> pa.Table:

@@ -101,7 +101,7 @@ class Texts:
         return mix(hashes)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """A hash of every ``width`` consecutive words, A to Z lowered, and the offsets that divide them among the texts.
+        """A hash of every ``width`` words in a row, A to Z lowered, and the offsets that divide them among the texts.
 
         A text with fewer words has all of them as its one shingle, and a text without words has none.
         """

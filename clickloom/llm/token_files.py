@@ -9,6 +9,7 @@ attempts that succeeded. A lost executor therefore leaves nothing that a reader
 """
 
 import os
+import re
 from collections.abc import Collection, Iterator
 from uuid import uuid4
 
@@ -107,8 +108,10 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
 def _may_hold(file: dict, wanted: np.ndarray | None) -> bool:
     if wanted is None:
         return True
-    return file["last_doc_id"] is not None and ((file["first_doc_id"] <= wanted) & (wanted <= file["last_doc_id"])).any()
+    first, last = file["first_doc_id"], file["last_doc_id"]
+    return last is not None and ((first <= wanted) & (wanted <= last)).any()
 
 
 def _opened(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+    """Hadoop and Arrow name S3 differently."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder) if ":/" in folder else os.path.abspath(folder))

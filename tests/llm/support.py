@@ -25,7 +25,10 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators give their results or use along the way.
-CLASHING = "score lang_pred digest key rank lines kept document original row n_words ids block weight n_lines spans".split()
+CLASHING = [
+    *("score", "lang_pred", "n_words", "n_lines", "ids", "spans"),
+    *("digest", "key", "rank", "lines", "kept", "document", "original", "row", "block", "weight"),
+]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -74,7 +74,8 @@ def test_odd_rows_encode_and_decode_as_in_the_library(request, spark, kind):
 
 def test_an_empty_corpus_and_one_of_empty_texts(spark, word_tokenizer):
     assert tuples(bpe.encode(corpus(spark, []), word_tokenizer)) == []
-    assert tuples(bpe.encode(corpus(spark, [None]), word_tokenizer, pack=True, round_trip=True)) == [(0, None, 0, b"", "")]
+    encoded = bpe.encode(corpus(spark, [None]), word_tokenizer, pack=True, round_trip=True)
+    assert tuples(encoded) == [(0, None, 0, b"", "")]
 
 
 def test_the_job_on_the_sample_corpus(spark, sample_dir, sample_docs, word_tokenizer):

@@ -32,7 +32,8 @@ def _segmentations(word, pieces):
 
 
 def _trained(spark, lessons):
-    return train_language_model(frame(spark, lessons, "lang string, text string"), vocabulary_file(jobs.PIECE_VOCABULARY))
+    docs = frame(spark, lessons, "lang string, text string")
+    return train_language_model(docs, vocabulary_file(jobs.PIECE_VOCABULARY))
 
 
 def test_the_lattice_sums_over_every_segmentation():

@@ -24,7 +24,7 @@ def _by_brute_force(texts, min_length):
     for doc_id, text in enumerate(texts):
         kept, before = [], len(earlier)
         for line in text.split("\n"):
-            near = (o for o in earlier if o == line or min(len(o), len(line)) >= min_length and _within_one_edit(o, line))
+            near = (_within_one_edit(o, line) if min(len(o), len(line)) >= min_length else o == line for o in earlier)
             if not any(near):
                 kept.append(line)
             if line.strip():

@@ -96,7 +96,8 @@ def test_signatures_estimate_the_jaccard_similarity(spark):
     for row in dicts(signed.withColumn("estimate", likeness("ours", "theirs"))):
         ours, theirs = shingle_set(row["one"], 5), shingle_set(row["other"], 5)
         assert (row["ours"] == row["theirs"]) == (ours == theirs)
-        assert row["estimate"] == pytest.approx(1 if ours == theirs else len(ours & theirs) / len(ours | theirs), abs=0.12)
+        exact = 1 if ours == theirs else len(ours & theirs) / len(ours | theirs)
+        assert row["estimate"] == pytest.approx(exact, abs=0.12)
 
 
 def test_components_of_chains_and_stars_over_many_shards(spark, monkeypatch):

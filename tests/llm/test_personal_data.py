@@ -102,7 +102,8 @@ def test_held_out_spans_are_found_by_shape_and_by_context(spark, tagger):
 def test_pattern_spans_stay_and_tagged_ones_are_added(spark, tagger):
     text = "ba 123-45-6789 or (555) 010-1234 or\n+1 (555) 010-9999 or x@example.com"
     assert _found(spark, [text], tagger, "pattern_spans") == [[("email", 57, 70), ("phone", 36, 53)]]
-    assert _found(spark, [text], tagger) == [[("email", 57, 70), ("phone", 18, 32), ("phone", 36, 53), ("id_number", 3, 14)]]
+    (spans,) = _found(spark, [text], tagger)
+    assert spans == [("email", 57, 70), ("phone", 18, 32), ("phone", 36, 53), ("id_number", 3, 14)]
 
 
 def test_odd_rows(spark, tagger):

@@ -69,7 +69,8 @@ def test_the_score_is_the_conditional_probability_of_the_weighted_trees(spark, d
 def test_odd_rows_over_many_blocks(spark, monkeypatch, salt_early):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 400_000)
     noise = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz ", k=500))
-    rows = [*enumerate([*ODD_TEXTS, prose(0, 350_000), *["copy of a text"] * 20]), (3, "x"), (-1, prose(1, 99)), (-2, noise)]
+    texts = [*ODD_TEXTS, prose(0, 350_000), *["copy of a text"] * 20]
+    rows = [*enumerate(texts), (3, "x"), (-1, prose(1, 99)), (-2, noise)]
     rows.append((None, "never learned from"))
     result = dicts(score_documents(with_clashing_columns(corpus(spark, rows)), F.col("doc_id") >= 0))
     by_id = {row["doc_id"]: row for row in result}
