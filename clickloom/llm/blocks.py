@@ -1,8 +1,8 @@
 """Giving every text the corpus-wide counts of its own words or shingles, without a row for each occurrence.
 
 The distinct texts are dealt into *blocks* of a few megabytes, and the keys into as many *parts*. A block adds up its
-own keys and sends each part one row of arrays. The part adds up all blocks and answers each with one row. Both kinds
-of group stay the same size however large the corpus grows, and the commonest key costs one entry per block.
+own keys and sends each of their parts a row of arrays. The part adds up all blocks and answers each with a row. Both
+kinds of group stay the same size however large the corpus grows, and the commonest key costs one entry per block.
 """
 
 import math
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import as_lists, factorize, flat, offsets_by_owner, offsets_of, sums
+from clickloom.llm.arrays import as_lists, factorize, flat, offsets_of, sums
 from clickloom.llm.tasks import arrow_schema, as_batch, as_table, limit_batches
 
 BLOCK_BYTES = 8 << 20
@@ -43,13 +43,14 @@ class TextBlocks:
             .agg(F.max("text").alias("text"), F.sum("weight").alias("weight"))
         )
 
-    def ask(self, tally: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
-        """A row for every ``block`` and ``part``. ``tally`` takes a block, and returns columns with a row per part."""
+    def ask(self, tally: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The rows, made by :func:`by_part`, that ``tally`` gives for each ``block``. ``schema`` names their arrays."""
         schema = f"block int, part int, {schema}"
-        fields, parts = arrow_schema(schema), self.count
+        fields = arrow_schema(schema)
 
         def tallied(block: pa.Table) -> pa.Table:
-            return as_table([pa.repeat(block["block"][0], parts), np.arange(parts), *tally(block)], fields)
+            rows = tally(block)
+            return rows.add_column(0, "block", pa.repeat(block["block"][0], len(rows))).cast(fields)
 
         return self._rows.groupBy("block").applyInArrow(tallied, schema)
 
@@ -68,10 +69,12 @@ def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(parts) >> 32).view(np.int64)
 
 
-def by_part(part: np.ndarray, parts: int, *columns: np.ndarray | pa.Array) -> list[pa.ListArray]:
-    """Each column as one list per part."""
-    order, offsets = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable"), offsets_by_owner(part, parts)
-    return [as_lists(column.take(order), offsets) for column in columns]
+def by_part(part: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """A row for each ``part`` that occurs, with its share of each column as an array."""
+    order = np.argsort(part.astype(np.min_scalar_type(part.max(initial=0))), kind="stable")
+    offsets = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(part))
+    lists = {name: as_lists(column.take(order), offsets) for name, column in columns.items()}
+    return pa.table({"part": part[order[offsets[:-1]]], **lists})
 
 
 def corpus_totals(tallies: DataFrame, least: int) -> DataFrame:

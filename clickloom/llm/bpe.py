@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import as_lists, flat, mix, offsets_of, ranges, sums
-from clickloom.llm.tables import stored
+from clickloom.llm.tables import hash_share, stored
 from clickloom.llm.tasks import Memo, limit_batches, per_worker, with_computed
 from clickloom.llm.texts import WHITE_SPACE, Texts
 from clickloom.llm.tokenizer import BatchTokenizer, packed
@@ -75,7 +75,7 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def shared_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, shared_bytes: int = SHARED_BYTES) -> DataFrame:
-    """The repeated chunks whose reuse saves the most, at most ``shared_bytes`` of them. Only hashes are counted."""
+    """The most often repeated chunks, at most ``shared_bytes`` of them. Only hashes are counted."""
 
     def split(texts: Texts) -> list:
         bounds = np.union1d(chunk_cuts(texts, chunk_bytes), texts.offsets)
@@ -84,10 +84,16 @@ def shared_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, shared_bytes:
     chunked = with_computed(docs.select("text"), split, "chunks array<string>")
     chunks = chunked.select(F.explode("chunks").alias("chunk"))
     keyed = chunks.withColumns({"key": F.xxhash64("chunk"), "size": F.octet_length("chunk")})
-    repeated = keyed.groupBy("key", "size").count().where((F.col("count") > 1) & (F.col("size") <= shared_bytes))
-    saving = (F.col("count") - 1) * F.col("size")
-    best = repeated.orderBy(saving.desc(), "key").limit(max(shared_bytes // chunk_bytes, 1)).drop("count").toArrow()
-    affordable = best.filter(np.cumsum(best["size"].to_numpy()) <= shared_bytes)
+    repeated = stored(keyed.where(F.col("size") <= shared_bytes).groupBy("key", "size").count().where("count > 1"))
+
+    # Chunks are taken by the power of two of their count, and by lot among those of the power that fills the budget.
+    power, room, is_taken = F.floor(F.log2("count")), shared_bytes, F.lit(False)
+    for exponent, size in sorted(repeated.groupBy(power).sum("size").collect(), reverse=True):
+        is_taken |= (power == exponent) & (hash_share("key") < room / size)
+        room -= size
+    best = repeated.where(is_taken).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
+    release(repeated)
+    affordable = best.filter(np.cumsum(best["size"].to_numpy()) <= shared_bytes).drop_columns("count")
     chosen = F.broadcast(docs.sparkSession.createDataFrame(affordable, "key bigint, size int"))
     return stored(keyed.join(chosen, ["key", "size"], "left_semi").select("chunk").distinct())
 

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from clickloom.llm.arrays import factorize, owners, portions, ranges, sums
 from clickloom.llm.tables import stored
-from clickloom.llm.tasks import Memo, arrow_schema, as_batch, limit_batches, with_computed
+from clickloom.llm.tasks import BATCH_BYTES, Memo, arrow_schema, as_batch, limit_batches, per_worker, with_computed
 from clickloom.llm.texts import Texts
 
 UNDETERMINED = "und"
@@ -168,11 +168,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         evidence = np.column_stack([sums(model.log_likelihoods(distinct)[place], offsets), has_letter])
         return pa.FixedSizeListArray.from_arrays(evidence.astype(np.float32).ravel(), len(names))
 
-    evidence_of = Memo(weigh)
+    evidence_of = per_worker(docs.sparkSession, Memo(weigh))
 
     def predict(texts: Texts) -> list:
         tokens, offsets = texts.words()
-        known, place = evidence_of(tokens)
+        known, place = evidence_of.value(tokens)
         columns = known.flatten().to_numpy().reshape(-1, len(names)).T
         *likelihoods, letters = (sums(column.astype(np.float64)[place], offsets) for column in columns)
         likelihoods = np.array(likelihoods)
@@ -180,7 +180,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         choice = np.where(letters > 0, likelihoods.argmax(axis=0), len(names) - 1)
         return [names.take(choice), posterior * (letters > 0)]
 
-    return with_computed(docs, predict, "lang_pred string, score double")
+    # Every distinct token of a portion has a number for each language.
+    portion_bytes = min(BATCH_BYTES, 16 * BATCH_BYTES // len(names))
+    return with_computed(docs, predict, "lang_pred string, score double", portion_bytes=portion_bytes)
 
 
 def _words_in(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:

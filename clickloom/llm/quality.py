@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import GOLDEN, as_lists, offsets_of, owners, ranges
 from clickloom.llm.attention import Weights, fit, forward
+from clickloom.llm.tables import sample_by_id
 from clickloom.llm.tasks import with_computed
 from clickloom.llm.texts import WHITE_SPACE, Texts
 
@@ -41,8 +42,7 @@ def train_quality_model(
     count once. Without any labelled document, the model scores everything 0.5.
     """
     votes = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    present = votes.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    chosen = sample_by_id(votes.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
 
     def describe(batch: Texts) -> list:

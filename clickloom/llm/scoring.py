@@ -52,12 +52,11 @@ def score_documents(docs: DataFrame, is_training: Column, depth: int = CONTEXT_B
     def grams_of(lowered: Texts) -> tuple[np.ndarray, np.ndarray]:
         return byte_grams(lowered, depth)
 
-    def tally(block: pa.Table) -> list:
+    def tally(block: pa.Table) -> pa.Table:
         (words, word_counts), (grams, gram_counts) = _counted(block, _words_of), _counted(block, grams_of)
-        return [
-            *by_part(part_of(Texts.of(words).hashes(), parts), parts, words, word_counts),
-            *by_part(gram_part(grams.to_numpy(), parts), parts, grams, gram_counts),
-        ]
+        of_words = by_part(part_of(Texts.of(words).hashes(), parts), keys=words, counts=word_counts)
+        of_grams = by_part(gram_part(grams.to_numpy(), parts), grams=grams, gram_counts=gram_counts)
+        return pa.concat_tables([of_words, of_grams], promote_options="default")
 
     def add_up(block: pa.Table, answers: pa.Table) -> list:
         lists = answers.select(["keys", "totals", "grams", "log_probabilities"]).columns
@@ -68,9 +67,10 @@ def score_documents(docs: DataFrame, is_training: Column, depth: int = CONTEXT_B
         return [*by_word, *_summed(block, grams_of, grams, [logs.to_numpy().astype(np.float64)])]
 
     tallies = stored(blocks.ask(tally, _TALLIES))
-    word_tallies = tallies.select("block", "part", "keys", "counts")
-    gram_counts = stored(_gram_counts(tallies))
-    gram_answers = _looked_up(tallies, gram_probabilities(gram_counts, depth, parts))
+    word_tallies = tallies.select("block", "part", "keys", "counts").dropna()
+    gram_tallies = tallies.select("block", "part", "grams", "gram_counts").dropna(subset="grams")
+    gram_counts = stored(_gram_counts(gram_tallies))
+    gram_answers = _looked_up(gram_tallies, gram_probabilities(gram_counts, depth, parts))
     answers = stored(corpus_totals(word_tallies, least=1).unionByName(gram_answers, allowMissingColumns=True))
     words, distinct_words = _vocabulary_size(word_tallies)
     release(tallies, gram_counts)
@@ -122,8 +122,7 @@ def _gram_counts(tallies: DataFrame) -> DataFrame:
         grams, place = factorize(flat(part["grams"])[0])
         return pa.table({"gram": grams, "count": np.bincount(place, flat(part["gram_counts"])[0]).astype(np.int64)})
 
-    parts = tallies.select("part", "grams", "gram_counts").groupBy("part")
-    return parts.applyInArrow(add_up, "gram bigint, count bigint")
+    return tallies.groupBy("part").applyInArrow(add_up, "gram bigint, count bigint")
 
 
 def _looked_up(tallies: DataFrame, codes: DataFrame) -> DataFrame:
@@ -135,8 +134,8 @@ def _looked_up(tallies: DataFrame, codes: DataFrame) -> DataFrame:
         logs = known["log_probability"].to_numpy().astype(np.float32)[places(grams, known["gram"].combine_chunks())]
         return as_table([asked["block"].combine_chunks(), as_lists(grams, offsets), as_lists(logs, offsets)], fields)
 
-    asking = tallies.select("block", "part", "grams").where(F.size("grams") > 0)
-    return asking.groupBy("part").cogroup(codes.groupBy("part")).applyInArrow(answer, _GRAM_ANSWERS)
+    asking = tallies.drop("gram_counts").groupBy("part")
+    return asking.cogroup(codes.groupBy("part")).applyInArrow(answer, _GRAM_ANSWERS)
 
 
 def _vocabulary_size(word_tallies: DataFrame) -> tuple[int, int]:

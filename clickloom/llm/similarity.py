@@ -57,9 +57,9 @@ def shingle_sets(texts: DataFrame, sizes: DataFrame, width: int, percent: int) -
     def labels_of(shingles: np.ndarray) -> np.ndarray:
         return part_of(shingles, parts) << 32 | shingles.astype(np.uint32)
 
-    def tally(block: pa.Table) -> list:
+    def tally(block: pa.Table) -> pa.Table:
         labels, counts = np.unique(labels_of(_distinct_shingles(block, width)[0]), return_counts=True)
-        return by_part(labels >> 32, parts, labels.astype(np.int32), counts.astype(np.int32))
+        return by_part(labels >> 32, keys=labels.astype(np.int32), counts=counts.astype(np.int32))
 
     def list_shared(block: pa.Table, answers: pa.Table) -> list:
         shingles, offsets = _distinct_shingles(block, width)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from clickloom.session import with_defaults
 from clickloom.storage.workspace import materialize
 
+_IDS_PER_RANGE = 50
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -42,6 +44,18 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def hash_share(column: str) -> Column:
+    """A number from 0 up to 1 that depends only on the column's value, and is spread evenly."""
+    return F.pmod(F.xxhash64(column), 1 << 53) / (1 << 53)
+
+
+def sample_by_id(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of the rows with a ``doc_id``, chosen by its hash. Few more than that leave their tasks."""
+    share = hash_share("doc_id")
+    likely = rows.where(F.col("doc_id").isNotNull() & (share * rows.count() < 2 * limit + 20))
+    return likely.orderBy(share).limit(limit)
+
+
 def with_id_range(rows: DataFrame, name: str, count: int | None = None) -> DataFrame:
     """Add the number of each row's range of ids, out of about ``count`` equally full ones. Null ids come first.
 
@@ -49,10 +63,10 @@ def with_id_range(rows: DataFrame, name: str, count: int | None = None) -> DataF
     before the rows move, so a task that is run again sends every row to the same range.
     """
     count = count or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = [part / count for part in range(1, count + 1)]
-    quantiles = rows.select("doc_id").approxQuantile("doc_id", shares, 0.1 / count)
+    sample = sorted(doc_id for (doc_id,) in sample_by_id(rows.select("doc_id"), _IDS_PER_RANGE * count).collect())
+    quantiles = {float(sample[len(sample) * part // count]) for part in range(1, count) if sample}
     # Every id is below the last cut, which is there because a bucketizer needs two buckets.
-    cuts = [-math.inf, *sorted(set(quantiles[:-1])), 2.0**64, math.inf]
+    cuts = [-math.inf, *sorted(quantiles), 2.0**64, math.inf]
     placed = rows.withColumn(f"{name}_at", F.coalesce(F.col("doc_id").cast("double"), F.lit(-(2.0**64))))
     ranged = Bucketizer(splits=cuts, inputCol=f"{name}_at", outputCol=name).transform(placed)
     return ranged.withColumn(name, F.col(name).cast("int")).drop(f"{name}_at")
