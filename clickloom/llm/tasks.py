@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickloom.llm.arrays import factorize, portions
+from clickloom.llm.tables import unused_name
 from clickloom.llm.texts import Texts
 
 BATCH_BYTES = 4 << 20
@@ -65,11 +66,13 @@ def with_computed(
             sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
             for portion in portions(sizes, portion_bytes):
                 yield as_batch(compute(*(Texts.of(column[portion]) for column in columns)), fields).to_struct_array()
-        # Arrow's allocator would otherwise hold on to this task's peak for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
+                # Arrow's allocator would otherwise hold on to its peak for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
-    result = computed(F.struct(*inputs))
-    return rows.withColumns({name: result[name] for name in fields.names})
+    # Spark would paste a deterministic function into any filter on its result, and so run it twice in two workers.
+    result = unused_name(rows, "result")
+    extended = rows.withColumn(result, computed.asNondeterministic()(F.struct(*inputs)))
+    return extended.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
 def per_worker(spark: SparkSession, value: object) -> Broadcast:
