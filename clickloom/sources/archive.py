@@ -61,8 +61,8 @@ class Archive:
         merged = materialize(binned.withColumn("peers", peers).where(F.col("peers") > 1))
         if total_bytes := merged.agg(F.sum("file_bytes")).first()[0]:
             tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 2 * total_bytes // target_bytes)
-            packed = _joined_by_file(small, merged.select("file", "bin")).repartition(tasks, *PARTITION, "bin")
-            self.table.swap(merged, packed)
+            packed = lookup_join(small, merged.select("file", "bin"), ["file"], ["user_id", "ts"])
+            self.table.swap(self.table.files_of(merged), packed.repartition(tasks, *PARTITION, "bin"))
         release(merged)
 
     def events_of(self, users: DataFrame) -> DataFrame:
@@ -70,17 +70,13 @@ class Archive:
         rows = self.table.read().withColumn("event_type", F.col("exact_type"))
         return lookup_join(rows, users, ["user_id"], ["file", "ts"])
 
-    def remove_users(self, users: DataFrame, files: DataFrame) -> None:
-        """Rewrite the stored, distinct ``files`` without the events of these users."""
-        affected = _joined_by_file(self.table.read(), files)
+    def remove_users(self, users: DataFrame, files: list[str]) -> None:
+        """Rewrite some files, and read no others, without the events of these users."""
+        affected = self.table.read(files)
         marked = lookup_join(affected, users.withColumn("is_listed", F.lit(True)), ["user_id"], ["file", "ts"], "left")
         self.table.swap(files, marked.where(F.col("is_listed").isNull()).hint("rebalance", *PARTITION))
 
 
-def _joined_by_file(rows: DataFrame, files: DataFrame) -> DataFrame:
-    return lookup_join(rows, files, ["file"], ["user_id", "ts"])
-
-
 def _type_folder() -> Column:
     event_type = F.col("event_type")
     digest = F.concat(F.lit("~"), F.substring(F.sha2(event_type, 256), 1, _DIGEST_LENGTH))

@@ -48,7 +48,8 @@ class DailyMetrics:
             days = wanted[start : start + days_per_commit]
             is_wanted = F.col("event_date").isin(list(map(_day, days)))
             figures = audience.daily_metrics(_between(events, days[0], days[-1]).where(is_wanted))
-            self._days.swap(self._days.read().where(is_wanted), figures.join(to_date, "event_date"))
+            outdated = self._days.files_of(self._days.read([f"event_date={day}" for day in days]))
+            self._days.swap(outdated, figures.join(to_date, "event_date"))
         release(to_date)
 
     def _update_history(self, events: DataFrame, unsettled_from: date, last_day: date) -> None:

@@ -16,20 +16,25 @@ from clickloom.storage.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
+MAX_LISTED_DAYS = 2_000
+
 
 def restore_missing(archive: Archive, logged: DataFrame) -> None:
     """Append the fewest rows that leave every one of the stored ``logged`` events archived as often as it was logged.
 
     Archived rows have no offset, so events are compared by a digest of their content. Only the days that the log
-    touches are compared, and only digests and the missing events are shuffled.
+    touches are read, and only digests and the missing events are shuffled.
     """
-    days = materialize(logged.select(F.struct(day_of("ts").alias("event_date")).alias("day")).distinct())
-    archived = lookup_join(archive.read().withColumn("day", F.struct("event_date")), days, ["day"], ["user_id", "ts"])
+    touched = logged.select(day_of("ts").cast("string")).dropna().distinct()
+    days, archived = [day for (day,) in touched.limit(MAX_LISTED_DAYS + 1).collect()], archive.read()
+    # A log that touches more days than can be listed is compared with all of them.
+    if len(days) <= MAX_LISTED_DAYS:
+        archived = archived.where(F.col("event_date").isNull() | F.col("event_date").cast("string").isin(days))
     missing = materialize(logged.select(_content()).exceptAll(archived.select(_content())))
     if not missing.isEmpty():
         wanted = salted_join(logged.select(_content(), *EVENT_COLUMNS), missing.distinct(), ["content"], ["ts"])
         archive.append(missing.join(wanted.dropDuplicates(["content"]), "content"))
-    release(days, missing)
+    release(missing)
 
 
 def erase_users(archive: Archive, counters: CounterTable, users: DataFrame) -> list[str]:
@@ -52,12 +57,11 @@ def erase_users(archive: Archive, counters: CounterTable, users: DataFrame) -> l
         still_counted = lookup_join(events, counted.select("user_id"), ["user_id"], ["file", "page_url"])
         counters.subtract(count_events(still_counted))
 
-    files = materialize(events.select("file").distinct())
-    if not files.isEmpty():
+    if files := archive.table.files_of(events):
         archive.remove_users(users, files)
     if not stores_agree:
         counters.rebuild(archive.read())
-    release(users, events, counted, files)
+    release(users, events, counted)
 
     counters.sweep(retention=0)
     leftovers = [*archive.table.leftovers(), *counters.leftovers()]

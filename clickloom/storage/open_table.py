@@ -11,6 +11,7 @@ the moves of an interrupted change, so no row is lost or repeated. While files m
 
 import json
 from collections.abc import Sequence
+from contextlib import suppress
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.session import with_defaults
-from clickloom.storage.commits import Change, Commits, Delivery
+from clickloom.storage.commits import Change, CommitConflict, Commits, Delivery
 from clickloom.storage.committed import listing_settings, no_rows
 from clickloom.storage.folders import Folder
 
@@ -37,10 +38,10 @@ class OpenTable:
         self._commits = Commits(spark, self._work.path)
         self._data_files = "*/" * len(self.partition_by) + "part-*"
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows, each with its ``file`` and the ``file_bytes``. Only the given top ``folders`` are listed."""
+    def read(self, only: Sequence[str] | None = None) -> DataFrame:
+        """The rows, of all files or ``only`` of some files or folders, each with its ``file`` and ``file_bytes``."""
         self._finish()
-        paths = [self._root / name for name in ([""] if folders is None else folders) if self._root.has(name)]
+        paths = [self._root / name for name in ([""] if only is None else only) if self._root.has(name)]
         if not paths:
             return no_rows(self.spark, StructType([*self.schema]).add("file", "string").add("file_bytes", "long"))
         with with_defaults(self.spark, listing_settings(self.spark)):
@@ -58,10 +59,14 @@ class OpenTable:
             self._commit(rows.to(self.schema).hint("rebalance", *self.partition_by), [], delivery)
         self._finish()
 
-    def swap(self, files: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows``, as they are partitioned, in the place of every ``file`` that ``files`` names."""
-        paths = (unquote(path) for path in files.select("file").distinct().toArrow()["file"].to_pylist())
-        self._commit(rows.to(self.schema), ["/".join(path.split("/")[-1 - len(self.partition_by) :]) for path in paths])
+    def files_of(self, rows: DataFrame) -> list[str]:
+        """The names, within the table, of the files that some rows were read from."""
+        paths = rows.select("file").distinct().toArrow()["file"].to_pylist()
+        return ["/".join(unquote(path).split("/")[-1 - len(self.partition_by) :]) for path in paths]
+
+    def swap(self, files: list[str], rows: DataFrame) -> None:
+        """Put ``rows``, as they are partitioned, in the place of some files."""
+        self._commit(rows.to(self.schema), files)
         self._finish()
 
     def leftovers(self) -> list[str]:
@@ -81,7 +86,8 @@ class OpenTable:
             for name in json.loads(self._work.read_text(f"{change}/_outdated.json")):
                 _move(self._root, name, self._work, f"replaced/{name}")
                 self._work.remove_own(f"replaced/{name}")
-            if change in self._commits.newest().folders[_UNFINISHED]:
+            # Another job may have finished the same change meanwhile.
+            with suppress(CommitConflict):
                 self._commits.commit([Change(_UNFINISHED, outdated=[change])])
             self._work.remove_own(change)
 

@@ -117,7 +117,7 @@ class AnalyticsJob(ConsumerJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = super().prepare(self.store.unrestored(stream))
-        if not self.progress.has("offsets/0") and self.settings.needs_totals:
+        if not self.progress.has("metadata") and self.settings.needs_totals:
             if self.store.all_time.batches():
                 self._opening.append(self.store.all_time.counters(FAMILIES), Delivery("store"))
             self.progress.create_text("keeps_totals", "")
