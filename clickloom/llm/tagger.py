@@ -21,6 +21,8 @@ _SHAPE_BITS = np.array([1 << (b"0aA(" + _JOINERS).find(code) + 1 for code in ran
 _LENGTH_CLASSES = (2, 3, 4, 5, 7, 10, 13, 20, 32)
 _LINES_PER_STEP = 64
 _LEAST_OCCURRENCES = 3
+# The score of continuing a span that was not begun.
+_IMPOSSIBLE = -100.0
 
 
 class Tokens:
@@ -84,6 +86,7 @@ class Tagger:
         for distance, weights in zip(NEIGHBOURS, self.weights, strict=True):
             by_word = sum(weights.take(column, axis=0) for column in numbers.T)
             scores += by_word.take(tokens.words_at(distance)[chains.order], axis=0)
+        scores[: len(tokens.line_offsets) - 1, self.state_continues] += _IMPOSSIBLE
         states = np.empty(len(scores), np.int64)
         states[chains.order] = chains.best_states(np.ascontiguousarray(scores.T), self.transitions)
         return states
@@ -98,7 +101,9 @@ def fit_tagger(texts: Texts, spans: list[tuple[int, str, int, int]], epochs: int
     numbers, rows_per_neighbour = _feature_numbers(tokens, features), len(features) + 1
     active = np.hstack([numbers[tokens.words_at(d)] + n * rows_per_neighbour for n, d in enumerate(NEIGHBOURS)])
 
-    weights, transitions = np.zeros((len(NEIGHBOURS) * rows_per_neighbour, len(labels))), np.zeros((len(labels),) * 2)
+    state_kinds, state_continues = (labels - 1) // 2, (labels > 0) & (labels % 2 == 0)
+    transitions = _IMPOSSIBLE * (state_continues & (state_kinds[:, None] != state_kinds))
+    weights = np.zeros((len(NEIGHBOURS) * rows_per_neighbour, len(labels)))
     histories = [np.ones_like(weights), np.ones_like(transitions)]
     lengths, random = np.diff(tokens.line_offsets), np.random.default_rng(0)
     for _ in range(epochs):
@@ -112,7 +117,7 @@ def fit_tagger(texts: Texts, spans: list[tuple[int, str, int, int]], epochs: int
                 parameter -= rate * gradient / np.sqrt(history)
             weights[len(features) :: rows_per_neighbour] = 0
     weights = weights.reshape(len(NEIGHBOURS), rows_per_neighbour, -1).astype(np.float32)
-    return Tagger(kinds, (labels - 1) // 2, (labels > 0) & (labels % 2 == 0), features, weights, transitions)
+    return Tagger(kinds, state_kinds, state_continues, features, weights, transitions)
 
 
 def _gradients(
@@ -151,7 +156,9 @@ def _features(words: Texts) -> np.ndarray:
     np.bitwise_or.at(classes, owners(outline.offsets), _SHAPE_BITS[outline.codes])
     sized = classes << 8 | np.searchsorted(_LENGTH_CLASSES, words.lengths, "right").astype(np.uint64)
     opening = np.where(words.lengths > 3, words.eight_bytes()[starts] & 0xFFFFFF, 0) << 16 | classes
-    columns = np.column_stack([words.lowered().hashes(), shapes.hashes(), outline.hashes(), classes, sized, opening])
+    # One feature is the same for all words, so that a word of unknown shape is taken for what most words are.
+    spellings = (words.lowered().hashes(), shapes.hashes(), outline.hashes())
+    columns = np.column_stack([*spellings, classes, sized, opening, np.zeros_like(classes)])
     return mix(mix(columns) + np.arange(columns.shape[1], dtype=np.uint64))
 
 
