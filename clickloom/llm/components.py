@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links are dealt to shards at random, so a hub is spread over all of them. Each shard finds its own components, and
     a node takes the least name that any shard gave it. The names that the shards disagree on form the next, smaller
-    graph. Digests are random, so even a chain shrinks by a constant factor in each round.
+    graph. Digests are random, so even a chain shrinks by a constant factor with each step.
     """
     fields, shards = arrow_schema(_LABELS), max(math.ceil(links.count() / LINKS_PER_SHARD), 1)
 

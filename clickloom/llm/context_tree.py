@@ -6,7 +6,7 @@ of its children's. Neither depends on the order of the data, so the whole model
 byte with its deepest context. A gram is a little-endian number, so its oldest byte is its lowest.
 
 The model is never gathered. Everything below two bytes of context is independent of the other subtrees, and is worked
-out in the task that holds them. Only the 65,280 possible nodes of depth 1 pass through the driver.
+out in the task that holds them. Only the 65,280 possible nodes of depth 1 are collected.
 """
 
 import math

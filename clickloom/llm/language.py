@@ -125,8 +125,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of every row. Rows without a language or without words add nothing.
 
-    The corpus is read once, into the counts of its words. Each of the ``steps`` passes over those, and sends the
-    driver one number per piece and language. ``smoothing`` is the share of probability that is spread evenly over the
+    The corpus is read once, into the counts of its words. Each of the ``steps`` passes over those, and collects
+    one number per piece and language. ``smoothing`` is the share of probability that is spread evenly over the
     pieces, so that an unseen piece costs every language the same.
     """
     limit_batches(docs.sparkSession)

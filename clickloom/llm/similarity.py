@@ -101,7 +101,7 @@ def linked_components(members: DataFrame, sets: DataFrame, percent: int, screen:
         spent += [found, labels, unsettled]
         before = pending
         rows, pending = unsettled.agg(F.count("*"), F.sum(F.col("members") * F.col("is_outsider").cast("int"))).first()
-        # Fresh pivots are worth a round while much is pending, and the last ones settled most of it.
+        # Fresh pivots are worth a pass while much is pending, and the last ones settled most of it.
         if not rows or pending <= TILE_MEMBERS * rows or 2 * pending > before:
             break
         preference = F.xxhash64(F.lit(seed), "digest")

@@ -28,7 +28,7 @@ def _wanted(rows, width, percent):
 
 @pytest.fixture
 def small_groups(monkeypatch, salt_early):
-    """Makes small inputs take many blocks, tiles and rounds of pivots."""
+    """Makes small inputs take many blocks, tiles and changes of pivot."""
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(similarity, "TILE_MEMBERS", 3)
 
