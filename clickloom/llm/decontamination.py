@@ -12,6 +12,7 @@ from clickloom.llm.arrays import GOLDEN, as_lists, factorize, offsets_by_owner,
 from clickloom.llm.tables import stored
 from clickloom.llm.tasks import with_computed
 from clickloom.llm.texts import Texts
+from clickloom.storage.workspace import release
 
 WINDOW_WORDS = 10
 BENCHMARK_BYTES_PER_PASS = 8 << 20
@@ -32,7 +33,7 @@ def find_benchmark_passages(
     an occurrence of a pattern. Item ids are given as sorted text.
 
     The corpus is never shuffled. The benchmark is measured and sent to the tasks about ``pass_bytes`` at a time; a
-    larger one takes further passes over the corpus, with the same result.
+    larger one takes further passes over the corpus, with the same result. Each pass replaces the last one's table.
 
     Null and empty texts have no words, so they neither hit nor are hit. Items with the same id count as one, and a
     null id is the empty text. Each row of ``docs`` gives one row. Columns with the names of the new ones are replaced.
@@ -45,11 +46,14 @@ def find_benchmark_passages(
 
     nothing = {"hits_so_far": F.array().cast("array<int>"), "items_so_far": F.array().cast("array<string>")}
     replaced = {"n_words", "hit_words", "item_ids", "contaminated"}
-    rows = docs.select(F.struct("*").alias("row")).withColumns(nothing)
+    rows = so_far = docs.select(F.struct("*").alias("row")).withColumns(nothing)
     for number in range(passes):
+        if number:
+            so_far, outdated = stored(rows), so_far
+            release(outdated)
         share = items.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("item_id", "text"), passes) == number))
         search = docs.sparkSession.sparkContext.broadcast(_compile(share.toArrow(), window))
-        rows = _searched(stored(rows) if number else rows, search)
+        rows = _searched(so_far, search)
     return rows.select(
         *(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in replaced),
         "n_words",

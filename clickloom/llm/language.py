@@ -20,6 +20,7 @@ from clickloom.llm.arrays import factorize, owners, portions, ranges, sums
 from clickloom.llm.tables import stored
 from clickloom.llm.tasks import BATCH_BYTES, Memo, arrow_schema, as_batch, limit_batches, per_worker, with_computed
 from clickloom.llm.texts import Texts
+from clickloom.storage.workspace import release
 
 UNDETERMINED = "und"
 EM_STEPS = 3
@@ -146,6 +147,7 @@ def train_language_model(
         expected.flat[totals["cell"].to_numpy()] = totals["expected"].to_numpy()
         probabilities = (1 - smoothing) * expected / expected.sum(axis=0) + smoothing / shape[0]
         model = LanguageModel(vocabulary, languages, np.log(probabilities).astype(np.float32))
+    release(counts)
     return model
 
 

@@ -53,8 +53,9 @@ def deduplicate_lines(
     listed = wanted.select("document", F.inline(picked))
     suspects = stored(listed.select(F.struct("document", "line_no").alias("place"), "line"))
 
-    survivors = stored(_line_numbers(firsts.join(_near_copies(suspects, max_edits), "place", "left_anti")))
-    release(firsts, suspects)
+    variants = _deletion_variants(suspects)
+    survivors = stored(_line_numbers(firsts.join(_near_copies(suspects, variants, max_edits), "place", "left_anti")))
+    release(firsts, suspects, variants)
     return _rewritten(docs, survivors)
 
 
@@ -95,8 +96,8 @@ def _line_numbers(places: DataFrame) -> DataFrame:
     return places.select("place.*").groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
 
 
-def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The places of the distinct lines that are within the bound of an earlier one."""
+def _deletion_variants(suspects: DataFrame) -> DataFrame:
+    """A stored ``key`` for each ``offset`` at which deleting a character might make a line equal to another."""
     # A line takes part at its own width, and as what is left of a line that is one character wider.
     widths = F.explode(F.array(F.length("line"), F.length("line") + 1)).alias("width")
     gaps = suspects.select("place", F.col("line").alias("gap"), widths)
@@ -109,7 +110,11 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     segments = stored(gaps)
     variants = stored(_narrowed(_with_company(segments), 1).select("key", "place", "offset"))
     release(segments)
+    return variants
+
 
+def _near_copies(suspects: DataFrame, variants: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the distinct lines that are within the bound of an earlier one."""
     groups = variants.groupBy("key").agg(F.min("place").alias("earlier"), F.count("*").alias("lines"))
     met = salted_join(variants, groups.where("lines > 1"), ["key"], ["place"]).where("earlier < place")
     pairs = met.groupBy("place", "earlier").agg(F.min("offset").alias("offset")).join(suspects, "place")

@@ -105,8 +105,9 @@ def linked_components(members: DataFrame, sets: DataFrame, percent: int, screen:
         if not rows or pending <= TILE_MEMBERS * rows or 2 * pending > before:
             break
         preference = F.xxhash64(F.lit(seed), "digest")
-    labels = connected_components(links.union(links_among(_remaining_pairs(unsettled, percent))))
-    release(*spent)
+    found = links_among(_remaining_pairs(unsettled, percent))
+    labels = connected_components(links.union(found))
+    release(*spent, found)
     return labels
 
 
