@@ -67,6 +67,27 @@ def jaccard_pairs(
     return named.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "similarity"), membership
 
 
+def jaccard_link_counts(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, orders: int = ORDERS
+) -> DataFrame:
+    """For every row: ``doc_id``, and as ``n_links`` the number of other rows that it links to, its copies included.
+
+    A link between two texts is verified once and weighted by their copies. It costs what :func:`jaccard_pairs` does,
+    and odd rows are treated as in :func:`jaccard_classes`, so a null or wordless text has no links.
+    """
+    with _prefix_index(docs, width, percent, orders) as (index, sets, members, screen):
+        links = all_links(members, sets, percent, screen)
+        copies = index.groupBy("digest").count().join(sets.where(F.col("size") > 0), "digest", "left_semi")
+        both_ways = links.select("digest", "other").union(links.select("other", "digest"))
+        partners = salted_join(both_ways, copies.toDF("other", "count"), ["other"], ["digest"])
+        linked = copies.withColumn("count", F.col("count") - 1).unionByName(partners.drop("other"))
+        totals = linked.groupBy("digest").agg(F.sum("count").alias("n_links"))
+        counted = salted_join(index, totals, ["digest"], ["doc_id"], "left")
+        result = stored(counted.select("doc_id", F.zeroifnull("n_links").alias("n_links")))
+    release(links)
+    return result
+
+
 @contextmanager
 def _prefix_index(
     docs: DataFrame, width: int, percent: int, orders: int

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from clickloom.llm import blocks, components, jobs, similarity
-from clickloom.llm.jaccard import jaccard_classes, jaccard_pairs
+from clickloom.llm.jaccard import jaccard_classes, jaccard_link_counts, jaccard_pairs
 from clickloom.llm.minhash import likeness, minhash_classes, with_signatures
 from tests.llm.support import (
     ODD_TEXTS,
@@ -53,6 +53,15 @@ def test_the_jaccard_join_lists_every_link_between_different_texts(spark, small_
     assert sorted(tuples(membership)) == sorted((doc_id, first_copies[text or ""]) for doc_id, text in rows)
 
 
+def test_the_jaccard_join_counts_the_links_of_every_row(spark, small_groups):
+    rows, links = families(), Counter()
+    for (one, a), (other, b) in combinations(enumerate(shingle_set(text, 5) for _, text in rows), 2):
+        if 100 * len(a & b) >= 80 * len(a | b) > 0:
+            links.update((one, other))
+    result = jaccard_link_counts(with_clashing_columns(corpus(spark, rows)))
+    assert Counter(tuples(result)) == Counter((doc_id, links[number]) for number, (doc_id, _) in enumerate(rows))
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     words, long_text = prose(0, 21, vocabulary=10**9).split(), prose(1, 60_000)
     texts = [" ".join(words[:20]), " ".join(words[:17]), " ".join(words[4:]), long_text, edited(long_text, 50, 0)]
@@ -83,7 +92,7 @@ def test_the_minhash_join_finds_every_class(spark, small_groups):
     assert Counter(tuples(result.select("doc_id", "class_id"))) == _wanted(rows, 5, 80)
 
 
-@pytest.mark.parametrize("join", [jaccard_classes, minhash_classes])
+@pytest.mark.parametrize("join", [jaccard_classes, jaccard_link_counts, minhash_classes])
 def test_an_empty_corpus(spark, join):
     assert tuples(join(corpus(spark, []))) == []
 
