@@ -2,12 +2,15 @@
 
 import math
 import os
+from collections.abc import Callable
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.session import with_defaults
+from clickloom.storage.commits import Change, Commits, Delivery
+from clickloom.storage.folders import Folder
 from clickloom.storage.workspace import materialize
 
 _IDS_PER_RANGE = 50
@@ -44,6 +47,20 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_once(spark: SparkSession, work_dir: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table ``name`` of ``work_dir``, computed unless an earlier run finished it.
+
+    Each attempt writes a folder of its own, which counts only once it is committed, so half a table is never read.
+    """
+    root, commits = Folder(spark, work_dir), Commits(spark, work_dir)
+    if not commits.newest().has_taken(Delivery(name)):
+        attempt = root.new_name(f"{name}-")
+        compute().write.parquet(root / attempt)
+        commits.commit([Change(name, [attempt])], Delivery(name))
+    (finished,) = commits.newest().folders[name]
+    return spark.read.parquet(root / finished)
+
+
 def hash_share(column: str) -> Column:
     """A number from 0 up to 1 that depends only on the column's value, and is spread evenly."""
     return F.pmod(F.xxhash64(column), 1 << 53) / (1 << 53)

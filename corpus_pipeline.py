@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of t
 the columns of ``docs``. An empty table passes through every stage as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from clickloom.llm.jobs import PIECE_VOCABULARY, TOKENIZER
 from clickloom.llm.language import identify_language, train_language_model
 from clickloom.llm.lines import deduplicate_lines
 from clickloom.llm.similarity import first_of_each_class
-from clickloom.llm.tables import fold, read_table, restored, set_aside, vocabulary_file
+from clickloom.llm.tables import fold, read_table, restored, set_aside, stored_once, vocabulary_file
 from clickloom.storage.workspace import materialize, release
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -68,10 +70,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet to the shared folder, and reread by the next."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each is written as Parquet, and reread by the next.
+
+    A stage's table lies in the shared folder until the next one is written. With a ``work_dir``, which must serve
+    only this corpus, all are kept there, and a run that was stopped goes on after its last finished stage.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs, consumed = materialize(stage(spark, docs, sf_dir)), docs
+    for name, stage in STAGES:
+        compute, consumed = partial(stage, spark, docs, sf_dir), docs
+        docs = stored_once(spark, work_dir, name, compute) if work_dir else materialize(compute())
         release(consumed)
     return docs
