@@ -93,6 +93,14 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop("salt", *theirs.values())
 
 
+def repeated(rows: DataFrame, copies: str, keys: Sequence[str]) -> DataFrame:
+    """Each row as often as its positive ``copies`` says. Those of a hot key are made by many tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = rows.withColumn("salt", F.explode(F.sequence(F.lit(1), copies, F.lit(ROWS_PER_SALT))))
+    numbers = F.sequence("salt", F.least(F.col("salt") + ROWS_PER_SALT - 1, copies))
+    return shares.repartition(tasks, *keys, "salt").withColumn("salt", F.explode(numbers)).drop("salt", copies)
+
+
 def _salts() -> Column:
     return F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("salts")
 

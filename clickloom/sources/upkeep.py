@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.json_text import canonical_json
 from clickloom.functions.times import day_of
-from clickloom.operators.counters import DIMENSIONS, count_events, family_counts
-from clickloom.operators.skew import lookup_join, salted_join
+from clickloom.operators.counters import DIMENSIONS, FAMILIES, count_events
+from clickloom.operators.skew import is_small, lookup_join, repeated
 from clickloom.schemas import EVENT_COLUMNS
 from clickloom.sources.archive import Archive
 from clickloom.sources.stores import CounterTable
@@ -18,22 +18,27 @@ log = logging.getLogger(__name__)
 
 MAX_LISTED_DAYS = 2_000
 
+_USER_FAMILIES = [family for family, dimensions in FAMILIES.items() if "user_id" in dimensions]
+
 
 def restore_missing(archive: Archive, logged: DataFrame) -> None:
     """Append the fewest rows that leave every one of the stored ``logged`` events archived as often as it was logged.
 
     Archived rows have no offset, so events are compared by a digest of their content. Only the days that the log
-    touches are read, and only digests and the missing events are shuffled.
+    touches are read, and only their digests are shuffled. Copies of an event travel as one row and a count.
     """
     touched = logged.select(day_of("ts").cast("string")).dropna().distinct()
     days, archived = [day for (day,) in touched.limit(MAX_LISTED_DAYS + 1).collect()], archive.read()
     # A log that touches more days than can be listed is compared with all of them.
     if len(days) <= MAX_LISTED_DAYS:
         archived = archived.where(F.col("event_date").isNull() | F.col("event_date").cast("string").isin(days))
-    missing = materialize(logged.select(_content()).exceptAll(archived.select(_content())))
+    signed = logged.select(_content(), F.lit(1).alias("copies")).union(archived.select(_content(), F.lit(-1)))
+    missing = materialize(signed.groupBy("content").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0))
     if not missing.isEmpty():
-        wanted = salted_join(logged.select(_content(), *EVENT_COLUMNS), missing.distinct(), ["content"], ["ts"])
-        archive.append(missing.join(wanted.dropDuplicates(["content"]), "content"))
+        events = logged.select(_content(), *EVENT_COLUMNS)
+        if is_small(missing):
+            events = events.join(F.broadcast(missing), "content", "left_semi")
+        archive.append(repeated(events.dropDuplicates(["content"]).join(missing, "content"), "copies", ["content"]))
     release(missing)
 
 
@@ -41,27 +46,27 @@ def erase_users(archive: Archive, counters: CounterTable, users: DataFrame) -> l
     """Leave both stores as if the ``user_id`` values in ``users`` had never sent an event.
 
     The counters go first, while the archive still says what to take off. Only users whom the counters know are taken
-    off, so a run that follows an interruption subtracts nothing twice. If the stores disagree on such a user, the
-    counters are instead recounted from what remains in the archive.
+    off, so a run that follows an interruption subtracts nothing twice. If any counter of such a user disagrees with
+    the archive, as after a lost or doubled write, all are instead recounted from what remains in the archive.
 
     Replaced files are deleted if this run wrote them. Those of other runs are taken out of the stores but never
     deleted here: their paths are returned and logged, and the erasure is complete once they are gone.
     """
     users = materialize(users.select("user_id").dropna().distinct())
     events = materialize(archive.events_of(users).select(*DIMENSIONS, "file"))
-    everyone = family_counts(counters.counters(["events_per_user"]), "events_per_user")
-    stored = everyone.join(users, "user_id", "left_semi")
-    counted = materialize(stored.join(events.groupBy("user_id").count(), "user_id", "left"))
-    stores_agree = counted.where(~F.col("n").eqNullSafe(F.col("count"))).isEmpty()
+    everyone = counters.counters(_USER_FAMILIES).withColumn("user_id", F.coalesce("entity", "name"))
+    stored = materialize(lookup_join(everyone, users, ["user_id"], ["name"]))
+    counted = materialize(stored.select("user_id").distinct())
+    still_counted = lookup_join(events, counted, ["user_id"], ["file", "page_url"])
+    stores_agree = _are_equal(stored, count_events(still_counted, _USER_FAMILIES))
     if stores_agree and not counted.isEmpty():
-        still_counted = lookup_join(events, counted.select("user_id"), ["user_id"], ["file", "page_url"])
         counters.subtract(count_events(still_counted))
 
     if files := archive.table.files_of(events):
         archive.remove_users(users, files)
     if not stores_agree:
         counters.rebuild(archive.read())
-    release(users, events, counted)
+    release(users, events, stored, counted)
 
     counters.sweep(retention=0)
     leftovers = [*archive.table.leftovers(), *counters.leftovers()]
@@ -70,6 +75,12 @@ def erase_users(archive: Archive, counters: CounterTable, users: DataFrame) -> l
     return leftovers
 
 
+def _are_equal(counters: DataFrame, others: DataFrame) -> bool:
+    key = ["family", "entity", "name"]
+    signed = counters.select(*key, "n").union(others.select(*key, -F.col("n")))
+    return signed.groupBy(key).agg(F.sum("n").alias("n")).where(F.col("n") != 0).isEmpty()
+
+
 def _content() -> Column:
     texts = (name for name in EVENT_COLUMNS if name not in ("metadata", "ts"))
     content = F.struct(*texts, canonical_json("metadata").alias("metadata"), F.unix_micros("ts").alias("ts"))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators import audience
+from clickloom.operators import audience, skew
 from clickloom.operators.counters import as_counters, family_counts
 from clickloom.operators.reports import top_users
 from clickloom.plans.archive import LOG_DELIVERIES, backfill_daily_metrics, compact_archive, erase_users, repair_archive
@@ -166,6 +166,17 @@ def test_a_repair_adds_only_what_is_missing_however_often_it_runs(spark, tmp_pat
     assert quarantine_table(spark, tmp_path / "repair_quarantine").read().count() == 1
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_repair_restores_every_copy_of_a_much_repeated_event(
+    spark, archive_path, monkeypatch, salt_early, broadcast_rows
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    archive = Archive(spark, archive_path)
+    archive.append(events_frame(spark, [{}, {}, {"user_id": "v"}, {"user_id": "v"}]))
+    upkeep.restore_missing(archive, events_frame(spark, [*[{}] * 35, {"user_id": "v"}, *[{"user_id": "w"}] * 4]))
+    assert plainly_read(archive_path) == {("click", "u"): 35, ("click", "v"): 2, ("click", "w"): 4}
+
+
 def test_an_erased_user_is_left_in_no_file(spark, tmp_path):
     kinds = [("erased", "click"), ("erased", "error"), ("kept", "click"), ("kept", "scroll")]
     add_file(tmp_path, "archived_events", [{"user_id": user, "event_type": kind} for user, kind in kinds])
@@ -203,6 +214,22 @@ def test_an_interrupted_erasure_subtracts_nothing_twice(spark, tmp_path, archive
     assert all(any(map(file.is_relative_to, of_earlier_runs)) for file in files_that_hold(tmp_path, "erased"))
 
 
+@pytest.mark.parametrize(("key", "factor"), [("events_per_user", 0), ("user_pages:erased", 2)])
+def test_an_erasure_is_whole_although_a_write_was_lost_or_doubled(spark, tmp_path, archive_path, key, factor):
+    archive, counters = Archive(spark, archive_path), CounterTable(spark, tmp_path / "counters")
+    events = events_frame(spark, [{"user_id": "erased", "page_url": "/"}, {"page_url": "/"}])
+    archive.append(events)
+    counters.rebuild(events.where("user_id = 'u'"))
+    wanted = bag(counters.read())
+    counters.rebuild(events)
+    damaged = F.when(F.col("counter_key") == key, factor).otherwise(1) * F.col("amount")
+    counters.replace(counters.read().withColumn("amount", damaged).where("amount > 0"))
+
+    assert upkeep.erase_users(archive, counters, frame(spark, [("erased",)], "user_id string")) == []
+    assert bag(counters.read()) == wanted
+    assert files_that_hold(tmp_path, "erased") == []
+
+
 def test_a_stopped_backfill_keeps_its_days_and_computes_only_the_rest(spark, awkward_dir, tmp_path, monkeypatch):
     runs = interrupt(monkeypatch, audience, "daily_metrics", 2)
     with pytest.raises(OSError, match="interrupted"):
