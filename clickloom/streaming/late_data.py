@@ -98,10 +98,7 @@ class ErrorsAfterSubmit(StreamingJob):
     def write(self, rows: DataFrame, delivery: Delivery) -> None:
         self._signals.append(rows, delivery)
         hours = F.sequence(*(period_no(plus_seconds("ts", side * self.within), HOUR) for side in (-2, 2)))
-        reached = rows.select(F.explode(F.transform(hours, self._cell))).distinct()
-        # A batch that reaches more cells than can be listed reads them all.
-        cells = [cell for (cell,) in reached.limit(MAX_LISTED_CELLS + 1).collect()]
-        known = self._signals.read(F.col("cell").isin(cells) if len(cells) <= MAX_LISTED_CELLS else None)
+        known = _read_cells(self._signals, rows.select(F.explode(F.transform(hours, self._cell))))
         with cached(submissions.affected_signals(known, rows, self.within)) as affected:
             self.table.upsert(submissions.errors_after_submit(affected, self.within), delivery)
 
@@ -115,7 +112,8 @@ class WindowExpiry(StreamingJob):
 
     Records and clock rows may come in any order. A batch is reduced to one write per recorded batch and minute, which
     goes into a journal and waits until the clock has its row. Its minute is then replayed from the journal in the
-    order of the clock. Minutes are evicted whenever the clock has moved, whether or not records came.
+    order of the clock; the journal lies in cells of an hour, and the others are not opened. Minutes are evicted
+    whenever the clock has moved, whether or not records came.
     """
 
     def __init__(
@@ -132,7 +130,9 @@ class WindowExpiry(StreamingJob):
         table, write = partial(CommittedTable, spark, commits=self._commits), "batch_id bigint, window_start timestamp"
         minute = "window_start timestamp, total bigint, errors bigint, expires_at timestamp"
         self.table = table(f"{work_dir}/table", minute)
-        self._journal = table(f"{work_dir}/journal", f"{write}, added bigint, added_errors bigint")
+        self._cell = period_no("window_start", HOUR).cast("string")
+        entry = f"{write}, added bigint, added_errors bigint"
+        self._journal = table(f"{work_dir}/journal", entry, layout={"cell": self._cell})
         self._waiting = table(f"{work_dir}/waiting", write)
         for kept in (self.table, self._journal, self._waiting):
             self.keep(kept)
@@ -159,10 +159,17 @@ class WindowExpiry(StreamingJob):
     def _advance(self, clock: DataFrame) -> None:
         waiting = self._waiting.read()
         due = waiting.join(clock, "batch_id", "left_semi").select("window_start").distinct()
-        writes = self._journal.read().join(due, "window_start", "left_semi").join(clock, "batch_id")
+        nearby = _read_cells(self._journal, due.select(self._cell))
+        writes = nearby.join(due, "window_start", "left_semi").join(clock, "batch_id")
         replayed = retention.minute_lives(writes, self.lifetime).select(*self.table.schema.names)
         minutes = self.table.read().join(due, "window_start", "left_anti").union(replayed)
         live = minutes.where(F.col("expires_at") > clock.agg(F.max("processed_at")).scalar())
         still_waiting = waiting.join(clock, "batch_id", "left_anti")
         self._commits.commit([self.table.replacement(live), self._waiting.replacement(still_waiting)])
         self._clock_rows = clock.count()
+
+
+def _read_cells(table: CommittedTable, reached: DataFrame) -> DataFrame:
+    """The rows in the cells that a one-column frame names, or all rows if it names more than can be listed."""
+    cells = [cell for (cell,) in reached.distinct().limit(MAX_LISTED_CELLS + 1).collect()]
+    return table.read(F.col("cell").isin(cells) if len(cells) <= MAX_LISTED_CELLS else None)

@@ -139,6 +139,24 @@ def test_a_running_job_reads_the_clock_afresh_and_evicts_without_records(spark,
         running.stop()
 
 
+def test_replaying_a_minute_opens_only_its_hour_of_the_journal(spark, tmp_path, monkeypatch):
+    def totals():
+        live = streams.stream_window_expiry(spark, str(tmp_path), work_dir=f"{tmp_path}/work")
+        return sorted(tuples(live.select("window_start", "total")))
+
+    add_file(tmp_path, "micro_batches", [(0, at("12:05:00")), (1, at("12:06:00"))])
+    deliver(tmp_path, ("click", "09:00:00"), ("click", "12:00:00"), batch_id=0)
+    with monkeypatch.context() as patch:
+        patch.setattr(streaming_job, "BATCHES_PER_FOLD", 0)
+        totals()
+    # Made-up damage, which fails any job that opens the file.
+    for file in (tmp_path / "work/journal").rglob("part-*.parquet"):
+        if at("09:00:00") in pq.ParquetFile(file).read()["window_start"].to_pylist():
+            file.write_bytes(b"damaged")
+    deliver(tmp_path, ("click", "12:00:30"), batch_id=1)
+    assert totals() == [(at("09:00:00"), 1), (at("12:00:00"), 2)]
+
+
 def test_a_backlog_out_of_order_goes_in_bounded_batches(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
     live = streams.stream_window_expiry(spark, awkward_dir, work_dir=str(tmp_path))
