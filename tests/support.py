@@ -104,10 +104,8 @@ def query(data_dir, statement):
     """Run DuckDB's SQL, which may use the shared views, over the tables in a folder."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database.execute(sql.with_views(statement))
 
 
