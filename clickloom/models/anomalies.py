@@ -1,5 +1,6 @@
 """Minutes whose throughput or error rate departs from what is normal at their time of day."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import sum_if, sums
 from clickloom.functions.rates import error_rate
-from clickloom.functions.times import DAY, HOUR, MINUTE, hour_of_day, period_no
+from clickloom.functions.times import DAY, HOUR, MINUTE, hour_of, hour_of_day, period_no
 from clickloom.models.rhythm import Rhythm
 from clickloom.operators.minutes import window_error_rate
 from clickloom.operators.ordering import trailing
@@ -23,6 +24,22 @@ PRIOR_EVENTS = 1_000
 # The standard deviation of a normal distribution, in median absolute deviations.
 NORMAL_SPREAD = 1.4826
 
+# An hour with this share of its normal traffic is busy, which shows that the archive was recording.
+BUSY_SHARE = 0.5
+# A longer gap before a day is a jump of the clock, not an outage: for a day with a busy hour, and for one without.
+CLOCK_JUMP_DAYS, STRAY_GAP_DAYS = 366, 7
+# Clocks that were reset gather on one date, which time zones spread over two.
+RESET_CLOCK_DAYS = 2
+
+
+@dataclass
+class _Activity:
+    """A run of days with no jump of the clock between them, from its ``first`` second to its ``end``."""
+
+    first: int
+    end: int
+    busy_days: int = 1
+
 
 def traffic_anomalies(
     events: DataFrame, threshold: float = ANOMALY_SCORE, span_days: int = SPAN_DAYS, last_day: date | None = None
@@ -35,8 +52,9 @@ def traffic_anomalies(
     nothing, so a silent minute is also scored by all that was expected since the last event, up to six hours back.
 
     What is normal is learned over the ``span_days`` up to ``last_day``, by default the latest such span with the most
-    occupied minutes. Its silent minutes are scored too, so that an outage shows. Beyond it the minutes with events are
-    scored, but none is a lull: a sender whose clock says 1970 does not make the years since an outage.
+    occupied minutes. Silent minutes are scored over all the time in which the archive was active, so that an outage
+    shows on any day. Stray minutes outside that time are scored, but none is a lull: a sender whose clock says 1970
+    does not make the years since an outage.
     """
     occupied = materialize(window_error_rate(events).select("window_start", "total", "errors"))
     minutes = _expected_minutes(occupied, *_span(occupied, span_days, last_day))
@@ -62,7 +80,7 @@ def traffic_anomalies(
     anomaly = (
         F.when(F.col("error_score") >= F.greatest("throughput_score", F.lit(threshold)), "error_burst")
         .when(F.col("throughput_score") >= threshold, "rush")
-        .when((F.col("throughput_score") <= -threshold) & F.col("in_span"), "lull")
+        .when((F.col("throughput_score") <= -threshold) & F.col("is_active"), "lull")
     )
     scored = residuals.select("*", *map(score, measures))
     return scored.withColumn("throughput_score", F.least("throughput_score", F.round(silence, 2))).select(
@@ -92,14 +110,39 @@ def _span(occupied: DataFrame, days: int, last_day: date | None) -> tuple[int, i
     return tuple(fullest.drop("last_day", "minutes").first() or (0, 0))
 
 
+def _active_ranges(occupied: DataFrame, rhythm: Rhythm, first: int, end: int) -> list[tuple[int, int]]:
+    """The first second and the end of each time in which the archive was active. The span learned from is one.
+
+    Activity begins with a busy hour, since late events leave a trickle dated before the archive began. It lasts through
+    outages and thin days up to a jump of the clock. A few isolated days far from the span are wrong clocks.
+    """
+    second = F.unix_seconds("window_start")
+    extent = (F.min(second).alias("first"), (F.max(second) + MINUTE).alias("end"))
+    hours = occupied.groupBy(hour_of("window_start").alias("hour_start")).agg(*sums("total"), *extent)
+    busy_from = F.when(F.col("total") >= BUSY_SHARE * rhythm.expected("hour_start", HOUR), F.col("first"))
+    days = hours.groupBy(period_no("hour_start", DAY)).agg(F.min(busy_from), F.max("end"))
+    runs: list[_Activity] = []
+    for day_no, first_busy, day_end in sorted(days.collect()):
+        is_busy = first_busy is not None
+        if runs and day_no - (runs[-1].end - 1) // DAY <= (CLOCK_JUMP_DAYS if is_busy else STRAY_GAP_DAYS):
+            runs[-1].end = day_end
+            runs[-1].busy_days += is_busy
+        elif is_busy:
+            runs.append(_Activity(first_busy, day_end))
+    real = (run for run in runs if run.busy_days > RESET_CLOCK_DAYS or (run.first < end and first < run.end))
+    return [(first, end), *((run.first, run.end) for run in real)]
+
+
 def _expected_minutes(occupied: DataFrame, first: int, end: int) -> DataFrame:
     in_span = F.unix_seconds("window_start").between(first, end - 1)
     rhythm = Rhythm.fit(occupied.where(in_span), "window_start")
-    silent = occupied.sparkSession.range(first, end, MINUTE).select(F.timestamp_seconds("id"), F.lit(0), F.lit(0))
+    minutes = occupied.withColumn("is_active", F.lit(False))
+    for bounds in _active_ranges(occupied, rhythm, first, end):
+        seconds = occupied.sparkSession.range(*bounds, MINUTE)
+        minutes = minutes.union(seconds.select(F.timestamp_seconds("id"), F.lit(0), F.lit(0), F.lit(True)))
     return (
-        occupied.union(silent)
-        .groupBy("window_start")
-        .agg(*sums("total", "errors"))
+        minutes.groupBy("window_start")
+        .agg(*sums("total", "errors"), F.bool_or("is_active").alias("is_active"))
         .withColumns({"in_span": in_span, "hour": hour_of_day("window_start")})
         .join(_normal_error_rates(occupied.where(in_span)), "hour", "left")
         .fillna({"expected_rate": 0.0})

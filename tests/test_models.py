@@ -161,6 +161,28 @@ def test_a_long_outage_is_a_lull_and_wrong_clocks_fill_no_years(spark, large_dir
     assert 14 * 1_440 <= minutes.count() < 15 * 1_440
 
 
+@pytest.mark.parametrize(
+    ("days", "outage", "thin"),
+    [
+        (30, range(24 * 1440 + 600, 24 * 1440 + 960), range(2 * 1440, 2 * 1440 + 120)),
+        (60, range(16 * 1440, 56 * 1440), range(58 * 1440, 60 * 1440)),
+        (30, range(60, 23 * 60), range(1440, 2 * 1440)),
+    ],
+    ids=["six hours on day 25", "forty days and a thin end", "most of the first day"],
+)
+def test_lulls_are_found_outside_the_span_that_is_learned_from(spark, days, outage, thin):
+    minute, start = F.col("id"), at("2026-09-01")
+    total = F.when(minute.between(outage[0], outage[-1]), 0).when(minute.between(thin[0], thin[-1]), 1).otherwise(20)
+    event_types = F.explode(F.array_repeat(F.lit("click"), total)).alias("event_type")
+    ts = F.timestamp_seconds(start.timestamp() + minute * 60).alias("ts")
+    events = spark.range(days * 1440).select(event_types, ts)
+    wrong_clocks = [{"ts": at(day)} for day in [*["1970-01-01"] * 1_000, "2027-03-01", "2036-02-07"]]
+    minutes = dicts(anomalies.traffic_anomalies(events.union(events_frame(spark, wrong_clocks).select(events.columns))))
+    lulls = {row["window_start"] for row in minutes if row["anomaly"] == "lull"}
+    assert lulls == {start + timedelta(minutes=n) for n in chain(outage, thin)}
+    assert len(minutes) == days * 1440 + 3
+
+
 def test_fits_that_reach_their_limit_say_so(spark, sample_dir, caplog):
     learning.user_segments(spark, sample_dir, max_iterations=1)
     learning.purchase_propensity(spark, sample_dir, max_iterations=1)
