@@ -1,4 +1,4 @@
-"""Removing lines that the corpus has had before, exactly or but for one character. Built-in functions only.
+"""Removing lines that the corpus has had before, exactly or but for a few characters. Built-in functions only.
 
 Two lines are one edit apart if deleting a character at the same place of both, or of the longer alone, makes them
 equal. So every line emits its deletion variants as hashed keys, each tagged with its place. Lines that meet on a key
@@ -7,13 +7,19 @@ are all within one edit of each other, so each is compared only with the earlies
 A variant for every character would be a row for every byte of the corpus. Two exact filters therefore come first,
 which apply the same idea to longer deletions. A line can have a neighbour only if it shares its first or its last
 half with some line, and a variant can meet another only if the lines are equal without the segment around it.
+
+Variants for a bound of k edits would number a line's length to the power of k. Wider bounds therefore delete all but
+one of k + 1 parts, of which k edits must leave one whole (Li et al., 2011), and verify the lines that meet.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.tables import stored, unused_name
-from clickloom.operators.skew import salted_join
+from clickloom.operators.parsing import computed_once
+from clickloom.operators.skew import lookup_join, salted_join
 from clickloom.storage.workspace import release
 
 MAX_EDITS = 1
@@ -29,18 +35,21 @@ def deduplicate_lines(
     """Remove the repeated lines from every ``text``, and add its ``n_lines`` before and how many were ``n_removed``.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by their place. A line goes if any earlier line,
-    kept or not, equals it, or is within ``max_edits`` (0 or 1) insertions, deletions or substitutions of it. Edits
+    kept or not, equals it, or is within ``max_edits`` insertions, deletions or substitutions of it. Edits
     are allowed only between lines of ``min_fuzzy_length`` characters or more, so "Step 1" does not remove "Step 2".
-    Blank lines are layout: they stay, and are not counted.
+    Blank lines are layout: they stay, and are not counted. Every bound is exact, but above 1 the work is quadratic in
+    a crowd of lines that share a long part and are not within the bound of its earliest.
 
     Each row gives one row, with its other columns unchanged unless they have the names of the new ones. A null text
     stays null, and a text that loses all lines becomes empty. Rows equal in id and text are one document and get the
     same result. Other rows that share an id are ordered by a hash of their text, and null ids come first.
     """
-    if max_edits not in (0, 1):
-        raise ValueError(f"the edit bound must be 0 or 1, got {max_edits}")
+    if max_edits < 0:
+        raise ValueError(f"the edit bound cannot be negative, got {max_edits}")
     texts = docs.select(_document().alias("document"), _split().alias("lines"))
     lines = texts.select("document", F.posexplode("lines").alias("line_no", "line")).where(~_is_blank(F.col("line")))
+    if max_edits > 1:
+        return _rewritten(docs, _survivors_by_parts(lines, max_edits, min_fuzzy_length))
     measured = lines.withColumn("length", F.length("line"))
     halves = F.when((F.col("length") >= min_fuzzy_length) & F.lit(max_edits > 0), _halves()).alias("halves")
     identity = [F.xxhash64(F.lit(seed), "line") for seed in range(2)]
@@ -159,6 +168,72 @@ def _narrowed(gaps: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _survivors_by_parts(lines: DataFrame, max_edits: int, min_fuzzy_length: int) -> DataFrame:
+    """The stored numbers of each document's lines that have no earlier line within a bound of any size.
+
+    A line is first compared with the earliest that has one of its parts, which settles a crowd of near copies in linear
+    work. Only the lines that are left meet all the other earlier ones.
+    """
+    firsts = stored(lines.groupBy("line").agg(F.min(F.struct("document", "line_no")).alias("place")))
+    fuzzy = firsts.where(F.length("line") >= min_fuzzy_length)
+    held = fuzzy.select("place", F.explode(_held_parts(max_edits)).alias("key"))
+    own_parts = F.array(*(_part(max_edits, number) for number in range(max_edits + 1)))
+    # Nearly all keys occur once, so they are counted bare, without their places.
+    shared = stored(held.groupBy("key").count().where(F.col("count") > 1).drop("count"))
+    holders = stored(lookup_join(held, shared, ["key"], ["place"]).select("key", F.col("place").alias("earlier")))
+    earliest = holders.groupBy("key").agg(F.min("earlier").alias("earliest"))
+    own = fuzzy.select("place", F.explode(own_parts).alias("key"))
+    met = stored(salted_join(own, earliest, ["key"], ["place"]).where("earliest < place"))
+    settled = stored(_verified(met.select("place", F.col("earliest").alias("earlier")), fuzzy, max_edits))
+    pairs = met.join(settled, "place", "left_anti").join(holders, "key").where("earliest < earlier AND earlier < place")
+    near = settled.union(_verified(pairs.select("place", "earlier"), fuzzy, max_edits))
+    survivors = stored(_line_numbers(firsts.join(near, "place", "left_anti")))
+    release(firsts, shared, holders, met, settled)
+    return survivors
+
+
+def _part(max_edits: int, number: int, growth: int = 0, shift: int = 0) -> Column:
+    """The hash of what would be a part of a line ``growth`` characters shorter, had edits moved it by ``shift``."""
+    length = F.length("line").cast("bigint") - growth
+    start, end = (F.floor(length * n / (max_edits + 1)).cast("int") for n in (number, number + 1))
+    return F.xxhash64(length, F.lit(number), F.substring("line", start + shift + 1, end - start))
+
+
+def _held_parts(max_edits: int) -> Column:
+    """Every part that a line may hold of one within the bound.
+
+    Some whole part has no more edits before it than parts, and no more after it either, which bounds its shift.
+    """
+    parts = (
+        _part(max_edits, number, shift + later, shift)
+        for number in range(max_edits + 1)
+        for shift in range(-number, number + 1)
+        for later in range(number - max_edits, max_edits - number + 1)
+    )
+    return F.array(*parts)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The places whose line is within the bound of its ``earlier`` one, judged by what lies between the equal ends."""
+    both = pairs.distinct().join(lines, "place").join(lines.toDF("earlier_line", "earlier"), "earlier")
+    texts, head, tail = (F.col("line"), F.col("earlier_line")), F.col("head"), F.col("tail")
+    shorter = F.least(*map(F.length, texts))
+    headed = computed_once(both, head=_equal_length(F.left, *texts, shorter))
+    trimmed = computed_once(headed, tail=_equal_length(F.right, *texts, shorter - head))
+    middles = (F.substring(text, head + 1, F.length(text) - head - tail) for text in texts)
+    return trimmed.where(F.levenshtein(*middles, max_edits) >= 0).select("place")
+
+
+def _equal_length(end: Callable[[Column, Column], Column], line: Column, other: Column, most: Column) -> Column:
+    """How many characters, up to ``most``, two lines share at one end. Found by bisection."""
+
+    def extended(found: Column, step: Column) -> Column:
+        tried = found + step
+        return F.when((tried <= most) & (end(line, tried) == end(other, tried)), tried).otherwise(found)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(31))]), F.lit(0), extended)
+
+
 def _rewritten(docs: DataFrame, survivors: DataFrame) -> DataFrame:
     document, kept, lines, blanks = (unused_name(docs, name) for name in ("document", "kept", "lines", "blanks"))
     joined = docs.withColumn(document, _document()).join(survivors.toDF(document, kept), document, "left")

@@ -4,6 +4,7 @@ import random
 from os.path import commonprefix
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.llm import jobs
 from clickloom.llm.lines import deduplicate_lines
@@ -82,8 +83,26 @@ def test_rows_that_share_only_an_id_keep_a_line_once(spark):
 def test_a_bound_of_zero_removes_only_equal_lines(spark):
     line = prose(0, 10)
     assert tuples(deduplicate_lines(corpus(spark, [f"{line}\n{line}!\n{line}"]), 0)) == [(0, f"{line}\n{line}!", 3, 1)]
-    with pytest.raises(ValueError, match="0 or 1"):
-        deduplicate_lines(corpus(spark, []), 2)
+    with pytest.raises(ValueError, match="negative"):
+        deduplicate_lines(corpus(spark, []), -1)
+
+
+@pytest.mark.parametrize(("max_edits", "min_length"), [(2, 20), (3, 1)])
+def test_wider_bounds_equal_comparing_every_pair(spark, salt_early, max_edits, min_length):
+    draw = random.Random(max_edits)
+    bases = ["".join(draw.choices("abé", k=length)) for length in (1, 3, 8, 19, 20, 21, 22, 47, 64, 130)]
+    lines = [_mutated(_mutated(draw.choice(bases), draw), draw) or "a" for _ in range(400)]
+    docs = corpus(spark, lines)
+    bound = F.when(F.least(F.length("text"), F.length("other")) >= min_length, max_edits).otherwise(0)
+    pairs = docs.crossJoin(docs.toDF("earlier", "other")).where("earlier < doc_id")
+    wanted = set(tuples(pairs.where(F.levenshtein("text", "other") <= bound).select("doc_id")))
+    assert set(tuples(deduplicate_lines(docs, max_edits, min_length).where("text = ''").select("doc_id"))) == wanted
+
+
+def test_a_bound_of_two_removes_a_footer_with_another_date(spark):
+    first, second, third = (f"Last updated on 2026-{day}" for day in ("09-14", "09-25", "10-03"))
+    result = deduplicate_lines(corpus(spark, [f"{first}\nStep 1", f"{second}\n\n{third}\nStep 22", None]), 2)
+    assert sorted(tuples(result)) == [(0, f"{first}\nStep 1", 2, 0), (1, f"\n{third}\nStep 22", 3, 1), (2, None, 0, 0)]
 
 
 def test_an_empty_corpus(spark):
