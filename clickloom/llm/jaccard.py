@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.llm.components import connected_components
 from clickloom.llm.similarity import (
     Screen,
     all_links,
@@ -29,7 +30,11 @@ ORDERS = 3
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT, orders: int = ORDERS
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = SIMILAR_PERCENT,
+    orders: int = ORDERS,
+    count_links: bool = False,
 ) -> DataFrame:
     """For every row: ``doc_id``, its text's ``digest``, ``n_shingles``, ``class_id`` and ``is_first``.
 
@@ -39,14 +44,20 @@ def jaccard_classes(
 
     A null or wordless text has no shingles and links to nothing. Repeated rows give repeated results, rows that only
     share an id are separate documents, and a null id names a class only if it has no other. Other columns are ignored.
+
+    ``count_links`` adds the ``n_links`` of :func:`jaccard_link_counts` from the same index, at that function's cost.
     """
     with _prefix_index(docs, width, percent, orders) as (index, sets, members, screen):
-        labels = linked_components(members, sets, percent, screen)
         sizes = sets.select("digest", F.col("size").alias("n_shingles"), (F.col("size") > 0).alias("has_words"))
+        if count_links:
+            labels = _counted_components(index, sets, members, percent, screen)
+            sizes = sizes.join(labels.drop("component"), "digest", "left").fillna({"n_links": 0})
+        else:
+            labels = linked_components(members, sets, percent, screen)
         sized = stored(salted_join(index.drop("bytes"), sizes, ["digest"], ["doc_id"]))
-    classes = document_classes(sized, labels)
+    classes = document_classes(sized, labels.drop("n_links"))
     release(labels, sized)
-    return classes.select("doc_id", "digest", "n_shingles", "class_id", "is_first")
+    return classes.select("doc_id", "digest", "n_shingles", "class_id", "is_first", *["n_links"] * count_links)
 
 
 def jaccard_pairs(
@@ -72,19 +83,44 @@ def jaccard_link_counts(
 ) -> DataFrame:
     """For every row: ``doc_id``, and as ``n_links`` the number of other rows that it links to, its copies included.
 
-    A link between two texts is verified once and weighted by their copies. It costs what :func:`jaccard_pairs` does,
-    and odd rows are treated as in :func:`jaccard_classes`, so a null or wordless text has no links.
+    A link between two texts is verified once and weighted by their copies. Texts that differ only in shingles of
+    their own count as copies; among other near copies the cost is quadratic, like that of :func:`jaccard_pairs`.
+    Odd rows are treated as in :func:`jaccard_classes`, so a null or wordless text has no links.
     """
     with _prefix_index(docs, width, percent, orders) as (index, sets, members, screen):
-        links = all_links(members, sets, percent, screen)
-        copies = index.groupBy("digest").count().join(sets.where(F.col("size") > 0), "digest", "left_semi")
-        both_ways = links.select("digest", "other").union(links.select("other", "digest"))
-        partners = salted_join(both_ways, copies.toDF("other", "count"), ["other"], ["digest"])
-        linked = copies.withColumn("count", F.col("count") - 1).unionByName(partners.drop("other"))
-        totals = linked.groupBy("digest").agg(F.sum("count").alias("n_links"))
+        totals = _counted_components(index, sets, members, percent, screen)
         counted = salted_join(index, totals, ["digest"], ["doc_id"], "left")
         result = stored(counted.select("doc_id", F.zeroifnull("n_links").alias("n_links")))
-    release(links)
+    release(totals)
+    return result
+
+
+def _counted_components(
+    index: DataFrame, sets: DataFrame, members: DataFrame, percent: int, screen: Screen
+) -> DataFrame:
+    """The stored ``component`` and ``n_links`` of every ``digest`` that has words.
+
+    Texts of one size that list the same shingles overlap equally with every other text. If they also link to each
+    other they are twins: only one of them is joined, weighted by the rows of all.
+    """
+    listed = F.size("shingles").cast("bigint")
+    links_to_twins = (100 + percent) * listed >= 2 * percent * F.col("size")
+    likeness = F.unhex(F.sha2(F.to_json(F.struct("size", "shingles")), 256))
+    kind = F.when(links_to_twins, likeness).otherwise(F.col("digest")).alias("kind")
+    texts = stored(sets.where(F.col("size") > 0).select("digest", kind).join(index.groupBy("digest").count(), "digest"))
+    kinds = stored(texts.groupBy("kind").agg(F.min("digest").alias("digest"), F.sum("count").alias("rows")))
+    joined = stored(members.join(kinds, "digest", "left_semi"))
+    links = all_links(joined, sets, percent, screen)
+    labels = connected_components(links.drop("similarity"))
+
+    both_ways = links.select("digest", "other").union(links.select("other", "digest"))
+    partners = salted_join(both_ways, kinds.select(F.col("digest").alias("other"), "rows"), ["other"], ["digest"])
+    totals = partners.groupBy("digest").agg(F.sum("rows").alias("partners"))
+    component = F.coalesce("component", "digest").alias("component")
+    n_links = (F.col("rows") - 1 + F.zeroifnull("partners")).alias("n_links")
+    by_kind = kinds.join(labels, "digest", "left").join(totals, "digest", "left").select("kind", component, n_links)
+    result = stored(salted_join(texts, by_kind, ["kind"], ["digest"]).select("digest", "component", "n_links"))
+    release(texts, kinds, joined, links, labels)
     return result
 
 

@@ -59,9 +59,12 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the least id that it reaches through texts sharing 85% of their four-word shingles."""
-    classes = jaccard_classes(read_table(spark, data_dir, "documents"), width=4, percent=85)
-    return classes.select("doc_id", "n_shingles", F.col("class_id").alias("component_id"))
+    """Every document with the least id that it reaches through texts sharing 85% of their four-word shingles.
+
+    ``n_links`` is the number of other documents with which it shares that much itself, its copies included.
+    """
+    classes = jaccard_classes(read_table(spark, data_dir, "documents"), width=4, percent=85, count_links=True)
+    return classes.select("doc_id", "n_shingles", F.col("class_id").alias("component_id"), "n_links")
 
 
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

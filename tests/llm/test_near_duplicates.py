@@ -62,6 +62,18 @@ def test_the_jaccard_join_counts_the_links_of_every_row(spark, small_groups):
     assert Counter(tuples(result)) == Counter((doc_id, links[number]) for number, (doc_id, _) in enumerate(rows))
 
 
+def test_classes_come_with_their_numbers_of_links(spark, small_groups):
+    twins = [f"{prose(6, 40)} own{number}" for number in range(9)]
+    linked_only_through_the_first = [prose(7, 13), *(f"{prose(7, 13)} own{number}" for number in range(4))]
+    rows, links = [*families(), *enumerate([*twins, twins[0], *linked_only_through_the_first], 1_000)], Counter()
+    for (one, a), (other, b) in combinations(enumerate(shingle_set(text, 4) for _, text in rows), 2):
+        if 100 * len(a & b) >= 85 * len(a | b) > 0:
+            links.update((one, other))
+    wanted = Counter((rows[n][0], least, links[n]) for n, least in enumerate(classes_by_brute_force(rows, 4, 85)))
+    result = jaccard_classes(corpus(spark, rows), 4, 85, count_links=True)
+    assert Counter(tuples(result.select("doc_id", "class_id", "n_links"))) == wanted
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     words, long_text = prose(0, 21, vocabulary=10**9).split(), prose(1, 60_000)
     texts = [" ".join(words[:20]), " ".join(words[:17]), " ".join(words[4:]), long_text, edited(long_text, 50, 0)]
@@ -120,4 +132,5 @@ def test_components_of_chains_and_stars_over_many_shards(spark, monkeypatch):
 
 def test_the_job_on_the_sample_corpus(spark, sample_dir, sample_docs):
     rows = [(doc_id, doc["text"]) for doc_id, doc in sample_docs.items()]
-    assert Counter(tuples(jobs.jaccard_components(spark, sample_dir).drop("n_shingles"))) == _wanted(rows, 4, 85)
+    result = jobs.jaccard_components(spark, sample_dir)
+    assert Counter(tuples(result.select("doc_id", "component_id"))) == _wanted(rows, 4, 85)
