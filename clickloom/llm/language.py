@@ -27,6 +27,8 @@ EM_STEPS = 3
 SMOOTHING = 1e-3
 MAX_LANGUAGES = 1_000
 
+# The log likelihood of a byte that is drawn evenly from 26 letters and the space.
+_RANDOM_TYPING = -np.log(27)
 _LONGEST_WORD = 64
 _LATTICE_CELLS = 1 << 20
 _HELD_COUNTS = 1_000_000
@@ -151,40 +153,58 @@ def train_language_model(
     return model
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, with_fit: bool = False) -> DataFrame:
     """Add the likeliest language of each whole ``text`` as ``lang_pred``, and its posterior probability as ``score``.
 
     All languages are equally likely beforehand, and a tie goes to the first by name. A text that is null or has no
     letter is ``und`` with score 0, as is every text if the model knows no language. Each row gives one row, and only
     its text is read. Columns with the names of the new ones are replaced.
+
+    The posterior only compares the known languages, so it is high for junk too. ``with_fit`` also adds ``fit``: the log
+    likelihood per byte of the words in the likeliest language, less that of random typing. It is 0 for ``und``.
+    Tokens with a digit, such as keys and hashes, count towards it only in a text that has no other words.
     """
+    measures = ["score", "fit"] if with_fit else ["score"]
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED)} | dict.fromkeys(measures, F.lit(0.0)))
     names = pa.array([*model.languages, UNDETERMINED])
 
     def weigh(tokens: Texts) -> pa.Array:
-        """For each token, its log likelihoods and then whether it has a letter."""
+        """For each token, its log likelihoods, its words' bytes (0 without a letter) and whether it has a digit."""
         words, offsets = _words_in(tokens.to_arrow())
         distinct, place = factorize(words)
         has_letter = pc.match_substring_regex(tokens.to_arrow(), r"\pL").to_numpy(zero_copy_only=False)
-        evidence = np.column_stack([sums(model.log_likelihoods(distinct)[place], offsets), has_letter])
-        return pa.FixedSizeListArray.from_arrays(evidence.astype(np.float32).ravel(), len(names))
+        has_digit = pc.match_substring_regex(tokens.to_arrow(), "[0-9]").to_numpy(zero_copy_only=False)
+        size = sums(pc.binary_length(words).to_numpy(), offsets) * has_letter
+        evidence = np.column_stack([sums(model.log_likelihoods(distinct)[place], offsets), size, has_digit])
+        return pa.FixedSizeListArray.from_arrays(evidence.astype(np.float32).ravel(), len(names) + 1)
 
     evidence_of = per_worker(docs.sparkSession, Memo(weigh))
 
     def predict(texts: Texts) -> list:
         tokens, offsets = texts.words()
         known, place = evidence_of.value(tokens)
-        columns = known.flatten().to_numpy().reshape(-1, len(names)).T
-        *likelihoods, letters = (sums(column.astype(np.float64)[place], offsets) for column in columns)
+        columns = known.flatten().to_numpy().reshape(-1, len(names) + 1).T
+        *likelihoods, letters = (sums(column.astype(np.float64)[place], offsets) for column in columns[:-1])
         likelihoods = np.array(likelihoods)
         posterior = 1 / np.exp(likelihoods - likelihoods.max(axis=0)).sum(axis=0)
         choice = np.where(letters > 0, likelihoods.argmax(axis=0), len(names) - 1)
-        return [names.take(choice), posterior * (letters > 0)]
+        fits = [_fits(columns, place, offsets, likelihoods.argmax(axis=0))] if with_fit else []
+        return [names.take(choice), *(np.where(letters > 0, values, 0) for values in (posterior, *fits))]
 
     # Every distinct token of a portion has a number for each language.
     portion_bytes = min(BATCH_BYTES, 16 * BATCH_BYTES // len(names))
-    return with_computed(docs, predict, "lang_pred string, score double", portion_bytes=portion_bytes)
+    schema = ", ".join(["lang_pred string", *(f"{name} double" for name in measures)])
+    return with_computed(docs, predict, schema, portion_bytes=portion_bytes)
+
+
+def _fits(evidence: np.ndarray, place: np.ndarray, offsets: np.ndarray, language: np.ndarray) -> np.ndarray:
+    """Each text's fit to its ``language``. Its tokens are the columns of ``evidence`` that ``place`` lists."""
+    text = owners(offsets)
+    likelihood, size = (evidence[row, place].astype(np.float64) for row in (language[text], -2))
+    is_plain = evidence[-1, place] == 0
+    counts = is_plain | (sums(size * is_plain, offsets) == 0)[text]
+    return sums(likelihood * counts, offsets) / np.maximum(sums(size * counts, offsets), 1) - _RANDOM_TYPING
 
 
 def _words_in(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:

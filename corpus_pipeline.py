@@ -20,17 +20,21 @@ from clickloom.llm.tables import fold, read_table, restored, set_aside, stored_o
 from clickloom.storage.workspace import materialize, release
 
 MIN_LANGUAGE_SCORE = 0.5
+# Somewhat below random typing, which is 0, so that a short text with an odd name or address in it stays.
+MIN_LANGUAGE_FIT = -1.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without a letter, null ones too, and those in which no language is more likely than not.
 
+    Texts go too if random typing explains them far better than any language, as with junk and unlike languages.
     The languages are learned from ``lang`` in four folds of five. If those name none, only letterless texts go.
     """
     model = train_language_model(docs.where(fold(5) != 0), vocabulary_file(PIECE_VOCABULARY))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return restored(identify_language(set_aside(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    identified = identify_language(set_aside(docs), model, with_fit=True)
+    return restored(identified.where((F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("fit") >= MIN_LANGUAGE_FIT)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
