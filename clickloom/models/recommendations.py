@@ -40,7 +40,7 @@ def page_recommendations(events: DataFrame, cutoff: datetime, count: int = RECOM
     # A user has ruled out `seen` pages, so their best lie within the first `seen + count` places of a list. A page
     # that the group never visited is on everyone's list only, and gets the prior's part of the score.
     wanted = _places(users.withColumn("list", F.explode(F.array("group", F.lit(_EVERYONE)))), F.col("seen") + count)
-    offers = salted_join(wanted, ranked, ["list", "place"], ["user_id"]).select(
+    offers = salted_join(wanted, ranked, ["list", "place"], ["user_id"], may_broadcast=False).select(
         "user_id", "page_url", (F.col("score") / (F.col("members") + PRIOR_USERS)).alias("score")
     )
     candidates = (

@@ -52,12 +52,21 @@ def with_every_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    may_broadcast: bool = True,
 ) -> DataFrame:
-    """An inner or left join to a table with one row per key, with the hot keys of ``rows`` spread over many tasks."""
+    """An inner or left join to a table with one row per key, with the hot keys of ``rows`` spread over many tasks.
+
+    Turn ``may_broadcast`` off where a side is far larger than Spark takes it to be. It sizes exploded rows by the
+    table that they came from, and would collect all of them on the driver.
+    """
     hot = hot_keys(rows, keys)
-    salted = with_one_salt(rows, hot, keys, spread_by)
-    return salted.join(with_every_salt(lookup, hot, keys), [*keys, "salt"], how).drop("salt")
+    salted, copied = with_one_salt(rows, hot, keys, spread_by), with_every_salt(lookup, hot, keys)
+    return salted.join(copied if may_broadcast else copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def is_small(table: DataFrame) -> bool:

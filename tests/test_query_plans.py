@@ -45,6 +45,11 @@ def test_a_payload_is_parsed_once_and_only_on_subscribed_topics(plan_of):
     assert "RoundRobinPartitioning" not in plan
 
 
+def test_the_places_that_users_want_are_shuffled_and_never_broadcast(plan_of):
+    joins = re.findall(r"(\w+Join) \[list#\w+, [^\]]*place#", plan_of("page_recommendations"))
+    assert joins == ["SortMergeJoin"]
+
+
 def test_counter_families_are_selected_in_the_scan(plan_of):
     assert "StringStartsWith(counter_key,user_events:)" in plan_of("counter_store_audit")
 
