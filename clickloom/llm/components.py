@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def solve(shard: pa.Table) -> pa.Table:
         ends = pa.concat_arrays([*shard["digest"].chunks, *shard["other"].chunks])
         nodes = ends.unique().sort()
-        return as_table([nodes, nodes.take(_least_reachable(*places(ends, nodes).reshape(2, -1), len(nodes)))], fields)
+        return as_table([nodes, nodes.take(least_reachable(*places(ends, nodes).reshape(2, -1), len(nodes)))], fields)
 
     dealt = links.withColumn("shard", F.pmod(F.xxhash64("digest", "other"), shards))
     opinions = stored(dealt.groupBy("shard").applyInArrow(solve, _LABELS))
@@ -46,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _least_reachable(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+def least_reachable(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of ``nodes`` numbers, the least that it reaches over the links between ``one`` and ``other``."""
     root = np.arange(nodes)
     while (apart := root[one] != root[other]).any():
         one, other = root[one[apart]], root[other[apart]]

@@ -17,6 +17,7 @@ from clickloom.llm.similarity import (
     all_links,
     check_similarity,
     document_classes,
+    link_totals,
     linked_components,
     shingle_sets,
 )
@@ -84,7 +85,8 @@ def jaccard_link_counts(
     """For every row: ``doc_id``, and as ``n_links`` the number of other rows that it links to, its copies included.
 
     A link between two texts is verified once and weighted by their copies. Texts that differ only in shingles of
-    their own count as copies; among other near copies the cost is quadratic, like that of :func:`jaccard_pairs`.
+    their own count as copies. Other crowds of near copies are compared in blocks, which takes quadratic arithmetic
+    but bounded memory, and lists none of their pairs.
     Odd rows are treated as in :func:`jaccard_classes`, so a null or wordless text has no links.
     """
     with _prefix_index(docs, width, percent, orders) as (index, sets, members, screen):
@@ -110,12 +112,10 @@ def _counted_components(
     texts = stored(sets.where(F.col("size") > 0).select("digest", kind).join(index.groupBy("digest").count(), "digest"))
     kinds = stored(texts.groupBy("kind").agg(F.min("digest").alias("digest"), F.sum("count").alias("rows")))
     joined = stored(members.join(kinds, "digest", "left_semi"))
-    links = all_links(joined, sets, percent, screen)
-    labels = connected_components(links.drop("similarity"))
+    links = link_totals(joined, sets, kinds.select("digest", "rows"), percent, screen)
+    labels = connected_components(links.drop("partners"))
 
-    both_ways = links.select("digest", "other").union(links.select("other", "digest"))
-    partners = salted_join(both_ways, kinds.select(F.col("digest").alias("other"), "rows"), ["other"], ["digest"])
-    totals = partners.groupBy("digest").agg(F.sum("rows").alias("partners"))
+    totals = links.groupBy("digest").agg(F.sum("partners").alias("partners"))
     component = F.coalesce("component", "digest").alias("component")
     n_links = (F.col("rows") - 1 + F.zeroifnull("partners")).alias("n_links")
     by_kind = kinds.join(labels, "digest", "left").join(totals, "digest", "left").select("kind", component, n_links)

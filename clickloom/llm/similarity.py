@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.arrays import as_lists, flat, offsets_of, owners, places, sums
 from clickloom.llm.blocks import TextBlocks, by_part, corpus_totals, part_of
 from clickloom.llm.components import connected_components
+from clickloom.llm.crowds import block_totals, dealt_into_blocks
 from clickloom.llm.tables import stored, text_digest, unused_name
 from clickloom.llm.texts import Texts
 from clickloom.operators.parsing import computed_once
@@ -25,6 +26,7 @@ from clickloom.operators.skew import salted_join
 from clickloom.storage.workspace import release
 
 TILE_MEMBERS = 512
+CROWD_MEMBERS = 32
 
 _PORTION_BYTES = 1 << 20
 _PARITY_WORDS = 8
@@ -113,14 +115,38 @@ def linked_components(members: DataFrame, sets: DataFrame, percent: int, screen:
 
 def all_links(members: DataFrame, sets: DataFrame, percent: int, screen: Screen = _unscreened) -> DataFrame:
     """Every link as ``(digest, other, similarity)``, from the same arguments as :func:`linked_components`."""
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    in_company = salted_join(_each_alone(members), crowds, ["bucket"], ["digest"])
-    unsettled = stored(in_company.join(_parities_of(sets), "digest"))
-    links = stored(_verified(screen(_hopeful(_remaining_pairs(unsettled, percent), percent)), sets, percent))
+    unsettled = _in_company(members, sets)
+    links = _links_of_outsiders(unsettled, sets, percent, screen)
     release(unsettled)
     return links
 
 
+def link_totals(
+    members: DataFrame, sets: DataFrame, weights: DataFrame, percent: int, screen: Screen = _unscreened
+) -> DataFrame:
+    """Stored ``(digest, other, partners)`` rows that connect the same texts as :func:`all_links`, but are far fewer.
+
+    ``weights`` has the ``rows`` that each ``digest`` stands for, and a text's ``partners`` add up to the rows of all
+    that it links to. A bucket is crowded if over ``CROWD_MEMBERS`` of its members resemble one picked at random. Links
+    between texts of such buckets are counted block by block; only those of the other texts are listed.
+    """
+    in_company = _in_company(members, sets)
+    large = in_company.where(F.col("members") > CROWD_MEMBERS)
+    alike = _pivot_pairs(large, F.xxhash64("bucket", "digest"), "listed", "parity").where(_may_link(percent))
+    crowded = stored(alike.groupBy("bucket").count().where(F.col("count") > CROWD_MEMBERS))
+    blocks = dealt_into_blocks(salted_join(large, crowded, ["bucket"], ["digest"]))
+    texts = sets.join(blocks.join(weights, "digest"), "digest")
+    counted = block_totals(in_company.join(blocks, "digest"), texts, percent)
+
+    unsettled = in_company.join(blocks, "digest", "left").withColumn("is_outsider", F.col("block").isNull())
+    links = _links_of_outsiders(unsettled, sets, percent, screen)
+    both_ways = links.select("digest", "other").union(links.select("other", "digest"))
+    partners = weights.select(F.col("digest").alias("other"), F.col("rows").alias("partners"))
+    totals = stored(counted.unionByName(salted_join(both_ways, partners, ["other"], ["digest"])))
+    release(in_company, crowded, blocks, links)
+    return totals
+
+
 def document_classes(index: DataFrame, labels: DataFrame) -> DataFrame:
     """Add to stored ``(doc_id, digest, has_words)`` rows their ``class_id``, and if each ``is_first`` in its class.
 
@@ -176,14 +202,24 @@ def _each_alone(members: DataFrame) -> DataFrame:
     return members.withColumns({"component": F.col("digest"), "is_outsider": F.lit(True)})
 
 
+def _in_company(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The stored members of buckets that hold several, all of them outsiders."""
+    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    return stored(salted_join(_each_alone(members), shared, ["bucket"], ["digest"]).join(_parities_of(sets), "digest"))
+
+
+def _links_of_outsiders(unsettled: DataFrame, sets: DataFrame, percent: int, screen: Screen) -> DataFrame:
+    return stored(_verified(screen(_hopeful(_remaining_pairs(unsettled, percent), percent)), sets, percent))
+
+
 def _member(name: str, *further: str) -> Column:
     return F.struct("digest", "size", "reach", "component", "is_outsider", *further).alias(name)
 
 
-def _pivot_pairs(members: DataFrame, preference: Column) -> DataFrame:
-    best = F.max(F.struct(preference, _member("member")))["member"].alias("one")
+def _pivot_pairs(members: DataFrame, preference: Column, *further: str) -> DataFrame:
+    best = F.max(F.struct(preference, _member("member", *further)))["member"].alias("one")
     pivots = members.where("is_outsider").groupBy("bucket").agg(best)
-    return salted_join(members.select("bucket", "digest", _member("another")), pivots, ["bucket"], ["digest"])
+    return salted_join(members.select("bucket", "digest", _member("another", *further)), pivots, ["bucket"], ["digest"])
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -199,18 +235,22 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
 def _remaining_pairs(unsettled: DataFrame, percent: int) -> DataFrame:
     """Each outsider with those in its bucket's other components that it may link to, dealt into tiles of bounded size.
 
-    Every parity bit in which two texts differ stands for a shingle that only one of them has (Sandes et al., 2020).
-    That rules out, within the join, nearly all of the near misses that surround a crowd of near copies.
+    Their parities rule out, within the join, nearly all of the near misses that surround a crowd of near copies.
     """
     tiles, one, another = F.ceil(F.col("members") / TILE_MEMBERS), F.col("one"), F.col("another")
     own_tile, every_tile = F.pmod(F.xxhash64("digest"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
     tiled = unsettled.select("bucket", own_tile.alias("tile"), _member("another", "listed", "parity"))
     repeated = unsettled.where("is_outsider").withColumn("tile", every_tile)
     outsiders = repeated.select("bucket", "tile", _member("one", "listed", "parity"))
-    unshared = sum(F.bit_count(one["parity"][n].bitwiseXOR(another["parity"][n])) for n in range(_PARITY_WORDS))
-    may_link = _is_similar((one["listed"] + another["listed"] - unshared) / 2, one["size"], another["size"], percent)
     only_once = ~another["is_outsider"] | (one["digest"] < another["digest"])
-    return outsiders.join(tiled, ["bucket", "tile"]).where(may_link & only_once)
+    return outsiders.join(tiled, ["bucket", "tile"]).where(_may_link(percent) & only_once)
+
+
+def _may_link(percent: int) -> Column:
+    """Every parity bit in which two texts differ stands for a shingle that only one has (Sandes et al., 2020)."""
+    one, another = F.col("one"), F.col("another")
+    unshared = sum(F.bit_count(one["parity"][n].bitwiseXOR(another["parity"][n])) for n in range(_PARITY_WORDS))
+    return _is_similar((one["listed"] + another["listed"] - unshared) / 2, one["size"], another["size"], percent)
 
 
 def _hopeful(pairs: DataFrame, percent: int) -> DataFrame:

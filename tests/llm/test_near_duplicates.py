@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from clickloom.llm import blocks, components, jobs, similarity
+from clickloom.llm import blocks, components, crowds, jobs, similarity
 from clickloom.llm.jaccard import jaccard_classes, jaccard_link_counts, jaccard_pairs
 from clickloom.llm.minhash import likeness, minhash_classes, with_signatures
 from tests.llm.support import (
@@ -26,6 +26,22 @@ def _wanted(rows, width, percent):
     return Counter(zip((doc_id for doc_id, _ in rows), classes_by_brute_force(rows, width, percent), strict=True))
 
 
+def _wanted_with_links(rows, width, percent):
+    links = Counter()
+    for (one, a), (other, b) in combinations(enumerate(shingle_set(text, width) for _, text in rows), 2):
+        if 100 * len(a & b) >= percent * len(a | b) > 0:
+            links.update((one, other))
+    classes = classes_by_brute_force(rows, width, percent)
+    return Counter((rows[number][0], least, links[number]) for number, least in enumerate(classes))
+
+
+def _crowd(seed, size, most_edits):
+    """Made-up near copies whose edits recur in other copies, so that few have shingles of their own."""
+    draw, words = random.Random(seed), prose(seed, 200).split()
+    edits = (draw.sample(range(5, 200, 5), draw.randint(1, most_edits)) for _ in range(size))
+    return [" ".join("edited" if n in chosen else word for n, word in enumerate(words)) for chosen in edits]
+
+
 @pytest.fixture
 def small_groups(monkeypatch, salt_early):
     """Makes small inputs take many blocks, tiles and changes of pivot."""
@@ -98,6 +114,29 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(verified) < 30 * 600
 
 
+def test_the_links_of_a_crowd_are_counted_without_listing_its_pairs(spark, monkeypatch):
+    listed, list_pairs = [], similarity._remaining_pairs
+
+    def counted(*arguments):
+        pairs = list_pairs(*arguments)
+        listed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "_remaining_pairs", counted)
+    rows = list(enumerate(_crowd(0, 400, 3)))
+    result = jaccard_classes(corpus(spark, rows), 4, 85, count_links=True)
+    assert Counter(tuples(result.select("doc_id", "class_id", "n_links"))) == _wanted_with_links(rows, 4, 85)
+    assert sum(listed) < len(rows)
+
+
+def test_links_within_between_and_outside_blocks_count_once(spark, small_groups, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_TEXTS", 16)
+    texts = [*_crowd(1, 130, 3), *_crowd(1, 50, 12), *_crowd(2, 110, 3), *_crowd(3, 12, 2)]
+    rows = [*families(), *enumerate([*texts, *texts[::7]], 1_000)]
+    result = jaccard_classes(corpus(spark, rows), 4, 85, count_links=True)
+    assert Counter(tuples(result.select("doc_id", "class_id", "n_links"))) == _wanted_with_links(rows, 4, 85)
+
+
 def test_the_minhash_join_finds_every_class(spark, small_groups):
     rows = families()
     result = minhash_classes(with_clashing_columns(corpus(spark, rows)))
