@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import day_of
 from clickloom.operators.skew import lookup_join
 from clickloom.schemas import EVENT_COLUMNS, EVENTS
+from clickloom.session import with_settings
 from clickloom.storage.commits import Delivery
 from clickloom.storage.open_table import OpenTable
 from clickloom.storage.workspace import materialize, release
@@ -23,6 +24,12 @@ TARGET_FILE_BYTES = 128 << 20
 # types that cannot name their own folder get a digest. Every file also has the type itself, as ``exact_type``.
 _NAMES_ITS_FOLDER = r"[A-Za-z0-9][A-Za-z0-9_.:/ -]{0,63}"
 _DIGEST_LENGTH = 32
+_MERGE_SETTINGS = {
+    # A task that reads may buffer all its rows for the shuffle, at many times their size on disk.
+    "spark.sql.files.maxPartitionBytes": SMALL_FILE_BYTES,
+    # A task that writes first sorts all its rows by folder, unless it may open more files than it needs.
+    "spark.sql.maxConcurrentOutputFileWriters": 2,
+}
 
 
 class Archive:
@@ -51,18 +58,23 @@ class Archive:
         return materialize(rows.groupBy(F.struct(*PARTITION).alias("partition")).agg(*figures))
 
     def compact(self, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge the small files of each partition that has several. Appends may go on meanwhile."""
+        """Merge the small files of each partition that has several. Appends may go on meanwhile.
+
+        Each merged file has a task of its own, which streams the rows into it without sorting or holding them.
+        """
         rows, partition = self.table.read(), Window.partitionBy(*PARTITION)
         small = rows.where(F.col("file_bytes") < small_bytes)
         bytes_before = F.sum("file_bytes").over(partition.orderBy("file")) - F.col("file_bytes")
         files = small.select(*PARTITION, "file", "file_bytes").distinct()
         binned = files.withColumn("bin", F.floor(bytes_before / target_bytes))
         peers = F.count("*").over(Window.partitionBy(*PARTITION, "bin"))
-        merged = materialize(binned.withColumn("peers", peers).where(F.col("peers") > 1))
-        if total_bytes := merged.agg(F.sum("file_bytes")).first()[0]:
-            tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 2 * total_bytes // target_bytes)
-            packed = lookup_join(small, merged.select("file", "bin"), ["file"], ["user_id", "ts"])
-            self.table.swap(self.table.files_of(merged), packed.repartition(tasks, *PARTITION, "bin"))
+        # This window has a single partition, but it sees only one row per file.
+        task = F.dense_rank().over(Window.orderBy(*PARTITION, "bin")) - 1
+        merged = materialize(binned.withColumn("peers", peers).where(F.col("peers") > 1).withColumn("task", task))
+        if tasks := merged.agg(F.max("task") + 1).first()[0]:
+            packed = lookup_join(small, merged.select("file", "task"), ["file"], ["user_id", "ts"])
+            with with_settings(rows.sparkSession, _MERGE_SETTINGS):
+                self.table.swap(self.table.files_of(merged), packed.repartitionById(tasks, "task"))
         release(merged)
 
     def events_of(self, users: DataFrame) -> DataFrame:

@@ -129,6 +129,18 @@ def test_compaction_goes_by_size(spark, archive_path):
     assert archive.table.leftovers() == []
 
 
+def test_no_task_of_a_compaction_takes_more_than_one_merged_file(spark, archive_path):
+    times = [None, *(at(f"2026-04-1{day}") for day in range(4))]
+    events = events_frame(spark, [{"event_type": name, "ts": ts} for name in ("click", "error") for ts in times])
+    archive = Archive(spark, archive_path)
+    for _ in range(2):
+        archive.append(events)
+    archive.compact()
+    writing_tasks = [file.name.split("-")[1] for file in data_files(archive_path)]
+    assert len(writing_tasks) == len(set(writing_tasks)) == 2 * len(times)
+    assert bag(archive.read().drop("event_date")) == bag(events.union(events))
+
+
 def test_the_compacted_archive_holds_the_old_and_the_new_events(spark, awkward_dir, tmp_path, archive_path):
     partitions = compact_archive(spark, awkward_dir, work_dir=str(tmp_path))
     assert_matches_sql(partitions.drop("files_before", "files_after"), awkward_dir, truth("archive_partitions"))
