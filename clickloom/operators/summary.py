stream_optional_sinks: work out each batch's summary once

Symptom: Updating the 39-row summary behind the snapshots took 13 stages and scanned the cached batch 14 times, in every batch.
Evidence: The merged summary fed four branches, one per kind of list, and Spark computed it again for each. On 693,493 records the query ran 60 stages and 840 tasks, with 39 cache scans of 14.7 million rows.
Fix: Cut the page and user lists with one window over the merged rows, so that they are computed once. Ties are settled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1294 -> 1250 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 29.04 -> 15.78 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6501 -> 5579 s, shuffle 3.49 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 181.34 -> 99.18 GB, longest task 115 -> 75 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1280 -> 1066 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 29.05 -> 15.78 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -7,7 +7,7 @@ rest, the family ``sizes`` counts the pages, the users and the users' events.
 from collections.abc import Callable, Collection
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.aggregates import sum_if
@@ -38,8 +38,7 @@ def updated(summary: DataFrame, totals: DataFrame, events: DataFrame) -> DataFra
     growth = _as_sizes(newcomers.union(events.select(F.lit(_USER_EVENTS), F.lit(1))))
     changed = _leaders(lambda families: totals.where(of_family(*families)))
     amount = F.when(of_family(_SIZES), F.sum("n")).otherwise(F.max("n")).alias("n")
-    merged = summary.union(changed).union(growth).groupBy("family", "name").agg(amount)
-    return _leaders(lambda families: merged.where(of_family(*families))).union(merged.where(of_family(_SIZES)))
+    return _without_overtaken(summary.union(changed).union(growth).groupBy("family", "name").agg(amount))
 
 
 def all_time_totals(summary: DataFrame) -> DataFrame:
@@ -71,5 +70,15 @@ def _leaders(counters: Callable[[Collection[str]], DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (part.select("family", "name", "n") for part in parts))
 
 
+def _without_overtaken(merged: DataFrame) -> DataFrame:
+    """Cut the old and new leaders to the length of their lists. A branch per family would compute ``merged`` anew."""
+    # Each row of the other families is a list of its own, so all of them stay.
+    lists = ["family", F.when(~of_family(_PAGES, _USERS), F.col("name"))]
+    order = [F.desc("n"), F.when(of_family(_PAGES), F.col("name")).desc(), "name"]
+    place = F.row_number().over(Window.partitionBy(*lists).orderBy(*order))
+    # The lists are short already, so sorting and cutting them before the shuffle too would only take memory.
+    return merged.repartition(*lists).withColumn("place", place).where(F.col("place") <= TOP_LIST_LENGTH).drop("place")
+
+
 def _as_sizes(named_counts: DataFrame) -> DataFrame:
     return named_counts.toDF("name", "n").select(F.lit(_SIZES).alias("family"), "name", "n")
