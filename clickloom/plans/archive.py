@@ -11,7 +11,7 @@ from clickloom.operators.parsing import triaged_records
 from clickloom.plans.sample_dates import FIRST_SCANNED_DAY, LAST_SCANNED_DAY
 from clickloom.schemas import EVENT_COLUMNS
 from clickloom.sources import upkeep
-from clickloom.sources.archive import SMALL_FILE_BYTES, Archive
+from clickloom.sources.archive import SMALL_FILE_BYTES, Archive, partition_folder
 from clickloom.sources.daily import DAYS_PER_COMMIT, DailyMetrics
 from clickloom.sources.stores import CounterTable, quarantine_table
 from clickloom.sources.tables import archived_events, read_for_parsing, read_table, stream_table
@@ -52,8 +52,7 @@ def compact_archive(
     archive = _loaded_archive(spark, data_dir, folder)
     job = ArchiveJob(spark, folder, archive, deliveries=LOG_DELIVERIES)
     job.catch_up(stream_table(spark, data_dir, "topic_records"))
-    before = archive.partitions(F.count_distinct("file").alias("files_before"))
-    archive.compact(small_bytes)
+    before = archive.compact(small_bytes).groupBy("folder").agg(F.count("*").alias("files_before"))
     after = archive.partitions(
         F.count("*").alias("n"),
         F.count_distinct("user_id").alias("users"),
@@ -61,7 +60,8 @@ def compact_archive(
         F.max("ts").alias("last_ts"),
         F.count_distinct("file").alias("files_after"),
     )
-    return after.join(before, "partition").select("partition.*", *after.columns[1:-1], "files_before", "files_after")
+    compared = after.select("partition.*", "*").join(before, partition_folder() == F.col("folder"))
+    return compared.select("partition.*", *after.columns[1:-1], "files_before", "files_after")
 
 
 def repair_archive(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

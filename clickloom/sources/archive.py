@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.functions.aggregates import sum_if
 from clickloom.functions.times import day_of
 from clickloom.operators.skew import lookup_join
 from clickloom.schemas import EVENT_COLUMNS, EVENTS
 from clickloom.session import with_settings
 from clickloom.storage.commits import Delivery
 from clickloom.storage.open_table import OpenTable
-from clickloom.storage.workspace import materialize, release
+from clickloom.storage.workspace import materialize
 
 PARTITION = ("event_type", "event_date")
 SMALL_FILE_BYTES = 32 << 20
@@ -57,25 +58,27 @@ class Archive:
         rows = self.table.read().withColumn("event_type", F.col("exact_type"))
         return materialize(rows.groupBy(F.struct(*PARTITION).alias("partition")).agg(*figures))
 
-    def compact(self, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge the small files of each partition that has several. Appends may go on meanwhile.
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Merge the small files of each partition that has several, and open no others. Appends may go on meanwhile.
 
         Each merged file has a task of its own, which streams the rows into it without sorting or holding them.
+        Returns a scratch table of the files that there were, each with its ``folder`` and whether it ``is_merged``.
         """
-        rows, partition = self.table.read(), Window.partitionBy(*PARTITION)
-        small = rows.where(F.col("file_bytes") < small_bytes)
-        bytes_before = F.sum("file_bytes").over(partition.orderBy("file")) - F.col("file_bytes")
-        files = small.select(*PARTITION, "file", "file_bytes").distinct()
-        binned = files.withColumn("bin", F.floor(bytes_before / target_bytes))
-        peers = F.count("*").over(Window.partitionBy(*PARTITION, "bin"))
-        # This window has a single partition, but it sees only one row per file.
-        task = F.dense_rank().over(Window.orderBy(*PARTITION, "bin")) - 1
-        merged = materialize(binned.withColumn("peers", peers).where(F.col("peers") > 1).withColumn("task", task))
+        files = self.table.files().select(F.struct(*PARTITION).alias("folder"), "file", "file_bytes")
+        is_small, in_folder = F.col("file_bytes") < small_bytes, Window.partitionBy("folder").orderBy("file")
+        bytes_before = sum_if(is_small, "file_bytes").over(in_folder) - F.col("file_bytes")
+        binned = files.withColumn("bin", F.when(is_small, F.floor(bytes_before / target_bytes)))
+        has_peers = F.count("bin").over(Window.partitionBy("folder", "bin")) > 1
+        # This window has only two partitions, but it sees only one row per file.
+        task = F.dense_rank().over(Window.partitionBy("is_merged").orderBy("folder", "bin")) - 1
+        found = materialize(binned.withColumn("is_merged", has_peers).withColumn("task", task))
+        merged = found.where("is_merged").select("file", "task")
         if tasks := merged.agg(F.max("task") + 1).first()[0]:
-            packed = lookup_join(small, merged.select("file", "task"), ["file"], ["user_id", "ts"])
-            with with_settings(rows.sparkSession, _MERGE_SETTINGS):
-                self.table.swap(self.table.files_of(merged), packed.repartitionById(tasks, "task"))
-        release(merged)
+            names = self.table.files_of(merged)
+            packed = lookup_join(self.table.read(names), merged, ["file"], ["user_id", "ts"])
+            with with_settings(found.sparkSession, _MERGE_SETTINGS):
+                self.table.swap(names, packed.repartitionById(tasks, "task"))
+        return found
 
     def events_of(self, users: DataFrame) -> DataFrame:
         """The events of the stored, distinct ``user_id`` values, each with its ``file``."""
@@ -89,6 +92,11 @@ class Archive:
         self.table.swap(files, marked.where(F.col("is_listed").isNull()).hint("rebalance", *PARTITION))
 
 
+def partition_folder() -> Column:
+    """The ``folder``, as :meth:`Archive.compact` gives it, of an ``event_type`` and an ``event_date``."""
+    return F.struct(_type_folder().alias("event_type"), "event_date")
+
+
 def _type_folder() -> Column:
     event_type = F.col("event_type")
     digest = F.concat(F.lit("~"), F.substring(F.sha2(event_type, 256), 1, _DIGEST_LENGTH))

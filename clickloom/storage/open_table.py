@@ -24,6 +24,8 @@ from clickloom.storage.committed import listing_settings, no_rows
 from clickloom.storage.folders import Folder
 
 _UNFINISHED = "unfinished"
+# The fixed columns of Spark's ``binaryFile`` source, which opens a file only if its ``content`` is selected.
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class OpenTable:
@@ -49,6 +51,18 @@ class OpenTable:
         origin = (F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_bytes"))
         return rows.select(*self.schema.names, *origin)
 
+    def files(self) -> DataFrame:
+        """Each data file's partition, ``file`` and ``file_bytes``, from the listing alone. No file is opened."""
+        self._finish()
+        partition = [self.schema[name] for name in self.partition_by]
+        if not self._root.has():
+            return no_rows(self.spark, StructType(partition).add("file", "string").add("file_bytes", "long"))
+        reader = self.spark.read.format("binaryFile").schema(StructType([*StructType.fromDDL(_LISTING), *partition]))
+        with with_defaults(self.spark, listing_settings(self.spark)):
+            listed = reader.load(self._root.path)
+        origin = (F.col("_metadata.file_path").alias("file"), F.col("length").alias("file_bytes"))
+        return listed.select(*self.partition_by, *origin)
+
     def stream(self) -> DataFrame | None:
         """The rows as a stream, if there are any. Only for a table whose files are never replaced."""
         return self.spark.readStream.schema(self.schema).parquet(self._root.path) if self._root.has() else None

@@ -141,6 +141,40 @@ def test_no_task_of_a_compaction_takes_more_than_one_merged_file(spark, archive_
     assert bag(archive.read().drop("event_date")) == bag(events.union(events))
 
 
+def test_a_compaction_opens_only_the_files_that_it_merges(spark, archive_path):
+    archive = Archive(spark, archive_path)
+    archive.append(events_frame(spark, [{"event_type": "error"}, *({"user_id": str(n)} for n in range(5_000))]))
+    lone_and_large = {file: file.read_bytes() for file in data_files(archive_path)}
+    for _ in range(2):
+        archive.append(events_frame(spark, [{}]))
+    rows = plainly_read(archive_path)
+
+    # The damage is made up, to show that these files are not opened.
+    for file, content in lone_and_large.items():
+        file.write_bytes(b"x" * len(content))
+    archive.compact(small_bytes=max(map(len, lone_and_large.values())))
+    for file, content in lone_and_large.items():
+        file.write_bytes(content)
+    assert len(data_files(archive_path) - set(lone_and_large)) == 1
+    assert plainly_read(archive_path) == rows
+
+
+def test_files_are_counted_under_odd_types_null_days_and_repeated_rows(spark, tmp_path):
+    days = {None: None, at("12:00:00"): date(2026, 4, 13)}
+    rows = [{"user_id": "u", "event_type": name, "ts": ts} for name in ODD_TYPES for ts in days]
+    add_file(tmp_path, "archived_events", [*rows, *rows, {"user_id": "u"}, {"event_type": "click"}])
+    add_file(tmp_path, "topic_records", log_rows([None, *(event_json(event_type=name) for name in ODD_TYPES * 2)]))
+    outcome = compact_archive(spark, str(tmp_path)).drop("users", "first_ts", "last_ts")
+    expected = [(name, day, *((4, 2, 1) if day else (2, 1, 1))) for name in ODD_TYPES for day in days.values()]
+    assert Counter(tuples(outcome)) == Counter(expected)
+
+
+def test_an_archive_without_events_has_nothing_to_compact(spark, tmp_path):
+    for table in ("archived_events", "topic_records"):
+        add_file(tmp_path, table, [])
+    assert tuples(compact_archive(spark, str(tmp_path))) == []
+
+
 def test_the_compacted_archive_holds_the_old_and_the_new_events(spark, awkward_dir, tmp_path, archive_path):
     partitions = compact_archive(spark, awkward_dir, work_dir=str(tmp_path))
     assert_matches_sql(partitions.drop("files_before", "files_after"), awkward_dir, truth("archive_partitions"))
