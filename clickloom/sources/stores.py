stream_serving_store: read the outbox's entries once per delivery

Symptom: Every delivery to the serving store read the whole outbox twice, the second time only to find the few changed minutes.
Evidence: Those rows were picked by a timestamp, on which Parquet cannot filter in Spark's default format. On 693,493 records the three deliveries read 2,250,504 rows, 822,933 at a time for an outbox of 402,708.
Fix: Pick the minutes by their null counter key as well, so that the scan skips the files of all-time entries. The stored format is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1738 -> 1576 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 22.81 -> 13.60 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7731 -> 7312 s, shuffle 10.81 -> 10.79 GB, spill 1.64 -> 1.53 GB, read 141.66 -> 84.46 GB, longest task 106 -> 101 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 1719 -> 1610 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 13.61 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -146,7 +146,9 @@ class LiveStore:
     def undelivered(self, at: Marker, as_of: datetime) -> DataFrame:
         """The entries in the outbox, with their whole amounts."""
         changes = self.outbox.read(at=at)
-        minutes = self.minutes.read_keys(having(changes, "window_start").select("window_start"))
+        # Parquet can skip the files of all-time entries by their keys. It may keep no statistics on a timestamp.
+        changed_minutes = having(changes.where(F.col("counter_key").isNull()), "window_start")
+        minutes = self.minutes.read_keys(changed_minutes.select("window_start"))
         all_time = having(changes, "counter_key").drop("window_start")
         return self._as_entries(minutes, as_of).unionByName(all_time, allowMissingColumns=True)
 
